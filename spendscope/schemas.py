@@ -63,6 +63,9 @@ TRANSACTION_SCHEMA = text_schema(
     TRANSACTION_COLUMNS, txn_id=LongType(), date_signed=DateType(), dollars_obligated=AMOUNT
 )
 
+# A change is a whole new version of a transaction; a greater change_id is newer.
+CHANGE_SCHEMA = StructType([StructField("change_id", LongType()), *TRANSACTION_SCHEMA])
+
 LEGACY_COLUMNS = (
     "row_index",
     "a_aid_acontid_piid",
