@@ -6,17 +6,13 @@ from pyspark.sql import functions as F
 from spendscope.schemas import TOTAL
 
 
-def or_zero(total: Column | str) -> Column:
-    """A total in the type that reports use, with 0 in place of null."""
-    return F.coalesce(total, F.lit(0)).cast(TOTAL)
-
-
 def spend(amount: str = "dollars_obligated", where: Column | None = None) -> Column:
     """Aggregate: the sum of a column over the rows that satisfy ``where``, by default all.
 
     Negative amounts count, missing ones are skipped, and no amount at all gives 0.
     """
-    return or_zero(F.sum(amount if where is None else F.when(where, F.col(amount))))
+    total = F.sum(amount if where is None else F.when(where, F.col(amount)))
+    return F.coalesce(total, F.lit(0)).cast(TOTAL.simpleString())
 
 
 def strict_spend(amount: str = "dollars_obligated") -> Column:

@@ -45,7 +45,7 @@ def upsert(feed: DataFrame, store: TableStore, original: DataFrame | None = None
         stored = current.read("history", touched)
 
     changed_ids = Lookup.of_stored(changes.select("txn_id"))
-    staying = changed_ids.join(stored, ["txn_id"], "left_anti", spread_by=["txn_id"])
+    staying = stored.join(changed_ids.hinted, "txn_id", "left_anti")
     merged = staying.unionByName(changes.drop("old_part")).select(*stored.columns)
     with store.publish() as release:
         _write(release, merged, touched)

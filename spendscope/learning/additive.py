@@ -12,42 +12,30 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.learning.encoding import Levels, attach, per_feature
-from spendscope.learning.folds import NO_FOLD, Patterns, Tally, concurrently
-from spendscope.operators.joins import Lookup
+from spendscope.functions.constants import value_for
+from spendscope.learning.encoding import Encoder, LevelTable
+from spendscope.learning.folds import Patterns, Tally, concurrently, with_fold
 from spendscope.workspace import materialize, small_table
 
 # Every step of an optimiser is a Spark job, so tasks should not be smaller than this.
-PATTERNS_PER_TASK = 200_000
-
-
-def per_fold(values: Mapping[int, float]) -> Column:
-    """The value that belongs to a row's ``fold``."""
-    pairs = (F.lit(item) for pair in values.items() for item in pair)
-    return F.create_map(*pairs).cast("map<int,double>")[F.col("fold")]
-
-
-def with_fold(rows: DataFrame) -> DataFrame:
-    """Send rows without a ``fold`` to the model that left nothing out."""
-    return rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(NO_FOLD))
+PATTERNS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """Per left-out fold, an intercept and rows of ``feature``, ``level`` and ``weight``."""
+    """Per left-out fold, an intercept and the ``weight`` of every level."""
 
-    features: tuple[str, ...]
-    weights: Lookup
+    weights: LevelTable
     intercepts: dict[int, float]
 
     @classmethod
     def fit(
         cls,
         patterns: Patterns,
-        levels: Levels,
+        encoder: Encoder,
         estimator_for: Callable[[Tally], Estimator],
         folds: Sequence[int],
         scales: Mapping[str, float] | None = None,
@@ -59,13 +47,13 @@ class AdditiveModel:
         """
         spark = patterns.table.sparkSession
         scales = scales or dict.fromkeys(patterns.features, 1.0)
-        instances = _instances(patterns, levels, scales)
+        instances = _instances(patterns, encoder, scales)
 
         def fit_without(fold: int) -> tuple[np.ndarray, float]:
             tally = patterns.tally_without(fold)
-            if not tally.has_both_labels or levels.n_indicators == 0:
+            if not tally.has_both_labels or encoder.n_indicators == 0:
                 majority = 1.0 if 2 * tally.positives > tally.n_rows else -1.0
-                return np.zeros(levels.n_indicators), majority
+                return np.zeros(encoder.n_indicators), majority
             model = estimator_for(tally).fit(instances.where(F.col("fold") != fold))
             return model.coefficients.toArray(), model.intercept
 
@@ -73,35 +61,36 @@ class AdditiveModel:
         coefficients = small_table(
             spark,
             "fold int, slot int, coefficient double",
-            fold=np.repeat(folds, levels.n_indicators),
-            slot=np.tile(np.arange(levels.n_indicators), len(folds)),
+            fold=np.repeat(folds, encoder.n_indicators),
+            slot=np.tile(np.arange(encoder.n_indicators), len(folds)),
             coefficient=np.ravel([vector for vector, _ in fits]),
         )
-        weight = (F.col("coefficient") * per_feature(scales)).alias("weight")
-        weights = levels.slots().join(coefficients, "slot")
-        return cls(
-            patterns.features,
-            Lookup.of(weights.select("fold", "feature", "level", weight)),
-            {fold: intercept for fold, (_, intercept) in zip(folds, fits)},
-        )
+        weight = (F.col("coefficient") * value_for("feature", scales)).alias("weight")
+        weights = encoder.slots().join(coefficients, "slot")
+        stored = materialize(weights.select("fold", "feature", "level", weight))
+        intercepts = {fold: intercept for fold, (_, intercept) in zip(folds, fits)}
+        return cls(LevelTable.of_stored(stored, patterns.features), intercepts)
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return self.weights.features
 
     def with_margin(self, rows: DataFrame) -> DataFrame:
         """Add the ``margin`` of the model that left the row's fold out. Unseen levels weigh 0."""
-        names = {feature: f"{feature}_weight" for feature in self.features}
-        weighted = attach(with_fold(rows), self.weights, "weight", names, by=["fold"])
-        margin = sum((F.zeroifnull(name) for name in names.values()), per_fold(self.intercepts))
-        return weighted.select(*rows.columns, margin.alias("margin"))
+        weights = (F.zeroifnull(f"{feature}_weight") for feature in self.features)
+        margin = sum(weights, value_for("fold", self.intercepts)).alias("margin")
+        return self.weights.attach(with_fold(rows), "weight").select(*rows.columns, margin)
 
 
-def _instances(patterns: Patterns, levels: Levels, scales: Mapping[str, float]) -> DataFrame:
+def _instances(patterns: Patterns, encoder: Encoder, scales: Mapping[str, float]) -> DataFrame:
     """One weighted vector per pattern and label, in an order that makes fits repeatable."""
     by_label = F.array(F.col("n_rows") - F.col("positives"), F.col("positives"))
     n_tasks = max(1, math.ceil(patterns.n_patterns / PATTERNS_PER_TASK))
     return materialize(
-        levels.encode(patterns.table)
+        encoder.encode(patterns.table)
         .repartition(n_tasks, "fold", *patterns.features)
         .sortWithinPartitions("fold", *patterns.features)
-        .withColumn("features", levels.indicators(scales))
+        .withColumn("features", encoder.indicators(scales))
         .select("fold", "features", F.posexplode(by_label).alias("label", "weight"))
         .where(F.col("weight") > 0)
     )

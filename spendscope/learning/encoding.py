@@ -1,7 +1,7 @@
 """Numbers and indicator vectors for category values.
 
-The levels live in a table and are joined to the rows, since there can be any number of vendors.
-MLlib's ``StringIndexer`` would hold them all in one process.
+A feature's distinct values are its *levels*. They live in a table and are joined to the rows, since
+there can be any number of vendors; MLlib's ``StringIndexer`` would hold them all in one process.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendscope.functions.constants import value_for
 from spendscope.operators.joins import Lookup
 from spendscope.operators.ordering import with_position
 
@@ -30,69 +31,89 @@ def feature_levels(rows: DataFrame, features: Sequence[str], *kept: str) -> Data
     return rows.unpivot(list(kept), list(features), "feature", "level")
 
 
-def attach(
-    rows: DataFrame, levels: Lookup, value: str, names: Mapping[str, str], by: Sequence[str] = ()
-) -> DataFrame:
-    """For each feature in ``names``, add the ``value`` of the row's level; null if it has none.
+@dataclass(frozen=True)
+class LevelTable:
+    """Values for each ``feature`` and ``level``, and for each ``fold`` if the table has folds.
 
-    ``levels`` has the columns ``feature``, ``level``, ``value`` and the further join keys ``by``.
+    Each feature's rows are measured apart, so a long list of vendors is shuffled while the short
+    list of agencies is still broadcast.
     """
-    columns = rows.columns
-    for feature, name in names.items():
-        of_feature = levels.table.where(F.col("feature") == feature).select(
-            *by, F.col("level").alias(feature), F.col(value).alias(name)
-        )
-        rows = Lookup(of_feature, levels.is_small).join(rows, [*by, feature], spread_by=columns)
-    return rows.select(*columns, *names.values())
 
+    table: DataFrame
+    lookups: dict[str, Lookup]
+
+    @classmethod
+    def of_stored(cls, table: DataFrame, features: Sequence[str]) -> LevelTable:
+        """Measure a table that is cheap to read again."""
+        return cls(table, Lookup.per_value(table, "feature", features))
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return tuple(self.lookups)
+
+    def converted(self, column: str, name: str, value: Column) -> LevelTable:
+        """The same levels with ``column`` replaced by another that is computed from it."""
 
-def per_feature(values: Mapping[str, object]) -> Column:
-    """The value that belongs to a row's ``feature``."""
-    pairs = (F.lit(item) for pair in values.items() for item in pair)
-    return F.create_map(*pairs)[F.col("feature")]
+        def convert(table: DataFrame) -> DataFrame:
+            return table.withColumn(name, value).drop(column)
+
+        lookups = {feature: lookup.narrowed(convert) for feature, lookup in self.lookups.items()}
+        return LevelTable(convert(self.table), lookups)
+
+    def only(self, features: Sequence[str]) -> LevelTable:
+        """The levels of some of the features."""
+        table = self.table.where(F.col("feature").isin(list(features)))
+        return LevelTable(table, {feature: self.lookups[feature] for feature in features})
+
+    def attach(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add ``<feature>_<column>`` for every feature; null where the row's level is unknown."""
+        own, fold = rows.columns, [name for name in self.table.columns if name == "fold"]
+        for feature, lookup in self.lookups.items():
+            columns = [*fold, f"level AS `{feature}`", f"`{column}` AS `{feature}_{column}`"]
+            renamed = Lookup(lookup.table.selectExpr(*columns), lookup.n_rows, lookup.n_bytes)
+            rows = renamed.join(rows, [*fold, feature], spread_by=own)
+        return rows
 
 
 @dataclass(frozen=True)
-class Levels:
-    """A table of ``feature``, ``level`` and ``index``, with the number of levels per feature."""
+class Encoder:
+    """Gives each level its ``index``, a number from 0 within its feature."""
 
-    lookup: Lookup
-    sizes: dict[str, int]
+    levels: LevelTable
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str]) -> Levels:
-        """Number each feature's distinct values from 0, in code point order."""
-        return cls.number(feature_levels(rows, features).distinct(), features)
+    def fit(cls, rows: DataFrame, features: Sequence[str]) -> Encoder:
+        """Number each feature's distinct values in code point order."""
+        return cls.of_levels(feature_levels(rows, features).distinct(), features)
 
     @classmethod
-    def number(cls, levels: DataFrame, features: Sequence[str]) -> Levels:
+    def of_levels(cls, levels: DataFrame, features: Sequence[str]) -> Encoder:
         """Number distinct rows of ``feature`` and ``level``."""
         ordered = with_position(levels.select("feature", "level"), ["feature", "level"])
-        sizes = _count_levels(ordered, features)
+        measured = LevelTable.of_stored(ordered, features)
         names = sorted(features)
-        first = dict(zip(names, accumulate((sizes[name] for name in names), initial=1)))
-        index = (F.col("position") - per_feature(first)).cast("int")
-        table = ordered.select("feature", "level", index.alias("index"))
-        return cls(Lookup.of_stored(table), sizes)
+        firsts = accumulate((measured.lookups[name].n_rows for name in names), initial=1)
+        index = F.col("position") - value_for("feature", dict(zip(names, firsts)))
+        return cls(measured.converted("position", "index", index.cast("int")))
 
     @classmethod
-    def load(cls, table: DataFrame, features: Sequence[str]) -> Levels:
-        """The levels from a stored copy of their `table`."""
-        return cls(Lookup.of_stored(table), _count_levels(table, features))
+    def load(cls, table: DataFrame, features: Sequence[str]) -> Encoder:
+        """The encoder of a stored copy of ``levels.table``."""
+        return cls(LevelTable.of_stored(table, features))
 
     @property
-    def table(self) -> DataFrame:
-        return self.lookup.table
+    def sizes(self) -> dict[str, int]:
+        """The number of levels of each feature."""
+        return {feature: lookup.n_rows for feature, lookup in self.levels.lookups.items()}
 
     @property
     def n_indicators(self) -> int:
-        return sum(self._widths().values())
+        return sum(min(size, MAX_INDICATORS) for size in self.sizes.values())
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<feature>_index``. Unseen values share the number after a feature's last level."""
-        names = {feature: f"{feature}_index" for feature in self.sizes}
-        unseen = {names[feature]: size for feature, size in self.sizes.items()}
-        return attach(rows, self.lookup, "index", names).fillna(unseen)
+        unseen = {f"{feature}_index": size for feature, size in self.sizes.items()}
+        return self.levels.attach(rows, "index").fillna(unseen)
 
     def indicators(self, scales: Mapping[str, float] | None = None) -> Column:
         """For encoded rows: a sparse vector with each feature's scale, by default 1, at its level.
@@ -117,17 +138,9 @@ class Levels:
         """The levels with their ``slot``: the place of their indicator in the vector."""
         feature, index = F.col("feature"), F.col("index")
         slots = (F.when(feature == name, self._slot(name, index)) for name in self.sizes)
-        return self.table.select("feature", "level", F.coalesce(*slots).alias("slot"))
-
-    def _widths(self) -> dict[str, int]:
-        return {feature: min(size, MAX_INDICATORS) for feature, size in self.sizes.items()}
+        return self.levels.table.select("feature", "level", F.coalesce(*slots).alias("slot"))
 
     def _slot(self, feature: str, index: Column) -> Column:
-        widths = self._widths()
-        starts = dict(zip(widths, accumulate(widths.values(), initial=0)))
+        widths = (min(size, MAX_INDICATORS) for size in self.sizes.values())
+        starts = dict(zip(self.sizes, accumulate(widths, initial=0)))
         return starts[feature] + index % MAX_INDICATORS
-
-
-def _count_levels(levels: DataFrame, features: Sequence[str]) -> dict[str, int]:
-    counts = dict(levels.groupBy("feature").count().collect())
-    return {feature: counts.get(feature, 0) for feature in features}

@@ -45,6 +45,11 @@ def assign_folds(
     return with_position(rows, order).withColumn("fold", fold.cast("int"))
 
 
+def with_fold(rows: DataFrame) -> DataFrame:
+    """Send rows without a ``fold`` to the model that left nothing out."""
+    return rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(NO_FOLD))
+
+
 class Tally(NamedTuple):
     """How many rows there are, and how many of them are labelled 1."""
 
@@ -55,6 +60,10 @@ class Tally(NamedTuple):
     def has_both_labels(self) -> bool:
         return 0 < self.positives < self.n_rows
 
+    @property
+    def rate(self) -> float:
+        return self.positives / max(self.n_rows, 1)
+
 
 def tally_columns() -> list[Column]:
     """Aggregates that add up ``n_rows`` and ``positives``."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.learning.additive import AdditiveModel
-from spendscope.learning.encoding import Levels
+from spendscope.learning.encoding import Encoder
 from spendscope.learning.folds import NO_FOLD, Patterns, Tally, concurrently
 from spendscope.learning.knn import (
     MILLION,
@@ -55,7 +55,7 @@ class JointScores:
             embeddings = [_embedding(model, features) for features in (*fewer, kept)]
             errors = concurrently(spark, lambda e: cross_validated_errors(patterns, e), embeddings)
             fewest = [min(by_k.values()) for by_k in errors]
-            winner = embeddings[fewest.index(min(fewest))].features
+            winner = embeddings[fewest.index(min(fewest))].coordinates.features
             if winner == kept:
                 return cls(patterns, model, errors[-1])
             kept = winner
@@ -77,24 +77,23 @@ class JointScores:
 
 
 def _least_squares(patterns: Patterns) -> AdditiveModel:
-    levels = Levels.fit(patterns.table, patterns.features)
+    encoder = Encoder.fit(patterns.table, patterns.features)
 
     def estimator_for(tally: Tally) -> LinearRegression:
         # MLlib averages the loss and divides the penalty by the label's standard deviation.
-        rate = tally.positives / tally.n_rows
         return LinearRegression(
-            regParam=SHRINKAGE_ROWS / tally.n_rows * (rate * (1 - rate)) ** 0.5,
+            regParam=SHRINKAGE_ROWS / tally.n_rows * (tally.rate * (1 - tally.rate)) ** 0.5,
             standardization=False,
             weightCol="weight",
-            solver="normal" if levels.n_indicators <= DIRECT_SOLVE_LIMIT else "l-bfgs",
+            solver="normal" if encoder.n_indicators <= DIRECT_SOLVE_LIMIT else "l-bfgs",
         )
 
-    return AdditiveModel.fit(patterns, levels, estimator_for, [NO_FOLD, *patterns.folds])
+    return AdditiveModel.fit(patterns, encoder, estimator_for, [NO_FOLD, *patterns.folds])
 
 
 def _embedding(model: AdditiveModel, features: Sequence[str]) -> Embedding:
     """Scores from -1 to 1 as coordinates from 0 to a million. Unseen values score 0."""
     score = F.least(F.greatest("weight", F.lit(-1.0)), F.lit(1.0))
-    coordinate = F.rint(_CENTRE * (1 + score)).cast("long").alias("coordinate")
-    coordinates = model.weights.narrowed(lambda t: t.select("fold", "feature", "level", coordinate))
-    return Embedding(tuple(features), coordinates, dict.fromkeys(model.intercepts, _CENTRE))
+    coordinate = F.rint(_CENTRE * (1 + score)).cast("long")
+    coordinates = model.weights.only(features).converted("weight", "coordinate", coordinate)
+    return Embedding(coordinates, dict.fromkeys(model.intercepts, _CENTRE))

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.learning.additive import per_fold, with_fold
-from spendscope.learning.encoding import attach, feature_levels
-from spendscope.learning.folds import NO_FOLD, Patterns, tally_columns
+from spendscope.functions.constants import value_for
+from spendscope.learning.encoding import LevelTable, feature_levels
+from spendscope.learning.folds import NO_FOLD, Patterns, tally_columns, with_fold
 from spendscope.learning.neighbours import nearest_rows
 from spendscope.operators.joins import Lookup
 from spendscope.sources.store import Release
@@ -41,8 +41,7 @@ def level_rates(patterns: Patterns, folds: Sequence[int] = (NO_FOLD,)) -> DataFr
 class Embedding:
     """Per left-out fold, the ``coordinate`` of each feature's levels and that of unseen values."""
 
-    features: tuple[str, ...]
-    coordinates: Lookup
+    coordinates: LevelTable
     unseen: dict[int, int]
 
     @classmethod
@@ -52,17 +51,16 @@ class Embedding:
         table = level_rates(patterns, folds).select("fold", "feature", "level", coordinate)
         tallies = {fold: patterns.tally_without(fold) for fold in folds}
         unseen = {fold: t.positives * MILLION // max(t.n_rows, 1) for fold, t in tallies.items()}
-        return cls(patterns.features, Lookup.of(table), unseen)
+        return cls(LevelTable.of_stored(materialize(table), patterns.features), unseen)
 
     @property
     def axes(self) -> list[str]:
-        return [f"axis_{number}" for number in range(len(self.features))]
+        return [f"{feature}_coordinate" for feature in self.coordinates.features]
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add a row's coordinates, one of the `axes` per feature, by the model of its ``fold``."""
-        names = dict(zip(self.features, self.axes))
-        placed = attach(with_fold(rows), self.coordinates, "coordinate", names, by=["fold"])
-        unseen = per_fold(self.unseen).cast("long")
+        placed = self.coordinates.attach(with_fold(rows), "coordinate")
+        unseen = value_for("fold", self.unseen).cast("long")
         return placed.withColumns({axis: F.coalesce(axis, unseen) for axis in self.axes})
 
     def points(self, patterns: DataFrame) -> DataFrame:
@@ -136,7 +134,7 @@ class NeighbourClassifier:
         release.write("level_coordinates", self.embedding.coordinates.table)
         release.write("training_points", self.points)
         release.notes["neighbours"] = {
-            "features": self.embedding.features,
+            "features": self.embedding.coordinates.features,
             "unseen": self.embedding.unseen[NO_FOLD],
             "k": self.k,
         }
@@ -145,8 +143,8 @@ class NeighbourClassifier:
     def load(cls, release: Release) -> NeighbourClassifier:
         """Read what `save` wrote."""
         note = release.notes["neighbours"]
-        coordinates = Lookup.of_stored(release.read("level_coordinates"))
-        embedding = Embedding(tuple(note["features"]), coordinates, {NO_FOLD: note["unseen"]})
+        coordinates = LevelTable.of_stored(release.read("level_coordinates"), note["features"])
+        embedding = Embedding(coordinates, {NO_FOLD: note["unseen"]})
         return cls(embedding, release.read("training_points"), note["k"])
 
 

@@ -6,7 +6,7 @@ them. Its *reach* is a distance known to enclose k rows, and cells beyond the re
 query holds only the few cells about it, however dense they are, until they are single points.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,16 +33,17 @@ def nearest_rows(
     A query whose fold has no points is left out.
     """
     identity, most = ["fold", *axes], max(ks)
-    cells = Lookup.of_stored(materialize(_cells(points, axes)))
-    fullest = dict(cells.table.groupBy("size").agg(F.max("n_points")).collect())
+    cells = materialize(_cells(points, axes))
+    fullest = dict(cells.groupBy("size").agg(F.max("n_points")).collect())
     crowded = [size for size in CELL_SIZES if fullest.get(size, 0) > FEW_POINTS]
-    path = sorted({*CELL_SIZES[: len(crowded) + 1], 0}, reverse=True)
+    sizes = sorted({*CELL_SIZES[: len(crowded) + 1], 0}, reverse=True)
+    grids = Lookup.per_value(cells, "size", sizes)
 
-    held = _with_first_reach(queries, cells, axes, most).select(
-        *identity, "reach", *(F.lit(0).cast("long").alias(f"{axis}_low") for axis in axes)
+    held = _with_first_reach(queries, grids, axes, most).withColumns(
+        {f"{axis}_low": F.lit(0).cast("long") for axis in axes}
     )
-    for outer, inner in zip(path, path[1:]):
-        held = _descend(held, cells, axes, outer, inner, most)
+    for outer, inner in zip(sizes, sizes[1:]):
+        held = _descend(held, outer, grids[inner], axes, most)
 
     by_distance = Window.partitionBy(*identity).orderBy("gap")
     closer = F.sum("n_rows").over(by_distance.rangeBetween(Window.unboundedPreceding, -1))
@@ -59,7 +60,7 @@ def _cells(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     """The occupied cells of every size, each with the box that just holds its points."""
     return (
         points.withColumn("size", F.explode(F.lit(list(CELL_SIZES))))
-        .groupBy("fold", "size", *_cell_of(axes, F.col("size")))
+        .groupBy("fold", "size", *_cell_of(axes, "size"))
         .agg(
             *tally_columns(),
             F.count("*").alias("n_points"),
@@ -69,33 +70,29 @@ def _cells(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_first_reach(queries: DataFrame, cells: Lookup, axes: Sequence[str], k: int) -> DataFrame:
-    """Start from the cells that the query lies in; the reach is null if none has k rows."""
-    own_cells = queries.withColumn("size", F.explode(F.lit(list(CELL_SIZES)))).select(
-        "fold", *axes, "size", *_cell_of(axes, F.col("size"))
-    )
-    return (
-        cells.join(own_cells, ["fold", "size", *_cell_columns(axes)], spread_by=axes)
-        .groupBy("fold", *axes)
-        .agg(F.min(_reach_of_box(axes, k)).alias("reach"))
-    )
+def _with_first_reach(
+    queries: DataFrame, grids: Mapping[int, Lookup], axes: Sequence[str], k: int
+) -> DataFrame:
+    """Take the reach from the cells that the query lies in; it is null if none has k rows."""
+    queries = queries.select("fold", *axes, F.lit(None).cast("long").alias("reach"))
+    for size, grid in list(grids.items())[1:]:
+        queries = (
+            queries.select("*", *_cell_of(axes, size))
+            .join(grid.hinted, ["fold", *_cell_columns(axes)], "left")
+            .select("fold", *axes, F.least("reach", _reach_of_box(axes, k)).alias("reach"))
+        )
+    return queries
 
 
-def _descend(
-    held: DataFrame, cells: Lookup, axes: Sequence[str], outer: int, inner: int, k: int
-) -> DataFrame:
-    """Replace the held cells of size ``outer`` by those of size ``inner`` that are within reach."""
-    outer_cell = _cell_of(axes, F.lit(outer), suffix="_low")
-    inside = cells.narrowed(
-        lambda table: table.where(F.col("size") == inner)
-        .drop("size", *_cell_columns(axes))
-        .select("*", *outer_cell)
-    )
-    candidates = inside.join(
-        held.select("fold", *axes, "reach", *outer_cell),
-        ["fold", *_cell_columns(axes)],
-        "inner",
-        spread_by=axes,
+def _descend(held: DataFrame, size: int, finer: Lookup, axes: Sequence[str], k: int) -> DataFrame:
+    """Replace the held cells of ``size`` by the ``finer`` cells in them that are within reach.
+
+    Coarse grids, in which many queries share a cell, are small enough to be broadcast.
+    """
+    outer_cell = _cell_of(axes, size, suffix="_low")
+    inside = finer.narrowed(lambda cells: cells.drop(*_cell_columns(axes)).select("*", *outer_cell))
+    candidates = held.select("fold", *axes, "reach", *outer_cell).join(
+        inside.hinted, ["fold", *_cell_columns(axes)]
     )
     within_reach = F.col("reach").isNull() | (F.col("gap") <= F.col("reach"))
     shortest = F.min(_reach_of_box(axes, k)).over(Window.partitionBy("fold", *axes))
@@ -111,11 +108,8 @@ def _cell_columns(axes: Sequence[str]) -> list[str]:
     return [f"{axis}_cell" for axis in axes]
 
 
-def _cell_of(axes: Sequence[str], size: Column, suffix: str = "") -> list[Column]:
-    return [
-        F.call_function("shiftright", F.col(axis + suffix), size).alias(name)
-        for axis, name in zip(axes, _cell_columns(axes))
-    ]
+def _cell_of(axes: Sequence[str], size: int | str, suffix: str = "") -> list[Column]:
+    return [F.expr(f"shiftright({axis}{suffix}, {size}) AS {axis}_cell") for axis in axes]
 
 
 def _gap_to_box(axes: Sequence[str]) -> Column:

@@ -8,21 +8,18 @@ it has significantly more or fewer hits than a coin would give.
 from __future__ import annotations
 
 import math
-import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.learning.additive import per_fold
+from spendscope.functions.constants import value_for
 from spendscope.learning.cohort import LABEL
-from spendscope.learning.encoding import attach
-from spendscope.learning.folds import CONCURRENT_FITS, NO_FOLD, Patterns, concurrently
+from spendscope.learning.encoding import LevelTable
+from spendscope.learning.folds import NO_FOLD, Patterns
+from spendscope.learning.forest import deal_into_blocks, shadowed_importances
 from spendscope.learning.knn import level_rates
-from spendscope.operators.joins import Lookup
 from spendscope.workspace import materialize, small_table
 
 CONFIRMED = "confirmed"
@@ -30,11 +27,8 @@ REJECTED = "rejected"
 TENTATIVE = "tentative"
 
 ENCODING_FOLDS = 5
-# Values are shuffled within random blocks of about this many rows, never across a whole column.
-BLOCK_ROWS = 1024
-BLOCKS_PER_TASK = 128
-
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# This many forests grow in one pass over the rows, before the decisions are looked at again.
+RUNS_PER_PASS = 20
 
 
 @dataclass(frozen=True)
@@ -94,16 +88,17 @@ def select_features(
     blocks = _encoded_blocks(examples, features, seed)
     counter, history = HitCounter(features, significance), []
 
-    def grow(run: int) -> tuple[dict[str, float], float]:
-        active = counter.having(TENTATIVE, CONFIRMED)
-        return _importances(blocks, active, features, random.Random(f"{seed}/{run}"))
-
     while blocks is not None and counter.having(TENTATIVE) and counter.runs < max_runs:
-        runs = range(counter.runs + 1, min(counter.runs + CONCURRENT_FITS, max_runs) + 1)
-        for run, (importances, best_shadow) in zip(runs, concurrently(spark, grow, runs)):
-            importances |= dict.fromkeys(counter.having(REJECTED), -math.inf)
+        runs = list(range(counter.runs + 1, min(counter.runs + RUNS_PER_PASS, max_runs) + 1))
+        active = counter.having(TENTATIVE, CONFIRMED)
+        used = [features.index(feature) for feature in active]
+        found = sorted(shadowed_importances(blocks, used, runs, seed).collect())
+        for run in runs:
+            scores = [row.importance for row in found if row.run == run]
+            rejected = dict.fromkeys(counter.having(REJECTED), -math.inf)
+            importances = dict(zip(active, scores)) | rejected
             history += [(run, feature, importances[feature]) for feature in features]
-            counter.record(importances, best_shadow)
+            counter.record(importances, best_shadow=max(scores[len(active) :]))
 
     return Selection(
         small_table(
@@ -138,7 +133,7 @@ def rank_importance(history: DataFrame) -> DataFrame:
 
 
 def _encoded_blocks(examples: DataFrame, features: Sequence[str], seed: int) -> DataFrame | None:
-    """The rows as numbers, in random blocks that hold one array per column.
+    """The rows as numbers, dealt into the forest's blocks; none if there is only one label.
 
     A level becomes the excess of its label rate over the overall rate. Trees then find the best
     split of any number of levels in one ordering. The rates come from other folds than the row's
@@ -151,42 +146,10 @@ def _encoded_blocks(examples: DataFrame, features: Sequence[str], seed: int) ->
     if not everything.has_both_labels:
         return None
 
-    tallies = {fold: patterns.tally_without(fold) for fold in patterns.folds}
-    overall = per_fold({fold: t.positives / max(t.n_rows, 1) for fold, t in tallies.items()})
+    overall = value_for("fold", {f: patterns.tally_without(f).rate for f in patterns.folds})
     excess = (F.col("rate") - overall) * F.col("n_rows") / (F.col("n_rows") + 1)
-    rates = level_rates(patterns, list(patterns.folds)).withColumn("excess", excess)
-    names = {feature: f"{feature}_excess" for feature in features}
-    encoded = attach(rows, Lookup.of(rates), "excess", names, by=["fold"])
-
-    n_blocks = math.ceil(everything.n_rows / BLOCK_ROWS)
-    numbers = (F.zeroifnull(name).alias(feature) for feature, name in names.items())
-    return materialize(
-        encoded.select(
-            F.pmod(F.xxhash64("txn_id", F.lit(seed)), n_blocks).alias("block"),
-            F.struct("txn_id", LABEL, *numbers).alias("row"),
-        )
-        .repartition(math.ceil(n_blocks / BLOCKS_PER_TASK), "block")
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list("row")).alias("rows"))
-        .sortWithinPartitions("block")
-        .select(*(F.col("rows")[name].alias(name) for name in (LABEL, *features)))
-    )
-
-
-def _importances(
-    blocks: DataFrame, active: Sequence[str], shadowed: Sequence[str], chance: random.Random
-) -> tuple[dict[str, float], float]:
-    """Grow one forest; return the importance of each active feature and of the best shadow."""
-    shadows = {f"{name}_shadow": F.shuffle(name, chance.getrandbits(31)) for name in shadowed}
-    inputs = [*active, *shadows]
-    rows = (
-        blocks.withColumns(shadows)
-        .select(F.inline(F.arrays_zip(LABEL, *inputs)))
-        .select(
-            array_to_vector(F.array(*inputs)).alias("features"),
-            F.col(LABEL).alias("label", metadata=_TWO_CLASSES),
-        )
-    )
-    forest = RandomForestClassifier(seed=chance.getrandbits(31)).fit(rows)
-    importances = forest.featureImportances.toArray().tolist()
-    return dict(zip(active, importances)), max(importances[len(active) :])
+    levels = level_rates(patterns, list(patterns.folds))
+    stored = materialize(levels.select("fold", "feature", "level", excess.alias("excess")))
+    numbers = [f"{feature}_excess" for feature in features]
+    encoded = LevelTable.of_stored(stored, features).attach(rows, "excess").fillna(0.0, numbers)
+    return deal_into_blocks(encoded, everything.n_rows, LABEL, numbers, seed)

@@ -17,11 +17,11 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.learning.additive import AdditiveModel, per_fold, with_fold
+from spendscope.functions.constants import value_for
+from spendscope.learning.additive import AdditiveModel
 from spendscope.learning.calibration import Sigmoid, fit_sigmoids
-from spendscope.learning.encoding import Levels, feature_levels, per_feature
-from spendscope.learning.folds import NO_FOLD, Patterns, Tally
-from spendscope.operators.joins import Lookup
+from spendscope.learning.encoding import Encoder, LevelTable, feature_levels
+from spendscope.learning.folds import NO_FOLD, Patterns, Tally, with_fold
 from spendscope.sources.store import Release
 
 MAX_ITERATIONS = 200
@@ -49,8 +49,8 @@ class Classifier:
         """Add the ``probability`` of label 1."""
         if self.sigmoids is None:
             raise ValueError("the classifier has not been calibrated")
-        slope = per_fold({fold: sigmoid.slope for fold, sigmoid in self.sigmoids.items()})
-        offset = per_fold({fold: sigmoid.offset for fold, sigmoid in self.sigmoids.items()})
+        slope = value_for("fold", {fold: each.slope for fold, each in self.sigmoids.items()})
+        offset = value_for("fold", {fold: each.offset for fold, each in self.sigmoids.items()})
         probability = 1 / (1 + F.exp(-(slope * F.col("margin") + offset)))
         scored = self.with_margin(with_fold(rows))
         return scored.select(*rows.columns, probability.alias("probability"))
@@ -77,8 +77,9 @@ class Classifier:
     @classmethod
     def load(cls, release: Release) -> Classifier:
         """Read what `save` wrote."""
-        weights, note = Lookup.of_stored(release.read("classifier")), release.notes["classifier"]
-        model = AdditiveModel(tuple(note["features"]), weights, dict(note["intercepts"]))
+        note = release.notes["classifier"]
+        weights = LevelTable.of_stored(release.read("classifier"), note["features"])
+        model = AdditiveModel(weights, dict(note["intercepts"]))
         sigmoids = note["sigmoids"] and {fold: Sigmoid(*pair) for fold, pair in note["sigmoids"]}
         return cls(model, sigmoids)
 
@@ -87,8 +88,7 @@ def fit_linear(
     patterns: Patterns, cost: float = 1.0, folds: Sequence[int] = (NO_FOLD,)
 ) -> Classifier:
     """A linear classifier for each of ``folds``; by default a single one, on all patterns."""
-    levels = Levels.fit(patterns.table, patterns.features)
-    return _fit(patterns, levels, cost, folds)
+    return _fit(patterns, Encoder.fit(patterns.table, patterns.features), cost, folds)
 
 
 def fit_radial(patterns: Patterns, cost: float = 1.0, gamma: float | None = None) -> Classifier:
@@ -102,7 +102,7 @@ def fit_radial(patterns: Patterns, cost: float = 1.0, gamma: float | None = None
     crossed = replace(
         patterns, table=_with_crosses(patterns.table, list(weights)), features=tuple(weights)
     )
-    largest_effect = cost * per_feature(weights) * F.sum("n_rows")
+    largest_effect = cost * value_for("feature", weights) * F.sum("n_rows")
     influential = (
         feature_levels(crossed.table, crossed.features, "n_rows")
         .groupBy("feature", "level")
@@ -110,7 +110,7 @@ def fit_radial(patterns: Patterns, cost: float = 1.0, gamma: float | None = None
         .where(F.col("largest_effect") >= NEGLIGIBLE_MARGIN)
     )
     scales = {name: math.sqrt(weight) for name, weight in weights.items()}
-    return _fit(crossed, Levels.number(influential, crossed.features), cost, [NO_FOLD], scales)
+    return _fit(crossed, Encoder.of_levels(influential, crossed.features), cost, [NO_FOLD], scales)
 
 
 def kernel_weights(features: Sequence[str], gamma: float) -> dict[str, float]:
@@ -154,7 +154,7 @@ def accuracy_by_fold(patterns: Patterns, cost: float = 1.0) -> DataFrame:
 
 def _fit(
     patterns: Patterns,
-    levels: Levels,
+    encoder: Encoder,
     cost: float,
     folds: Sequence[int],
     scales: Mapping[str, float] | None = None,
@@ -169,7 +169,7 @@ def _fit(
             tol=TOLERANCE,
         )
 
-    return Classifier(AdditiveModel.fit(patterns, levels, estimator_for, folds, scales))
+    return Classifier(AdditiveModel.fit(patterns, encoder, estimator_for, folds, scales))
 
 
 def _with_crosses(rows: DataFrame, features: Sequence[str]) -> DataFrame:

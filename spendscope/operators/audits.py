@@ -11,7 +11,7 @@ from spendscope.functions.signatures import CODES, FLAGS, flag_token, signature_
 from spendscope.operators.joins import Lookup
 from spendscope.operators.ledger import row_total
 from spendscope.periods import Period
-from spendscope.workspace import materialize, small_table
+from spendscope.workspace import small_table
 
 
 def date_range(rows: DataFrame, day: Column) -> DataFrame:
@@ -95,32 +95,25 @@ def reconcile(legacy: DataFrame, archive: DataFrame) -> DataFrame:
         "row_index",
         *_action("a_aid_acontid_piid", parse_day(F.col("signeddate")), "obligatedamount"),
     )
-    held = archive.select(*_action("reference_piid", F.col("date_signed"), "dollars_obligated"))
+    held = archive.select(
+        "txn_id", *_action("reference_piid", F.col("date_signed"), "dollars_obligated")
+    )
+    wanted = Lookup.of(sought.select(*action).dropna().distinct())
 
-    # Both sides are counted in one aggregation, so a much-used identifier multiplies no rows.
-    counts = materialize(
-        sought.unionByName(held, allowMissingColumns=True)
-        .dropna(subset=action)
+    # Candidates are counted before they meet the legacy rows, so repeats on both sides do not
+    # multiply.
+    amounts = Lookup.of(
+        wanted.join(held, action, "left_semi", spread_by=["txn_id"])
         .groupBy(*priced_action)
-        .agg(
-            F.count_if(F.col("row_index").isNull()).alias("n_held"),
-            F.count("row_index").alias("n_sought"),
-        )
-    )
-    on_both_sides = (F.col("n_held") > 0) & (F.col("n_sought") > 0)
-    matches = counts.where(on_both_sides).select(*priced_action, F.lit(True).alias("matched"))
-    candidates = (
-        counts.groupBy(*action)
-        .agg(F.sum("n_held").alias("n_held"), F.sum("n_sought").alias("n_sought"))
-        .where(on_both_sides)
-        .select(*action, "n_held")
+        .agg(F.count("*").alias("n_equal"))
     )
-    found = Lookup.of(candidates).join(sought, action, spread_by=["row_index"])
-    found = Lookup.of(matches).join(found, priced_action, spread_by=["row_index"])
+    days = Lookup.of(amounts.table.groupBy(*action).agg(F.sum("n_equal").alias("n_held")))
+    found = days.join(sought, action, spread_by=["row_index"])
+    found = amounts.join(found, priced_action, spread_by=["row_index"])
     status = (
         F.when(F.col("piid").isNull() | F.col("day").isNull(), "unusable")
         .when(F.col("n_held").isNull(), "absent")
-        .when(F.col("matched"), "matched")
+        .when(F.col("n_equal").isNotNull(), "matched")
         .otherwise("amount_differs")
     )
     return found.select(

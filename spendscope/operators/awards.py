@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.functions.money import or_zero, spend
+from spendscope.functions.money import spend
 from spendscope.functions.signatures import SIGNATURE
 from spendscope.operators.graphs import nearest_roots
 from spendscope.operators.joins import Lookup
 from spendscope.periods import TEST, TRAINING, Period
-from spendscope.workspace import materialize
 
 # How the identifier of a schedule award begins, as a regular expression.
 SCHEDULE_PATTERN = "^GS..[FKQT]"
@@ -79,31 +78,46 @@ def award_closure(transactions: DataFrame, pattern: str) -> DataFrame:
 
     ``depth`` is the fewest parent links up to a matching identifier, ``root_piid`` the first of
     those at that depth, and ``obligations`` the spend under the identifier itself.
+
+    Most awards are nobody's parent. So the repeated search runs over the parents alone, and all
+    other awards then take one step up to them.
     """
-    node, ancestor = F.col("node"), F.col("ancestor")
-    links = materialize(
-        transactions.groupBy(F.col(AWARD).alias("node"), F.col(PARENT).alias("ancestor")).agg(
-            spend().alias("amount")
-        )
-    )
-    upward = links.where(~node.rlike(pattern) & ancestor.isNotNull())
-    dependants = nearest_roots(
-        upward.select(node, ancestor, ancestor.rlike(pattern).alias("is_root"))
+    piid = F.col("piid")
+    parents = _rooted_parents(transactions, pattern)
+    via_parent = parents.narrowed(lambda table: table.withColumnRenamed("node", PARENT)).join(
+        transactions.where(F.col(AWARD).isNotNull()), [PARENT], spread_by=["txn_id"]
     )
-    roots = (
-        links.select(F.explode(F.array(node, ancestor)).alias("node"))
-        .where(node.rlike(pattern))
-        .distinct()
-        .select(node, F.lit(0).alias("depth"), node.alias("root"))
-    )
-    amounts = links.groupBy(node).agg(spend("amount").alias("amount"))
+    sightings = via_parent.select(
+        F.col(AWARD).alias("piid"), (F.col("depth") + 1).alias("depth"), "root", "dollars_obligated"
+    ).unionByName(parents.table.withColumnRenamed("node", "piid"), allowMissingColumns=True)
+
+    nearest = F.min(F.when(F.col("root").isNotNull(), F.struct("depth", "root")))
+    itself = F.struct(F.lit(0).cast("long").alias("depth"), piid.alias("root"))
     return (
-        roots.unionByName(dependants)
-        .join(amounts, "node", "left")
+        sightings.groupBy(piid)
+        .agg(nearest.alias("nearest"), spend().alias("obligations"))
+        .withColumn("nearest", F.when(piid.rlike(pattern), itself).otherwise(F.col("nearest")))
+        .where(F.col("nearest").isNotNull())
         .select(
-            node.alias("piid"),
-            F.col("depth").cast("int"),
-            F.col("root").alias("root_piid"),
-            or_zero("amount").alias("obligations"),
+            piid,
+            F.col("nearest.depth").cast("int").alias("depth"),
+            F.col("nearest.root").alias("root_piid"),
+            "obligations",
         )
     )
+
+
+def _rooted_parents(transactions: DataFrame, pattern: str) -> Lookup:
+    """``node``, ``depth`` and ``root`` of the parent identifiers that are or reach a root."""
+    node, parent = F.col("node"), F.col(PARENT)
+    parents = Lookup.of(transactions.select(parent.alias("node")).distinct())
+    links = transactions.where(parent.isNotNull()).select(
+        "txn_id", F.col(AWARD).alias("node"), parent.alias("ancestor")
+    )
+    inner_links = (
+        parents.narrowed(lambda table: table.where(~node.rlike(pattern)))
+        .join(links, ["node"], "left_semi", spread_by=["txn_id"])
+        .withColumn("is_root", F.col("ancestor").rlike(pattern))
+    )
+    roots = parents.table.where(node.rlike(pattern)).withColumns({"depth": F.lit(0), "root": node})
+    return Lookup.of(nearest_roots(inner_links).unionByName(roots))

@@ -37,7 +37,7 @@ def restate_portfolio(
     apart, so the archive is read once for the markets both before and after.
     """
     changed = Lookup.of(feed.select("txn_id", F.lit(True).alias("replaced")).distinct())
-    stored = changed.join(archive, ["txn_id"], spread_by=["txn_id"]).select(
+    stored = archive.join(changed.hinted, "txn_id", "left").select(
         *archive.columns, F.when(F.col("replaced"), "before").otherwise("both").alias("valid")
     )
     reported = latest_changes(feed).select(*archive.columns, F.lit("after").alias("valid"))

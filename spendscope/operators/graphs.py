@@ -23,7 +23,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return members
         lowest = F.least(_hashed("a", seed), _hashed("b", seed))
         merges = Lookup.of(edges.groupBy("a").agg(F.min(lowest)["node"].alias("merged")))
-        members = materialize(_merge(members, "component", merges))
+        members = _merge(members, "component", merges)
         edges = _merge(_merge(edges, "a", merges), "b", merges)
 
 

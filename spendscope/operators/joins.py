@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from spendscope.workspace import materialize
 
-# At most this many keys are spread, so a key that is not holds under 0.1% of the rows.
-MAX_SPREAD_KEYS = 1000
+# Spark's own broadcast threshold is low because it applies to estimates. A measured table may be
+# this large, unless the session allows more or has switched broadcasts off.
+MEASURED_BROADCAST_BYTES = 64 * 2**20
+# At most this many keys are salted, so a key that is not holds under 0.1% of the rows.
+MAX_SALTED_KEYS = 1000
 
 _BYTES_PER_FIELD = 16
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
@@ -21,15 +24,15 @@ _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, measured once and then joined to skewed rows.
+    """A table with one row per key that has been measured, so it is known whether to broadcast it.
 
-    It is broadcast if it measures no more than ``spark.sql.autoBroadcastJoinThreshold``, which
-    leaves the other side unshuffled. Beyond that, both sides are shuffled and the most frequent
-    keys are salted over all partitions.
+    A small one is broadcast, which leaves the other side of a join unshuffled. With a large one
+    both sides are shuffled, and the most frequent keys are salted over all partitions.
     """
 
     table: DataFrame
-    is_small: bool
+    n_rows: int
+    n_bytes: int
 
     @classmethod
     def of(cls, table: DataFrame) -> Lookup:
@@ -39,11 +42,30 @@ class Lookup:
     @classmethod
     def of_stored(cls, table: DataFrame) -> Lookup:
         """Measure a table that is already cheap to read again."""
-        return cls(table, _size_in_bytes(table) <= _broadcast_limit(table.sparkSession))
+        return cls(table, *table.agg(*_measures(table)).first())
+
+    @classmethod
+    def per_value(cls, table: DataFrame, column: str, values: Iterable) -> dict[object, Lookup]:
+        """Measure, in one pass, the rows of a stored table that have each of a few ``values``."""
+        measured = table.groupBy(column).agg(*_measures(table)).collect()
+        sizes = {value: size for value, *size in measured}
+        return {
+            value: cls(table.where(F.col(column) == value), *sizes.get(value, (0, 0)))
+            for value in values
+        }
+
+    @property
+    def is_small(self) -> bool:
+        return self.n_bytes <= _broadcast_limit(self.table.sparkSession)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The table, marked for a broadcast or a shuffle. For joins whose keys are not skewed."""
+        return F.broadcast(self.table) if self.is_small else self.table.hint("merge")
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Lookup:
-        """Some rows or columns of the table. The measurement of the whole bounds the part."""
-        return Lookup(narrow(self.table), self.is_small)
+        """Some rows or columns of the table. The measures of the whole stay, as upper bounds."""
+        return replace(self, table=narrow(self.table))
 
     def join(
         self,
@@ -58,12 +80,12 @@ class Lookup:
         is a hash of them, so a task that is run again sends each row to the same place.
         """
         if self.is_small:
-            return rows.join(F.broadcast(self.table), list(on), how)
+            return rows.join(self.hinted, list(on), how)
 
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        key = F.xxhash64(*on)
+        key = F.xxhash64(*(F.col(name).cast(self.table.schema[name].dataType) for name in on))
         counts = rows.groupBy(key.alias("key")).count()
-        frequent = counts.orderBy(F.desc("count")).take(min(4 * salts, MAX_SPREAD_KEYS))
+        frequent = counts.orderBy(F.desc("count")).take(min(4 * salts, MAX_SALTED_KEYS))
         n_salts = F.when(key.isin([row.key for row in frequent]), salts).otherwise(1).cast("long")
 
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), n_salts))
@@ -85,17 +107,19 @@ def assemble(tables: Sequence[DataFrame], key: str) -> DataFrame:
     return wide
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    row_size = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")
+def _measures(table: DataFrame) -> list[Column]:
+    """Aggregates for the number of rows and their bytes in memory."""
+    sizes = [f"{_BYTES_PER_FIELD * len(table.columns)}L"]
     for field in table.schema:
         if not isinstance(field.dataType, AtomicType):
             raise TypeError(f"cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, StringType):
-            row_size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return table.agg(F.sum(row_size)).first()[0] or 0
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(f"zeroifnull(octet_length(`{field.name}`))")
+    return [F.count("*"), F.expr(f"zeroifnull(sum({' + '.join(sizes)}))")]
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
-    return int(number) * _BYTE_UNITS[unit]
+    threshold = int(number) * _BYTE_UNITS[unit]
+    return -1 if threshold <= 0 else max(threshold, MEASURED_BROADCAST_BYTES)

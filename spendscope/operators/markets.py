@@ -97,18 +97,22 @@ def top_leaks(
     transactions: DataFrame, top: int = 5, training: Period = TRAINING, test: Period = TEST
 ) -> DataFrame:
     """For each contract, the funding agencies that spent most of its market elsewhere."""
-    served = training.of(transactions).select("contract_name", "addkey").dropna().distinct()
-    purchases = materialize(
-        test.of(transactions)
-        .dropna(subset=["addkey", "funding_agency_name"])
-        .groupBy("addkey", "funding_agency_name", "contract_name")
-        .agg(spend().alias("amount"))
+    test_funders = transactions.withColumn(
+        "funding_agency_name", F.when(test.contains(), F.col("funding_agency_name"))
     )
+    ledger = materialize(
+        build_ledger(test_funders, training, test, by=("addkey", "funding_agency_name"))
+    )
+    served = ledger.where(is_served()).select("contract_name", "addkey").distinct()
+    funded = ledger.dropna(subset=["addkey", "funding_agency_name"])
+
     # What leaked is all of an agency's spend on the signatures, less what the contract won.
-    anywhere = purchases.groupBy("addkey", "funding_agency_name").agg(
-        spend("amount").alias("amount")
+    anywhere = funded.groupBy("addkey", "funding_agency_name").agg(
+        spend("test_spend").alias("amount")
+    )
+    won = funded.select(
+        "contract_name", "addkey", "funding_agency_name", (-F.col("test_spend")).alias("amount")
     )
-    won = purchases.withColumn("amount", -F.col("amount"))
     leaks = (
         served.join(anywhere, "addkey")
         .unionByName(served.join(won, ["contract_name", "addkey"]))

@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.functions.money import or_zero, spend, strict_spend
+from spendscope.functions.dates import fiscal_year
+from spendscope.functions.money import spend, strict_spend
 from spendscope.functions.signatures import SIGNATURE
 from spendscope.operators.joins import Lookup
 from spendscope.operators.ledger import (
     across_contracts,
     build_ledger,
-    build_yearly_ledger,
     is_served,
     is_trained,
     roll_up,
@@ -146,22 +146,27 @@ def report_by_fiscal_year(
     transactions: DataFrame, selector: Column, period: Period = ARCHIVE_YEARS
 ) -> DataFrame:
     """The portfolio report for each fiscal year of ``period``, trained on all of those years."""
-    years = period.fiscal_years
-    ledger = build_yearly_ledger(transactions, dict.fromkeys(years, years))
-    totals = (
-        with_market(ledger, within=["fiscal_year"])
-        .groupBy("contract_name", "fiscal_year")
-        .agg(spend("test_spend").alias("actual"), spend("market").alias("market"))
+    ledger = materialize(
+        build_ledger(
+            transactions.withColumn("fiscal_year", fiscal_year()),
+            training=period,
+            test=period,
+            by=("addkey", "fiscal_year"),
+            selected=F.bool_or(selector),
+        )
     )
+    contracts = _contracts_where(ledger, F.col("selected"))
+    own = ledger.join(contracts, "contract_name", "left_semi")
+    signatures = ledger.groupBy("addkey", "fiscal_year").agg(spend("test_spend").alias("market"))
+    markets = own.select("contract_name", "addkey").distinct().join(signatures, "addkey")
+    every_year = contracts.withColumn("fiscal_year", F.explode(F.lit(list(period.fiscal_years))))
     return (
-        _contracts_where(period.of(transactions), selector)
-        .withColumn("fiscal_year", F.explode(F.lit(list(years))))
-        .join(totals, ["contract_name", "fiscal_year"], "left")
-        .select(
-            "contract_name",
-            "fiscal_year",
-            or_zero("actual").alias("actual_obligations"),
-            or_zero("market").alias("addressable_market"),
+        every_year.unionByName(own, allowMissingColumns=True)
+        .unionByName(markets, allowMissingColumns=True)
+        .groupBy("contract_name", "fiscal_year")
+        .agg(
+            spend("test_spend").alias("actual_obligations"),
+            spend("market").alias("addressable_market"),
         )
     )
 

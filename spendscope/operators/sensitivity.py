@@ -8,15 +8,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.functions.dates import fiscal_year
 from spendscope.functions.money import spend
 from spendscope.functions.signatures import CODES
 from spendscope.operators.ledger import (
     across_contracts,
     build_ledger,
-    build_yearly_ledger,
     is_served,
     per_trained_contract,
     roll_up,
+    row_total,
     with_market,
 )
 from spendscope.operators.matrix import with_injected_keys
@@ -24,10 +25,25 @@ from spendscope.periods import TEST, TRAINING, Period
 from spendscope.workspace import materialize
 
 
-def backtest(transactions: DataFrame, years: Iterable[int], training_years: int = 3) -> DataFrame:
+def backtest(transactions: DataFrame, years: range, training_years: int = 3) -> DataFrame:
     """For each fiscal year, how much of a contract's spend the years before it foresaw."""
-    ledger = build_yearly_ledger(
-        transactions, {year: range(year - training_years, year) for year in years}
+    by_year = (
+        Period.fiscal(years[0] - training_years, years[-1])
+        .of(transactions)
+        .groupBy("contract_name", "addkey", fiscal_year().alias("signed_in"))
+        .agg(F.count("*").alias("n_rows"), spend().alias("amount"))
+    )
+    # A year's totals are the test of that year, and part of the training of the next few.
+    signed_in, tested = F.col("signed_in"), F.col("fiscal_year")
+    following = F.sequence(signed_in, signed_in + training_years)
+    ledger = (
+        by_year.withColumn("fiscal_year", F.explode(following))
+        .where(tested.isin(list(years)))
+        .groupBy("fiscal_year", "contract_name", "addkey")
+        .agg(
+            row_total("n_rows", where=signed_in < tested).alias("training_rows"),
+            spend("amount", where=signed_in == tested).alias("test_spend"),
+        )
     )
     return per_trained_contract(
         with_market(ledger, within=["fiscal_year"]),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.dates import fiscal_year
 from spendscope.learning import evaluation, folds
 from spendscope.learning.cohort import BASIC_FEATURES, DRUG_PURCHASES, LABEL
-from spendscope.learning.encoding import Levels
+from spendscope.learning.encoding import Encoder
 from spendscope.periods import TEST, Period
 from spendscope.plans.inputs import raw_archive
 from spendscope.sources.store import TableStore
@@ -65,17 +65,17 @@ def encode_categories(
     rows = training.withColumn("role", F.lit("training")).unionByName(
         scoring_set(spark, data_dir).withColumn("role", F.lit("scoring"))
     )
-    levels = Levels.fit(training, BASIC_FEATURES)
-    encoded = levels.encode(rows).select(
+    encoder = Encoder.fit(training, BASIC_FEATURES)
+    encoded = encoder.encode(rows).select(
         "txn_id",
         "role",
         F.col("naics_description_index").alias("naics_index"),
         F.col("funding_agency_name_index").alias("agency_index"),
         F.col("vendor_name_index").alias("vendor_index"),
-        levels.indicators().alias("indicators"),
+        encoder.indicators().alias("indicators"),
     )
     with TableStore(spark, output_dir).publish() as release:
-        release.write("levels", levels.table)
+        release.write("levels", encoder.levels.table)
         release.write("encoded", encoded)
     return release.read("encoded").drop("indicators")
 
