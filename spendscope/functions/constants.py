@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def value_for(key: str, values: Mapping[object, float]) -> Column:
-    """The number that ``values`` has for the row's ``key`` column; null if it has none."""
+def value_for(key: Column | str, values: Mapping[object, float]) -> Column:
+    """The number that ``values`` has for the row's ``key``; null if it has none."""
     if not values:
         return F.lit(None).cast("double")
-    return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[F.col(key)]
+    table = F.create_map(*(F.lit(item) for pair in values.items() for item in pair))
+    return F.try_element_at(table, key)

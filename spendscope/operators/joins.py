@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -10,13 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from spendscope.workspace import materialize
+from spendscope.functions.constants import value_for
+from spendscope.workspace import materialize, shuffle_partitions
 
 # Spark's own broadcast threshold is low because it applies to estimates. A measured table may be
 # this large, unless the session allows more or has switched broadcasts off.
 MEASURED_BROADCAST_BYTES = 64 * 2**20
 # At most this many keys are salted, so a key that is not holds under 0.1% of the rows.
 MAX_SALTED_KEYS = 1000
+# Salted keys land in partitions by chance, so it takes many per partition to even them out.
+SALTS_PER_PARTITION = 64
 
 _BYTES_PER_FIELD = 16
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
@@ -82,12 +86,8 @@ class Lookup:
         if self.is_small:
             return rows.join(self.hinted, list(on), how)
 
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         key = F.xxhash64(*(F.col(name).cast(self.table.schema[name].dataType) for name in on))
-        counts = rows.groupBy(key.alias("key")).count()
-        frequent = counts.orderBy(F.desc("count")).take(min(4 * salts, MAX_SALTED_KEYS))
-        n_salts = F.when(key.isin([row.key for row in frequent]), salts).otherwise(1).cast("long")
-
+        n_salts = _salts_per_key(rows, key)
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), n_salts))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
@@ -107,6 +107,16 @@ def assemble(tables: Sequence[DataFrame], key: str) -> DataFrame:
     return wide
 
 
+def _salts_per_key(rows: DataFrame, key: Column) -> Column:
+    """Share out the salts among the most frequent keys by their rows. Other keys have one."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(key).count().orderBy(F.desc("count"))
+    frequent = dict(counts.take(min(SALTS_PER_PARTITION * partitions, MAX_SALTED_KEYS)))
+    rows_per_salt = max(sum(frequent.values()) / (SALTS_PER_PARTITION * partitions), 1)
+    salts = {k: math.ceil(n / rows_per_salt) for k, n in frequent.items() if n > rows_per_salt}
+    return F.when(key.isin(list(salts)), value_for(key, salts)).otherwise(1).cast("long")
+
+
 def _measures(table: DataFrame) -> list[Column]:
     """Aggregates for the number of rows and their bytes in memory."""
     sizes = [f"{_BYTES_PER_FIELD * len(table.columns)}L"]

@@ -38,6 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_table(spark: SparkSession, schema: str, **columns: Sequence) -> DataFrame:
     """A table of values at hand, such as parameters. Arrow carries it, so no Python task runs."""
     return spark.createDataFrame(pa.table(columns), schema)
