@@ -47,6 +47,7 @@ class JointScores:
         """Learn scores, and drop features one by one while the vote does as well without them.
 
         The vote is tested on each fold of ``patterns`` with scores learned on the other folds.
+        Its errors are added up over all k, since the best k alone would reward a lucky one.
         """
         spark, kept = patterns.table.sparkSession, patterns.features
         while True:
@@ -54,8 +55,8 @@ class JointScores:
             fewer = [tuple(f for f in kept if f != dropped) for dropped in kept if len(kept) > 1]
             embeddings = [_embedding(model, features) for features in (*fewer, kept)]
             errors = concurrently(spark, lambda e: cross_validated_errors(patterns, e), embeddings)
-            fewest = [min(by_k.values()) for by_k in errors]
-            winner = embeddings[fewest.index(min(fewest))].coordinates.features
+            totals = [sum(by_k.values()) for by_k in errors]
+            winner = embeddings[totals.index(min(totals))].coordinates.features
             if winner == kept:
                 return cls(patterns, model, errors[-1])
             kept = winner

@@ -4,6 +4,9 @@ MLlib has only the linear one, but for indicators the radial kernel is linear to
 differ in d of their m features have the kernel value a^d, where a = exp(-2 gamma). That equals the
 sum of a^(m - t) (1 - a)^t over every set of t features on which they agree. So each set of features
 becomes one more categorical feature, with its indicators scaled by the root of that weight.
+
+MLlib's optimiser ends close to the least loss rather than at it, usually within half a percent.
+Margins that the loss hardly depends on can therefore differ from those of an exact solver.
 """
 
 from __future__ import annotations

@@ -9,6 +9,10 @@ SETTINGS = {
     # Lets Spark drop the checkpoints of this application once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Tables have few parts, so a task can write them side by side instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # Recording the Python line of every expression doubles the calls that build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
