@@ -1,4 +1,4 @@
-"""Linear models over category indicators, fitted by MLlib and kept as tables.
+"""Linear models over category indicators, kept as tables.
 
 With indicators, a linear model is an intercept plus one weight for each of a row's levels. Kept as
 a table, the weights can be read by people, and scoring is a few joins that need no vectors.
@@ -12,17 +12,20 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.functions.constants import value_for
 from spendscope.learning.encoding import Encoder, LevelTable
-from spendscope.learning.folds import Patterns, Tally, concurrently, with_fold
+from spendscope.learning.folds import Patterns, concurrently, with_fold
 from spendscope.workspace import materialize, small_table
 
-# Every step of an optimiser is a Spark job, so tasks should not be smaller than this.
+# Every step of a fit is a Spark job, so its tasks should be neither tiny nor larger than memory.
 PATTERNS_PER_TASK = 50_000
 
+# For each fold left out: the intercept, and each feature's weights in the order of its levels.
+Fits = dict[int, tuple[float, dict[str, np.ndarray]]]
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -36,39 +39,26 @@ class AdditiveModel:
         cls,
         patterns: Patterns,
         encoder: Encoder,
-        estimator_for: Callable[[Tally], Estimator],
         folds: Sequence[int],
-        scales: Mapping[str, float] | None = None,
+        solve: Callable[[DataFrame, list[int]], Fits],
     ) -> AdditiveModel:
-        """Fit one model for each of ``folds``, on the other folds' patterns.
+        """Have ``solve`` fit the encoded patterns once without each of ``folds``.
 
-        ``estimator_for`` makes an MLlib linear estimator that reads ``features``, ``label`` and
-        ``weight``. Training rows that all have one label give a constant margin of 1 or -1.
+        Training rows that all have one label need no fit; their margin is a constant 1 or -1.
         """
-        spark = patterns.table.sparkSession
-        scales = scales or dict.fromkeys(patterns.features, 1.0)
-        instances = _instances(patterns, encoder, scales)
-
-        def fit_without(fold: int) -> tuple[np.ndarray, float]:
-            tally = patterns.tally_without(fold)
-            if not tally.has_both_labels or encoder.n_indicators == 0:
-                majority = 1.0 if 2 * tally.positives > tally.n_rows else -1.0
-                return np.zeros(encoder.n_indicators), majority
-            model = estimator_for(tally).fit(instances.where(F.col("fold") != fold))
-            return model.coefficients.toArray(), model.intercept
-
-        fits = concurrently(spark, fit_without, folds)
-        coefficients = small_table(
-            spark,
-            "fold int, slot int, coefficient double",
-            fold=np.repeat(folds, encoder.n_indicators),
-            slot=np.tile(np.arange(encoder.n_indicators), len(folds)),
-            coefficient=np.ravel([vector for vector, _ in fits]),
-        )
-        weight = (F.col("coefficient") * value_for("feature", scales)).alias("weight")
-        weights = encoder.slots().join(coefficients, "slot")
-        stored = materialize(weights.select("fold", "feature", "level", weight))
-        intercepts = {fold: intercept for fold, (_, intercept) in zip(folds, fits)}
+        tallies = {fold: patterns.tally_without(fold) for fold in folds}
+        learnable = [fold for fold in folds if tallies[fold].has_both_labels]
+        # A fixed order makes the sums, and so the fits, repeatable.
+        order = ["fold", *patterns.features]
+        n_tasks = max(1, math.ceil(patterns.n_patterns / PATTERNS_PER_TASK))
+        encoded = encoder.encode(patterns.table).repartition(n_tasks, *order)
+        fits = solve(encoded.sortWithinPartitions(*order), learnable) if learnable else {}
+
+        numbered = _as_table(encoded.sparkSession, fits).hint("merge")
+        weights = encoder.levels.table.join(numbered, ["feature", "index"])
+        stored = materialize(weights.select("fold", "feature", "level", "weight"))
+        intercepts = {fold: 1.0 if tally.positives else -1.0 for fold, tally in tallies.items()}
+        intercepts |= {fold: intercept for fold, (intercept, _) in fits.items()}
         return cls(LevelTable.of_stored(stored, patterns.features), intercepts)
 
     @property
@@ -82,15 +72,38 @@ class AdditiveModel:
         return self.weights.attach(with_fold(rows), "weight").select(*rows.columns, margin)
 
 
-def _instances(patterns: Patterns, encoder: Encoder, scales: Mapping[str, float]) -> DataFrame:
-    """One weighted vector per pattern and label, in an order that makes fits repeatable."""
+def fit_with_mllib(
+    encoded: DataFrame,
+    encoder: Encoder,
+    estimators: Mapping[int, Estimator],
+    scales: Mapping[str, float] | None = None,
+) -> Fits:
+    """Fit each fold's linear estimator, which reads ``weight``, to the other folds' patterns.
+
+    The estimators see each feature's indicators multiplied by its scale, by default 1.
+    """
+    scales = scales or dict.fromkeys(encoder.sizes, 1.0)
     by_label = F.array(F.col("n_rows") - F.col("positives"), F.col("positives"))
-    n_tasks = max(1, math.ceil(patterns.n_patterns / PATTERNS_PER_TASK))
-    return materialize(
-        encoder.encode(patterns.table)
-        .repartition(n_tasks, "fold", *patterns.features)
-        .sortWithinPartitions("fold", *patterns.features)
-        .withColumn("features", encoder.indicators(scales))
+    instances = materialize(
+        encoded.withColumn("features", encoder.indicators(scales))
         .select("fold", "features", F.posexplode(by_label).alias("label", "weight"))
         .where(F.col("weight") > 0)
     )
+
+    def fit_without(fold: int) -> tuple[float, dict[str, np.ndarray]]:
+        model = estimators[fold].fit(instances.where(F.col("fold") != fold))
+        by_level = encoder.by_level(model.coefficients.toArray())
+        return model.intercept, {name: scales[name] * values for name, values in by_level.items()}
+
+    return dict(zip(estimators, concurrently(encoded.sparkSession, fit_without, estimators)))
+
+
+def _as_table(spark: SparkSession, fits: Fits) -> DataFrame:
+    pieces = [(fold, *pair) for fold, (_, weights) in fits.items() for pair in weights.items()]
+    return small_table(
+        spark,
+        "fold int, feature string, weights array<double>",
+        fold=[fold for fold, _, _ in pieces],
+        feature=[feature for _, feature, _ in pieces],
+        weights=[weights for _, _, weights in pieces],
+    ).select("fold", "feature", F.posexplode("weights").alias("index", "weight"))

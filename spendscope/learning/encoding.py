@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,13 +135,11 @@ class Encoder:
         )
         return F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), _VECTOR)["vector"]
 
-    def slots(self) -> DataFrame:
-        """The levels with their ``slot``: the place of their indicator in the vector."""
-        feature, index = F.col("feature"), F.col("index")
-        slots = (F.when(feature == name, self._slot(name, index)) for name in self.sizes)
-        return self.levels.table.select("feature", "level", F.coalesce(*slots).alias("slot"))
+    def by_level(self, coefficients: np.ndarray) -> dict[str, np.ndarray]:
+        """A vector over the indicators as, for each feature, one value per level."""
+        return {f: coefficients[self._slot(f, np.arange(size))] for f, size in self.sizes.items()}
 
-    def _slot(self, feature: str, index: Column) -> Column:
+    def _slot(self, feature: str, index: Column | np.ndarray) -> Column | np.ndarray:
         widths = (min(size, MAX_INDICATORS) for size in self.sizes.values())
         starts = dict(zip(self.sizes, accumulate(widths, initial=0)))
         return starts[feature] + index % MAX_INDICATORS

@@ -6,16 +6,14 @@ own trees (Breiman, 1999), and Spark pools their findings. Many forests then cos
 """
 
 import math
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.workspace import materialize
+from spendscope.workspace import materialize, send_with_tasks
 
 BLOCK_ROWS = 4096
 BLOCKS_PER_TASK = 256
@@ -25,8 +23,7 @@ TREE_DEPTH = 6
 MIN_LEAF_ROWS = 5
 N_BINS = 32
 
-# Tasks get this module's functions with the job, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 
 def deal_into_blocks(

@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.learning.additive import AdditiveModel
+from spendscope.learning.additive import AdditiveModel, Fits, fit_with_mllib
 from spendscope.learning.encoding import Encoder
 from spendscope.learning.folds import NO_FOLD, Patterns, Tally, concurrently
 from spendscope.learning.knn import (
@@ -89,7 +89,11 @@ def _least_squares(patterns: Patterns) -> AdditiveModel:
             solver="normal" if encoder.n_indicators <= DIRECT_SOLVE_LIMIT else "l-bfgs",
         )
 
-    return AdditiveModel.fit(patterns, encoder, estimator_for, [NO_FOLD, *patterns.folds])
+    def solve(encoded: DataFrame, folds: list[int]) -> Fits:
+        estimators = {fold: estimator_for(patterns.tally_without(fold)) for fold in folds}
+        return fit_with_mllib(encoded, encoder, estimators)
+
+    return AdditiveModel.fit(patterns, encoder, [NO_FOLD, *patterns.folds], solve)
 
 
 def _embedding(model: AdditiveModel, features: Sequence[str]) -> Embedding:

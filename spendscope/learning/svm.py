@@ -1,12 +1,13 @@
 """Support vector classifiers over categorical features, with a linear or a radial kernel.
 
-MLlib has only the linear one, but for indicators the radial kernel is linear too. Two rows that
+For indicators the radial kernel is a linear one in disguise, with no kernel matrix. Two rows that
 differ in d of their m features have the kernel value a^d, where a = exp(-2 gamma). That equals the
 sum of a^(m - t) (1 - a)^t over every set of t features on which they agree. So each set of features
 becomes one more categorical feature, with its indicators scaled by the root of that weight.
 
-MLlib's optimiser ends close to the least loss rather than at it, usually within half a percent.
-Margins that the loss hardly depends on can therefore differ from those of an exact solver.
+Fits are exact (see `spendscope.learning.hinge`) while the levels are few enough. Beyond that MLlib's
+``LinearSVC`` takes over. It needs less memory but hundreds of passes per model, and it stalls at
+the hinge's corners, about half a percent above the least loss.
 """
 
 from __future__ import annotations
@@ -21,16 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.constants import value_for
-from spendscope.learning.additive import AdditiveModel
+from spendscope.learning import hinge
+from spendscope.learning.additive import AdditiveModel, Fits, fit_with_mllib
 from spendscope.learning.calibration import Sigmoid, fit_sigmoids
 from spendscope.learning.encoding import Encoder, LevelTable, feature_levels
-from spendscope.learning.folds import NO_FOLD, Patterns, Tally, with_fold
+from spendscope.learning.folds import NO_FOLD, Patterns, with_fold
 from spendscope.sources.store import Release
 
-MAX_ITERATIONS = 200
-TOLERANCE = 1e-3
 # A combination of values gets no indicator if even all its rows together could move a margin by
-# less than this. Such indicators would multiply the model's size and stall the optimiser.
+# less than this. Such indicators would multiply the model's size for nothing.
 NEGLIGIBLE_MARGIN = 0.01
 
 _CROSS = "__"
@@ -91,7 +91,8 @@ def fit_linear(
     patterns: Patterns, cost: float = 1.0, folds: Sequence[int] = (NO_FOLD,)
 ) -> Classifier:
     """A linear classifier for each of ``folds``; by default a single one, on all patterns."""
-    return _fit(patterns, Encoder.fit(patterns.table, patterns.features), cost, folds)
+    encoder = Encoder.fit(patterns.table, patterns.features)
+    return _fit(patterns, encoder, cost, folds, dict.fromkeys(patterns.features, 1.0))
 
 
 def fit_radial(patterns: Patterns, cost: float = 1.0, gamma: float | None = None) -> Classifier:
@@ -112,8 +113,7 @@ def fit_radial(patterns: Patterns, cost: float = 1.0, gamma: float | None = None
         .agg(largest_effect.alias("largest_effect"))
         .where(F.col("largest_effect") >= NEGLIGIBLE_MARGIN)
     )
-    scales = {name: math.sqrt(weight) for name, weight in weights.items()}
-    return _fit(crossed, Encoder.of_levels(influential, crossed.features), cost, [NO_FOLD], scales)
+    return _fit(crossed, Encoder.of_levels(influential, crossed.features), cost, [NO_FOLD], weights)
 
 
 def kernel_weights(features: Sequence[str], gamma: float) -> dict[str, float]:
@@ -160,19 +160,26 @@ def _fit(
     encoder: Encoder,
     cost: float,
     folds: Sequence[int],
-    scales: Mapping[str, float] | None = None,
+    kernel: Mapping[str, float],
 ) -> Classifier:
-    def estimator_for(tally: Tally) -> LinearSVC:
+    """``kernel`` says what agreeing on each feature adds to the kernel value of two rows."""
+
+    def estimator_without(fold: int) -> LinearSVC:
         # MLlib averages the hinge loss where the usual form sums it, hence the row count.
+        penalty = 1 / (cost * patterns.tally_without(fold).n_rows)
         return LinearSVC(
-            regParam=1 / (cost * tally.n_rows),
-            standardization=False,
-            weightCol="weight",
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
+            regParam=penalty, standardization=False, weightCol="weight", maxIter=200, tol=1e-3
         )
 
-    return Classifier(AdditiveModel.fit(patterns, encoder, estimator_for, folds, scales))
+    def solve(encoded: DataFrame, learnable: list[int]) -> Fits:
+        if hinge.is_within_bounds(encoder.sizes, len(learnable)):
+            penalties = {feature: 1 / (cost * weight) for feature, weight in kernel.items()}
+            return hinge.fit_exactly(encoded, encoder.sizes, penalties, learnable)
+        estimators = {fold: estimator_without(fold) for fold in learnable}
+        scales = {feature: math.sqrt(weight) for feature, weight in kernel.items()}
+        return fit_with_mllib(encoded, encoder, estimators, scales)
+
+    return Classifier(AdditiveModel.fit(patterns, encoder, folds, solve))
 
 
 def _with_crosses(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -3,11 +3,13 @@
 They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -46,3 +48,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def small_table(spark: SparkSession, schema: str, **columns: Sequence) -> DataFrame:
     """A table of values at hand, such as parameters. Arrow carries it, so no Python task runs."""
     return spark.createDataFrame(pa.table(columns), schema)
+
+
+def send_with_tasks(module_name: str) -> None:
+    """Have tasks carry a module's functions, so that executors need no copy of the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendscope.learning import encoding, svm
+from spendscope.learning import additive, encoding, hinge, svm
 from spendscope.learning.calibration import fit_sigmoid
 from spendscope.learning.encoding import Encoder
 from spendscope.learning.folds import Patterns
@@ -31,11 +31,15 @@ def exact_margins(kernel, labels, cost=1.0):
         slopes -= step * (kernel[up] - kernel[down])
 
 
+def hinge_loss(margins, labels):
+    return np.maximum(0, 1 - (2 * labels - 1) * margins).sum()
+
+
 def objective(margins, kernel, labels):
     """Half the squared norm of the weights that give these margins, plus their hinge loss."""
     centred = kernel - kernel.mean(axis=0) - kernel.mean(axis=1)[:, None] + kernel.mean()
     squared_norm = margins @ np.linalg.pinv(centred, 1e-9, hermitian=True) @ margins
-    return squared_norm / 2 + np.maximum(0, 1 - (2 * labels - 1) * margins).sum()
+    return squared_norm / 2 + hinge_loss(margins, labels)
 
 
 def assert_nearly_optimal(margins, kernel, labels):
@@ -63,16 +67,36 @@ def radial_kernel(agreements, gamma):
     return np.exp(-gamma * 2 * (len(FEATURES) - agreements))
 
 
-def test_the_linear_fit_is_within_half_a_percent_of_the_optimum(purchases):
+def test_linear_margins_are_those_of_the_exact_solution(purchases):
     rows, labels, agreements = purchases
     margins = margins_of(svm.fit_linear(Patterns.count(rows, FEATURES)), rows)
+    assert margins == pytest.approx(exact_margins(agreements, labels), abs=0.05)
     assert_nearly_optimal(margins, agreements, labels)
 
 
-def test_the_radial_fit_is_within_half_a_percent_of_the_optimum(purchases):
+def test_radial_margins_are_those_of_the_exact_solution(purchases, monkeypatch):
+    monkeypatch.setattr(additive, "PATTERNS_PER_TASK", 2)
     rows, labels, agreements = purchases
+    kernel = radial_kernel(agreements, 1 / 9)
     margins = margins_of(svm.fit_radial(Patterns.count(rows, FEATURES)), rows)
-    assert_nearly_optimal(margins, radial_kernel(agreements, 1 / 9), labels)
+    assert margins == pytest.approx(exact_margins(kernel, labels), abs=0.05)
+    assert_nearly_optimal(margins, kernel, labels)
+
+
+def test_a_model_too_large_for_the_exact_fit_is_still_nearly_optimal(purchases, monkeypatch):
+    monkeypatch.setattr(hinge, "MAX_SUMS", 10)
+    monkeypatch.delattr(hinge, "fit_exactly")
+    rows, labels, agreements = purchases
+    margins = margins_of(svm.fit_linear(Patterns.count(rows, FEATURES)), rows)
+    assert_nearly_optimal(margins, agreements, labels)
+
+
+@pytest.mark.filterwarnings("error:the fits")
+def test_the_fit_converges_when_the_loss_dwarfs_the_penalty_as_with_billions_of_rows(purchases):
+    rows, labels, agreements = purchases
+    margins = margins_of(svm.fit_linear(Patterns.count(rows, FEATURES), cost=1e7), rows)
+    bound = exact_margins(agreements, labels, cost=100)
+    assert hinge_loss(margins, labels) <= 1.001 * hinge_loss(bound, labels)
 
 
 def test_leaving_out_negligible_indicators_hardly_moves_the_margins(purchases):
@@ -138,6 +162,7 @@ def test_indicators_mark_each_known_level(spark, store):
 
 
 def test_levels_beyond_the_bound_share_indicators(purchases, monkeypatch):
+    monkeypatch.setattr(hinge, "MAX_SUMS", 10)
     monkeypatch.setattr(encoding, "MAX_INDICATORS", 4)
     weights = svm.fit_linear(Patterns.count(purchases[0], FEATURES)).model.weights.table
     of_vendors = rows_of(weights.where("feature = 'vendor'"), "weight")
