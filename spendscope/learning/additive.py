@@ -8,20 +8,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.functions.constants import value_for
 from spendscope.learning.encoding import Encoder, LevelTable
-from spendscope.learning.folds import Patterns, concurrently, with_fold
+from spendscope.learning.folds import Patterns, with_fold
 from spendscope.workspace import materialize, small_table
 
 # Every step of a fit is a Spark job, so its tasks should be neither tiny nor larger than memory.
 PATTERNS_PER_TASK = 50_000
+CONCURRENT_FITS = 10
 
 # For each fold left out: the intercept, and each feature's weights in the order of its levels.
 Fits = dict[int, tuple[float, dict[str, np.ndarray]]]
@@ -95,7 +98,10 @@ def fit_with_mllib(
         by_level = encoder.by_level(model.coefficients.toArray())
         return model.intercept, {name: scales[name] * values for name, values in by_level.items()}
 
-    return dict(zip(estimators, concurrently(encoded.sparkSession, fit_without, estimators)))
+    in_session = inheritable_thread_target(encoded.sparkSession)
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        running = {fold: pool.submit(in_session(fit_without), fold) for fold in estimators}
+        return {fold: fit.result() for fold, fit in running.items()}
 
 
 def _as_table(spark: SparkSession, fits: Fits) -> DataFrame:

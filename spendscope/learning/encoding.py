@@ -61,11 +61,6 @@ class LevelTable:
         lookups = {feature: lookup.narrowed(convert) for feature, lookup in self.lookups.items()}
         return LevelTable(convert(self.table), lookups)
 
-    def only(self, features: Sequence[str]) -> LevelTable:
-        """The levels of some of the features."""
-        table = self.table.where(F.col("feature").isin(list(features)))
-        return LevelTable(table, {feature: self.lookups[feature] for feature in features})
-
     def attach(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``<feature>_<column>`` for every feature; null where the row's level is unknown."""
         own, fold = rows.columns, [name for name in self.table.columns if name == "fold"]

@@ -9,13 +9,11 @@ A model is known by the fold that it leaves out. Cross-validation fits all of th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.learning.cohort import LABEL
@@ -26,8 +24,6 @@ from spendscope.workspace import materialize
 ONLY_FOLD = 1
 NO_FOLD = 0
 
-CONCURRENT_FITS = 10
-
 
 def assign_folds(
     rows: DataFrame, n_folds: int = 10, order: Sequence[str] = ("date_signed", "txn_id")
@@ -101,10 +97,3 @@ class Patterns:
         """The patterns once for each model that trains on them; ``fold`` now names that model."""
         models = F.array_remove(F.lit(list(folds)).cast("array<int>"), F.col("fold"))
         return self.table.withColumn("fold", F.explode(models))
-
-
-def concurrently(spark: SparkSession, fit: Callable, arguments: Iterable) -> list:
-    """``fit`` for each argument, with their Spark jobs running side by side."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(fit), each) for each in arguments]
-        return [result.result() for result in running]

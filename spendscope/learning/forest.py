@@ -129,7 +129,8 @@ def _grow_tree(
         )
         right, right_ones = left[..., -1:] - left, left_ones[..., -1:] - left_ones
         purity = left_ones**2 / np.maximum(left, 1) + right_ones**2 / np.maximum(right, 1)
-        purity = np.where(np.minimum(left, right) >= MIN_LEAF_ROWS, purity, -1).reshape(2**depth, -1)
+        allowed = np.minimum(left, right) >= MIN_LEAF_ROWS
+        purity = np.where(allowed, purity, -1).reshape(2**depth, -1)
 
         # A node that cannot be split is cut above the last bin, which sends all its rows left.
         choice, cut = np.divmod(purity.argmax(axis=1), N_BINS)

@@ -7,7 +7,6 @@ the coefficients of a least-squares fit of the label to all indicators.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import LinearRegression
@@ -16,14 +15,15 @@ from pyspark.sql import functions as F
 
 from spendscope.learning.additive import AdditiveModel, Fits, fit_with_mllib
 from spendscope.learning.encoding import Encoder
-from spendscope.learning.folds import NO_FOLD, Patterns, Tally, concurrently
+from spendscope.learning.folds import NO_FOLD, Patterns, Tally, tally_columns
 from spendscope.learning.knn import (
+    CANDIDATE_KS,
     MILLION,
     Embedding,
     NeighbourClassifier,
     best_k,
-    cross_validated_errors,
     level_rates,
+    vote_errors,
 )
 
 # Each score is pulled towards 0 as if by this many rows, which keeps rare values modest.
@@ -49,17 +49,15 @@ class JointScores:
         The vote is tested on each fold of ``patterns`` with scores learned on the other folds.
         Its errors are added up over all k, since the best k alone would reward a lucky one.
         """
-        spark, kept = patterns.table.sparkSession, patterns.features
+        kept = patterns.features
         while True:
             model = _least_squares(replace(patterns, features=kept))
-            fewer = [tuple(f for f in kept if f != dropped) for dropped in kept if len(kept) > 1]
-            embeddings = [_embedding(model, features) for features in (*fewer, kept)]
-            errors = concurrently(spark, lambda e: cross_validated_errors(patterns, e), embeddings)
-            totals = [sum(by_k.values()) for by_k in errors]
-            winner = embeddings[totals.index(min(totals))].coordinates.features
-            if winner == kept:
-                return cls(patterns, model, errors[-1])
-            kept = winner
+            *without_each, with_all = _errors_without_each_feature(patterns, model)
+            totals = [sum(by_k.values()) for by_k in without_each]
+            if len(kept) == 1 or min(totals) > sum(with_all.values()):
+                return cls(patterns, model, with_all)
+            useless = kept[totals.index(min(totals))]
+            kept = tuple(feature for feature in kept if feature != useless)
 
     def table(self) -> DataFrame:
         """Every level's ``n_rows`` and ``score``, which is null unless its feature was ``kept``."""
@@ -73,8 +71,7 @@ class JointScores:
 
     def classifier(self) -> NeighbourClassifier:
         """The nearest-neighbour classifier that uses these scores."""
-        embedding = _embedding(self.model, self.model.features)
-        return NeighbourClassifier.fit(self.patterns, best_k(self.errors), embedding)
+        return NeighbourClassifier.fit(self.patterns, best_k(self.errors), _embedding(self.model))
 
 
 def _least_squares(patterns: Patterns) -> AdditiveModel:
@@ -96,9 +93,30 @@ def _least_squares(patterns: Patterns) -> AdditiveModel:
     return AdditiveModel.fit(patterns, encoder, [NO_FOLD, *patterns.folds], solve)
 
 
-def _embedding(model: AdditiveModel, features: Sequence[str]) -> Embedding:
+def _errors_without_each_feature(patterns: Patterns, model: AdditiveModel) -> list[dict[int, int]]:
+    """The errors for each k with one feature ignored at a time, and lastly with none ignored.
+
+    Each of these trials gets fold numbers of its own, so that one search serves them all.
+    """
+    embedding = _embedding(model)
+    axes, n_trials = embedding.axes, len(embedding.axes) + 1
+    trial = F.col("trial")
+    flattened = [F.when(trial == n, 0).otherwise(F.col(a)).alias(a) for n, a in enumerate(axes)]
+    training, held_out = (
+        points.withColumn("trial", F.explode(F.lit(list(range(n_trials)))))
+        .groupBy((F.col("fold") * n_trials + trial).alias("fold"), *flattened)
+        .agg(*tally_columns())
+        for points in embedding.split(patterns)
+    )
+    errors = [dict.fromkeys(CANDIDATE_KS, 0) for _ in range(n_trials)]
+    for row in vote_errors(training, held_out, axes).collect():
+        errors[row.fold % n_trials][row.k] += row.errors
+    return errors
+
+
+def _embedding(model: AdditiveModel) -> Embedding:
     """Scores from -1 to 1 as coordinates from 0 to a million. Unseen values score 0."""
     score = F.least(F.greatest("weight", F.lit(-1.0)), F.lit(1.0))
     coordinate = F.rint(_CENTRE * (1 + score)).cast("long")
-    coordinates = model.weights.only(features).converted("weight", "coordinate", coordinate)
+    coordinates = model.weights.converted("weight", "coordinate", coordinate)
     return Embedding(coordinates, dict.fromkeys(model.intercepts, _CENTRE))

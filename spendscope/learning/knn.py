@@ -67,30 +67,30 @@ class Embedding:
         """Patterns summed per distinct point."""
         return self.place(patterns).groupBy("fold", *self.axes).agg(*tally_columns())
 
+    def split(self, patterns: Patterns) -> tuple[DataFrame, DataFrame]:
+        """For every fold's model, the points that it trains on and those that it leaves out."""
+        return self.points(patterns.training_sets(patterns.folds)), self.points(patterns.table)
 
-def cross_validated_errors(
-    patterns: Patterns, embedding: Embedding, ks: Sequence[int] = CANDIDATE_KS
-) -> dict[int, int]:
-    """For each k, how many rows the other folds' vote gets wrong. One search serves all."""
-    held_out = materialize(embedding.points(patterns.table))
-    points = embedding.points(patterns.training_sets(patterns.folds))
-    votes = nearest_rows(points, held_out, embedding.axes, ks)
-
-    # Voting 0 everywhere would miss every positive; each vote for 1 changes that count.
-    change = F.col("n_rows") - 2 * F.col("positives")
-    changes = dict(
-        votes.where(_majority() == 1)
-        .join(held_out, ["fold", *embedding.axes])
-        .groupBy("k")
-        .agg(F.sum(change))
-        .collect()
+
+def vote_errors(
+    points: DataFrame, held_out: DataFrame, axes: Sequence[str], ks: Sequence[int] = CANDIDATE_KS
+) -> DataFrame:
+    """Per ``fold`` and ``k``, the ``errors`` of the vote on labelled ``held_out`` points."""
+    held_out = materialize(held_out)
+    wrong = F.when(_majority() == 1, F.col("n_rows") - F.col("positives"))
+    return (
+        held_out.withColumn("k", F.explode(F.lit(list(ks))))
+        .join(nearest_rows(points, held_out, axes, ks), ["fold", *axes, "k"], "left")
+        .groupBy("fold", "k")
+        .agg(F.sum(wrong.otherwise(F.col("positives"))).alias("errors"))
     )
-    return {k: patterns.tally_without(NO_FOLD).positives + changes.get(k, 0) for k in ks}
 
 
 def errors_by_k(patterns: Patterns, ks: Sequence[int] = CANDIDATE_KS) -> dict[int, int]:
-    """`cross_validated_errors` with the rates learned anew for every fold."""
-    return cross_validated_errors(patterns, Embedding.by_rates(patterns, list(patterns.folds)), ks)
+    """For each k, how many rows the other folds get wrong. One search serves all folds and ks."""
+    embedding = Embedding.by_rates(patterns, list(patterns.folds))
+    errors = vote_errors(*embedding.split(patterns), embedding.axes, ks).collect()
+    return {k: sum(row.errors for row in errors if row.k == k) for k in ks}
 
 
 def best_k(errors: dict[int, int]) -> int:

@@ -5,9 +5,9 @@ differ in d of their m features have the kernel value a^d, where a = exp(-2 gamm
 sum of a^(m - t) (1 - a)^t over every set of t features on which they agree. So each set of features
 becomes one more categorical feature, with its indicators scaled by the root of that weight.
 
-Fits are exact (see `spendscope.learning.hinge`) while the levels are few enough. Beyond that MLlib's
-``LinearSVC`` takes over. It needs less memory but hundreds of passes per model, and it stalls at
-the hinge's corners, about half a percent above the least loss.
+Fits are exact (see `spendscope.learning.hinge`) while the levels are few enough. Beyond that,
+MLlib's ``LinearSVC`` takes over. It needs less memory but hundreds of passes per model, and it
+stalls at the hinge's corners, about half a percent above the least loss.
 """
 
 from __future__ import annotations

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from spendscope.functions.constants import value_for
-from spendscope.workspace import materialize, shuffle_partitions
+from spendscope.workspace import bytes_setting, materialize, shuffle_partitions
 
 # Spark's own broadcast threshold is low because it applies to estimates. A measured table may be
 # this large, unless the session allows more or has switched broadcasts off.
@@ -23,7 +22,6 @@ MAX_SALTED_KEYS = 1000
 SALTS_PER_PARTITION = 64
 
 _BYTES_PER_FIELD = 16
-_BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
 
 @dataclass(frozen=True)
@@ -129,7 +127,5 @@ def _measures(table: DataFrame) -> list[Column]:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
-    threshold = int(number) * _BYTE_UNITS[unit]
+    threshold = bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
     return -1 if threshold <= 0 else max(threshold, MEASURED_BROADCAST_BYTES)

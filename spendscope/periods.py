@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ class Period:
     @classmethod
     def fiscal(cls, first_year: int, last_year: int | None = None) -> Period:
         """One fiscal year, or a run of them."""
-        return cls(date(first_year - 1, 10, 1), date(last_year or first_year, 9, 30))
+        next_start = date(last_year or first_year, FIRST_FISCAL_MONTH, 1)
+        return cls(date(first_year - 1, FIRST_FISCAL_MONTH, 1), next_start - timedelta(days=1))
 
     @classmethod
     def parse(cls, text: str) -> Period:

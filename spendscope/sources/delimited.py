@@ -50,14 +50,22 @@ def read_lines(
     layout: Layout,
     name_of: FileNamer = base_name,
 ) -> DataFrame:
-    """Every line under ``path`` with its ``file_name``, its ``status`` and its typed fields.
+    """Every line of the files under ``path``, as `parse_lines` gives it.
 
-    ``reader`` is ``spark.read`` or ``spark.readStream``. Headers and empty lines are `SKIPPED`.
-    Lines with too few or too many fields are `REJECTED` and keep their ``rejected_text``. The rest
-    are `ACCEPTED`; their empty and unreadable fields are null, and nothing is trimmed. ``name_of``
-    turns a file's URI into the name to report.
+    ``reader`` is ``spark.read`` or ``spark.readStream``, and ``name_of`` turns a file's URI into
+    the name to report.
     """
     lines = reader.text(path, lineSep=layout.line_end, recursiveFileLookup=True)
+    return parse_lines(lines.withColumn("file_name", name_of(F.col("_metadata.file_path"))), layout)
+
+
+def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Turn each line's text, ``value``, into a ``status`` and typed fields; keep ``file_name``.
+
+    Headers and empty lines are `SKIPPED`. Lines with too few or too many fields are `REJECTED` and
+    keep their ``rejected_text``. The rest are `ACCEPTED`; their empty and unreadable fields are
+    null, and nothing is trimmed.
+    """
     text = F.col("value")
     split = _split_quoted if layout.quoted else _split_plain
     parsed, fields, damaged = split(text, layout)
@@ -69,7 +77,7 @@ def read_lines(
         .otherwise(ACCEPTED)
     )
     return (
-        lines.select(text, name_of(F.col("_metadata.file_path")).alias("file_name"), parsed)
+        lines.select(text, "file_name", parsed)
         .withColumn("status", status)
         .select("file_name", "status", rejected_text(text), *typed(fields, layout.schema))
     )

@@ -1,15 +1,13 @@
-"""The older system's CSV extracts, in which a record may span lines.
+"""The older system's CSV extracts.
 
-Text is in double quotes, a quote inside is doubled, ``NA`` means null, and the first field is an
-unnamed row number. A file must be read from its start to tell where records end, so each file is
-one task's work.
+Records may span lines, ``NA`` means null, and the first field is a row number without a name.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.operators.joins import Lookup
-from spendscope.schemas import LEGACY_COLUMNS, LEGACY_SCHEMA, require_columns, text_schema
+from spendscope.schemas import LEGACY_COLUMNS, LEGACY_SCHEMA, require_columns
 from spendscope.sources.delimited import (
     ACCEPTED,
     REJECTED,
@@ -19,84 +17,87 @@ from spendscope.sources.delimited import (
     typed,
 )
 from spendscope.sources.files import base_name
+from spendscope.sources.multiline import read_plain_lines, read_records, split_fields
+from spendscope.workspace import materialize
 
 NULL_TEXT = "NA"
 ROW_NUMBER, *NAMED_COLUMNS = LEGACY_COLUMNS
 
+# The fields as the older system normally writes them.
+USUAL_HEADER = [
+    None,
+    "a_aid_acontid_piid",
+    "ag_name",
+    "bureau_name",
+    "cd_contactiontype",
+    "cd_descofcontreq",
+    "funding_agency_name",
+    "mod_number",
+    "naics_code",
+    "obligatedamount",
+    "place_code",
+    "prod_or_serv_code",
+    "refidvid_piid",
+    "signeddate",
+    "vend_contoffbussizedeterm",
+    "vend_dunsnumber",
+]
+N_FIELDS = len(USUAL_HEADER)
+
 
 def read_extract(
-    spark: SparkSession,
-    path: str,
-    n_fields: int = 16,
-    line_end: str = "\n",
-    name_of: FileNamer = base_name,
+    spark: SparkSession, path: str, line_end: str = "\n", name_of: FileNamer = base_name
 ) -> DataFrame:
     """Every record under ``path``, in the form of `spendscope.sources.delimited.read_lines`.
 
-    Each file's header says which of its ``n_fields`` fields are the legacy columns, so files may
-    order them differently. A header that lacks one raises ``MissingColumnsError``. Records with
-    another number of fields, or without a row number, are rejected.
+    A file's header says which field is which, and a file without one has the usual order. A header
+    that lacks a legacy column raises ``MissingColumnsError``. Records with the wrong number of
+    fields, or with an empty row number, are rejected.
     """
-    records = _read_fields(spark, path, n_fields, line_end)
-    places = Lookup.of(_column_places(records))
-    _check_headers(places.table)
+    records = read_records(spark, path, N_FIELDS, line_end)
+    places = {name: F.lit(USUAL_HEADER.index(name)) for name in NAMED_COLUMNS}
+    if _may_have_unusual_headers(read_plain_lines(spark, path, line_end)):
+        records = _places_by_file(records).join(records, ["file"])
+        places = {name: F.coalesce(name, usual) for name, usual in places.items()}
 
     fields = F.col("fields")
-    values = {ROW_NUMBER: fields[0]} | {name: F.get(fields, name) for name in NAMED_COLUMNS}
-    values = {name: F.nullif(value, F.lit(NULL_TEXT)) for name, value in values.items()}
+    values = {
+        name: F.nullif(F.get(fields, place), F.lit(NULL_TEXT))
+        for name, place in {ROW_NUMBER: 0, **places}.items()
+    }
     status = (
         F.when(_is_header(), SKIPPED)
-        .when(F.col("_damaged").isNotNull() | fields[0].isNull(), REJECTED)
+        .when(F.col("damaged").isNotNull() | fields[0].isNull(), REJECTED)
         .otherwise(ACCEPTED)
     )
-    as_read = F.btrim("_damaged", F.lit(line_end))
-    rewritten = F.to_csv(F.struct(*(fields[place] for place in range(n_fields))), {"escape": '"'})
-    return (
-        places.join(records, ["file"])
-        .withColumn("status", status)
-        .select(
-            name_of(F.col("file")).alias("file_name"),
-            "status",
-            rejected_text(F.coalesce(as_read, rewritten)),
-            *typed(values, LEGACY_SCHEMA, allow_exponent=True),
-        )
-    )
-
-
-def _read_fields(spark: SparkSession, path: str, n_fields: int, line_end: str) -> DataFrame:
-    names = [f"field_{place}" for place in range(n_fields)]
-    records = spark.read.csv(
-        path,
-        schema=text_schema([*names, "_damaged"]),
-        columnNameOfCorruptRecord="_damaged",
-        multiLine=True,
-        escape='"',
-        lineSep=line_end,
-        recursiveFileLookup=True,
-    )
-    return records.select(
-        F.col("_metadata.file_path").alias("file"), F.array(*names).alias("fields"), "_damaged"
+    as_read = F.btrim("damaged", F.lit(line_end))
+    rewritten = F.to_csv(F.struct(*(fields[place] for place in range(N_FIELDS))), {"escape": '"'})
+    return records.withColumn("status", status).select(
+        name_of(F.col("file")).alias("file_name"),
+        "status",
+        rejected_text(F.coalesce(as_read, rewritten)),
+        *typed(values, LEGACY_SCHEMA, allow_exponent=True),
     )
 
 
 def _is_header() -> Column:
-    return F.col("fields")[0].isNull() & F.arrays_overlap("fields", F.lit(NAMED_COLUMNS))
-
-
-def _column_places(records: DataFrame) -> DataFrame:
-    """For each file and column, which field holds it, counting from 0; null if none does."""
-    header = F.when(_is_header(), F.col("fields"))
-    places = {name: F.nullifzero(F.array_position("header", name)) - 1 for name in NAMED_COLUMNS}
-    return (
-        records.select("file", header.alias("header"))
-        .groupBy("file")
-        .agg(*(F.min(place).cast("int").alias(name) for name, place in places.items()))
-    )
-
-
-def _check_headers(places: DataFrame) -> None:
-    found = F.array_compact(F.array(*(F.when(F.col(name) >= 0, name) for name in NAMED_COLUMNS)))
-    incomplete = places.where(F.size(found) < len(NAMED_COLUMNS)).select("file", found).first()
-    if incomplete:
-        file, columns = incomplete
-        require_columns(columns, NAMED_COLUMNS, f"the header of {file}")
+    names_a_column = F.arrays_overlap(F.array_compact("fields"), F.lit(NAMED_COLUMNS))
+    return F.col("fields")[0].isNull() & names_a_column
+
+
+def _may_have_unusual_headers(lines: DataFrame) -> bool:
+    """A quick look that parses only the lines that begin with an empty field."""
+    candidates = lines.where(F.col("text").startswith(",") | F.col("text").startswith('"",'))
+    headers = split_fields(candidates, N_FIELDS).where(_is_header())
+    return not headers.where(F.col("fields") != F.lit(USUAL_HEADER)).isEmpty()
+
+
+def _places_by_file(records: DataFrame) -> Lookup:
+    """For each file with a header, the field that holds each column, counting from 0."""
+    headers = materialize(records.where(_is_header()).select("file", "fields").distinct())
+    if short := headers.where(F.size(F.array_except(F.lit(NAMED_COLUMNS), "fields")) > 0).first():
+        require_columns(short.fields, NAMED_COLUMNS, f"the header of {short.file}")
+    if mixed := headers.groupBy("file").count().where(F.col("count") > 1).first():
+        raise ValueError(f"{mixed.file} has headers that disagree")
+    places = (F.array_position("fields", name).cast("int") - 1 for name in NAMED_COLUMNS)
+    return Lookup.of_stored(headers.select("file", *places).toDF("file", *NAMED_COLUMNS))

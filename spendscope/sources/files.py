@@ -22,13 +22,16 @@ class Folder:
         return self._files.exists(self._resolve(relative))
 
     def names_in(self, relative: str) -> list[str]:
-        """The visible entries of a subfolder in order; none if it does not exist."""
-        if not self.exists(relative):
-            return []
+        """The visible entries of a subfolder, in order."""
         entries = self._files.listStatus(self._resolve(relative))
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The last in order of the names that match a glob, however many there are."""
+        entries = self._files.globStatus(self._resolve(pattern))
+        return entries[-1].getPath().getName() if entries else None
+
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._resolve(relative))

@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from spendscope.sources.files import Folder
 from spendscope.workspace import new_folder
 
+MAX_APPENDED_PARTS = 128
+
 _PART = "part"
 
 
@@ -74,8 +76,15 @@ class Release:
             parts[name.removeprefix(f"{_PART}=")] = f"{written}/{name}"
         self._record(table, rows.schema, parts)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table as a new part, and return that part as stored."""
+    def append(
+        self, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Add rows to a table as a new part, and return that part as stored.
+
+        Once there are `MAX_APPENDED_PARTS`, they are first rewritten as one, through ``compact``.
+        """
+        if table in self and len(self._parts(table)) >= MAX_APPENDED_PARTS:
+            self.write(table, compact(self.read(table)) if compact else self.read(table))
         parts = self._parts(table) if table in self else {}
         name = uuid.uuid4().hex
         self._record(table, rows.schema, {**parts, name: self._store(rows)})
@@ -134,11 +143,11 @@ class TableStore:
 
     def latest(self) -> Release:
         """What was published last. Read tables that must agree from the same release."""
-        listings = self.folder.names_in("releases")
-        if not listings:
+        newest = self.folder.last_match("releases/*.json")
+        if newest is None:
             return Release(self.spark, self.folder, 0)
-        release = Release(self.spark, self.folder, int(listings[-1].removesuffix(".json")))
-        release.load(f"releases/{listings[-1]}")
+        release = Release(self.spark, self.folder, int(newest.removesuffix(".json")))
+        release.load(f"releases/{newest}")
         return release
 
     def read(self, table: str, parts: Iterable | None = None) -> DataFrame:

@@ -19,9 +19,6 @@ from spendscope.sources.store import Release, TableStore
 from spendscope.streaming.batches import publish_batches
 from spendscope.workspace import materialize
 
-# When ``versions`` has this many parts, it is rewritten as one without the cancelled rows.
-MAX_VERSION_PARTS = 64
-
 
 def maintain_addressable_spend(
     feed: DataFrame, signatures: DataFrame, store: TableStore, period: Period = TEST
@@ -39,7 +36,9 @@ def maintain_addressable_spend(
             _record_versions(release, latest_changes(batch))
             .withColumn("amount", F.col("sign") * F.col("dollars_obligated"))
             .groupBy("addkey")
-            .agg(F.sum("sign").alias("addressable_rows"), spend("amount").alias("addressable_spend"))
+            .agg(
+                F.sum("sign").alias("addressable_rows"), spend("amount").alias("addressable_spend")
+            )
         )
         entries = signatures.join(by_key, "addkey", "left").drop("addkey")
         if "totals" in release:
@@ -57,8 +56,6 @@ def _record_versions(release: Release, arrived: DataFrame) -> DataFrame:
     """Store the versions that take effect. Return them with ``sign`` 1, and those cancelled, -1."""
     if "versions" not in release:
         return release.append("versions", arrived).withColumn("sign", F.lit(1))
-    if len(release.paths("versions")) >= MAX_VERSION_PARTS:
-        release.write("versions", latest_changes(release.read("versions")))
 
     arrived = materialize(arrived)
     touched = Lookup.of_stored(arrived.select("txn_id"))
@@ -68,7 +65,7 @@ def _record_versions(release: Release, arrived: DataFrame) -> DataFrame:
     known = current.select("txn_id", F.col("change_id").alias("known"))
     is_newer = F.col("known").isNull() | (F.col("change_id") > F.col("known"))
     newer = arrived.join(known, "txn_id", "left").where(is_newer).drop("known")
-    effective = release.append("versions", newer)
+    effective = release.append("versions", newer, compact=latest_changes)
     cancelled = current.join(effective, "txn_id", "left_semi")
     return effective.withColumn("sign", F.lit(1)).unionByName(
         cancelled.withColumn("sign", F.lit(-1))

@@ -17,9 +17,11 @@ from spendscope.sources.delimited import (
     REJECT_COLUMNS,
     REJECTED,
     FileNamer,
+    parse_lines,
     read_lines,
 )
 from spendscope.sources.files import base_name
+from spendscope.workspace import small_table
 
 
 class ExportTable:
@@ -63,4 +65,6 @@ class ExportTable:
         )
 
     def _lines(self) -> DataFrame:
-        return self._spark.read.parquet(f"{self._folder}/lines")
+        none = small_table(self._spark, "value string, file_name string", value=[], file_name=[])
+        schema = clean(parse_lines(none, EXPORT)).schema
+        return self._spark.read.schema(schema).parquet(f"{self._folder}/lines")

@@ -3,6 +3,7 @@
 They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import re
 import sys
 import tempfile
 import uuid
@@ -45,6 +46,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A size in the session's settings, such as ``128MB``, in bytes."""
+    setting = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def small_table(spark: SparkSession, schema: str, **columns: Sequence) -> DataFrame:
     """A table of values at hand, such as parameters. Arrow carries it, so no Python task runs."""
     return spark.createDataFrame(pa.table(columns), schema)

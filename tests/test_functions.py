@@ -71,7 +71,8 @@ def test_a_missing_code_gives_no_key_but_an_empty_one_does(spark):
 
 
 def test_the_keyword_counts_anywhere_in_the_text_and_only_in_capitals(spark):
-    cases = {"FLU VACCINES": 1, "x\n" * 20000 + "VACCINE": 1, "vaccine": 0, "VACCINATION": 0, None: 0}
+    long_text = "x\n" * 20000 + "VACCINE"
+    cases = {"FLU VACCINES": 1, long_text: 1, "vaccine": 0, "VACCINATION": 0, None: 0}
     table = columns(spark, description_of_requirement=list(cases))
     assert dict(table.select("*", DRUG_PURCHASES.label()).collect()) == cases
 

@@ -85,7 +85,7 @@ def test_covering_negative_spend_can_make_a_contract_worth_picking(spark):
     served = [("A", "big"), ("A", "refund"), ("B", "refund"), ("B", "small"), ("C", "refund")]
     amounts = {"big": "100", "refund": "-30", "small": "20"}
     rows = [transaction(0, contract=name, naics_code=code) for name, code in served]
-    rows += [transaction(0, "2017-01-01", value, naics_code=code) for code, value in amounts.items()]
+    rows += [transaction(0, "2017-01-01", amounts[code], naics_code=code) for code in amounts]
     picks = overlap.greedy_cover(clean(frame(spark, rows)))
     assert rows_of(picks) == [(1, "A", 70, 70), (2, "B", 20, 90)]
 

@@ -94,8 +94,10 @@ def test_each_legacy_year_can_be_read_alone(spark, store):
 
 
 def test_upserts_move_rows_between_years_and_ignore_stragglers(spark, store):
+    original = frame(spark, ROWS[:3])
+
     def apply(*changes):
-        history = archive.upsert(frame(spark, changes, CHANGE_SCHEMA), store, frame(spark, ROWS[:3]))
+        history = archive.upsert(frame(spark, changes, CHANGE_SCHEMA), store, original)
         return rows_of(history, "txn_id", "dollars_obligated", "outcome")
 
     new = transaction(9, None, "90", change_id=5)

@@ -14,7 +14,7 @@ KS = [1, 4, 9]
 
 
 def uneven_points(chance, n_points, n_axes):
-    """Distinct points: scattered, in a dense clump, on a lattice full of ties and in the corners."""
+    """Distinct points: scattered, in a dense clump, and on a lattice that is full of ties."""
     shape = (n_points, n_axes)
     clump = 2**19 + chance.integers(-300, 300, shape)
     lattice = 250_000 * chance.integers(5, size=shape)
@@ -60,7 +60,7 @@ def test_joint_scores_are_the_least_squares_fit_of_the_useful_features(
     chance = np.random.default_rng(2)
     vendor, agency, noise = chance.integers(3, size=(3, 600))
     labels = (vendor + agency > 2).astype(int)
-    values = {"agency": agency.astype(str), "noise": noise.astype(str), "vendor": vendor.astype(str)}
+    values = dict(agency=agency.astype(str), noise=noise.astype(str), vendor=vendor.astype(str))
     rows = columns(spark, fold=np.arange(600, dtype="int32") % 2 + 1, vaccine=labels, **values)
     scores = JointScores.fit(Patterns.count(rows, list(values)))
 

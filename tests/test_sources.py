@@ -1,5 +1,6 @@
 """The readers and the table store. The damaged lines are made up for the tests."""
 
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ from spendscope.functions.signatures import SIGNATURE
 from spendscope.operators.matrix import with_injected_keys
 from spendscope.schemas import LEGACY_COLUMNS, MissingColumnsError, text_schema
 from spendscope.sources.delimited import Layout, read_lines
-from spendscope.sources.extracts import read_extract
+from spendscope.sources.extracts import USUAL_HEADER, read_extract
 from spendscope.sources.injections import read_injections
 from spendscope.sources.tables import open_cached, read_transactions
 from tests.support import (
@@ -18,6 +19,7 @@ from tests.support import (
     frame,
     physical_plan,
     rows_of,
+    settings,
     transaction,
     write_lines,
     write_parquet,
@@ -95,8 +97,36 @@ def test_an_extract_header_must_name_every_column(spark, tmp_path):
     header = extract_header().replace("bureau_name", "office")
     with pytest.raises(MissingColumnsError, match="renamed.csv lacks the columns: bureau_name"):
         read_extract(spark, write_lines(tmp_path / "renamed.csv", header))
-    with pytest.raises(MissingColumnsError, match="headless.csv lacks"):
-        read_extract(spark, write_lines(tmp_path / "headless.csv", extract_record("1")))
+
+
+def test_the_headers_within_an_extract_must_agree(spark, tmp_path):
+    headers = [extract_header(USUAL_HEADER[1:]), extract_header()]
+    with pytest.raises(ValueError, match="mixed.csv has headers that disagree"):
+        read_extract(spark, write_lines(tmp_path / "mixed.csv", *headers))
+
+
+def test_an_extract_without_a_header_has_the_usual_order(spark, tmp_path):
+    record = extract_record("1", USUAL_HEADER[1:], signeddate="2016-01-01")
+    records = read_extract(spark, write_lines(tmp_path / "headless.csv", record))
+    assert accepted(records, "row_index", "signeddate") == [(1, "2016-01-01")]
+
+
+def test_a_large_extract_is_split_over_tasks_and_read_back_exactly(spark, tmp_path):
+    chance = random.Random(8)
+    pieces = ["word", "商会", '"', ",", "\n", "\n\n", "\r", '"\n"']
+    texts = ["".join(chance.choices(pieces, k=chance.choice([1, 3, 40]))) for _ in range(200)]
+    texts[50] = "a record that spans several blocks\n" * 100
+    records = [
+        extract_record(str(number), cd_descofcontreq='"' + text.replace('"', '""') + '"')
+        for number, text in enumerate(texts)
+    ]
+    write_lines(tmp_path / "large.csv", extract_header(), *records[1:], "", '"too","sh\nort"')
+    write_lines(tmp_path / "small.csv", extract_header(), records[0])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        extract = read_extract(spark, str(tmp_path))
+        assert "Window" in physical_plan(extract)
+        assert accepted(extract, "row_index", "cd_descofcontreq") == list(enumerate(texts))
+        assert rejected(extract) == [("large.csv", '"too","sh\nort"')]
 
 
 def test_injections_are_matched_by_name_and_need_no_key(spark, tmp_path):

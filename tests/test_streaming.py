@@ -13,7 +13,6 @@ from spendscope.learning.svm import Classifier
 from spendscope.plans import files, streams, streams_sql
 from spendscope.schemas import CHANGE_SCHEMA
 from spendscope.sources.store import Release
-from spendscope.streaming import corrections
 from spendscope.streaming.exports import ExportTable
 from tests.support import (
     EXPORT_HEADER,
@@ -73,8 +72,8 @@ def test_running_totals_survive_stops(spark, awkward_dir, tmp_path, name):
     assert_matches_sql(result, getattr(streams_sql, name.upper()), awkward_dir)
 
 
-def test_corrections_cancel_versions_from_earlier_batches(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(corrections, "MAX_VERSION_PARTS", 2)
+def test_corrections_cancel_versions_of_earlier_batches(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("spendscope.sources.store.MAX_APPENDED_PARTS", 2)
     archive = "contract_actions.parquet"
     (tmp_path / archive).write_bytes((Path(awkward_dir) / archive).read_bytes())
     query = streams.stream_addressable_spend
@@ -105,6 +104,9 @@ def test_each_change_is_scored_once_by_the_saved_classifier(spark, store, tmp_pa
 
 def test_export_files_are_taken_in_once_each(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    assert files.stream_ingest_export(spark, str(inbox), output).isEmpty()
+
     training = export_line(transaction(1, sbg_flag="Y"))
     # The short line is made up for the test.
     write_lines(inbox / "a.tsv", EXPORT_HEADER, training, training, "", "too\tshort")
