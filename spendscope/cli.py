@@ -55,7 +55,11 @@ def all_queries() -> dict[str, Callable]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose subcommands mirror the queries' parameters."""
-    parser = argparse.ArgumentParser("spendscope", description="Run a procurement query on Spark.")
+    parser = argparse.ArgumentParser(
+        "spendscope",
+        description="Run a procurement query on Spark.",
+        epilog="Write a period as FY2017, FY2014..FY2016 or 2013-10-01..2016-09-30.",
+    )
     parser.add_argument("--master", help="Spark master; by default the one spark-submit names")
     commands = parser.add_subparsers(required=True, metavar="query")
     for name, query in all_queries().items():
@@ -68,7 +72,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, **reader)
             else:
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, help="%(default)s", **reader)
+                shown = None if parameter.default is None else "default: %(default)s"
+                command.add_argument(flag, default=parameter.default, help=shown, **reader)
         command.add_argument("--save", help="write the whole result to this new Parquet folder")
     return parser
 

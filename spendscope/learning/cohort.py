@@ -28,6 +28,7 @@ STUDY_FEATURES = (
     "product_or_service_description",
     "naics_description",
 )
+STUDY_COLUMNS = ("date_signed", *STUDY_FEATURES, "description_of_requirement")
 
 
 @dataclass(frozen=True)
@@ -51,20 +52,21 @@ class Cohort:
         """The cohort's transactions with their label."""
         return transactions.where(self.contains()).withColumn(LABEL, self.label())
 
-    def examples(self, transactions: DataFrame, features: Sequence[str]) -> DataFrame:
-        """``txn_id``, features and label of the cohort's transactions that lack no feature."""
+    def examples(
+        self, transactions: DataFrame, features: Sequence[str], *kept: Column | str
+    ) -> DataFrame:
+        """The cohort's transactions that lack no feature: id, features, label and ``kept``."""
         complete = self.labelled(transactions).dropna(subset=list(features))
-        return complete.select("txn_id", *features, LABEL)
+        return complete.select("txn_id", *features, LABEL, *kept)
 
     def study_table(self, transactions: DataFrame, test_years: Period = ARCHIVE_YEARS) -> DataFrame:
         """The transactions with a date, a description and all `STUDY_FEATURES`, labelled.
 
         ``test_year`` is the fiscal year of those signed in ``test_years``.
         """
-        needed = ["date_signed", *STUDY_FEATURES, "description_of_requirement"]
         return (
             self.labelled(transactions)
-            .dropna(subset=needed)
+            .dropna(subset=list(STUDY_COLUMNS))
             .select("txn_id", "date_signed", *STUDY_FEATURES, LABEL, "description_of_requirement")
             .withColumn("test_year", F.when(test_years.contains(), fiscal_year()))
         )

@@ -85,6 +85,16 @@ def threshold_curve(scored: DataFrame) -> DataFrame:
     )
 
 
+def reliability(scored: DataFrame, n_bands: int = 10) -> DataFrame:
+    """For equal bands of probability, numbered from 1, the mean probability and the actual rate."""
+    band = F.least(F.floor(F.col("probability") * n_bands) + 1, F.lit(n_bands)).cast("int")
+    return scored.groupBy(band.alias("band")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(LABEL).alias("actual_rate"),
+    )
+
+
 def likeliest_missed(scored: DataFrame, top: int, shown: Sequence[str] = ()) -> DataFrame:
     """The ``top`` rows labelled 0 with the highest probability, and their ``position``."""
     order = [F.desc("probability"), F.col("txn_id")]

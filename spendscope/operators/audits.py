@@ -52,6 +52,22 @@ def flag_spellings(transactions: DataFrame) -> DataFrame:
     )
 
 
+def missing_values(transactions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each of ``columns``, the rows and spend that lack it, and the rows that lack it alone."""
+    absent = {name: F.col(name).isNull() for name in columns}
+    lacks_one = sum(is_absent.cast("int") for is_absent in absent.values()) == 1
+    rows = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(is_absent).alias("missing_rows"),
+            spend(where=is_absent).alias("missing_spend"),
+            F.count_if(is_absent & lacks_one).alias("sole_cause_rows"),
+        )
+        for name, is_absent in absent.items()
+    )
+    return transactions.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def quality_by_fiscal_year(transactions: DataFrame) -> DataFrame:
     """Rows and dollars that reports miss, for want of a key or an amount, or count twice.
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.money import spend
+from spendscope.functions.signatures import FLAGS, UNSET_TOKEN
 from spendscope.operators.ledger import (
     across_contracts,
     build_ledger,
@@ -64,6 +65,31 @@ def market_in_category(
     )
 
 
+def market_by_vendor_flag(
+    transactions: DataFrame, training: Period = TRAINING, test: Period = TEST
+) -> DataFrame:
+    """For each contract and vendor ``flag``, its own spend and its market with such vendors.
+
+    A contract whose ``market_share`` is well above its ``actual_share`` could use more of them.
+    """
+    marked = transactions.withColumns({flag: F.col(flag) != UNSET_TOKEN for flag in FLAGS})
+    ledger = with_market(build_ledger(marked, training, test, by=("addkey", *FLAGS)))
+    kept, is_set = ["contract_name", "training_rows", "test_spend", "market"], F.col("is_set")
+
+    def share(amount: str) -> Column:
+        whole = spend(amount).cast("double")
+        return F.when(whole > 0, spend(amount, where=is_set).cast("double") / whole)
+
+    return per_trained_contract(
+        ledger.unpivot(kept, list(FLAGS), "flag", "is_set"),
+        within=["flag"],
+        actual_obligations=spend("test_spend", where=is_set),
+        addressable_market=spend("market", where=is_set),
+        actual_share=share("test_spend"),
+        market_share=share("market"),
+    )
+
+
 def market_by_managing_agency(
     transactions: DataFrame, training: Period = TRAINING, test: Period = TEST
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spendscope.jobs.study import cross_validate, run_study, write_feature_tests
 from spendscope.learning import evaluation, knn, svm
 from spendscope.learning.cohort import BASIC_FEATURES, DRUG_PURCHASES, LABEL, LINEAR_FEATURES
+from spendscope.learning.estimates import estimate_spend
 from spendscope.learning.folds import Patterns, assign_folds
 from spendscope.learning.joint_scores import JointScores
 from spendscope.learning.knn import NeighbourClassifier
@@ -57,6 +58,16 @@ def missed_vaccine_candidates(spark: SparkSession, data_dir: str, top: int = 100
     return evaluation.likeliest_missed(scored, top, shown=["vendor_name"])
 
 
+def probability_calibration(spark: SparkSession, data_dir: str, n_bands: int = 10) -> DataFrame:
+    """Whether out-of-fold probabilities can be taken at face value, band by band."""
+    return evaluation.reliability(cross_validate(study_set(spark, data_dir)), n_bands)
+
+
+def estimated_vaccine_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vaccine spend by fiscal year, including an estimate for purchases without a description."""
+    return estimate_spend(raw_archive(spark, data_dir), DRUG_PURCHASES)
+
+
 def yearly_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear classifier's accuracy on each test year when trained on the other years."""
     by_year = study_set(spark, data_dir).withColumnRenamed("test_year", "fold")
@@ -129,5 +140,5 @@ def knn_joint_level_scores(
 
 def _training_folds(spark: SparkSession, data_dir: str, n_folds: int) -> Patterns:
     purchases = LEARNING_YEAR.of(raw_archive(spark, data_dir))
-    dated = DRUG_PURCHASES.examples(purchases, ["date_signed", *BASIC_FEATURES])
+    dated = DRUG_PURCHASES.examples(purchases, BASIC_FEATURES, "date_signed")
     return Patterns.count(assign_folds(dated, n_folds), BASIC_FEATURES)

@@ -4,8 +4,10 @@ The statements spell out each definition in the most direct way and take no valu
 library, so that comparing a query with its statement is an independent test.
 """
 
-SIGNATURE = """product_or_service_code, naics_code, sbg_flag, women_owned_flag,
-    veteran_owned_flag, minority_owned_business_flag, foreign_government"""
+FLAGS = """sbg_flag, women_owned_flag, veteran_owned_flag, minority_owned_business_flag,
+    foreign_government"""
+
+SIGNATURE = f"product_or_service_code, naics_code, {FLAGS}"
 
 SIGNATURE_ORDER = ", ".join(f"{name.strip()} NULLS FIRST" for name in SIGNATURE.split(","))
 

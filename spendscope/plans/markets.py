@@ -24,6 +24,11 @@ def category_addressable_market(
     return markets.market_in_category(cleaned_archive(spark, data_dir), in_group)
 
 
+def market_by_vendor_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What small, women-owned and other flagged vendors have of each contract and of its market."""
+    return markets.market_by_vendor_flag(cleaned_archive(spark, data_dir))
+
+
 def agency_unique_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market of each managing agency's whole portfolio, with overlaps counted once."""
     return markets.market_by_managing_agency(cleaned_archive(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in `spendscope.plans.markets`."""
 
-from spendscope.plans.inputs_sql import ADDKEY, FISCAL_YEAR, WITH_MARKETS, spend
+from spendscope.plans.inputs_sql import ADDKEY, FISCAL_YEAR, FLAGS, WITH_MARKETS, spend
 
 ADDRESSABLE_BY_CHANNEL = f"""{WITH_MARKETS}
 SELECT contract AS contract_name,
@@ -18,6 +18,23 @@ SELECT contract AS contract_name, {spend()} AS addressable_market,
 FROM contracts LEFT JOIN market USING (contract) GROUP BY contract
 """
 
+MARKET_BY_VENDOR_FLAG = f"""{WITH_MARKETS},
+counted AS (
+    SELECT contract_name AS contract, *, true AS own FROM test
+    UNION ALL SELECT *, false FROM market
+)
+SELECT contract AS contract_name, flag,
+    {spend("own AND token <> 'FALSE'")} AS actual_obligations,
+    {spend("NOT own AND token <> 'FALSE'")} AS addressable_market,
+    CASE WHEN {spend("own")} > 0 THEN actual_obligations::DOUBLE / {spend("own")}::DOUBLE END
+        AS actual_share,
+    CASE WHEN {spend("NOT own")} > 0
+        THEN addressable_market::DOUBLE / {spend("NOT own")}::DOUBLE END AS market_share
+FROM (FROM contracts LEFT JOIN counted USING (contract))
+UNPIVOT INCLUDE NULLS (token FOR flag IN ({FLAGS}))
+GROUP BY contract, flag
+"""
+
 AGENCY_UNIQUE_MARKET = f"""{WITH_MARKETS},
 portfolios AS (
     SELECT DISTINCT managing_agency AS agency, contract_name AS contract

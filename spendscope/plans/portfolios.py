@@ -44,6 +44,12 @@ def bic_portfolio(
     return publish_portfolio(best, TableStore(spark, output_dir))
 
 
+def strict_portfolio(spark: SparkSession, data_dir: str, agency: str = DEFAULT_AGENCY) -> DataFrame:
+    """An agency's portfolio report with null for every total that lacks an amount."""
+    managed = Portfolio.select(cleaned_archive(spark, data_dir), managed_by(agency))
+    return managed.report(strict=True)
+
+
 def contract_addressable_spend(
     spark: SparkSession,
     data_dir: str,

@@ -3,13 +3,16 @@
 from spendscope.plans.inputs_sql import FISCAL_YEAR, SIGNATURE, WITH_MARKETS, spend, with_markets
 from spendscope.plans.preparation_sql import ARCHIVE_UPSERT
 
+_SPEND = spend()
+_STRICT_SPEND = f"CASE WHEN count(*) = count(dollars_obligated) THEN {_SPEND} END"
 
-def portfolio_report(source: str, selector: str) -> str:
+
+def portfolio_report(source: str, selector: str, total: str = _SPEND) -> str:
     """The report of the contracts that a condition on the training rows of ``source`` picks."""
     return f"""{with_markets(source)}
     SELECT contract AS contract_name,
-        (SELECT {spend()} FROM test WHERE contract_name = c.contract) AS actual_obligations,
-        (SELECT {spend()} FROM market WHERE contract = c.contract) AS addressable_market
+        (SELECT {total} FROM test WHERE contract_name = c.contract) AS actual_obligations,
+        (SELECT {total} FROM market WHERE contract = c.contract) AS addressable_market
     FROM contracts c WHERE contract IN (SELECT contract_name FROM training WHERE {selector})"""
 
 
@@ -17,6 +20,8 @@ MANAGED_PORTFOLIO = portfolio_report("contract_actions", "managing_agency = 'GSA
 
 BIC_PORTFOLIO = portfolio_report("contract_actions", "official_bic_contract NOT NULL")
 
+STRICT_PORTFOLIO = portfolio_report("contract_actions", "managing_agency = 'GSA'", _STRICT_SPEND)
+
 CONTRACT_ADDRESSABLE_SPEND = f"""{WITH_MARKETS},
 totals AS (
     SELECT 'OS3' AS contract_name,
@@ -74,7 +79,7 @@ FROM training WHERE official_bic_contract NOT NULL AND contract_name NOT NULL GR
 
 CONTRACT_TOTALS = f"""{WITH_MARKETS}
 SELECT contract_name, count(*) AS n_rows, {spend()} AS actual_obligations,
-    CASE WHEN count(*) = count(dollars_obligated) THEN {spend()} END AS strict_obligations
+    {_STRICT_SPEND} AS strict_obligations
 FROM test WHERE contract_name NOT NULL GROUP BY contract_name
 """
 

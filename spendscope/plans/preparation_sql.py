@@ -1,9 +1,7 @@
 """DuckDB statements of the queries in `spendscope.plans.preparation`."""
 
-from spendscope.plans.inputs_sql import ADDKEY, FISCAL_YEAR, WITH_MARKETS, day_of, spend
+from spendscope.plans.inputs_sql import ADDKEY, FISCAL_YEAR, FLAGS, WITH_MARKETS, day_of, spend
 
-_FLAGS = """sbg_flag, women_owned_flag, veteran_owned_flag, minority_owned_business_flag,
-    foreign_government"""
 _WITH_DATED = f"WITH dated AS (SELECT *, {day_of('signeddate')} AS date_signed FROM legacy_actions)"
 
 LOAD_PARQUET_TABLE = "SELECT * FROM contract_actions"
@@ -22,10 +20,10 @@ SELECT DISTINCT * EXCLUDE (change_id, changed_at),
 FROM action_feed WHERE change_id IN (SELECT max(change_id) FROM action_feed GROUP BY txn_id)
 """
 
-SIGNATURE_KEY = f"{WITH_MARKETS} SELECT txn_id, {_FLAGS}, addkey FROM txns"
+SIGNATURE_KEY = f"{WITH_MARKETS} SELECT txn_id, {FLAGS}, addkey FROM txns"
 
 FILL_FLAGS = f"""
-SELECT txn_id, {_FLAGS}, {ADDKEY} AS addkey
+SELECT txn_id, {FLAGS}, {ADDKEY} AS addkey
 FROM (
     SELECT txn_id, product_or_service_code, naics_code,
         coalesce(sbg_flag, 'FALSE') AS sbg_flag,
@@ -53,7 +51,7 @@ SELECT flag, raw_value,
         ELSE 'FALSE'
     END AS token,
     count(*) AS n_rows
-FROM contract_actions UNPIVOT INCLUDE NULLS (raw_value FOR flag IN ({_FLAGS}))
+FROM contract_actions UNPIVOT INCLUDE NULLS (raw_value FOR flag IN ({FLAGS}))
 GROUP BY ALL
 """
 

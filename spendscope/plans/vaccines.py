@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.dates import fiscal_year
 from spendscope.learning import evaluation, folds
-from spendscope.learning.cohort import BASIC_FEATURES, DRUG_PURCHASES, LABEL
+from spendscope.learning.cohort import BASIC_FEATURES, DRUG_PURCHASES, LABEL, STUDY_COLUMNS
 from spendscope.learning.encoding import Encoder
+from spendscope.operators import audits
 from spendscope.periods import TEST, Period
 from spendscope.plans.inputs import raw_archive
 from spendscope.sources.store import TableStore
+from spendscope.workspace import materialize
 
 LEARNING_YEAR = Period.fiscal(2016)
 
@@ -48,6 +50,11 @@ def study_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return DRUG_PURCHASES.study_table(raw_archive(spark, data_dir))
 
 
+def study_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many drug purchases, and how much spend, each missing column keeps out of the study."""
+    return audits.missing_values(filter_cohort(spark, data_dir), STUDY_COLUMNS)
+
+
 def assign_folds(spark: SparkSession, data_dir: str, n_folds: int = 10) -> DataFrame:
     """Each study row's position by date, and its fold for cross-validation."""
     dated = study_set(spark, data_dir).select("txn_id", "date_signed")
@@ -61,11 +68,12 @@ def encode_categories(
 
     Publishes the ``levels`` for reuse, and the ``encoded`` rows with their ``indicators``.
     """
-    training = training_set(spark, data_dir).drop(LABEL)
-    rows = training.withColumn("role", F.lit("training")).unionByName(
-        scoring_set(spark, data_dir).withColumn("role", F.lit("scoring"))
+    purchases = Period(LEARNING_YEAR.first, TEST.last).of(raw_archive(spark, data_dir))
+    role = F.when(LEARNING_YEAR.contains(), "training").otherwise("scoring")
+    rows = materialize(
+        DRUG_PURCHASES.examples(purchases, BASIC_FEATURES, role.alias("role")).drop(LABEL)
     )
-    encoder = Encoder.fit(training, BASIC_FEATURES)
+    encoder = Encoder.fit(rows.where(F.col("role") == "training"), BASIC_FEATURES)
     encoded = encoder.encode(rows).select(
         "txn_id",
         "role",

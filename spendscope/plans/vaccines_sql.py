@@ -54,6 +54,24 @@ SELECT txn_id, date_signed, vendor_name, funding_agency_name, contracting_agency
 FROM study
 """
 
+_NEEDED = """date_signed, vendor_name, funding_agency_name, contracting_agency_name,
+    product_or_service_description, naics_description, description_of_requirement"""
+
+STUDY_EXCLUSIONS = f"""{WITH_COHORT},
+cells AS (
+    SELECT *, count(*) FILTER (WHERE value IS NULL) OVER (PARTITION BY txn_id) AS n_gaps
+    FROM (
+        SELECT cohort.* REPLACE (date_signed::VARCHAR AS date_signed)
+        FROM (SELECT 1) LEFT JOIN cohort ON true
+    )
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_NEEDED}))
+)
+SELECT column_name, count(txn_id) FILTER (WHERE value IS NULL) AS missing_rows,
+    {spend("value IS NULL")} AS missing_spend,
+    count(txn_id) FILTER (WHERE value IS NULL AND n_gaps = 1) AS sole_cause_rows
+FROM cells GROUP BY column_name
+"""
+
 ASSIGN_FOLDS = f"""{WITH_COHORT}
 SELECT txn_id, row_number() OVER (ORDER BY date_signed, txn_id) AS position, {FOLD} AS fold
 FROM study

@@ -57,7 +57,7 @@ class Release:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table, and return it as stored."""
-        self._record(table, rows.schema, {"all": self._store(rows)})
+        self._record(table, rows.schema, {"all": self._store(table, rows)})
         return self.read(table)
 
     def write_parts(
@@ -71,7 +71,7 @@ class Release:
         if replacing is not None:
             dropped = self._parts(table, replacing)
             parts = {name: path for name, path in self._parts(table).items() if name not in dropped}
-        written = self._store(rows.withColumn(_PART, by), _PART)
+        written = self._store(table, rows.withColumn(_PART, by), _PART)
         for name in self._folder.names_in(written):
             parts[name.removeprefix(f"{_PART}=")] = f"{written}/{name}"
         self._record(table, rows.schema, parts)
@@ -87,7 +87,7 @@ class Release:
             self.write(table, compact(self.read(table)) if compact else self.read(table))
         parts = self._parts(table) if table in self else {}
         name = uuid.uuid4().hex
-        self._record(table, rows.schema, {**parts, name: self._store(rows)})
+        self._record(table, rows.schema, {**parts, name: self._store(table, rows)})
         return self.read(table, [name])
 
     def define(self, table: str, of: str, parts: Iterable | None, columns: Sequence[str]) -> None:
@@ -125,8 +125,8 @@ class Release:
         wanted = parts if names is None else {str(name) for name in names}
         return {name: path for name, path in parts.items() if name in wanted}
 
-    def _store(self, rows: DataFrame, *partition_by: str) -> str:
-        path = f"data/{self.number}-{uuid.uuid4().hex}"
+    def _store(self, table: str, rows: DataFrame, *partition_by: str) -> str:
+        path = f"data/{table}/{self.number}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(self._folder.path(path))
         return path
 

@@ -5,10 +5,12 @@ import pandas as pd
 import pytest
 
 from spendscope.jobs import study
+from spendscope.learning.cohort import DRUG_PURCHASES, LINEAR_FEATURES
+from spendscope.learning.estimates import estimate_spend
 from spendscope.learning.knn import NeighbourClassifier
 from spendscope.plans import classifiers, streams, vaccines
 from spendscope.plans.vaccines_sql import FOLD, WITH_COHORT
-from tests.support import database, rows_of, stopped_before_publishing
+from tests.support import database, frame, rows_of, stopped_before_publishing, transaction
 
 
 def cohort_rows(data_dir, table, source="contract_actions", key="txn_id"):
@@ -78,6 +80,34 @@ def test_cross_validation_scores_every_row_about_as_well(spark, sample_dir, stud
     assert squared_error(result.probability, study_rows) <= mark + 0.02
 
 
+def test_probabilities_are_close_to_the_actual_rates(spark, sample_dir, study_rows):
+    bands = classifiers.probability_calibration(spark, sample_dir).toPandas()
+    assert bands.n_rows.sum() == len(study_rows)
+    assert bands.n_rows @ bands.actual_rate == pytest.approx(study_rows.vaccine.sum())
+    assert bands.mean_probability.between((bands.band - 1) / 10, bands.band / 10).all()
+    gaps = (bands.mean_probability - bands.actual_rate).abs()
+    assert np.average(gaps, weights=bands.n_rows) < 0.06
+
+
+def test_undescribed_purchases_count_by_what_their_vendor_usually_sells(spark):
+    usual = dict.fromkeys(LINEAR_FEATURES, "SAME")
+
+    def purchase(vendor, description, *when_and_amount):
+        known = usual | {"vendor_name": vendor, "description_of_requirement": description}
+        return transaction(0, *when_and_amount, **known)
+
+    history = [purchase("SERUMS", "VACCINE"), purchase("GAUZES", "GAUZE")] * 98
+    undescribed = [
+        purchase("SERUMS", None, "2016-01-01", "1000"),
+        purchase("GAUZES", " \n", "2017-01-01", "1000"),
+        purchase(None, "", None, "-1000"),
+    ]
+    result = rows_of(estimate_spend(frame(spark, history + undescribed), DRUG_PURCHASES))
+    known = [(None, 0, -1000), (2015, 98, 0), (2016, 0, 1000), (2017, 0, 1000)]
+    assert [row[:3] for row in result] == known
+    assert [float(row[3]) for row in result] == pytest.approx([-500, 98, 990, 10], abs=1)
+
+
 def test_each_held_out_year_is_classified_about_as_well(spark, sample_dir, study_rows):
     rows = study_rows[study_rows.fiscal_year.between(2013, 2017)]
     result = rows_of(classifiers.yearly_holdout_evaluation(spark, sample_dir))
