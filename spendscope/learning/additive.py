@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import inheritable_thread_target
@@ -26,8 +27,12 @@ from spendscope.workspace import materialize, small_table
 PATTERNS_PER_TASK = 50_000
 CONCURRENT_FITS = 10
 
-# For each fold left out: the intercept, and each feature's weights in the order of its levels.
-Fits = dict[int, tuple[float, dict[str, np.ndarray]]]
+
+class Fit(NamedTuple):
+    """An ``intercept``, and each feature's ``weights`` in the order of its levels."""
+
+    intercept: float
+    weights: dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,7 @@ class AdditiveModel:
         patterns: Patterns,
         encoder: Encoder,
         folds: Sequence[int],
-        solve: Callable[[DataFrame, list[int]], Fits],
+        solve: Callable[[DataFrame, list[int]], dict[int, Fit]],
     ) -> AdditiveModel:
         """Have ``solve`` fit the encoded patterns once without each of ``folds``.
 
@@ -61,7 +66,7 @@ class AdditiveModel:
         weights = encoder.levels.table.join(numbered, ["feature", "index"])
         stored = materialize(weights.select("fold", "feature", "level", "weight"))
         intercepts = {fold: 1.0 if tally.positives else -1.0 for fold, tally in tallies.items()}
-        intercepts |= {fold: intercept for fold, (intercept, _) in fits.items()}
+        intercepts |= {fold: fit.intercept for fold, fit in fits.items()}
         return cls(LevelTable.of_stored(stored, patterns.features), intercepts)
 
     @property
@@ -80,7 +85,7 @@ def fit_with_mllib(
     encoder: Encoder,
     estimators: Mapping[int, Estimator],
     scales: Mapping[str, float] | None = None,
-) -> Fits:
+) -> dict[int, Fit]:
     """Fit each fold's linear estimator, which reads ``weight``, to the other folds' patterns.
 
     The estimators see each feature's indicators multiplied by its scale, by default 1.
@@ -93,10 +98,10 @@ def fit_with_mllib(
         .where(F.col("weight") > 0)
     )
 
-    def fit_without(fold: int) -> tuple[float, dict[str, np.ndarray]]:
+    def fit_without(fold: int) -> Fit:
         model = estimators[fold].fit(instances.where(F.col("fold") != fold))
         by_level = encoder.by_level(model.coefficients.toArray())
-        return model.intercept, {name: scales[name] * values for name, values in by_level.items()}
+        return Fit(model.intercept, {name: scales[name] * by_level[name] for name in by_level})
 
     in_session = inheritable_thread_target(encoded.sparkSession)
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
@@ -104,8 +109,8 @@ def fit_with_mllib(
         return {fold: fit.result() for fold, fit in running.items()}
 
 
-def _as_table(spark: SparkSession, fits: Fits) -> DataFrame:
-    pieces = [(fold, *pair) for fold, (_, weights) in fits.items() for pair in weights.items()]
+def _as_table(spark: SparkSession, fits: dict[int, Fit]) -> DataFrame:
+    pieces = [(fold, *pair) for fold, fit in fits.items() for pair in fit.weights.items()]
     return small_table(
         spark,
         "fold int, feature string, weights array<double>",

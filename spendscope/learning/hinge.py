@@ -1,25 +1,20 @@
-"""The exact fit of support vector classifiers over indicators, in about ten passes for all folds.
+"""The exact fit of support vector classifiers, in about ten passes.
 
-This is the primal-dual Newton method of Chan, Golub and Mulet (1999), on a hinge loss whose corner
-is smoothed less and less. In each pass Spark adds up the patterns' gradient and curvature. A row
-has only one level of the widest feature, so that feature's own curvature is diagonal, and the sums
-take just one number per indicator and *narrow* indicator: one of any other feature.
+This is the primal-dual Newton method of Chan, Golub and Mulet (1999). A row's hinge loss is
+(z + |z|) / 2, where z is how far its signed margin falls short of 1. The corner of |z| is smoothed,
+and less so with every step.
 """
 
 import warnings
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spendscope.workspace import materialize, send_with_tasks
-
-# Bounds on the narrow indicators and on the sums that are collected in a pass (256 MiB).
-MAX_NARROW_INDICATORS = 3000
-MAX_SUMS = 2**25
+from spendscope.learning.additive import Fit
+from spendscope.learning.newton import Derivatives, Design, Sums
+from spendscope.workspace import send_with_tasks
 
 MAX_PASSES = 200
 SMOOTHING_DECAY = 0.3
@@ -28,142 +23,57 @@ NEGLIGIBLE_STEP = 0.01
 
 _REMEMBERED_STEPS = 6
 _STEP_FRACTIONS = np.array([1, 0.5, 0.2, 0.05, 0.01, 0.001, 0])
-_PROHIBITIVE_PENALTY = 1e30
 _SIGNS = np.array([[1.0], [-1.0]])
 
 send_with_tasks(__name__)
 
 
 class Iterate(NamedTuple):
-    """A model's weights, the first being the intercept, and the smoothing to use at them."""
+    """A model's weights and the smoothing to use at them."""
 
     weights: np.ndarray
     smoothing: float
 
 
-def is_within_bounds(sizes: Mapping[str, int], n_models: int) -> bool:
-    """Whether features with so many levels are few enough for `fit_exactly`."""
-    n_slots = 1 + sum(size + 1 for size in sizes.values())
-    n_narrow = n_slots - max(sizes.values()) - 1
-    return n_narrow <= MAX_NARROW_INDICATORS and n_models * n_slots * n_narrow <= MAX_SUMS
-
+def least_hinge_loss(design: Design, folds: list[int]) -> dict[int, Fit]:
+    """Minimise the summed hinge loss, once without each of ``folds``.
 
-def fit_exactly(
-    encoded: DataFrame, sizes: Mapping[str, int], penalties: Mapping[str, float], folds: list[int]
-) -> dict[int, tuple[float, dict[str, np.ndarray]]]:
-    """For each fold left out: the intercept, and each feature's weights in the order of its levels.
-
-    ``encoded`` holds patterns with ``<feature>_index`` columns, in partitions that fit in memory.
-    What is minimised is the summed hinge loss plus half of each squared weight times its penalty.
+    The models share the passes and nothing else, so a fold's labels cannot reach its own model.
     """
-    starts, penalty = {}, np.zeros(1)
-    for feature in sorted(sizes, key=sizes.get):
-        starts[feature] = len(penalty)
-        # The slot after a feature's levels takes the values that have no indicator.
-        penalty = np.r_[penalty, np.full(sizes[feature], penalties[feature]), _PROHIBITIVE_PENALTY]
-    slots = (F.col(f"{feature}_index") + start for feature, start in starts.items())
-    table = materialize(encoded.select("fold", "n_rows", "positives", F.lit(0), *slots))
-
-    fitted = _minimise(table, folds, penalty, n_narrow=max(starts.values()))
-    return {
-        fold: (weights[0].item(), {f: weights[starts[f] : starts[f] + sizes[f]] for f in sizes})
-        for fold, weights in fitted.items()
-    }
-
-
-def _minimise(
-    table: DataFrame, folds: list[int], penalty: np.ndarray, n_narrow: int
-) -> dict[int, np.ndarray]:
-    """Models share the passes and nothing else, so a fold's labels cannot reach its own model."""
-    paths = {fold: [Iterate(np.zeros_like(penalty), 1.0)] for fold in folds}
-    unfinished = dict(paths)
+    paths = {fold: [Iterate(np.zeros_like(design.penalty), 1.0)] for fold in folds}
+    unfinished = folds
     for _ in range(MAX_PASSES):
+        sums = design.add_up({fold: partial(_derivatives, paths[fold]) for fold in unfinished})
+        unfinished = [fold for fold in unfinished if _advance(paths[fold], sums[fold], design)]
         if not unfinished:
             break
-        for fold, sums in _add_up(table, unfinished, n_narrow).items():
-            losses, system = np.split(sums, [len(_STEP_FRACTIONS)])
-            if _advance(paths[fold], losses, system.reshape(len(penalty), -1), penalty):
-                del unfinished[fold]
-    if unfinished:
-        warnings.warn(f"the fits without folds {list(unfinished)} did not converge", stacklevel=2)
-    return {fold: path[-1].weights for fold, path in paths.items()}
-
-
-def _advance(
-    path: list[Iterate], losses: np.ndarray, system: np.ndarray, penalty: np.ndarray
-) -> bool:
-    """Shorten the last step if it did harm, and otherwise take the next. True when finished."""
+    else:
+        warnings.warn(f"the fits without folds {unfinished} did not converge", stacklevel=2)
+    return {fold: design.unpack(path[-1].weights) for fold, path in paths.items()}
+
+
+def _advance(path: list[Iterate], sums: Sums, design: Design) -> bool:
+    """Shorten the last step if it did harm, and otherwise take the next. False when finished."""
     weights, smoothing = path[-1]
     if len(path) > 1:
         start = path[-2]
         tried = start.weights + _STEP_FRACTIONS[:, None] * (weights - start.weights)
-        objectives = losses + tried**2 @ penalty / 2
+        objectives = sums.losses + tried**2 @ design.penalty / 2
         if objectives[0] > objectives[-1]:
             path[-1] = Iterate(tried[objectives.argmin()], start.smoothing)
-            return _STEP_FRACTIONS[objectives.argmin()] == 0
+            return _STEP_FRACTIONS[objectives.argmin()] > 0
 
-    step = _newton_step(system[:, :-1], system[:, -1] + penalty * weights, penalty)
+    step = design.step(sums, weights)
     del path[:-_REMEMBERED_STEPS]
-    path.append(Iterate(weights - step, max(smoothing * SMOOTHING_DECAY, LEAST_SMOOTHING)))
-    return smoothing == LEAST_SMOOTHING and np.abs(step).max() < NEGLIGIBLE_STEP
-
-
-def _newton_step(curvature: np.ndarray, gradient: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    """Solve for the narrow weights with the wide ones eliminated, and then for the wide ones."""
-    n = curvature.shape[1]
-    # The tiny excess on the diagonal keeps the system solvable when counts dwarf the penalty.
-    among_narrow = curvature[:n] + np.diag(penalty[:n] + 1e-12 * np.diag(curvature))
-    across = curvature[n:]
-    among_wide = across[:, 0] + penalty[n:]
-    shares = across.T / among_wide
-    narrow = np.linalg.solve(among_narrow - shares @ across, gradient[:n] - shares @ gradient[n:])
-    return np.r_[narrow, (gradient[n:] - across @ narrow) / among_wide]
-
-
-def _add_up(
-    table: DataFrame, paths: Mapping[int, list[Iterate]], n_narrow: int
-) -> dict[int, np.ndarray]:
-    """One pass. Per model: the losses along its last step, then each slot's curvature and slope."""
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if rows := [batch.to_numpy(np.int64) for batch in batches]:
-            yield _partial_sums(np.vstack(rows), paths, n_narrow)
-
-    names = {fold: f"fold_{fold}" for fold in paths}
-    schema = ", ".join(["place long", *(f"`{name}` double" for name in names.values())])
-    summed = table.mapInPandas(partial_sums, schema).groupBy("place").sum(*names.values())
-    places, *columns = (column.to_numpy() for column in summed.toArrow().columns)
-
-    n_slots = len(next(iter(paths.values()))[0].weights)
-    size = len(_STEP_FRACTIONS) + n_slots * (n_narrow + 1)
-    return {fold: np.bincount(places, column, size) for fold, column in zip(paths, columns)}
-
-
-def _partial_sums(
-    rows: np.ndarray, paths: Mapping[int, list[Iterate]], n_narrow: int
-) -> pd.DataFrame:
-    (folds, n_rows, positives), slots = rows[:, :3].T, rows[:, 3:]
-    partners = np.column_stack([slots[:, :-1], np.full(len(rows), n_narrow)])
-    cells, places = pd.factorize((slots[:, :, None] * (n_narrow + 1) + partners[:, None]).ravel())
-
-    sums = {"place": np.r_[np.arange(len(_STEP_FRACTIONS)), len(_STEP_FRACTIONS) + places]}
-    terms = np.empty((len(rows), slots.shape[1], partners.shape[1]))
-    for fold, path in paths.items():
-        counts = np.stack([positives, n_rows - positives]) * (folds != fold)
-        losses, slope, curvature = _derivatives(slots, counts, path)
-        terms[:, :, :-1], terms[:, :, -1] = curvature[:, None, None], slope[:, None]
-        sums[f"fold_{fold}"] = np.r_[losses, np.bincount(cells, terms.ravel())]
-    return pd.DataFrame(sums)
-
-
-def _derivatives(
-    slots: np.ndarray, counts: np.ndarray, path: Sequence[Iterate]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The loss at fractions of the last step, and each pattern's slope and curvature at its end.
-
-    The hinge of a shortfall z is (z + |z|) / 2, and |z| is smoothed to hypot(z, smoothing). The
-    dual variable estimates the final sign of z. It is replayed from the path, so tasks keep no
-    state.
+    path.append(Iterate(weights + step, max(smoothing * SMOOTHING_DECAY, LEAST_SMOOTHING)))
+    return smoothing > LEAST_SMOOTHING or np.abs(step).max() >= NEGLIGIBLE_STEP
+
+
+def _derivatives(path: Sequence[Iterate], slots: np.ndarray, counts: np.ndarray) -> Derivatives:
+    """Slope and curvature at the end of the path, and the loss at fractions of its last step.
+
+    The dual variable estimates the final sign of z. It is replayed from the path, so tasks keep no
+    state, and it stays short of 1 and -1, so the curvature stays positive.
     """
     shortfalls = [1 - _SIGNS * weights[slots].sum(axis=1) for weights, _ in path]
     dual, losses = np.zeros(counts.shape), np.zeros(len(_STEP_FRACTIONS))
@@ -180,7 +90,7 @@ def _derivatives(
     size = _smooth_abs(z, path[-1].smoothing)
     slope = np.sum(-_SIGNS * counts * (1 + z / size), axis=0) / 2
     curvature = np.sum(counts * (1 - dual * z / size) / size, axis=0) / 2
-    return losses, slope, curvature
+    return Derivatives(slope, curvature, losses)
 
 
 def _smooth_abs(z: np.ndarray, smoothing: float) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.learning.additive import AdditiveModel, Fits, fit_with_mllib
+from spendscope.learning.additive import AdditiveModel, Fit, fit_with_mllib
 from spendscope.learning.encoding import Encoder
 from spendscope.learning.folds import NO_FOLD, Patterns, Tally, tally_columns
 from spendscope.learning.knn import (
@@ -25,11 +25,10 @@ from spendscope.learning.knn import (
     level_rates,
     vote_errors,
 )
+from spendscope.learning.newton import Design, is_within_bounds, least_squares
 
 # Each score is pulled towards 0 as if by this many rows, which keeps rare values modest.
 SHRINKAGE_ROWS = 5.0
-# Up to this many indicators the fit takes one pass; beyond, their square is too much to add up.
-DIRECT_SOLVE_LIMIT = 1000
 
 _CENTRE = MILLION // 2
 
@@ -51,7 +50,7 @@ class JointScores:
         """
         kept = patterns.features
         while True:
-            model = _least_squares(replace(patterns, features=kept))
+            model = _fit_scores(replace(patterns, features=kept))
             *without_each, with_all = _errors_without_each_feature(patterns, model)
             totals = [sum(by_k.values()) for by_k in without_each]
             if len(kept) == 1 or min(totals) > sum(with_all.values()):
@@ -74,7 +73,7 @@ class JointScores:
         return NeighbourClassifier.fit(self.patterns, best_k(self.errors), _embedding(self.model))
 
 
-def _least_squares(patterns: Patterns) -> AdditiveModel:
+def _fit_scores(patterns: Patterns) -> AdditiveModel:
     encoder = Encoder.fit(patterns.table, patterns.features)
 
     def estimator_for(tally: Tally) -> LinearRegression:
@@ -83,10 +82,13 @@ def _least_squares(patterns: Patterns) -> AdditiveModel:
             regParam=SHRINKAGE_ROWS / tally.n_rows * (tally.rate * (1 - tally.rate)) ** 0.5,
             standardization=False,
             weightCol="weight",
-            solver="normal" if encoder.n_indicators <= DIRECT_SOLVE_LIMIT else "l-bfgs",
+            solver="l-bfgs",
         )
 
-    def solve(encoded: DataFrame, folds: list[int]) -> Fits:
+    def solve(encoded: DataFrame, folds: list[int]) -> dict[int, Fit]:
+        if is_within_bounds(encoder.sizes, len(folds)):
+            penalties = dict.fromkeys(patterns.features, SHRINKAGE_ROWS)
+            return least_squares(Design(encoded, encoder.sizes, penalties), folds)
         estimators = {fold: estimator_for(patterns.tally_without(fold)) for fold in folds}
         return fit_with_mllib(encoded, encoder, estimators)
 

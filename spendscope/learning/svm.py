@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.constants import value_for
-from spendscope.learning import hinge
-from spendscope.learning.additive import AdditiveModel, Fits, fit_with_mllib
+from spendscope.learning.additive import AdditiveModel, Fit, fit_with_mllib
 from spendscope.learning.calibration import Sigmoid, fit_sigmoids
 from spendscope.learning.encoding import Encoder, LevelTable, feature_levels
 from spendscope.learning.folds import NO_FOLD, Patterns, with_fold
+from spendscope.learning.hinge import least_hinge_loss
+from spendscope.learning.newton import Design, is_within_bounds
 from spendscope.sources.store import Release
 
 # A combination of values gets no indicator if even all its rows together could move a margin by
@@ -171,10 +172,10 @@ def _fit(
             regParam=penalty, standardization=False, weightCol="weight", maxIter=200, tol=1e-3
         )
 
-    def solve(encoded: DataFrame, learnable: list[int]) -> Fits:
-        if hinge.is_within_bounds(encoder.sizes, len(learnable)):
+    def solve(encoded: DataFrame, learnable: list[int]) -> dict[int, Fit]:
+        if is_within_bounds(encoder.sizes, len(learnable)):
             penalties = {feature: 1 / (cost * weight) for feature, weight in kernel.items()}
-            return hinge.fit_exactly(encoded, encoder.sizes, penalties, learnable)
+            return least_hinge_loss(Design(encoded, encoder.sizes, penalties), learnable)
         estimators = {fold: estimator_without(fold) for fold in learnable}
         scales = {feature: math.sqrt(weight) for feature, weight in kernel.items()}
         return fit_with_mllib(encoded, encoder, estimators, scales)

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,6 +8,8 @@ from spendscope.sources.store import TableStore
 from tests.awkward_tables import write_awkward_tables
 from tests.support import settings
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         # Tiny jobs are over before the JVM's optimising compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
@@ -36,6 +40,35 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    """For the ``query`` of each selected test in the module, its result on the sample."""
+    return run_side_by_side(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    """The same on the awkward tables, with the joins that large tables would get."""
+    with settings(spark, NO_BROADCASTS):
+        return run_side_by_side(request, spark, awkward_dir)
+
+
+def run_side_by_side(request, spark, data_dir):
+    """A small query keeps one core busy, so several run at once. Failures wait in their futures."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        result.collect()
+        return result
+
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            item.callspec.params["query"]: pool.submit(run, item.callspec.params["query"])
+            for item in request.session.items
+            if item.module is request.module and request.fixturename in item.fixturenames
+        }
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "output"))
@@ -44,7 +77,7 @@ def store(spark, tmp_path):
 @pytest.fixture
 def without_broadcasts(spark):
     """Makes every join take the way that it would take with large tables."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCASTS):
         yield
 
 

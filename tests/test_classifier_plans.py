@@ -57,31 +57,35 @@ def study_rows(sample_dir):
     return cohort_rows(sample_dir, "study")
 
 
-def test_the_kernel_classifier_does_as_well_as_the_industry_rate(spark, sample_dir, basic_rows):
+@pytest.mark.parametrize("query", [classifiers.kernel_svm_predict])
+def test_the_kernel_classifier_does_as_well_as_the_industry_rate(query, sample_results, basic_rows):
     test = basic_rows[basic_rows.fiscal_year == 2017]
-    result = one_row_each(classifiers.kernel_svm_predict(spark, sample_dir), test)
+    result = one_row_each(sample_results[query].result(), test)
     mark = baseline(basic_rows, test, "naics_description")
     assert accuracy(result.prediction, test) >= accuracy(mark, test) - 0.02
     assert area_under_curve(result.margin, test) >= area_under_curve(mark, test)
 
 
-def test_the_linear_classifier_carries_over_to_the_next_year(spark, sample_dir, study_rows):
+@pytest.mark.parametrize("query", [classifiers.linear_svm_probability])
+def test_the_linear_classifier_carries_over_to_the_next_year(query, sample_results, study_rows):
     test = study_rows[study_rows.fiscal_year == 2017]
-    result = one_row_each(classifiers.linear_svm_probability(spark, sample_dir), test)
+    result = one_row_each(sample_results[query].result(), test)
     mark = baseline(study_rows[study_rows.fiscal_year.between(2014, 2016)], test)
     assert squared_error(result.probability, test) <= squared_error(mark, test) + 0.02
     assert (result.prediction == (result.probability > 0.5)).all()
 
 
-def test_cross_validation_scores_every_row_about_as_well(spark, sample_dir, study_rows):
-    result = one_row_each(classifiers.cross_val_predict(spark, sample_dir), study_rows)
+@pytest.mark.parametrize("query", [classifiers.cross_val_predict])
+def test_cross_validation_scores_every_row_about_as_well(query, sample_results, study_rows):
+    result = one_row_each(sample_results[query].result(), study_rows)
     assert (result.fold == study_rows.fold).all() and result.probability.between(0, 1).all()
     mark = squared_error(out_of_fold_baseline(study_rows), study_rows)
     assert squared_error(result.probability, study_rows) <= mark + 0.02
 
 
-def test_probabilities_are_close_to_the_actual_rates(spark, sample_dir, study_rows):
-    bands = classifiers.probability_calibration(spark, sample_dir).toPandas()
+@pytest.mark.parametrize("query", [classifiers.probability_calibration])
+def test_probabilities_are_close_to_the_actual_rates(query, sample_results, study_rows):
+    bands = sample_results[query].result().toPandas()
     assert bands.n_rows.sum() == len(study_rows)
     assert bands.n_rows @ bands.actual_rate == pytest.approx(study_rows.vaccine.sum())
     assert bands.mean_probability.between((bands.band - 1) / 10, bands.band / 10).all()
@@ -108,26 +112,29 @@ def test_undescribed_purchases_count_by_what_their_vendor_usually_sells(spark):
     assert [float(row[3]) for row in result] == pytest.approx([-500, 98, 990, 10], abs=1)
 
 
-def test_each_held_out_year_is_classified_about_as_well(spark, sample_dir, study_rows):
+@pytest.mark.parametrize("query", [classifiers.yearly_holdout_evaluation])
+def test_each_held_out_year_is_classified_about_as_well(query, sample_results, study_rows):
     rows = study_rows[study_rows.fiscal_year.between(2013, 2017)]
-    result = rows_of(classifiers.yearly_holdout_evaluation(spark, sample_dir))
+    result = rows_of(sample_results[query].result())
     for found, (year, test) in zip(result, rows.groupby("fiscal_year"), strict=True):
         assert found[:3] == (year, len(test), test.vaccine.sum())
         assert found[3] >= accuracy(baseline(rows[rows.fiscal_year != year], test), test) - 0.04
 
 
-def test_missed_candidates_come_from_vaccine_vendors(spark, sample_dir, study_rows):
-    result = classifiers.missed_vaccine_candidates(spark, sample_dir).toPandas()
+@pytest.mark.parametrize("query", [classifiers.missed_vaccine_candidates])
+def test_missed_candidates_come_from_vaccine_vendors(query, sample_results, study_rows):
+    result = sample_results[query].result().toPandas()
     ranked = result.sort_values(["probability", "txn_id"], ascending=[False, True])
     assert list(ranked.position) == list(range(1, 101))
     rates = baseline(study_rows, study_rows[study_rows.vaccine == 0])
     assert rates[result.txn_id].mean() >= 0.7 * rates.nlargest(100).mean()
 
 
-def test_arriving_purchases_are_scored_about_as_well(spark, sample_dir, basic_rows):
+@pytest.mark.parametrize("query", [streams.stream_vaccine_scoring])
+def test_arriving_purchases_are_scored_about_as_well(query, sample_results, sample_dir, basic_rows):
     feed = cohort_rows(sample_dir, "basic", "action_feed", "change_id")
     test, training = (rows.dropna(subset="contracting_agency_name") for rows in (feed, basic_rows))
-    result = one_row_each(streams.stream_vaccine_scoring(spark, sample_dir), test)
+    result = one_row_each(sample_results[query].result(), test)
     mark = squared_error(baseline(training, test), test)
     assert squared_error(result.probability, test) <= mark + 0.03
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from spendscope.learning import joint_scores
+from spendscope.learning import newton
 from spendscope.learning.folds import Patterns
 from spendscope.learning.joint_scores import SHRINKAGE_ROWS, JointScores
 from spendscope.learning.knn import NeighbourClassifier
@@ -52,11 +52,9 @@ def test_a_tied_vote_and_an_empty_one_both_predict_zero(spark):
         assert rows_of(classifier.with_vote(new)) == [expected]
 
 
-@pytest.mark.parametrize("direct_solve_limit", [0, 1000])
-def test_joint_scores_are_the_least_squares_fit_of_the_useful_features(
-    spark, monkeypatch, direct_solve_limit
-):
-    monkeypatch.setattr(joint_scores, "DIRECT_SOLVE_LIMIT", direct_solve_limit)
+@pytest.mark.parametrize("max_sums", [newton.MAX_SUMS, 0], ids=["direct", "iterative"])
+def test_joint_scores_are_the_least_squares_fit_of_useful_features(spark, monkeypatch, max_sums):
+    monkeypatch.setattr(newton, "MAX_SUMS", max_sums)
     chance = np.random.default_rng(2)
     vendor, agency, noise = chance.integers(3, size=(3, 600))
     labels = (vendor + agency > 2).astype(int)

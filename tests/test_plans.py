@@ -15,20 +15,17 @@ def statement_of(query):
     return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
-STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
+STATED = [query for query in all_queries().values() if statement_of(query)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement_on_the_sample(spark, sample_dir, name):
-    query = STATED[name]
-    assert_matches_sql(query(spark, sample_dir), statement_of(query), sample_dir)
+@pytest.mark.parametrize("query", STATED)
+def test_query_matches_its_statement_on_the_sample(query, sample_results, sample_dir):
+    assert_matches_sql(sample_results[query].result(), statement_of(query), sample_dir)
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement_on_awkward_rows(spark, awkward_dir, name):
-    query = STATED[name]
-    result = query(spark, awkward_dir)
+@pytest.mark.parametrize("query", STATED)
+def test_query_matches_its_statement_on_awkward_rows(query, awkward_results, awkward_dir):
+    result = awkward_results[query].result()
     assert_matches_sql(result, statement_of(query), awkward_dir)
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange", "Python"):
         assert unwanted not in physical_plan(result)

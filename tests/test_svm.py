@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendscope.learning import additive, encoding, hinge, svm
+from spendscope.learning import additive, encoding, newton, svm
 from spendscope.learning.calibration import fit_sigmoid
 from spendscope.learning.encoding import Encoder
 from spendscope.learning.folds import Patterns
@@ -84,8 +84,8 @@ def test_radial_margins_are_those_of_the_exact_solution(purchases, monkeypatch):
 
 
 def test_a_model_too_large_for_the_exact_fit_is_still_nearly_optimal(purchases, monkeypatch):
-    monkeypatch.setattr(hinge, "MAX_SUMS", 10)
-    monkeypatch.delattr(hinge, "fit_exactly")
+    monkeypatch.setattr(newton, "MAX_SUMS", 10)
+    monkeypatch.delattr(svm, "least_hinge_loss")
     rows, labels, agreements = purchases
     margins = margins_of(svm.fit_linear(Patterns.count(rows, FEATURES)), rows)
     assert_nearly_optimal(margins, agreements, labels)
@@ -162,7 +162,7 @@ def test_indicators_mark_each_known_level(spark, store):
 
 
 def test_levels_beyond_the_bound_share_indicators(purchases, monkeypatch):
-    monkeypatch.setattr(hinge, "MAX_SUMS", 10)
+    monkeypatch.setattr(newton, "MAX_SUMS", 10)
     monkeypatch.setattr(encoding, "MAX_INDICATORS", 4)
     weights = svm.fit_linear(Patterns.count(purchases[0], FEATURES)).model.weights.table
     of_vendors = rows_of(weights.where("feature = 'vendor'"), "weight")
