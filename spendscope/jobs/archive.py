@@ -59,7 +59,8 @@ def _part() -> Column:
 
 def _effective_changes(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The changes newer than what is stored, each with the ``old_part`` that it leaves, if any."""
-    held = stored.select(
+    named = Lookup.of(feed.select("txn_id").distinct())
+    held = stored.join(named.hinted, "txn_id", "left_semi").select(
         "txn_id",
         F.col("change_id").alias("old_change"),
         F.col("outcome").alias("old_outcome"),

@@ -95,7 +95,7 @@ def report_from_exports(
                 release, read_lines(spark.read, path, EXPORT, name_of), training, test
             ),
         )
-        transactions = release.read("transactions")
+        transactions = release.read("transactions", parts=["training", "test", "both"])
         portfolio = Portfolio.select(transactions, managed_by(agency), training, test)
         _write_portfolio(release, portfolio, portfolio.report())
     return release.read("report")

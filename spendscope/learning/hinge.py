@@ -44,7 +44,7 @@ def least_hinge_loss(design: Design, folds: list[int]) -> dict[int, Fit]:
     unfinished = folds
     for _ in range(MAX_PASSES):
         sums = design.add_up({fold: partial(_derivatives, paths[fold]) for fold in unfinished})
-        unfinished = [fold for fold in unfinished if _advance(paths[fold], sums[fold], design)]
+        unfinished = [fold for fold, own in sums if _advance(paths[fold], own, design)]
         if not unfinished:
             break
     else:

@@ -86,7 +86,7 @@ def _fit_scores(patterns: Patterns) -> AdditiveModel:
         )
 
     def solve(encoded: DataFrame, folds: list[int]) -> dict[int, Fit]:
-        if is_within_bounds(encoder.sizes, len(folds)):
+        if is_within_bounds(encoder.sizes):
             penalties = dict.fromkeys(patterns.features, SHRINKAGE_ROWS)
             return least_squares(Design(encoded, encoder.sizes, penalties), folds)
         estimators = {fold: estimator_for(patterns.tally_without(fold)) for fold in folds}

@@ -47,11 +47,11 @@ class Sums(NamedTuple):
 Differentiate = Callable[[np.ndarray, np.ndarray], Derivatives]
 
 
-def is_within_bounds(sizes: Mapping[str, int], n_models: int) -> bool:
+def is_within_bounds(sizes: Mapping[str, int]) -> bool:
     """Whether features with so many levels are few enough for a `Design`."""
     n_slots = 1 + sum(size + 1 for size in sizes.values())
     n_narrow = n_slots - max(sizes.values()) - 1
-    return n_narrow <= MAX_NARROW_INDICATORS and n_models * n_slots * n_narrow <= MAX_SUMS
+    return n_narrow <= MAX_NARROW_INDICATORS and n_slots * (n_narrow + 1) <= MAX_SUMS
 
 
 class Design:
@@ -75,25 +75,20 @@ class Design:
         slots = (F.col(f"{feature}_index") + span.start for feature, span in self._spans.items())
         self._table = materialize(encoded.select("fold", "n_rows", "positives", F.lit(0), *slots))
 
-    def add_up(self, models: Mapping[int, Differentiate]) -> dict[int, Sums]:
-        """One pass: for each fold's model, the sums over the patterns of the other folds."""
-        n_narrow, n_cells = self._n_narrow, len(self.penalty) * (self._n_narrow + 1)
-
-        def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            if rows := [batch.to_numpy(np.int64) for batch in batches]:
-                yield _partial_sums(np.vstack(rows), models, n_narrow, n_cells)
-
-        names = [f"fold_{fold}" for fold in models]
-        schema = ", ".join(["cell long", *(f"`{name}` double" for name in names)])
-        summed = self._table.mapInPandas(partial_sums, schema).groupBy("cell").sum(*names)
-        cells, *columns = (column.to_numpy() for column in summed.toArrow().columns)
-
-        sums = {}
-        for fold, column in zip(models, columns):
-            system, losses = np.split(np.bincount(cells, column, n_cells), [n_cells])
-            system = system.reshape(-1, n_narrow + 1)
-            sums[fold] = Sums(system[:, -1], system[:, :-1], losses)
-        return sums
+    def add_up(self, models: Mapping[int, Differentiate]) -> Iterator[tuple[int, Sums]]:
+        """Each fold with its model's sums over the patterns of the other folds.
+
+        That is one pass, or several if the sums of all models together exceed `MAX_SUMS`.
+        """
+        n_cells = len(self.penalty) * (self._n_narrow + 1)
+        folds, per_pass = list(models), MAX_SUMS // n_cells
+        for start in range(0, len(folds), per_pass):
+            some = {fold: models[fold] for fold in folds[start : start + per_pass]}
+            cells, *columns = _sum_cells(self._table, some, self._n_narrow, n_cells)
+            for fold, column in zip(some, columns):
+                system, losses = np.split(np.bincount(cells, column, n_cells), [n_cells])
+                system = system.reshape(len(self.penalty), -1)
+                yield fold, Sums(system[:, -1], system[:, :-1], losses)
 
     def step(self, sums: Sums, weights: np.ndarray) -> np.ndarray:
         """The Newton step: solved for the narrow weights with the wide ones eliminated first."""
@@ -119,7 +114,22 @@ def least_squares(design: Design, folds: list[int]) -> dict[int, Fit]:
 
     zero = np.zeros_like(design.penalty)
     all_sums = design.add_up(dict.fromkeys(folds, at_zero))
-    return {fold: design.unpack(design.step(sums, zero)) for fold, sums in all_sums.items()}
+    return {fold: design.unpack(design.step(sums, zero)) for fold, sums in all_sums}
+
+
+def _sum_cells(
+    table: DataFrame, models: Mapping[int, Differentiate], n_narrow: int, n_cells: int
+) -> list[np.ndarray]:
+    """The cells that occur, followed by each model's sums for them."""
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if rows := [batch.to_numpy(np.int64) for batch in batches]:
+            yield _partial_sums(np.vstack(rows), models, n_narrow, n_cells)
+
+    names = [f"fold_{fold}" for fold in models]
+    schema = ", ".join(["cell long", *(f"`{name}` double" for name in names)])
+    summed = table.mapInPandas(partial_sums, schema).groupBy("cell").sum(*names)
+    return [column.to_numpy() for column in summed.toArrow().columns]
 
 
 def _partial_sums(

@@ -1,6 +1,6 @@
 """Support vector classifiers over categorical features, with a linear or a radial kernel.
 
-For indicators the radial kernel is a linear one in disguise, with no kernel matrix. Two rows that
+On indicators the radial kernel reduces to a linear one, so it needs no kernel matrix. Two rows that
 differ in d of their m features have the kernel value a^d, where a = exp(-2 gamma). That equals the
 sum of a^(m - t) (1 - a)^t over every set of t features on which they agree. So each set of features
 becomes one more categorical feature, with its indicators scaled by the root of that weight.
@@ -173,7 +173,7 @@ def _fit(
         )
 
     def solve(encoded: DataFrame, learnable: list[int]) -> dict[int, Fit]:
-        if is_within_bounds(encoder.sizes, len(learnable)):
+        if is_within_bounds(encoder.sizes):
             penalties = {feature: 1 / (cost * weight) for feature, weight in kernel.items()}
             return least_hinge_loss(Design(encoded, encoder.sizes, penalties), learnable)
         estimators = {fold: estimator_without(fold) for fold in learnable}

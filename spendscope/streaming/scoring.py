@@ -1,10 +1,12 @@
 """Vaccine probabilities for purchases as they are reported."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spendscope.learning.cohort import DRUG_PURCHASES, Cohort
 from spendscope.learning.svm import Classifier
+from spendscope.operators.joins import Lookup
 from spendscope.sources.store import Release, TableStore
 from spendscope.streaming.batches import publish_batches
 from spendscope.workspace import materialize
@@ -15,19 +17,25 @@ def score_changes(
 ) -> DataStreamWriter:
     """Append to ``scores`` a linear classifier's probability for each of the cohort's changes.
 
-    A change is scored once, however late it is sent again. For that Spark's state keeps the id of
-    every scored change, so a large feed needs the RocksDB state store, which keeps them on disk.
+    A change is scored once, however late it is sent again. The table itself tells which ones have
+    been, so the stream keeps no state that would grow for ever.
     """
     features = list(classifier.model.features)
-    purchases = (
-        feed.where(cohort.contains())
-        .dropna(subset=features)
-        .select("change_id", "txn_id", *features)
-        .dropDuplicates(["change_id"])
-    )
+    complete = feed.where(cohort.contains()).dropna(subset=features)
 
     def apply(release: Release, batch: DataFrame) -> None:
-        scored = classifier.with_probability(materialize(batch))
+        arrived = materialize(batch.distinct())
+        if "scores" in release:
+            arrived = _not_yet_scored(arrived, release.read("scores"))
+        scored = classifier.with_probability(arrived)
         release.append("scores", scored.select("change_id", "txn_id", "probability"))
 
-    return publish_batches(purchases, store, apply)
+    return publish_batches(complete.select("change_id", "txn_id", *features), store, apply)
+
+
+def _not_yet_scored(arrived: DataFrame, scores: DataFrame) -> DataFrame:
+    # Ids grow with time, so the lower bound lets the scan skip nearly all earlier scores.
+    oldest = arrived.agg(F.min("change_id")).first()[0]
+    recent = scores.where(F.col("change_id") >= F.lit(oldest))
+    resent = recent.join(Lookup.of_stored(arrived.select("change_id")).hinted, "change_id")
+    return arrived.join(resent, "change_id", "left_anti")

@@ -1,6 +1,7 @@
-"""Intermediate results that must outlive any one executor.
+"""What jobs need from their session: a shared folder, settings, and ways to reach the executors.
 
-They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
+Intermediate results must outlive any one executor, so they go to the shared folder that the cluster
+names in ``spark.checkpoint.dir``.
 """
 
 import re
@@ -8,6 +9,7 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -22,11 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if urlparse(configured).path.rstrip("/") + "/" not in (current or ""):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="spendscope-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="spendscope-"))
     return context.getCheckpointDir()
 
 

@@ -137,6 +137,16 @@ def test_a_folds_own_labels_do_not_reach_its_probabilities(purchases):
     assert [a == b for a, b in zip(before, after)] == [fold == 1 for fold, *_ in before]
 
 
+def test_folds_take_turns_when_their_sums_do_not_fit_in_one_pass(purchases, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_SUMS", 100)
+    rows, labels, agreements = purchases
+    patterns = Patterns.count(rows.withColumn("fold", F.expr("int(id % 2 + 1)")), FEATURES)
+    classifier = svm.fit_linear(patterns, folds=[1, 2])
+    margins = margins_of(classifier, rows.withColumn("fold", F.expr("int(2 - id % 2)")))
+    for half in (slice(0, None, 2), slice(1, None, 2)):
+        assert_nearly_optimal(margins[half], agreements[half, half], labels[half])
+
+
 def test_training_rows_of_one_label_give_a_constant_and_no_accuracy(spark):
     rows = columns(spark, fold=[1, 1, 2, 2], vendor=[*"abab"], vaccine=[0, 0, 0, 1])
     scored = svm.out_of_fold_probabilities(rows, ["vendor"]).where("fold = 2")
