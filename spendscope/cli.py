@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Iterable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import SparkSession
 
@@ -36,8 +37,10 @@ PLAN_MODULES = (
 _READERS = {
     str: {},
     str | None: {},
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     float: {"type": float},
+    Fraction: {"type": Fraction},
     Period: {"type": Period.parse},
     Iterable[str]: {"nargs": "+"},
 }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendscope.learning.folds import tally_columns
 from spendscope.operators.joins import Lookup
-from spendscope.workspace import materialize, shuffle_partitions
+from spendscope.workspace import materialize
 
 # Coordinates run from 0 to below 2**COORDINATE_BITS. A cell of size s has sides of 2**s.
 COORDINATE_BITS = 20
@@ -40,7 +40,7 @@ def nearest_rows(
     grids = Lookup.per_value(cells, "size", sizes)
 
     # Queries are few bytes but much work, so Spark must not merge their partitions by size.
-    spread = queries.repartition(shuffle_partitions(queries.sparkSession), *identity)
+    spread = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, *identity)
     held = _with_first_reach(spread, grids, axes, most).withColumns(
         {f"{axis}_low": F.lit(0).cast("long") for axis in axes}
     )

@@ -95,13 +95,13 @@ def assemble(tables: Sequence[DataFrame], key: str) -> DataFrame:
     """One wide table from narrow ones that share a unique ``key``.
 
     The first table decides which rows exist, and the first to supply a column decides its values.
-    All joins are on the same key, so each table is shuffled at most once.
+    Each table is as long as the result, so none is broadcast; each is shuffled at most once.
     """
     wide, *others = tables
     for table in others:
         new_columns = [name for name in table.columns if name not in wide.columns]
         if new_columns:
-            wide = wide.join(table.select(key, *new_columns), key, "left")
+            wide = wide.join(table.select(key, *new_columns).hint("merge"), key, "left")
     return wide
 
 

@@ -17,6 +17,8 @@ from spendscope.workspace import materialize, small_table
 
 # The contracts that serve one signature are handled in teams of about this many.
 TEAM_SIZE = 64
+# The share of their signatures that two contracts need in common to count as duplicates.
+MIN_JACCARD = Fraction(1, 5)
 
 
 def pairwise_overlap(
@@ -31,7 +33,7 @@ def pairwise_overlap(
 
 
 def overlap_clusters(
-    transactions: DataFrame, min_jaccard: Fraction = Fraction(1, 5), training: Period = TRAINING
+    transactions: DataFrame, min_jaccard: Fraction = MIN_JACCARD, training: Period = TRAINING
 ) -> DataFrame:
     """Group contracts joined by chains of overlaps of at least ``min_jaccard``.
 

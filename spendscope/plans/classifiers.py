@@ -19,13 +19,13 @@ from spendscope.workspace import small_table
 
 
 def kernel_svm_predict(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scoring: Period = TEST
 ) -> DataFrame:
     """Fit and save a radial-kernel classifier on all drug purchases; classify the test year's."""
     examples = DRUG_PURCHASES.examples(raw_archive(spark, data_dir), BASIC_FEATURES)
     with TableStore(spark, output_dir).publish() as release:
         svm.fit_radial(Patterns.count(examples, BASIC_FEATURES)).save(release)
-    scored = svm.Classifier.load(release).with_margin(scoring_set(spark, data_dir))
+    scored = svm.Classifier.load(release).with_margin(scoring_set(spark, data_dir, scoring))
     return scored.select("txn_id", "margin", (F.col("margin") > 0).cast("int").alias("prediction"))
 
 
@@ -92,22 +92,30 @@ def classifier_study(
     return metrics.select("n_rows", "positives", "tp", "fp", "fn", "tn", "accuracy", "auc")
 
 
-def knn_level_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_level_rates(
+    spark: SparkSession, data_dir: str, learning: Period = LEARNING_YEAR
+) -> DataFrame:
     """Each category value's vaccine rate, which is its coordinate for the neighbour search."""
-    patterns = Patterns.count(training_set(spark, data_dir), BASIC_FEATURES)
+    patterns = Patterns.count(training_set(spark, data_dir, learning), BASIC_FEATURES)
     return knn.level_rates(patterns).drop("fold")
 
 
-def knn_vote(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def knn_vote(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 5,
+    learning: Period = LEARNING_YEAR,
+    scoring: Period = TEST,
+) -> DataFrame:
     """The vote of each scoring row's k nearest training rows, ties included."""
-    patterns = Patterns.count(training_set(spark, data_dir), BASIC_FEATURES)
-    voted = NeighbourClassifier.fit(patterns, k).with_vote(scoring_set(spark, data_dir))
+    patterns = Patterns.count(training_set(spark, data_dir, learning), BASIC_FEATURES)
+    voted = NeighbourClassifier.fit(patterns, k).with_vote(scoring_set(spark, data_dir, scoring))
     return voted.drop(*BASIC_FEATURES)
 
 
-def knn_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_choose_k(spark: SparkSession, data_dir: str, learning: Period = LEARNING_YEAR) -> DataFrame:
     """The cross-validated errors for each number of neighbours, with the best one marked."""
-    errors = knn.errors_by_k(_training_folds(spark, data_dir, n_folds=10))
+    errors = knn.errors_by_k(_training_folds(spark, data_dir, learning, n_folds=10))
     return small_table(
         spark,
         "k int, errors bigint, chosen boolean",
@@ -118,27 +126,35 @@ def knn_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def categorical_knn_predict(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learning: Period = LEARNING_YEAR,
+    scoring: Period = TEST,
 ) -> DataFrame:
     """Fit and save a nearest-neighbour classifier, choosing k, and label the scoring set."""
+    patterns = _training_folds(spark, data_dir, learning, n_folds=10)
     with TableStore(spark, output_dir).publish() as release:
-        NeighbourClassifier.fit(_training_folds(spark, data_dir, n_folds=10)).save(release)
+        NeighbourClassifier.fit(patterns).save(release)
     classifier = NeighbourClassifier.load(release)
-    voted = classifier.with_vote(scoring_set(spark, data_dir))
+    voted = classifier.with_vote(scoring_set(spark, data_dir, scoring))
     return voted.select("txn_id", "prediction", F.lit(classifier.k).alias("k"))
 
 
 def knn_joint_level_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learning: Period = LEARNING_YEAR,
 ) -> DataFrame:
     """Jointly learned numbers for the category values. Saves the classifier that uses them."""
-    scores = JointScores.fit(_training_folds(spark, data_dir, n_folds=5))
+    scores = JointScores.fit(_training_folds(spark, data_dir, learning, n_folds=5))
     with TableStore(spark, output_dir).publish() as release:
         scores.classifier().save(release)
     return scores.table()
 
 
-def _training_folds(spark: SparkSession, data_dir: str, n_folds: int) -> Patterns:
-    purchases = LEARNING_YEAR.of(raw_archive(spark, data_dir))
+def _training_folds(spark: SparkSession, data_dir: str, period: Period, n_folds: int) -> Patterns:
+    purchases = period.of(raw_archive(spark, data_dir))
     dated = DRUG_PURCHASES.examples(purchases, BASIC_FEATURES, "date_signed")
     return Patterns.count(assign_folds(dated, n_folds), BASIC_FEATURES)

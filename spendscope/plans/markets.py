@@ -1,62 +1,95 @@
 """Queries that break down, compare and stress addressable markets."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.operators import markets, overlap, sensitivity, sketches
-from spendscope.periods import Period
+from spendscope.periods import TEST, TRAINING, Period
 from spendscope.plans.inputs import cleaned_archive, injected_signatures
 
 COMMON_CATEGORY_GROUP = "GWCM"
 BACKTEST_YEARS = Period.fiscal(2015, 2017)
 
 
-def addressable_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def addressable_by_channel(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+) -> DataFrame:
     """Who won each contract's market: the contract itself, other contracts or none."""
-    return markets.market_by_channel(cleaned_archive(spark, data_dir))
+    return markets.market_by_channel(cleaned_archive(spark, data_dir), training, test)
 
 
 def category_addressable_market(
-    spark: SparkSession, data_dir: str, group: str = COMMON_CATEGORY_GROUP
+    spark: SparkSession,
+    data_dir: str,
+    group: str = COMMON_CATEGORY_GROUP,
+    training: Period = TRAINING,
+    test: Period = TEST,
 ) -> DataFrame:
     """The part of each contract's market that lies in one category group."""
     in_group = F.col("level_1_category_group") == group
-    return markets.market_in_category(cleaned_archive(spark, data_dir), in_group)
+    return markets.market_in_category(cleaned_archive(spark, data_dir), in_group, training, test)
 
 
-def market_by_vendor_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_by_vendor_flag(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+) -> DataFrame:
     """What small, women-owned and other flagged vendors have of each contract and of its market."""
-    return markets.market_by_vendor_flag(cleaned_archive(spark, data_dir))
+    return markets.market_by_vendor_flag(cleaned_archive(spark, data_dir), training, test)
 
 
-def agency_unique_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def agency_unique_market(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+) -> DataFrame:
     """The market of each managing agency's whole portfolio, with overlaps counted once."""
-    return markets.market_by_managing_agency(cleaned_archive(spark, data_dir))
+    return markets.market_by_managing_agency(cleaned_archive(spark, data_dir), training, test)
 
 
-def top_leakage_agencies(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def top_leakage_agencies(
+    spark: SparkSession,
+    data_dir: str,
+    top: int = 5,
+    training: Period = TRAINING,
+    test: Period = TEST,
+) -> DataFrame:
     """The funding agencies that spent most of each contract's market elsewhere."""
-    return markets.top_leaks(cleaned_archive(spark, data_dir), top)
+    return markets.top_leaks(cleaned_archive(spark, data_dir), top, training, test)
 
 
-def unaddressed_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def unaddressed_spend(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+) -> DataFrame:
     """By product code, the test spend that no contract, or no best-in-class one, could serve."""
-    return markets.spend_beyond_reach(cleaned_archive(spark, data_dir))
+    return markets.spend_beyond_reach(cleaned_archive(spark, data_dir), training, test)
 
 
-def contract_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_overlap(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+) -> DataFrame:
     """The signatures and the market that each two contracts have in common."""
-    return overlap.pairwise_overlap(cleaned_archive(spark, data_dir))
+    return overlap.pairwise_overlap(cleaned_archive(spark, data_dir), training, test)
 
 
-def contract_overlap_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_overlap_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    min_jaccard: Fraction = overlap.MIN_JACCARD,
+    training: Period = TRAINING,
+) -> DataFrame:
     """Groups of contracts that duplicate one another and might be consolidated."""
-    return overlap.overlap_clusters(cleaned_archive(spark, data_dir))
+    return overlap.overlap_clusters(cleaned_archive(spark, data_dir), min_jaccard, training)
 
 
-def greedy_portfolio_cover(spark: SparkSession, data_dir: str, max_picks: int = 10) -> DataFrame:
+def greedy_portfolio_cover(
+    spark: SparkSession,
+    data_dir: str,
+    max_picks: int = 10,
+    training: Period = TRAINING,
+    test: Period = TEST,
+) -> DataFrame:
     """A few contracts that together cover as much addressable spend as possible."""
-    return overlap.greedy_cover(cleaned_archive(spark, data_dir), max_picks)
+    return overlap.greedy_cover(cleaned_archive(spark, data_dir), max_picks, training, test)
 
 
 def rolling_backtest(
@@ -66,29 +99,41 @@ def rolling_backtest(
     return sensitivity.backtest(cleaned_archive(spark, data_dir), period.fiscal_years)
 
 
-def injection_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def injection_impact(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+) -> DataFrame:
     """How far the hand-supplied signatures move each contract's market."""
+    transactions = cleaned_archive(spark, data_dir)
     injections = injected_signatures(spark, data_dir)
-    return sensitivity.market_with_injections(cleaned_archive(spark, data_dir), injections)
+    return sensitivity.market_with_injections(transactions, injections, training, test)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+) -> DataFrame:
     """How each contract's market shrinks as rare signatures are left out."""
-    return sensitivity.market_by_threshold(cleaned_archive(spark, data_dir))
+    transactions = cleaned_archive(spark, data_dir)
+    return sensitivity.market_by_threshold(transactions, training=training, test=test)
 
 
-def signature_granularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def signature_granularity(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+) -> DataFrame:
     """How each contract's market grows under looser signatures."""
-    return sensitivity.market_by_granularity(cleaned_archive(spark, data_dir))
+    return sensitivity.market_by_granularity(cleaned_archive(spark, data_dir), training, test)
 
 
-def approx_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_market_breadth(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+) -> DataFrame:
     """Roughly how many vendors and awards lie in each contract's market."""
     counted = {"n_vendors": "vendor_name", "n_awards": "reference_piid"}
-    return sketches.market_breadth(cleaned_archive(spark, data_dir), counted)
+    return sketches.market_breadth(cleaned_archive(spark, data_dir), counted, training, test)
 
 
-def approx_addressable_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_addressable_quantiles(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+) -> DataFrame:
     """Typical and large amounts in each contract's market, to show if a few awards drive it."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    return sketches.market_quantiles(cleaned_archive(spark, data_dir), quantiles)
+    return sketches.market_quantiles(cleaned_archive(spark, data_dir), quantiles, training, test)

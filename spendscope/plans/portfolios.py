@@ -11,7 +11,7 @@ from spendscope.jobs.portfolio import (
 )
 from spendscope.operators import portfolio
 from spendscope.operators.portfolio import Portfolio, best_in_class, managed_by
-from spendscope.periods import TEST, TRAINING, Period
+from spendscope.periods import ARCHIVE_YEARS, TEST, TRAINING, Period
 from spendscope.plans.inputs import change_feed, cleaned_archive, raw_archive
 from spendscope.sources.store import TableStore
 
@@ -44,9 +44,15 @@ def bic_portfolio(
     return publish_portfolio(best, TableStore(spark, output_dir))
 
 
-def strict_portfolio(spark: SparkSession, data_dir: str, agency: str = DEFAULT_AGENCY) -> DataFrame:
+def strict_portfolio(
+    spark: SparkSession,
+    data_dir: str,
+    agency: str = DEFAULT_AGENCY,
+    training: Period = TRAINING,
+    test: Period = TEST,
+) -> DataFrame:
     """An agency's portfolio report with null for every total that lacks an amount."""
-    managed = Portfolio.select(cleaned_archive(spark, data_dir), managed_by(agency))
+    managed = Portfolio.select(cleaned_archive(spark, data_dir), managed_by(agency), training, test)
     return managed.report(strict=True)
 
 
@@ -55,54 +61,70 @@ def contract_addressable_spend(
     data_dir: str,
     output_dir: str | None = None,
     contract: str = DEFAULT_CONTRACT,
+    training: Period = TRAINING,
+    test: Period = TEST,
 ) -> DataFrame:
     """Report one contract, and add its signatures to the stored master matrix."""
-    return add_contract(cleaned_archive(spark, data_dir), contract, TableStore(spark, output_dir))
+    store = TableStore(spark, output_dir)
+    return add_contract(cleaned_archive(spark, data_dir), contract, store, training, test)
 
 
 def master_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, agency: str = DEFAULT_AGENCY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    agency: str = DEFAULT_AGENCY,
+    training: Period = TRAINING,
 ) -> DataFrame:
     """Publish the training signatures of all contracts that an agency manages."""
-    training = TRAINING.of(cleaned_archive(spark, data_dir))
-    return publish_master_matrix(training, managed_by(agency), TableStore(spark, output_dir))
+    transactions = training.of(cleaned_archive(spark, data_dir))
+    return publish_master_matrix(transactions, managed_by(agency), TableStore(spark, output_dir))
 
 
 def portfolio_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, agency: str = DEFAULT_AGENCY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    agency: str = DEFAULT_AGENCY,
+    training: Period = TRAINING,
+    test: Period = TEST,
 ) -> DataFrame:
     """Publish an agency's portfolio as corrected by the change feed, with each market's change."""
     archive, feed = raw_archive(spark, data_dir), change_feed(spark, data_dir)
-    return refresh_portfolio(archive, feed, managed_by(agency), TableStore(spark, output_dir))
+    store = TableStore(spark, output_dir)
+    return refresh_portfolio(archive, feed, managed_by(agency), store, training, test)
 
 
 def portfolio_by_fiscal_year(
-    spark: SparkSession, data_dir: str, agency: str = DEFAULT_AGENCY
+    spark: SparkSession, data_dir: str, agency: str = DEFAULT_AGENCY, period: Period = ARCHIVE_YEARS
 ) -> DataFrame:
-    """An agency's portfolio report for each of five years, with signatures from all five."""
-    return portfolio.report_by_fiscal_year(cleaned_archive(spark, data_dir), managed_by(agency))
+    """An agency's portfolio report for each year of a period, with signatures from all of them."""
+    transactions = cleaned_archive(spark, data_dir)
+    return portfolio.report_by_fiscal_year(transactions, managed_by(agency), period)
 
 
-def managed_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def managed_contracts(spark: SparkSession, data_dir: str, training: Period = TRAINING) -> DataFrame:
     """The contracts that each agency managed in the training period."""
-    return portfolio.contracts_by(TRAINING.of(raw_archive(spark, data_dir)), "managing_agency")
+    return portfolio.contracts_by(training.of(raw_archive(spark, data_dir)), "managing_agency")
 
 
-def bic_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def bic_contracts(spark: SparkSession, data_dir: str, training: Period = TRAINING) -> DataFrame:
     """The contract names that go with each official best-in-class name in the training period."""
-    training = TRAINING.of(raw_archive(spark, data_dir))
-    return portfolio.contracts_by(training, "official_bic_contract")
+    transactions = training.of(raw_archive(spark, data_dir))
+    return portfolio.contracts_by(transactions, "official_bic_contract")
 
 
-def contract_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_totals(spark: SparkSession, data_dir: str, test: Period = TEST) -> DataFrame:
     """Each contract's own spend in the test period."""
-    return portfolio.obligations_by_contract(TEST.of(raw_archive(spark, data_dir)))
+    return portfolio.obligations_by_contract(test.of(raw_archive(spark, data_dir)))
 
 
-def eligible_bic_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_bic_contracts(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+) -> DataFrame:
     """A best-in-class contract for each test purchase that went through no contract."""
     transactions = cleaned_archive(spark, data_dir)
-    signatures = portfolio.portfolio_signatures(TRAINING.of(transactions), best_in_class())
-    purchases = TEST.of(transactions).where(F.col("contract_name").isNull())
+    signatures = portfolio.portfolio_signatures(training.of(transactions), best_in_class())
+    purchases = test.of(transactions).where(F.col("contract_name").isNull())
     suggested = portfolio.suggest_contracts(purchases, signatures)
     return suggested.select("txn_id", "n_eligible", "suggested_contract")

@@ -9,7 +9,7 @@ from spendscope.functions.dates import parse_day
 from spendscope.functions.signatures import FLAGS
 from spendscope.jobs import archive, ingest
 from spendscope.operators import audits, prepare
-from spendscope.periods import LEGACY_YEARS, Period
+from spendscope.periods import ARCHIVE_YEARS, LEGACY_YEARS, TEST, TRAINING, Period
 from spendscope.plans.inputs import (
     ARCHIVE,
     change_feed,
@@ -29,9 +29,16 @@ def load_parquet_table(spark: SparkSession, data_dir: str, name: str = "archive"
     return open_cached(spark, table_path(data_dir, ARCHIVE), name)
 
 
-def ingest_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish five fiscal years of the archive, keyed, as a training set made of test years."""
-    return ingest.ingest_archive(table_path(data_dir, ARCHIVE), TableStore(spark, output_dir))
+def ingest_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = ARCHIVE_YEARS,
+    recode: bool = False,
+) -> DataFrame:
+    """Publish a period of the archive, keyed, as a training set made of test years."""
+    store = TableStore(spark, output_dir)
+    return ingest.ingest_archive(table_path(data_dir, ARCHIVE), store, period, recode)
 
 
 def archive_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,9 +59,11 @@ def fill_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("txn_id", *FLAGS, "addkey")
 
 
-def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_train_test(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+) -> DataFrame:
     """The archive's training and test transactions, with what the market reports use of them."""
-    return prepare.split_periods(cleaned_archive(spark, data_dir)).select(
+    return prepare.split_periods(cleaned_archive(spark, data_dir), training, test).select(
         "txn_id", "period", "date_signed", "contract_name", "addkey", "dollars_obligated"
     )
 

@@ -51,10 +51,14 @@ def transactions_for_awards(
 
 
 def schedule_addressable_market(
-    spark: SparkSession, data_dir: str, pattern: str = SCHEDULE_PATTERN
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = SCHEDULE_PATTERN,
+    training: Period = TRAINING,
+    test: Period = TEST,
 ) -> DataFrame:
     """The addressable market of schedule awards, of the orders under them, and of both."""
-    return awards.pattern_markets(cleaned_archive(spark, data_dir), pattern)
+    return awards.pattern_markets(cleaned_archive(spark, data_dir), pattern, training, test)
 
 
 def dependent_award_closure(

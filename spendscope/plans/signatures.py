@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendscope.jobs.rolling_matrix import roll_forward, store_matrix
 from spendscope.operators import matrix, sketches
-from spendscope.periods import TEST, TRAINING
+from spendscope.periods import TEST, TRAINING, Period
 from spendscope.plans.inputs import cleaned_archive
 from spendscope.plans.portfolios import DEFAULT_CONTRACT
 from spendscope.sources.injections import read_injections
@@ -16,47 +16,69 @@ DEFAULT_SIGNATURE = "6505_325412_SBG_FALSE_FALSE_FALSE_FALSE"
 
 
 def addressability_matrix(
-    spark: SparkSession, data_dir: str, contract: str = DEFAULT_CONTRACT
+    spark: SparkSession,
+    data_dir: str,
+    contract: str = DEFAULT_CONTRACT,
+    training: Period = TRAINING,
 ) -> DataFrame:
     """The signatures that one contract served in the training period, in order."""
-    return matrix.in_signature_order(_learned_matrix(cleaned_archive(spark, data_dir), contract))
+    transactions = training.of(cleaned_archive(spark, data_dir))
+    return matrix.in_signature_order(_learned_matrix(transactions, contract))
 
 
 def addressable_transactions(
-    spark: SparkSession, data_dir: str, contract: str = DEFAULT_CONTRACT
+    spark: SparkSession,
+    data_dir: str,
+    contract: str = DEFAULT_CONTRACT,
+    training: Period = TRAINING,
+    test: Period = TEST,
 ) -> DataFrame:
     """The test transactions that one contract could have served."""
     transactions = cleaned_archive(spark, data_dir)
-    return matrix.addressable(TEST.of(transactions), _learned_matrix(transactions, contract))
+    learned = _learned_matrix(training.of(transactions), contract)
+    return matrix.addressable(test.of(transactions), learned)
 
 
-def inject_signatures(spark: SparkSession, data_dir: str, injections: str) -> DataFrame:
+def inject_signatures(
+    spark: SparkSession, data_dir: str, injections: str, training: Period = TRAINING
+) -> DataFrame:
     """All contracts' training signatures, and those in the CSV file at ``injections``."""
-    learned = _learned_matrix(cleaned_archive(spark, data_dir))
+    learned = _learned_matrix(training.of(cleaned_archive(spark, data_dir)))
     return matrix.inject(learned, read_injections(spark, injections))
 
 
-def frequency_filter(spark: SparkSession, data_dir: str, minimum: float = 0.001) -> DataFrame:
+def frequency_filter(
+    spark: SparkSession,
+    data_dir: str,
+    minimum: float = 0.001,
+    training: Period = TRAINING,
+    test: Period = TEST,
+) -> DataFrame:
     """Each matrix row's share of the test transactions, and whether it reaches a minimum."""
     transactions = cleaned_archive(spark, data_dir)
-    return matrix.with_proportion(_learned_matrix(transactions), TEST.of(transactions), minimum)
+    learned = _learned_matrix(training.of(transactions))
+    return matrix.with_proportion(learned, test.of(transactions), minimum)
 
 
-def signature_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def signature_frequency(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING
+) -> DataFrame:
     """The training transactions per signature, rarest first."""
-    return matrix.rarest_signatures_first(TRAINING.of(cleaned_archive(spark, data_dir)))
+    return matrix.rarest_signatures_first(training.of(cleaned_archive(spark, data_dir)))
 
 
 def signature_proportion(
-    spark: SparkSession, data_dir: str, addkey: str = DEFAULT_SIGNATURE
+    spark: SparkSession, data_dir: str, addkey: str = DEFAULT_SIGNATURE, training: Period = TRAINING
 ) -> DataFrame:
     """One signature's share of the training transactions."""
-    return matrix.signature_share(TRAINING.of(cleaned_archive(spark, data_dir)), addkey)
+    return matrix.signature_share(training.of(cleaned_archive(spark, data_dir)), addkey)
 
 
-def contract_signature_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_signature_frequency(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING
+) -> DataFrame:
     """How much each signature weighs in each contract, which tells core business from one-offs."""
-    return matrix.contract_signature_shares(TRAINING.of(cleaned_archive(spark, data_dir)))
+    return matrix.contract_signature_shares(training.of(cleaned_archive(spark, data_dir)))
 
 
 def approx_frequent_signatures(
@@ -83,4 +105,4 @@ def master_matrix_roll_forward(
 def _learned_matrix(transactions: DataFrame, contract: str | None = None) -> DataFrame:
     name = F.col("contract_name")
     wanted = name.isNotNull() if contract is None else name == contract
-    return matrix.signature_matrix(TRAINING.of(transactions).where(wanted))
+    return matrix.signature_matrix(transactions.where(wanted))

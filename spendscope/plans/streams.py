@@ -9,7 +9,7 @@ from spendscope.learning import svm
 from spendscope.learning.cohort import DRUG_PURCHASES, LINEAR_FEATURES
 from spendscope.learning.folds import Patterns
 from spendscope.operators.portfolio import best_in_class, portfolio_signatures
-from spendscope.periods import TRAINING
+from spendscope.periods import TEST, TRAINING, Period
 from spendscope.plans.inputs import ARCHIVE, FEED, cleaned_archive, raw_archive
 from spendscope.schemas import CHANGE_SCHEMA, TRANSACTION_SCHEMA
 from spendscope.sources.store import TableStore
@@ -39,13 +39,17 @@ def stream_monthly_vaccine_spend(
 
 
 def stream_addressable_spend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training: Period = TRAINING,
+    test: Period = TEST,
 ) -> DataFrame:
     """The newly reported spend that each best-in-class contract could have served, as corrected."""
     store = TableStore(spark, output_dir)
-    training = TRAINING.of(cleaned_archive(spark, data_dir))
-    signatures = portfolio_signatures(training, best_in_class())
-    catch_up(maintain_addressable_spend(_arriving_changes(spark, data_dir), signatures, store))
+    transactions = training.of(cleaned_archive(spark, data_dir))
+    served = portfolio_signatures(transactions, best_in_class())
+    catch_up(maintain_addressable_spend(_arriving_changes(spark, data_dir), served, store, test))
     return store.read("totals")
 
 

@@ -88,11 +88,11 @@ def encode_categories(
     return release.read("encoded").drop("indicators")
 
 
-def vendor_baseline(spark: SparkSession, data_dir: str, test: Period = TEST) -> DataFrame:
-    """Score each test purchase by its vendor's earlier vaccine rate: the mark for classifiers."""
+def vendor_baseline(spark: SparkSession, data_dir: str, period: Period = TEST) -> DataFrame:
+    """Score a period's purchases by their vendor's earlier vaccine rate: the mark to beat."""
     purchases = DRUG_PURCHASES.labelled(raw_archive(spark, data_dir))
-    earlier = purchases.where(F.col("date_signed") < F.lit(test.first))
-    scored = evaluation.with_baseline(test.of(purchases), earlier, "vendor_name")
+    earlier = purchases.where(F.col("date_signed") < F.lit(period.first))
+    scored = evaluation.with_baseline(period.of(purchases), earlier, "vendor_name")
     return scored.select("txn_id", LABEL, "probability")
 
 

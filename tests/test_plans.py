@@ -1,10 +1,13 @@
 """Every query that has one right result, against its statement in DuckDB."""
 
+import inspect
+from functools import partial
 from importlib import import_module
 
 import pytest
 
 from spendscope.cli import all_queries
+from spendscope.periods import TEST, TRAINING, Period
 from spendscope.plans import files, signatures, signatures_sql
 from tests.support import assert_matches_sql, database, physical_plan
 
@@ -15,7 +18,18 @@ def statement_of(query):
     return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
+def in_overlapping_periods(query):
+    accepted = inspect.signature(query).parameters
+    return partial(query, **{name: OVERLAPPING[name] for name in OVERLAPPING if name in accepted})
+
+
+def between(period):
+    return f"BETWEEN '{period.first}' AND '{period.last}'"
+
+
+OVERLAPPING = {"training": Period.fiscal(2012, 2015), "test": Period.fiscal(2015, 2016)}
 STATED = [query for query in all_queries().values() if statement_of(query)]
+MOVED = [query for query in map(in_overlapping_periods, STATED) if query.keywords]
 
 
 @pytest.mark.parametrize("query", STATED)
@@ -31,6 +45,14 @@ def test_query_matches_its_statement_on_awkward_rows(query, awkward_results, awk
         assert unwanted not in physical_plan(result)
 
 
+@pytest.mark.parametrize("query", MOVED, ids=lambda query: query.func.__name__)
+def test_query_honours_other_periods_even_if_they_overlap(query, awkward_results, awkward_dir):
+    statement = statement_of(query.func)
+    for usual, other in zip([TRAINING, TEST], OVERLAPPING.values()):
+        statement = statement.replace(between(usual), between(other))
+    assert_matches_sql(awkward_results[query].result(), statement, awkward_dir)
+
+
 def test_injection_from_a_csv_file_matches_its_statement(spark, awkward_dir, tmp_path):
     path = str(tmp_path / "injections.csv")
     database(awkward_dir).execute(f"COPY signature_injections TO '{path}'")
