@@ -78,8 +78,9 @@ def load_legacy_extract(
     path: str,
     output_dir: str | None = None,
     name: str = "legacy_extract",
+    windows_line_ends: bool = False,
     name_of: FileNamer = base_name,
 ) -> DataFrame:
     """Publish and register multi-line legacy extracts, with damaged records set aside."""
-    records = read_extract(spark, path, name_of=name_of)
+    records = read_extract(spark, path, "\r\n" if windows_line_ends else "\n", name_of)
     return ingest.load_table(records, TableStore(spark, output_dir), name)

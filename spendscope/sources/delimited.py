@@ -36,7 +36,6 @@ class Layout:
     schema: StructType
     separator: str
     quoted: bool
-    line_end: str = "\n"
 
 
 EXPORT = Layout(TRANSACTION_SCHEMA, "\t", quoted=True)
@@ -53,10 +52,14 @@ def read_lines(
     """Every line of the files under ``path``, as `parse_lines` gives it.
 
     ``reader`` is ``spark.read`` or ``spark.readStream``, and ``name_of`` turns a file's URI into
-    the name to report.
+    the name to report. A line ends with a line feed, with or without a carriage return before it.
     """
-    lines = reader.text(path, lineSep=layout.line_end, recursiveFileLookup=True)
-    return parse_lines(lines.withColumn("file_name", name_of(F.col("_metadata.file_path"))), layout)
+    line = F.col("value")
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    lines = reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        bare.alias("value"), name_of(F.col("_metadata.file_path")).alias("file_name")
+    )
+    return parse_lines(lines, layout)
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:

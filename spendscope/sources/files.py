@@ -22,7 +22,9 @@ class Folder:
         return self._files.exists(self._resolve(relative))
 
     def names_in(self, relative: str) -> list[str]:
-        """The visible entries of a subfolder, in order."""
+        """The visible entries of a subfolder in order; none if it does not exist."""
+        if not self.exists(relative):
+            return []
         entries = self._files.listStatus(self._resolve(relative))
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))

@@ -154,6 +154,21 @@ class TableStore:
         """A table of the latest release."""
         return self.latest().read(table, parts)
 
+    def superseded(self) -> list[str]:
+        """The data folders that neither the latest release nor a run towards the next one needs.
+
+        They are safe to remove once nobody reads an earlier release any more.
+        """
+        latest = self.latest()
+        needed = {path for table in latest.tables for path in latest.paths(table)}
+        earlier = [
+            self.folder.path(f"data/{table}/{name}")
+            for table in self.folder.names_in("data")
+            for name in self.folder.names_in(f"data/{table}")
+            if int(name.partition("-")[0]) <= latest.number
+        ]
+        return [path for path in earlier if not any(part.startswith(path) for part in needed)]
+
     @contextmanager
     def publish(self) -> Iterator[Release]:
         """Yield the next release, with the current tables in it, and publish it on success."""

@@ -65,6 +65,18 @@ def test_without_quoting_every_tab_separates(spark, tmp_path):
     assert [text for _, text in rejected(lines)] == [" ", '1\t"x\ty"\t2']
 
 
+def test_windows_line_ends_are_not_data(spark, tmp_path):
+    path = write_lines(tmp_path / "lines.csv", "a,b,c\r", "1,2,商\r", "\r", "3,4,\r", "")
+    lines = read_lines(spark.read, path, Layout(THREE_FIELDS, ",", quoted=True))
+    assert accepted(lines, "a", "c") == [("1", "商"), ("3", None)] and rejected(lines) == []
+
+    names = USUAL_HEADER[1:]
+    record = extract_record("1", names, ag_name='"two\nlines"')
+    path = write_lines(tmp_path / "extract.csv", f"{extract_header(names)}\r", f"{record}\r", "")
+    records = read_extract(spark, path, line_end="\r\n")
+    assert accepted(records, "ag_name", "vend_dunsnumber") == [("two\nlines", None)]
+
+
 def test_extract_records_may_span_lines(spark, tmp_path):
     text = '"first, ""quoted""\n\nthird\r\n,商会"'
     short, long = '"3","two\nlines"', extract_record('"4"') + ",extra"
@@ -171,6 +183,18 @@ def test_replacing_parts_leaves_the_others_in_place(spark, store):
         store.read("letters")
 
 
+def test_only_replaced_folders_count_as_superseded(spark, store):
+    assert store.superseded() == []
+    with store.publish() as first:
+        first.write("replaced", spark.range(1))
+        first.write_parts("kept", spark.range(2), by=F.col("id"))
+    with store.publish() as second:
+        second.write("replaced", spark.range(1))
+    with store.publish() as running:
+        running.write("replaced", spark.range(1))
+        assert store.superseded() == first.paths("replaced")
+
+
 def test_a_finished_step_is_reused_only_by_a_restart_with_the_same_inputs(spark, store):
     built = []
 
