@@ -17,7 +17,7 @@ from spendscope.sources.delimited import (
     typed,
 )
 from spendscope.sources.files import base_name
-from spendscope.sources.multiline import read_plain_lines, read_records, split_fields
+from spendscope.sources.multiline import read_plain_lines, read_records
 from spendscope.workspace import materialize
 
 NULL_TEXT = "NA"
@@ -86,10 +86,14 @@ def _is_header() -> Column:
 
 
 def _may_have_unusual_headers(lines: DataFrame) -> bool:
-    """A quick look that parses only the lines that begin with an empty field."""
-    candidates = lines.where(F.col("text").startswith(",") | F.col("text").startswith('"",'))
-    headers = split_fields(candidates, N_FIELDS).where(_is_header())
-    return not headers.where(F.col("fields") != F.lit(USUAL_HEADER)).isEmpty()
+    """A quick look at plain lines, which usually saves parsing every record twice."""
+    text = F.col("text")
+    return not (
+        lines.where(text.startswith(",") | text.startswith('"",'))
+        .where(text.rlike("|".join(NAMED_COLUMNS)))
+        .where(F.replace(text, F.lit('"')) != ",".join(["", *USUAL_HEADER[1:]]))
+        .isEmpty()
+    )
 
 
 def _places_by_file(records: DataFrame) -> Lookup:

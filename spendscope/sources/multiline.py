@@ -21,7 +21,7 @@ def read_records(spark: SparkSession, path: str, n_fields: int, line_end: str) -
     """
     limit = bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
     is_large = F.col("_metadata.file_size") > limit
-    names = _field_names(n_fields)
+    names = [f"field_{place}" for place in range(n_fields)]
     records = (
         spark.read.options(**_OPTIONS, multiLine=True, lineSep=line_end, recursiveFileLookup=True)
         .csv(path, text_schema([*names, "damaged"]))
@@ -32,7 +32,7 @@ def read_records(spark: SparkSession, path: str, n_fields: int, line_end: str) -
     lines = read_plain_lines(spark, path, line_end).where(F.col("file_size") > limit)
     if lines.isEmpty():
         return records
-    return records.unionByName(split_fields(_join_lines(lines, line_end), n_fields))
+    return records.unionByName(_split_fields(_join_lines(lines, line_end), names))
 
 
 def read_plain_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
@@ -45,9 +45,7 @@ def read_plain_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame
     )
 
 
-def split_fields(records: DataFrame, n_fields: int) -> DataFrame:
-    """Turn rows of ``file`` and a record's ``text`` into the form of `read_records`."""
-    names = _field_names(n_fields)
+def _split_fields(records: DataFrame, names: list[str]) -> DataFrame:
     as_text = ", ".join(f"{name} string" for name in [*names, "damaged"])
     return (
         records.where(F.col("text") != "")
@@ -57,10 +55,6 @@ def split_fields(records: DataFrame, n_fields: int) -> DataFrame:
     )
 
 
-def _field_names(n_fields: int) -> list[str]:
-    return [f"field_{place}" for place in range(n_fields)]
-
-
 def _join_lines(lines: DataFrame, line_end: str) -> DataFrame:
     """Group lines by the block in which their record ends and by its number in that block."""
     n_quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
