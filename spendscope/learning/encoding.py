@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from spendscope.functions.constants import value_for
 from spendscope.operators.joins import Lookup
 from spendscope.operators.ordering import with_position
+from spendscope.workspace import materialize
 
 # MLlib sends a model's coefficients to every task, so their number needs a bound. The levels of a
 # feature beyond this many share their indicators with earlier ones, as in feature hashing.
@@ -67,6 +68,9 @@ class LevelTable:
         for feature, lookup in self.lookups.items():
             columns = [*fold, f"level AS `{feature}`", f"`{column}` AS `{feature}_{column}`"]
             renamed = Lookup(lookup.table.selectExpr(*columns), lookup.n_rows, lookup.n_bytes)
+            if not renamed.is_small:
+                # A salted join reads its rows twice, which must not repeat all the work so far.
+                rows = materialize(rows)
             rows = renamed.join(rows, [*fold, feature], spread_by=own)
         return rows
 

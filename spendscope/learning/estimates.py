@@ -7,7 +7,6 @@ from spendscope.functions.dates import fiscal_year
 from spendscope.functions.money import spend
 from spendscope.learning import svm
 from spendscope.learning.cohort import LABEL, LINEAR_FEATURES, Cohort
-from spendscope.learning.folds import Patterns
 from spendscope.workspace import materialize
 
 
@@ -29,8 +28,7 @@ def estimate_spend(transactions: DataFrame, cohort: Cohort) -> DataFrame:
         )
     )
     examples = purchases.where(described).dropna(subset=list(LINEAR_FEATURES))
-    patterns = Patterns.count(examples, LINEAR_FEATURES)
-    classifier = svm.fit_linear(patterns).calibrated(patterns)
+    classifier = svm.fit_calibrated(examples, LINEAR_FEATURES)
 
     share = F.when(described, F.col(LABEL)).otherwise(F.col("probability")).cast("decimal(7,6)")
     return (

@@ -96,6 +96,12 @@ def fit_linear(
     return _fit(patterns, encoder, cost, folds, dict.fromkeys(patterns.features, 1.0))
 
 
+def fit_calibrated(examples: DataFrame, features: Sequence[str], cost: float = 1.0) -> Classifier:
+    """One linear classifier, with probabilities, from labelled rows."""
+    patterns = Patterns.count(examples, features)
+    return fit_linear(patterns, cost).calibrated(patterns)
+
+
 def fit_radial(patterns: Patterns, cost: float = 1.0, gamma: float | None = None) -> Classifier:
     """A radial-kernel classifier. ``gamma`` defaults to one over the number of indicators.
 

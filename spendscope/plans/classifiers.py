@@ -38,9 +38,8 @@ def linear_svm_probability(
 ) -> DataFrame:
     """Fit and save a calibrated linear classifier on one period, and score another with it."""
     study = study_set(spark, data_dir)
-    patterns = Patterns.count(training.of(study), LINEAR_FEATURES)
     with TableStore(spark, output_dir).publish() as release:
-        svm.fit_linear(patterns).calibrated(patterns).save(release)
+        svm.fit_calibrated(training.of(study), LINEAR_FEATURES).save(release)
     purchases = test.of(study).select("txn_id", LABEL, *LINEAR_FEATURES)
     scored = svm.Classifier.load(release).with_probability(purchases)
     return scored.select("txn_id", LABEL, "probability", evaluation.predicted_label())

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.learning import svm
 from spendscope.learning.cohort import DRUG_PURCHASES, LINEAR_FEATURES
-from spendscope.learning.folds import Patterns
 from spendscope.operators.portfolio import best_in_class, portfolio_signatures
 from spendscope.periods import TEST, TRAINING, Period
 from spendscope.plans.inputs import ARCHIVE, FEED, cleaned_archive, raw_archive
@@ -63,9 +62,8 @@ def stream_vaccine_scoring(
     store = TableStore(spark, output_dir)
     if "classifier" not in store.latest():
         examples = DRUG_PURCHASES.examples(raw_archive(spark, data_dir), LINEAR_FEATURES)
-        patterns = Patterns.count(examples, LINEAR_FEATURES)
         with store.publish() as release:
-            svm.fit_linear(patterns).calibrated(patterns).save(release)
+            svm.fit_calibrated(examples, LINEAR_FEATURES).save(release)
     classifier = svm.Classifier.load(store.latest())
     catch_up(score_changes(_arriving_changes(spark, data_dir), classifier, store))
     return store.read("scores")

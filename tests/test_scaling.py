@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from spendscope.learning.encoding import Encoder
 from spendscope.operators.changes import latest_changes
 from spendscope.operators.joins import Lookup, assemble
 from spendscope.operators.ledger import build_ledger
@@ -80,6 +81,21 @@ def test_filters_and_projections_reach_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(signeddate,2015-10-01)" in legacy
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_rows_are_computed_once_however_many_large_level_tables_they_join(spark):
+    features = ["a", "b", "c"]
+    rows = columns(spark, **dict.fromkeys(features, ["x", "y"]))
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    encoded = Encoder.fit(rows, features).encode(rows.mapInArrow(count_rows, rows.schema))
+    assert len(encoded.collect()) == computed.value == 2
+
+
 def test_old_versions_are_dropped_before_the_feed_is_shuffled(spark, sample_dir):
     plan = physical_plan(latest_changes(change_feed(spark, sample_dir)))
     assert "Partial" in plan.partition("Exchange")[2]
