@@ -148,6 +148,15 @@ def test_joint_scores_classify_the_next_year_about_as_well(spark, sample_dir, ba
     assert accuracy(result.prediction, test) >= accuracy(baseline(training, test), test) - 0.03
 
 
+def test_feature_decisions_come_with_the_history_behind_them(spark, sample_dir, store):
+    result = classifiers.select_features(spark, sample_dir, store.folder.root)
+    history = store.read("importance_history").toPandas()
+    assert len(history) == 5 * history.run.max() <= 500
+    medians = history[np.isfinite(history.importance)].groupby("feature").importance.median()
+    assert dict(rows_of(result, "feature", "median_importance")) == pytest.approx(dict(medians))
+    assert medians.idxmax() == "vendor_name"
+
+
 def test_a_stopped_study_is_finished_without_fitting_again(
     spark, sample_dir, study_rows, store, monkeypatch
 ):

@@ -107,12 +107,15 @@ def test_leaving_out_negligible_indicators_hardly_moves_the_margins(purchases):
     assert margins_of(classifier, rows) == pytest.approx(exact, abs=0.05)
 
 
-def test_the_radial_kernel_learns_what_no_single_feature_tells(spark, store):
+@pytest.mark.parametrize("max_sums", [newton.MAX_SUMS, 0], ids=["direct", "iterative"])
+def test_the_radial_kernel_learns_what_no_single_feature_tells(spark, store, monkeypatch, max_sums):
+    monkeypatch.setattr(newton, "MAX_SUMS", max_sums)
     labels = [0, 1, 1, 0] * 10
     rows = columns(spark, id=range(40), vendor=[*"aabb"] * 10, agency=[*"xy"] * 20, vaccine=labels)
     with store.publish() as release:
         svm.fit_radial(Patterns.count(rows, FEATURES), gamma=1.0).save(release)
-    assert list(margins_of(svm.Classifier.load(store.latest()), rows) > 0) == labels
+    margins = margins_of(svm.Classifier.load(store.latest()), rows)
+    assert margins == pytest.approx(2 * np.array(labels) - 1, abs=0.05)
 
 
 def test_a_reloaded_classifier_gives_the_same_probabilities(spark, purchases, store):
