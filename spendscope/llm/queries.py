@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spendscope.llm import exact_dedup, licenses, packing, quality, secret_scan, simhash, warc
 from spendscope.llm.bpe import BytePairCodec
 from spendscope.llm.language import LanguageIdentifier
+from spendscope.llm.line_dedup import drop_repeated_lines
 from spendscope.llm.tokenizing import tokenizer_file
 from spendscope.sources.tables import read_parquet, table_path
 from spendscope.workspace import new_folder
@@ -25,6 +26,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), *predictions.columns[1:])
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite every document without the lines that an earlier one has, exactly or nearly."""
+    return drop_repeated_lines(_documents(spark, data_dir))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licences that each document states, with where and in what wording, as JSON."""
     findings = F.col("findings")

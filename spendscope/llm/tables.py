@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.operators.joins import Lookup
-from spendscope.workspace import new_folder
+from spendscope.workspace import new_folder, shuffle_partitions
 
 BROADCAST_SETTING = "spark.spendscope.llm.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
-_ROWS_PER_TASK = 100_000
+_BYTES_PER_TASK = 4 * 2**20
 
 
 class SideTable(Lookup):
@@ -26,7 +26,11 @@ class SideTable(Lookup):
     def of(cls, table: DataFrame) -> SideTable:
         """Compute ``table``, keep it, measure it, and read it with no more tasks than it needs."""
         stored = super().of(table)
-        return replace(stored, table=stored.table.coalesce(1 + stored.n_rows // _ROWS_PER_TASK))
+        return replace(stored, table=stored.table.coalesce(1 + stored.n_bytes // _BYTES_PER_TASK))
+
+    def spread(self) -> DataFrame:
+        """The rows dealt over all tasks, for work that is heavy although the table is small."""
+        return self.table.repartition(shuffle_partitions(self.table.sparkSession))
 
     @property
     def is_small(self) -> bool:

@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from spendscope.llm.tables import SideTable
 
 
-def union_find(links: DataFrame) -> SideTable:
+def union_find(links: DataFrame, known: SideTable | None = None) -> SideTable:
     """For every ``node`` that is connected to a smaller one, the smallest: its ``root``.
 
     ``links`` has the columns ``a`` and ``b``. In each pass every tree hooks its root under the
     smallest neighbouring root, and the paths are compressed. A tree that is left alone in one pass
-    is hooked in the next, so the passes grow with the logarithm of a component's size.
+    is hooked in the next, so the passes grow with the logarithm of a component's size. The
+    result of an earlier call, ``known``, is continued.
     """
-    roots = links.select(F.col("a").alias("node"), F.col("b").alias("root")).limit(0)
+    if known is None:
+        roots = links.select(F.col("a").alias("node"), F.col("b").alias("root")).limit(0)
+    else:
+        roots, links = known.table, find(find(SideTable.of(links).table, "a", known), "b", known)
     while True:
         downward = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         between_trees = SideTable.of(downward.where(F.col("a") != F.col("b")).distinct())
