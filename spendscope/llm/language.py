@@ -29,6 +29,8 @@ _CALIBRATION_ONE_IN = 10
 _MIN_CALIBRATION_TEXTS = 20
 # From about this length, a text's topic moves its cross-entropy more than chance does.
 _STEADY_CHARS = 500
+# About what one odd word costs, which alone is no reason to reject even the shortest text.
+_FREE_BITS = 32
 _FIT = "best int, cross_entropy double, n_chars long, score double"
 
 
@@ -94,7 +96,8 @@ class LanguageIdentifier:
         lang = F.get(F.lit(list(self.models)).cast("array<string>"), F.col("fit.best"))
         excess = F.col("fit.cross_entropy") - value_for(lang, self.typical)
         surprise = _surprise(excess, F.col("fit.n_chars"))
-        is_foreign = (surprise > self.max_surprise) & (excess > self.min_excess_bits)
+        is_far = excess > self.min_excess_bits + _FREE_BITS / F.col("fit.n_chars")
+        is_foreign = is_far & (surprise > self.max_surprise)
         return fitted.select(
             *rows.columns,
             F.ifnull(lang, F.lit(UNDETERMINED)).alias("lang_pred"),
