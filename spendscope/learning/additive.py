@@ -6,33 +6,17 @@ a table, the weights can be read by people, and scoring is a few joins that need
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import NamedTuple
 
-import numpy as np
-from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.constants import value_for
-from spendscope.learning.encoding import Encoder, LevelTable
+from spendscope.learning.encoding import LevelTable
 from spendscope.learning.folds import Patterns, with_fold
-from spendscope.workspace import materialize, small_table
-
-# Every step of a fit is a Spark job, so its tasks should be neither tiny nor larger than memory.
-PATTERNS_PER_TASK = 50_000
-CONCURRENT_FITS = 10
-
-
-class Fit(NamedTuple):
-    """An ``intercept``, and each feature's ``weights`` in the order of its levels."""
-
-    intercept: float
-    weights: dict[str, np.ndarray]
+from spendscope.learning.newton import Design, Fit, weight_table
+from spendscope.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -46,28 +30,25 @@ class AdditiveModel:
     def fit(
         cls,
         patterns: Patterns,
-        encoder: Encoder,
         folds: Sequence[int],
-        solve: Callable[[DataFrame, list[int]], dict[int, Fit]],
+        solve: Callable[[Design, list[int]], dict[int, Fit]],
+        penalties: Mapping[str, float],
+        cross: str | None = None,
     ) -> AdditiveModel:
-        """Have ``solve`` fit the encoded patterns once without each of ``folds``.
+        """Have ``solve`` fit the patterns' `Design` once without each of ``folds``.
 
         Training rows that all have one label need no fit; their margin is a constant 1 or -1.
         """
         tallies = {fold: patterns.tally_without(fold) for fold in folds}
-        learnable = [fold for fold in folds if tallies[fold].has_both_labels]
-        # A fixed order makes the sums, and so the fits, repeatable.
-        order = ["fold", *patterns.features]
-        n_tasks = max(1, math.ceil(patterns.n_patterns / PATTERNS_PER_TASK))
-        encoded = encoder.encode(patterns.table).repartition(n_tasks, *order)
-        fits = solve(encoded.sortWithinPartitions(*order), learnable) if learnable else {}
-
-        numbered = _as_table(encoded.sparkSession, fits).hint("merge")
-        weights = encoder.levels.table.join(numbered, ["feature", "index"])
-        stored = materialize(weights.select("fold", "feature", "level", "weight"))
         intercepts = {fold: 1.0 if tally.positives else -1.0 for fold, tally in tallies.items()}
-        intercepts |= {fold: fit.intercept for fold, fit in fits.items()}
-        return cls(LevelTable.of_stored(stored, patterns.features), intercepts)
+        if learnable := [fold for fold in folds if tallies[fold].has_both_labels]:
+            design = Design(patterns, penalties, cross)
+            fits = solve(design, learnable)
+            weights = materialize(design.weights(fits))
+            intercepts |= {fold: fit.narrow[0].item() for fold, fit in fits.items()}
+        else:
+            weights = weight_table(patterns.table.sparkSession, [])
+        return cls(LevelTable.of_stored(weights, list(penalties)), intercepts)
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -78,43 +59,3 @@ class AdditiveModel:
         weights = (F.zeroifnull(f"{feature}_weight") for feature in self.features)
         margin = sum(weights, value_for("fold", self.intercepts)).alias("margin")
         return self.weights.attach(with_fold(rows), "weight").select(*rows.columns, margin)
-
-
-def fit_with_mllib(
-    encoded: DataFrame,
-    encoder: Encoder,
-    estimators: Mapping[int, Estimator],
-    scales: Mapping[str, float] | None = None,
-) -> dict[int, Fit]:
-    """Fit each fold's linear estimator, which reads ``weight``, to the other folds' patterns.
-
-    The estimators see each feature's indicators multiplied by its scale, by default 1.
-    """
-    scales = scales or dict.fromkeys(encoder.sizes, 1.0)
-    by_label = F.array(F.col("n_rows") - F.col("positives"), F.col("positives"))
-    instances = materialize(
-        encoded.withColumn("features", encoder.indicators(scales))
-        .select("fold", "features", F.posexplode(by_label).alias("label", "weight"))
-        .where(F.col("weight") > 0)
-    )
-
-    def fit_without(fold: int) -> Fit:
-        model = estimators[fold].fit(instances.where(F.col("fold") != fold))
-        by_level = encoder.by_level(model.coefficients.toArray())
-        return Fit(model.intercept, {name: scales[name] * by_level[name] for name in by_level})
-
-    in_session = inheritable_thread_target(encoded.sparkSession)
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        running = {fold: pool.submit(in_session(fit_without), fold) for fold in estimators}
-        return {fold: fit.result() for fold, fit in running.items()}
-
-
-def _as_table(spark: SparkSession, fits: dict[int, Fit]) -> DataFrame:
-    pieces = [(fold, *pair) for fold, fit in fits.items() for pair in fit.weights.items()]
-    return small_table(
-        spark,
-        "fold int, feature string, weights array<double>",
-        fold=[fold for fold, _, _ in pieces],
-        feature=[feature for _, feature, _ in pieces],
-        weights=[weights for _, _, weights in pieces],
-    ).select("fold", "feature", F.posexplode("weights").alias("index", "weight"))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from spendscope.learning.folds import tally_columns
 
-# Spark tallies margins in bins of this width within these limits: 3,201 bins per model at most.
-BIN_WIDTH = 0.005
-MARGIN_LIMIT = 8.0
+# Spark tallies margins in bins that are this wide up to 2, and twice as wide with each doubling of
+# the margin. No margin is cut off, and all of them up to a million fit in 11,000 bins.
+BIN_WIDTH = 2**-8
 
 _MAX_NEWTON_STEPS = 100
 
@@ -25,10 +25,10 @@ class Sigmoid(NamedTuple):
 
 def fit_sigmoids(margins: DataFrame, folds: Iterable[int]) -> dict[int, Sigmoid]:
     """A sigmoid per model, from rows of ``fold``, ``margin``, ``n_rows`` and ``positives``."""
-    limited = F.least(F.greatest("margin", F.lit(-MARGIN_LIMIT)), F.lit(MARGIN_LIMIT))
-    centre = (F.rint(limited / BIN_WIDTH) * BIN_WIDTH).alias("margin")
-    bins = sorted(margins.groupBy("fold", centre).agg(*tally_columns()).collect())
-    table = np.array(bins, dtype=float).reshape(-1, 4)
+    width = BIN_WIDTH * F.pow(2, F.floor(F.log2(F.greatest(F.abs("margin"), F.lit(1.0)))))
+    centre = (F.rint(F.col("margin") / width) * width).alias("margin")
+    bins = margins.groupBy("fold", centre).agg(*tally_columns()).toArrow().sort_by("margin")
+    table = np.column_stack(bins.columns)
     return {fold: fit_sigmoid(*table[table[:, 0] == fold, 1:].T) for fold in folds}
 
 

@@ -6,11 +6,10 @@ there can be any number of vendors; MLlib's ``StringIndexer`` would hold them al
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-import numpy as np
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +20,6 @@ from spendscope.operators.joins import Lookup
 from spendscope.operators.ordering import with_position
 from spendscope.workspace import materialize
 
-# MLlib sends a model's coefficients to every task, so their number needs a bound. The levels of a
-# feature beyond this many share their indicators with earlier ones, as in feature hashing.
-MAX_INDICATORS = 2**20
-
 _VECTOR = StructType().add("vector", VectorUDT())
 
 
@@ -108,23 +103,24 @@ class Encoder:
 
     @property
     def n_indicators(self) -> int:
-        return sum(min(size, MAX_INDICATORS) for size in self.sizes.values())
+        return sum(self.sizes.values())
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<feature>_index``. Unseen values share the number after a feature's last level."""
         unseen = {f"{feature}_index": size for feature, size in self.sizes.items()}
         return self.levels.attach(rows, "index").fillna(unseen)
 
-    def indicators(self, scales: Mapping[str, float] | None = None) -> Column:
-        """For encoded rows: a sparse vector with each feature's scale, by default 1, at its level.
+    def indicators(self) -> Column:
+        """For encoded rows: a sparse vector with a 1 at each of the row's levels.
 
-        An unseen value sets no indicator.
+        Every level has an indicator of its own, and an unseen value sets none.
         """
         slots, values = [], []
-        for feature, size in self.sizes.items():
+        firsts = accumulate(self.sizes.values(), initial=0)
+        for (feature, size), first in zip(self.sizes.items(), firsts):
             index = F.col(f"{feature}_index")
-            slots.append(F.when(index < size, self._slot(feature, index)))
-            values.append(F.when(index < size, scales[feature] if scales else 1.0))
+            slots.append(F.when(index < size, first + index))
+            values.append(F.when(index < size, 1.0))
         # Spark SQL has no vector constructor, but it reads a vector's stored form from JSON.
         stored_form = F.struct(
             F.lit(0).alias("type"),
@@ -133,12 +129,3 @@ class Encoder:
             F.array_compact(F.array(*values)).alias("values"),
         )
         return F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), _VECTOR)["vector"]
-
-    def by_level(self, coefficients: np.ndarray) -> dict[str, np.ndarray]:
-        """A vector over the indicators as, for each feature, one value per level."""
-        return {f: coefficients[self._slot(f, np.arange(size))] for f, size in self.sizes.items()}
-
-    def _slot(self, feature: str, index: Column | np.ndarray) -> Column | np.ndarray:
-        widths = (min(size, MAX_INDICATORS) for size in self.sizes.values())
-        starts = dict(zip(self.sizes, accumulate(widths, initial=0)))
-        return starts[feature] + index % MAX_INDICATORS

@@ -1,19 +1,18 @@
-"""The exact fit of support vector classifiers, in about ten passes.
+"""The exact fit of support vector classifiers, in about a dozen passes.
 
 This is the primal-dual Newton method of Chan, Golub and Mulet (1999). A row's hinge loss is
 (z + |z|) / 2, where z is how far its signed margin falls short of 1. The corner of |z| is smoothed,
-and less so with every step.
+and less so with every step. A task replays the steps so far to get its own weights, so it keeps no
+state between passes and can be run again anywhere.
 """
 
-import warnings
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from spendscope.learning.additive import Fit
-from spendscope.learning.newton import Derivatives, Design, Sums
+from spendscope.learning.newton import Block, Design, Expansion, Fit, Weights
 from spendscope.workspace import send_with_tasks
 
 MAX_PASSES = 200
@@ -21,18 +20,21 @@ SMOOTHING_DECAY = 0.3
 LEAST_SMOOTHING = 1e-4
 NEGLIGIBLE_STEP = 0.01
 
-_REMEMBERED_STEPS = 6
 _STEP_FRACTIONS = np.array([1, 0.5, 0.2, 0.05, 0.01, 0.001, 0])
 _SIGNS = np.array([[1.0], [-1.0]])
 
 send_with_tasks(__name__)
 
 
-class Iterate(NamedTuple):
-    """A model's weights and the smoothing to use at them."""
+class ConvergenceError(RuntimeError):
+    """A fit was still moving after `MAX_PASSES` passes."""
 
-    weights: np.ndarray
-    smoothing: float
+
+class Move(NamedTuple):
+    """A Newton step of the narrow weights, and the ``fraction`` of it that was taken."""
+
+    step: np.ndarray
+    fraction: float
 
 
 def least_hinge_loss(design: Design, folds: list[int]) -> dict[int, Fit]:
@@ -40,58 +42,84 @@ def least_hinge_loss(design: Design, folds: list[int]) -> dict[int, Fit]:
 
     The models share the passes and nothing else, so a fold's labels cannot reach its own model.
     """
-    paths = {fold: [Iterate(np.zeros_like(design.penalty), 1.0)] for fold in folds}
+    paths: dict[int, list[Move]] = {fold: [] for fold in folds}
     unfinished = folds
     for _ in range(MAX_PASSES):
-        sums = design.add_up({fold: partial(_derivatives, paths[fold]) for fold in unfinished})
-        unfinished = [fold for fold, own in sums if _advance(paths[fold], own, design)]
+        models = {fold: partial(_expand, paths[fold]) for fold in unfinished}
+        narrow = {fold: _end_of(paths[fold], design) for fold in unfinished}
+        outcomes = design.newton_steps(models, narrow)
+        unfinished = [fold for fold, *found in outcomes if _advance(paths[fold], design, *found)]
         if not unfinished:
-            break
-    else:
-        warnings.warn(f"the fits without folds {unfinished} did not converge", stacklevel=2)
-    return {fold: design.unpack(path[-1].weights) for fold, path in paths.items()}
-
-
-def _advance(path: list[Iterate], sums: Sums, design: Design) -> bool:
-    """Shorten the last step if it did harm, and otherwise take the next. False when finished."""
-    weights, smoothing = path[-1]
-    if len(path) > 1:
-        start = path[-2]
-        tried = start.weights + _STEP_FRACTIONS[:, None] * (weights - start.weights)
-        objectives = sums.losses + tried**2 @ design.penalty / 2
+            return {
+                fold: Fit(_end_of(path, design), partial(_final_weights, path))
+                for fold, path in paths.items()
+            }
+    raise ConvergenceError(f"the fits without folds {unfinished} did not converge")
+
+
+def _advance(path: list[Move], design: Design, step: np.ndarray, sums: np.ndarray) -> bool:
+    """Shorten the last move if it did harm, and otherwise make the next. False when finished."""
+    if path:
+        n_moving, *losses = sums
+        last, is_sharp = path[-1], _smoothing(len(path) - 1) == LEAST_SMOOTHING
+        fractions = last.fraction * _STEP_FRACTIONS
+        tried = _end_of(path[:-1], design) + fractions[:, None] * last.step
+        objectives = losses + tried**2 @ design.penalty / 2
         if objectives[0] > objectives[-1]:
-            path[-1] = Iterate(tried[objectives.argmin()], start.smoothing)
-            return _STEP_FRACTIONS[objectives.argmin()] > 0
+            path[-1] = Move(last.step, fractions[objectives.argmin()])
+            return path[-1].fraction > 0 or not is_sharp
+        if is_sharp and not n_moving:
+            return False
+    path.append(Move(step, 1.0))
+    return True
+
+
+def _end_of(path: Sequence[Move], design: Design) -> np.ndarray:
+    return sum((move.fraction * move.step for move in path), np.zeros_like(design.penalty))
+
+
+def _smoothing(n_moves: int) -> float:
+    return max(SMOOTHING_DECAY**n_moves, LEAST_SMOOTHING)
+
+
+def _expand(path: Sequence[Move], block: Block) -> tuple[Expansion, list[float]]:
+    """The loss at the path's end; what its last step moved; the objective along that step."""
+    end, step = _replay(path, block)
+    if not path:
+        return end, [0.0] * (1 + len(_STEP_FRACTIONS))
+    sums = [sum(np.count_nonzero(np.abs(part) >= NEGLIGIBLE_STEP) for part in step)]
+    shortfall, change = 1 - _SIGNS * block.margins(end.weights), _SIGNS * block.margins(step)
+    for back in path[-1].fraction * (1 - _STEP_FRACTIONS):
+        z = shortfall + back * change
+        loss = np.sum(block.counts * (z + _smooth_abs(z, len(path) - 1))) / 2
+        sums.append(loss + block.own_penalty(end.weights.moved(step, -back)))
+    return end, sums
+
 
-    step = design.step(sums, weights)
-    del path[:-_REMEMBERED_STEPS]
-    path.append(Iterate(weights + step, max(smoothing * SMOOTHING_DECAY, LEAST_SMOOTHING)))
-    return smoothing > LEAST_SMOOTHING or np.abs(step).max() >= NEGLIGIBLE_STEP
+def _final_weights(path: Sequence[Move], block: Block) -> Weights:
+    return _replay(path, block)[0].weights
 
 
-def _derivatives(path: Sequence[Iterate], slots: np.ndarray, counts: np.ndarray) -> Derivatives:
-    """Slope and curvature at the end of the path, and the loss at fractions of its last step.
+def _replay(path: Sequence[Move], block: Block) -> tuple[Expansion, Weights]:
+    """The expansion at the end of the path, and its last whole step.
 
-    The dual variable estimates the final sign of z. It is replayed from the path, so tasks keep no
-    state, and it stays short of 1 and -1, so the curvature stays positive.
+    The dual variable estimates the final sign of z. It stays short of 1 and -1, so the curvature
+    stays positive.
     """
-    shortfalls = [1 - _SIGNS * weights[slots].sum(axis=1) for weights, _ in path]
-    dual, losses = np.zeros(counts.shape), np.zeros(len(_STEP_FRACTIONS))
-    for (_, smoothing), z, next_z in zip(path, shortfalls, shortfalls[1:]):
-        size = _smooth_abs(z, smoothing)
-        linearised = (z + (1 - dual * z / size) * (next_z - z)) / size
-        dual = np.clip(linearised, 0.1 * dual - 0.9, 0.1 * dual + 0.9)
-    if len(path) > 1:
-        before, after = shortfalls[-2:]
-        along = (before + fraction * (after - before) for fraction in _STEP_FRACTIONS)
-        losses[:] = [np.sum(counts * (z + _smooth_abs(z, path[-2].smoothing))) / 2 for z in along]
-
-    z = shortfalls[-1]
-    size = _smooth_abs(z, path[-1].smoothing)
-    slope = np.sum(-_SIGNS * counts * (1 + z / size), axis=0) / 2
-    curvature = np.sum(counts * (1 - dual * z / size) / size, axis=0) / 2
-    return Derivatives(slope, curvature, losses)
-
-
-def _smooth_abs(z: np.ndarray, smoothing: float) -> np.ndarray:
-    return np.sqrt(z * z + smoothing * smoothing)
+    weights = step = block.zeros()
+    z, dual = np.ones(block.counts.shape), np.zeros(block.counts.shape)
+    for n_moves in range(len(path) + 1):
+        size = _smooth_abs(z, n_moves)
+        sign, bend = z / size, (1 - dual * z / size) / size
+        slope = np.sum(-_SIGNS * block.counts * (1 + sign), axis=0) / 2
+        at = Expansion(weights, slope, np.sum(block.counts * bend, axis=0) / 2)
+        if n_moves < len(path):
+            step = block.step(at, path[n_moves].step)
+            weights = weights.moved(step, path[n_moves].fraction)
+            before, z = z, 1 - _SIGNS * block.margins(weights)
+            dual = np.clip(sign + bend * (z - before), 0.1 * dual - 0.9, 0.1 * dual + 0.9)
+    return at, step
+
+
+def _smooth_abs(z: np.ndarray, n_moves: int) -> np.ndarray:
+    return np.sqrt(z * z + _smoothing(n_moves) ** 2)

@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.learning.additive import AdditiveModel, Fit, fit_with_mllib
-from spendscope.learning.encoding import Encoder
-from spendscope.learning.folds import NO_FOLD, Patterns, Tally, tally_columns
+from spendscope.functions.constants import value_for
+from spendscope.learning.additive import AdditiveModel
+from spendscope.learning.folds import NO_FOLD, Patterns, tally_columns
 from spendscope.learning.knn import (
     CANDIDATE_KS,
     MILLION,
@@ -25,7 +24,7 @@ from spendscope.learning.knn import (
     level_rates,
     vote_errors,
 )
-from spendscope.learning.newton import Design, is_within_bounds, least_squares
+from spendscope.learning.newton import least_squares
 
 # Each score is pulled towards 0 as if by this many rows, which keeps rare values modest.
 SHRINKAGE_ROWS = 5.0
@@ -74,25 +73,8 @@ class JointScores:
 
 
 def _fit_scores(patterns: Patterns) -> AdditiveModel:
-    encoder = Encoder.fit(patterns.table, patterns.features)
-
-    def estimator_for(tally: Tally) -> LinearRegression:
-        # MLlib averages the loss and divides the penalty by the label's standard deviation.
-        return LinearRegression(
-            regParam=SHRINKAGE_ROWS / tally.n_rows * (tally.rate * (1 - tally.rate)) ** 0.5,
-            standardization=False,
-            weightCol="weight",
-            solver="l-bfgs",
-        )
-
-    def solve(encoded: DataFrame, folds: list[int]) -> dict[int, Fit]:
-        if is_within_bounds(encoder.sizes):
-            penalties = dict.fromkeys(patterns.features, SHRINKAGE_ROWS)
-            return least_squares(Design(encoded, encoder.sizes, penalties), folds)
-        estimators = {fold: estimator_for(patterns.tally_without(fold)) for fold in folds}
-        return fit_with_mllib(encoded, encoder, estimators)
-
-    return AdditiveModel.fit(patterns, encoder, [NO_FOLD, *patterns.folds], solve)
+    penalties = dict.fromkeys(patterns.features, SHRINKAGE_ROWS)
+    return AdditiveModel.fit(patterns, [NO_FOLD, *patterns.folds], least_squares, penalties)
 
 
 def _errors_without_each_feature(patterns: Patterns, model: AdditiveModel) -> list[dict[int, int]]:
@@ -117,8 +99,9 @@ def _errors_without_each_feature(patterns: Patterns, model: AdditiveModel) -> li
 
 
 def _embedding(model: AdditiveModel) -> Embedding:
-    """Scores from -1 to 1 as coordinates from 0 to a million. Unseen values score 0."""
-    score = F.least(F.greatest("weight", F.lit(-1.0)), F.lit(1.0))
-    coordinate = F.rint(_CENTRE * (1 + score)).cast("long")
+    """Each model's scores, all scaled alike, from 0 to a million. Unseen values score 0."""
+    largest = model.weights.table.groupBy("fold").agg(F.max(F.abs("weight"))).collect()
+    scale = value_for("fold", {fold: max(size, 1.0) for fold, size in largest})
+    coordinate = F.rint(_CENTRE * (1 + F.col("weight") / scale)).cast("long")
     coordinates = model.weights.converted("weight", "coordinate", coordinate)
     return Embedding(coordinates, dict.fromkeys(model.intercepts, _CENTRE))

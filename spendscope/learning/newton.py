@@ -1,149 +1,274 @@
 """Newton steps for linear models over indicators, with one pass for the models of all folds.
 
-Spark adds up the patterns' slopes and curvatures. A row has only one level of the widest feature,
-so the curvature among that feature's indicators is diagonal. What remains to be summed is one
-number for each indicator and each *narrow* indicator, meaning one of any other feature.
+The feature with the most levels, such as the vendor, is *wide*, and may have any number of them.
+Spark partitions the patterns by it. A row has one vendor, so each task can eliminate its vendors'
+weights from the Newton system by itself, and Spark adds up what is left: a square system over the
+*narrow* weights, which are the intercept and the levels of code lists such as agencies and
+industries. Only that system is collected. Wide weights follow from the narrow steps inside the
+tasks, and go from there straight into a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.learning.additive import Fit
-from spendscope.workspace import materialize, send_with_tasks
+from spendscope.learning.encoding import feature_levels
+from spendscope.learning.folds import Patterns
+from spendscope.workspace import materialize, send_with_tasks, small_table
 
-# Bounds on the narrow indicators, and on the sums that a pass collects (256 MiB).
-MAX_NARROW_INDICATORS = 3000
-MAX_SUMS = 2**25
+send_with_tasks(__name__)
 
-_PROHIBITIVE_PENALTY = 1e30
+# Every step of a fit is a Spark job, so its tasks should be neither tiny nor larger than memory.
+MIN_PATTERNS_PER_TASK = 1000
+MAX_PATTERNS_PER_TASK = 100_000
 
-send_with_tasks(__name__)
+_WIDE_LEVELS_AT_ONCE = 1024
+_WEIGHT_SCHEMA = "fold int, feature string, level string, weight double"
+_WEIGHT_COLUMNS = ["fold", "feature", "level", "weight"]
 
 
-class Derivatives(NamedTuple):
-    """The loss's ``slope`` and ``curvature`` in each pattern's margin, and ``losses`` to sum."""
+class Weights(NamedTuple):
+    """A model as a task sees it: all ``narrow`` weights, and its ``wide`` and ``cross`` ones."""
 
-    slope: np.ndarray
-    curvature: np.ndarray
-    losses: np.ndarray = np.zeros(0)
+    narrow: np.ndarray
+    wide: np.ndarray
+    cross: np.ndarray
 
+    def moved(self, step: Weights, fraction: float = 1.0) -> Weights:
+        return Weights(*(own + fraction * change for own, change in zip(self, step)))
 
-class Sums(NamedTuple):
-    """`Derivatives` over all patterns, in terms of the weights."""
 
-    gradient: np.ndarray
+class Expansion(NamedTuple):
+    """At some ``weights``, the loss's ``slope`` and ``curvature`` in each combination's margin."""
+
+    weights: Weights
+    slope: np.ndarray
     curvature: np.ndarray
-    losses: np.ndarray
 
 
-# Takes the slots of each pattern's weights, and the patterns' rows labelled 1 and labelled 0.
-Differentiate = Callable[[np.ndarray, np.ndarray], Derivatives]
+class Block(NamedTuple):
+    """One task's combinations of levels, as one model trains on them.
 
+    A combination has the ``slots`` of its narrow weights, a ``wide`` level by which they are
+    sorted, and ``counts`` of rows labelled 1 and labelled 0. The objective is the loss plus half of
+    each squared weight times its penalty.
+    """
 
-def is_within_bounds(sizes: Mapping[str, int]) -> bool:
-    """Whether features with so many levels are few enough for a `Design`."""
-    n_slots = 1 + sum(size + 1 for size in sizes.values())
-    n_narrow = n_slots - max(sizes.values()) - 1
-    return n_narrow <= MAX_NARROW_INDICATORS and n_slots * (n_narrow + 1) <= MAX_SUMS
+    slots: np.ndarray
+    wide: np.ndarray
+    counts: np.ndarray
+    n_narrow: int
+    wide_penalty: float
+    cross_penalty: float | None
+
+    def zeros(self) -> Weights:
+        return Weights(*map(np.zeros, (self.n_narrow, self.wide[-1] + 1, len(self.wide))))
+
+    def margins(self, weights: Weights) -> np.ndarray:
+        return weights.narrow[self.slots].sum(axis=0) + weights.wide[self.wide] + weights.cross
+
+    def own_penalty(self, weights: Weights) -> float:
+        """The part of the penalty that falls on the weights of this task."""
+        on_crosses = (self.cross_penalty or 0) * weights.cross @ weights.cross
+        return (self.wide_penalty * weights.wide @ weights.wide + on_crosses) / 2
+
+    def narrow_system(self, at: Expansion) -> np.ndarray:
+        """The curvature among the narrow weights, with their gradient as one more column."""
+        slope, curvature, wide_slope, wide_curvature = self._eliminated(at)
+        n, slots = self.n_narrow, self.slots
+        among = _add_at(slots[:, None] * n + slots, curvature, n * n).reshape(n, n)
+        # The tiny excess on the diagonal keeps the system solvable when counts dwarf the penalty.
+        among[np.diag_indices(n)] *= 1 + 1e-12
+        scaled = curvature / np.sqrt(wide_curvature)[self.wide]
+        for first in range(0, len(wide_slope), _WIDE_LEVELS_AT_ONCE):
+            n_levels = min(_WIDE_LEVELS_AT_ONCE, len(wide_slope) - first)
+            some = slice(*np.searchsorted(self.wide, [first, first + n_levels]))
+            cells = (self.wide[some] - first) * n + slots[:, some]
+            across = _add_at(cells, scaled[some], n_levels * n).reshape(n_levels, n)
+            among -= across.T @ across
+        remaining = slope - curvature * (wide_slope / wide_curvature)[self.wide]
+        return np.column_stack([among, _add_at(slots, remaining, n)])
+
+    def step(self, at: Expansion, narrow_step: np.ndarray) -> Weights:
+        """The whole Newton step that goes with the solution of the narrow system."""
+        _, curvature, wide_slope, wide_curvature = self._eliminated(at)
+        shift = narrow_step[self.slots].sum(axis=0)
+        wide_step = -(wide_slope + np.bincount(self.wide, curvature * shift)) / wide_curvature
+        return Weights(narrow_step, wide_step, self._cross_step(at, shift + wide_step[self.wide]))
+
+    def _cross_step(self, at: Expansion, shift: np.ndarray | float) -> np.ndarray:
+        """How a combination's own weight best answers a ``shift`` of its margin by the others."""
+        if self.cross_penalty is None:
+            return np.zeros(len(self.wide))
+        pull = at.slope + at.curvature * shift + self.cross_penalty * at.weights.cross
+        return -pull / (at.curvature + self.cross_penalty)
+
+    def _eliminated(self, at: Expansion) -> tuple[np.ndarray, ...]:
+        """Slope and curvature with the cross weights eliminated; then their sums per wide level."""
+        slope = at.slope + at.curvature * self._cross_step(at, 0.0)
+        curvature = at.curvature / (1 + at.curvature / (self.cross_penalty or math.inf))
+        wide_slope = np.bincount(self.wide, slope) + self.wide_penalty * at.weights.wide
+        return slope, curvature, wide_slope, np.bincount(self.wide, curvature) + self.wide_penalty
+
+
+class Fit(NamedTuple):
+    """A model's ``narrow`` weights, and how a task gets to all of its own."""
+
+    narrow: np.ndarray
+    weights_in: Callable[[Block], Weights]
+
+
+# A task's expansion of a model's loss, and some numbers to be added up beside it.
+Expand = Callable[[Block], tuple[Expansion, Sequence[float]]]
+
+
+class _Layout(NamedTuple):
+    """What tasks know of a `Design`."""
+
+    narrow_levels: dict[str, list[str]]
+    wide: str
+    cross: str | None
+    penalties: Mapping[str, float]
+
+    @property
+    def n_narrow(self) -> int:
+        return 1 + sum(map(len, self.narrow_levels.values()))
+
+    def blocks(self, table: pa.Table, folds: Sequence[int]) -> Iterator[tuple[int, Block]]:
+        """A task's combinations, once without the rows of each fold."""
+        slots, first = [np.zeros(len(table), np.intp)], 1
+        for feature, levels in self.narrow_levels.items():
+            slots.append(first + pc.index_in(table[feature], pa.array(levels)).to_numpy())
+            first += len(levels)
+        wide = table[self.wide].combine_chunks().dictionary_encode().indices.to_numpy()
+        tallies = table["tallies"].combine_chunks()
+        owners = pc.list_parent_indices(tallies).to_numpy()
+        in_fold, n_rows, positives = (column.to_numpy() for column in tallies.flatten().flatten())
+        penalties = self.penalties[self.wide], self.penalties.get(self.cross)
+        for fold in folds:
+            by_label = np.stack([positives, n_rows - positives]) * (in_fold != fold)
+            counts = np.stack([np.bincount(owners, rows) for rows in by_label])
+            yield fold, Block(np.stack(slots), wide.astype(np.intp), counts, first, *penalties)
 
 
 class Design:
-    """Stored patterns as slots in a vector of weights: the intercept, then narrow, then wide.
+    """Patterns, stored by their wide level, and the ``penalties`` of each feature's weights.
 
-    ``encoded`` holds patterns with ``<feature>_index`` columns, in partitions that fit in memory.
-    A model's objective is its loss plus half of each squared weight times its feature's penalty.
+    If ``cross`` names a column that tells all combinations of the features apart, each combination
+    has a weight of its own as well.
     """
 
     def __init__(
-        self, encoded: DataFrame, sizes: Mapping[str, int], penalties: Mapping[str, float]
+        self, patterns: Patterns, penalties: Mapping[str, float], cross: str | None = None
     ) -> None:
-        self.penalty = np.zeros(1)
-        self._spans = {}
-        for feature in sorted(sizes, key=sizes.get):
-            self._n_narrow = start = len(self.penalty)
-            self._spans[feature] = slice(start, start + sizes[feature])
-            # The slot after a feature's levels takes the values that have no indicator.
-            own = np.full(sizes[feature], penalties[feature])
-            self.penalty = np.r_[self.penalty, own, _PROHIBITIVE_PENALTY]
-        slots = (F.col(f"{feature}_index") + span.start for feature, span in self._spans.items())
-        self._table = materialize(encoded.select("fold", "n_rows", "positives", F.lit(0), *slots))
-
-    def add_up(self, models: Mapping[int, Differentiate]) -> Iterator[tuple[int, Sums]]:
-        """Each fold with its model's sums over the patterns of the other folds.
-
-        That is one pass, or several if the sums of all models together exceed `MAX_SUMS`.
-        """
-        n_cells = len(self.penalty) * (self._n_narrow + 1)
-        folds, per_pass = list(models), MAX_SUMS // n_cells
-        for start in range(0, len(folds), per_pass):
-            some = {fold: models[fold] for fold in folds[start : start + per_pass]}
-            cells, *columns = _sum_cells(self._table, some, self._n_narrow, n_cells)
-            for fold, column in zip(some, columns):
-                system, losses = np.split(np.bincount(cells, column, n_cells), [n_cells])
-                system = system.reshape(len(self.penalty), -1)
-                yield fold, Sums(system[:, -1], system[:, :-1], losses)
-
-    def step(self, sums: Sums, weights: np.ndarray) -> np.ndarray:
-        """The Newton step: solved for the narrow weights with the wide ones eliminated first."""
-        n, descent = self._n_narrow, -sums.gradient - self.penalty * weights
-        # The tiny excess on the diagonal keeps the system solvable when counts dwarf the penalty.
-        diagonal = self.penalty[:n] + 1e-12 * np.diag(sums.curvature)
-        among_narrow, across = sums.curvature[:n] + np.diag(diagonal), sums.curvature[n:]
-        among_wide = across[:, 0] + self.penalty[n:]
-        shares = across.T / among_wide
-        narrow = np.linalg.solve(among_narrow - shares @ across, descent[:n] - shares @ descent[n:])
-        return np.r_[narrow, (descent[n:] - across @ narrow) / among_wide]
-
-    def unpack(self, weights: np.ndarray) -> Fit:
-        """A vector of weights by feature."""
-        return Fit(weights[0].item(), {name: weights[span] for name, span in self._spans.items()})
+        features = patterns.features
+        levels = feature_levels(patterns.table, features)
+        sizes = dict(levels.groupBy("feature").agg(F.approx_count_distinct("level")).collect())
+        wide = max(features, key=sizes.get)
+        found = sorted(levels.where(F.col("feature") != wide).distinct().collect())
+        narrow = {name: [v for f, v in found if f == name] for name in features if name != wide}
+        self._layout = _Layout(narrow, wide, cross, dict(penalties))
+        self._slots = [(feature, level) for feature in narrow for level in narrow[feature]]
+        self.penalty = np.array([0.0, *(penalties[feature] for feature, _ in self._slots)])
+
+        cores = patterns.table.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(
+            min(patterns.n_patterns // MIN_PATTERNS_PER_TASK, cores),
+            math.ceil(patterns.n_patterns / MAX_PATTERNS_PER_TASK),
+        )
+        # The fixed order makes the sums, and so the fits, repeatable.
+        combination = [wide, *narrow, *filter(None, [cross])]
+        self._table = materialize(
+            patterns.table.repartition(n_tasks, wide)
+            .groupBy(*combination)
+            .agg(F.collect_list(F.struct("fold", "n_rows", "positives")).alias("tallies"))
+            .sortWithinPartitions(*combination)
+        )
+
+    def newton_steps(
+        self, models: Mapping[int, Expand], narrow: Mapping[int, np.ndarray]
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """In one pass, per fold: the step from its ``narrow`` weights, and its further sums."""
+        layout = self._layout
+        n_cells = layout.n_narrow * (layout.n_narrow + 1)
+
+        def partial_sums(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            sums = []
+            for fold, block in layout.blocks(table, list(models)):
+                expansion, further = models[fold](block)
+                sums.append(np.r_[np.triu(block.narrow_system(expansion)).ravel(), further])
+            cells = np.flatnonzero(np.any(sums, axis=0) | (np.arange(len(sums[0])) >= n_cells))
+            yield pa.record_batch([cells, *(own[cells] for own in sums)], ["cell", *names])
+
+        names = [f"fold_{fold}" for fold in models]
+        schema = ", ".join(["cell long", *(f"`{name}` double" for name in names)])
+        summed = self._per_task(partial_sums, schema).groupBy("cell").sum(*names).toArrow()
+        for fold, column in zip(models, summed.columns[1:]):
+            system, further = np.split(np.bincount(summed["cell"], column, n_cells), [n_cells])
+            upper, gradient = np.hsplit(system.reshape(layout.n_narrow, -1), [-1])
+            curvature = upper + np.triu(upper, 1).T + np.diag(self.penalty)
+            descent = -gradient.ravel() - self.penalty * narrow[fold]
+            yield fold, np.linalg.solve(curvature, descent), further
+
+    def weights(self, fits: Mapping[int, Fit]) -> DataFrame:
+        """The ``weight`` of every ``feature`` and ``level`` in the model of each ``fold``."""
+        layout = self._layout
+
+        def own_weights(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            levels = [table[name].unique() for name in (layout.wide, layout.cross) if name]
+            for fold, block in layout.blocks(table, list(fits)):
+                _, *weights = fits[fold].weights_in(block)
+                for name, level, weight in zip((layout.wide, layout.cross), levels, weights):
+                    fixed = [pa.repeat(value, len(level)) for value in (np.int32(fold), name)]
+                    yield pa.record_batch([*fixed, level, weight], _WEIGHT_COLUMNS)
+
+        narrow = weight_table(
+            self._table.sparkSession,
+            [
+                (fold, *slot, weight)
+                for fold, fit in fits.items()
+                for slot, weight in zip(self._slots, fit.narrow[1:])
+            ],
+        )
+        return self._per_task(own_weights, _WEIGHT_SCHEMA).union(narrow.coalesce(1))
+
+    def _per_task(
+        self, compute: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
+        def whole_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if held := list(batches):
+                yield from compute(pa.Table.from_batches(held))
+
+        return self._table.mapInArrow(whole_partition, schema)
+
+
+def weight_table(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
+    """A few rows of ``fold``, ``feature``, ``level`` and ``weight`` as a table."""
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(_WEIGHT_COLUMNS)}
+    return small_table(spark, _WEIGHT_SCHEMA, **columns)
 
 
 def least_squares(design: Design, folds: list[int]) -> dict[int, Fit]:
     """Minimise half the squared error of the label. That is quadratic, so one step is exact."""
 
-    def at_zero(_: np.ndarray, counts: np.ndarray) -> Derivatives:
-        return Derivatives(slope=-counts[0], curvature=counts.sum(axis=0))
-
-    zero = np.zeros_like(design.penalty)
-    all_sums = design.add_up(dict.fromkeys(folds, at_zero))
-    return {fold: design.unpack(design.step(sums, zero)) for fold, sums in all_sums}
-
-
-def _sum_cells(
-    table: DataFrame, models: Mapping[int, Differentiate], n_narrow: int, n_cells: int
-) -> list[np.ndarray]:
-    """The cells that occur, followed by each model's sums for them."""
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if rows := [batch.to_numpy(np.int64) for batch in batches]:
-            yield _partial_sums(np.vstack(rows), models, n_narrow, n_cells)
-
-    names = [f"fold_{fold}" for fold in models]
-    schema = ", ".join(["cell long", *(f"`{name}` double" for name in names)])
-    summed = table.mapInPandas(partial_sums, schema).groupBy("cell").sum(*names)
-    return [column.to_numpy() for column in summed.toArrow().columns]
+    def at_zero(block: Block) -> Expansion:
+        return Expansion(block.zeros(), -block.counts[0], block.counts.sum(axis=0))
 
+    models = dict.fromkeys(folds, lambda block: (at_zero(block), []))
+    steps = design.newton_steps(models, dict.fromkeys(folds, np.zeros_like(design.penalty)))
+    return {
+        fold: Fit(step, lambda block, step=step: block.step(at_zero(block), step))
+        for fold, step, _ in steps
+    }
 
-def _partial_sums(
-    rows: np.ndarray, models: Mapping[int, Differentiate], n_narrow: int, n_cells: int
-) -> pd.DataFrame:
-    """One task's sums per cell: a slot with a narrow slot or the gradient; then the losses."""
-    (folds, n_rows, positives), slots = rows[:, :3].T, rows[:, 3:]
-    partners = np.column_stack([slots[:, :-1], np.full(len(rows), n_narrow)])
-    groups, cells = pd.factorize((slots[:, :, None] * (n_narrow + 1) + partners[:, None]).ravel())
 
-    sums, terms = {}, np.empty((len(rows), slots.shape[1], partners.shape[1]))
-    for fold, differentiate in models.items():
-        counts = np.stack([positives, n_rows - positives]) * (folds != fold)
-        slope, curvature, losses = differentiate(slots, counts)
-        terms[:, :, :-1], terms[:, :, -1] = curvature[:, None, None], slope[:, None]
-        sums[f"fold_{fold}"] = np.r_[np.bincount(groups, terms.ravel()), losses]
-    return pd.DataFrame({"cell": np.r_[cells, n_cells + np.arange(len(losses))], **sums})
+def _add_at(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(places.ravel(), np.broadcast_to(values, places.shape).ravel(), size)

@@ -1,39 +1,33 @@
 """Support vector classifiers over categorical features, with a linear or a radial kernel.
 
 On indicators the radial kernel reduces to a linear one, so it needs no kernel matrix. Two rows that
-differ in d of their m features have the kernel value a^d, where a = exp(-2 gamma). That equals the
-sum of a^(m - t) (1 - a)^t over every set of t features on which they agree. So each set of features
-becomes one more categorical feature, with its indicators scaled by the root of that weight.
-
-Fits are exact (see `spendscope.learning.hinge`) while the levels are few enough. Beyond that,
-MLlib's ``LinearSVC`` takes over. It needs less memory but hundreds of passes per model, and it
-stalls at the hinge's corners, about half a percent above the least loss.
+differ in d of their m features have the kernel value a^d, where a = exp(-2 gamma). That is taken as
+a constant, plus a weight for each feature on which they agree, plus one for agreeing on all, which
+makes the whole combination one more categorical feature.
+
+Up to two features this is the kernel itself. With more, it is exact for rows that agree on none,
+one or all of them, and too low for the others: with three features by a (1 - a)^2, under 4 gamma^2.
+Every level and every combination has a weight, however rare, and `spendscope.learning.hinge` fits
+them in the same way at every size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import combinations
 
-from pyspark.ml.classification import LinearSVC
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.constants import value_for
-from spendscope.learning.additive import AdditiveModel, Fit, fit_with_mllib
+from spendscope.learning.additive import AdditiveModel
 from spendscope.learning.calibration import Sigmoid, fit_sigmoids
-from spendscope.learning.encoding import Encoder, LevelTable, feature_levels
+from spendscope.learning.encoding import LevelTable, feature_levels
 from spendscope.learning.folds import NO_FOLD, Patterns, with_fold
 from spendscope.learning.hinge import least_hinge_loss
-from spendscope.learning.newton import Design, is_within_bounds
 from spendscope.sources.store import Release
 
-# A combination of values gets no indicator if even all its rows together could move a margin by
-# less than this. Such indicators would multiply the model's size for nothing.
-NEGLIGIBLE_MARGIN = 0.01
-
 _CROSS = "__"
 
 
@@ -92,8 +86,8 @@ def fit_linear(
     patterns: Patterns, cost: float = 1.0, folds: Sequence[int] = (NO_FOLD,)
 ) -> Classifier:
     """A linear classifier for each of ``folds``; by default a single one, on all patterns."""
-    encoder = Encoder.fit(patterns.table, patterns.features)
-    return _fit(patterns, encoder, cost, folds, dict.fromkeys(patterns.features, 1.0))
+    penalties = dict.fromkeys(patterns.features, 1 / cost)
+    return Classifier(AdditiveModel.fit(patterns, folds, least_hinge_loss, penalties))
 
 
 def fit_calibrated(examples: DataFrame, features: Sequence[str], cost: float = 1.0) -> Classifier:
@@ -103,34 +97,24 @@ def fit_calibrated(examples: DataFrame, features: Sequence[str], cost: float = 1
 
 
 def fit_radial(patterns: Patterns, cost: float = 1.0, gamma: float | None = None) -> Classifier:
-    """A radial-kernel classifier. ``gamma`` defaults to one over the number of indicators.
-
-    The work doubles with each feature, so this suits up to about six.
-    """
+    """A radial-kernel classifier. ``gamma`` defaults to one over the number of indicators."""
+    features = patterns.features
     if gamma is None:
-        gamma = 1 / max(1, feature_levels(patterns.table, patterns.features).distinct().count())
-    weights = kernel_weights(patterns.features, gamma)
-    crossed = replace(
-        patterns, table=_with_crosses(patterns.table, list(weights)), features=tuple(weights)
-    )
-    largest_effect = cost * value_for("feature", weights) * F.sum("n_rows")
-    influential = (
-        feature_levels(crossed.table, crossed.features, "n_rows")
-        .groupBy("feature", "level")
-        .agg(largest_effect.alias("largest_effect"))
-        .where(F.col("largest_effect") >= NEGLIGIBLE_MARGIN)
-    )
-    return _fit(crossed, Encoder.of_levels(influential, crossed.features), cost, [NO_FOLD], weights)
+        gamma = 1 / max(1, feature_levels(patterns.table, features).distinct().count())
+    penalties = {name: 1 / (cost * w) for name, w in kernel_weights(features, gamma).items()}
+    cross = _CROSS.join(features) if len(features) > 1 else None
+    crossed = replace(patterns, table=_with_crosses(patterns.table, list(penalties)))
+    return Classifier(AdditiveModel.fit(crossed, [NO_FOLD], least_hinge_loss, penalties, cross))
 
 
 def kernel_weights(features: Sequence[str], gamma: float) -> dict[str, float]:
-    """What agreeing on each set of features adds to the radial kernel, besides a constant."""
-    differing = math.exp(-2 * gamma)
-    return {
-        _CROSS.join(subset): differing ** (len(features) - size) * (1 - differing) ** size
-        for size in range(1, len(features) + 1)
-        for subset in combinations(features, size)
-    }
+    """What agreeing on each feature, and on all of them, adds to the radial kernel."""
+    m, a, rest = len(features), math.exp(-2 * gamma), -math.expm1(-2 * gamma)
+    weights = dict.fromkeys(features, a ** (m - 1) * rest)
+    if m > 1:
+        together = (math.comb(m, t) * a ** (m - t) * rest**t for t in range(2, m + 1))
+        weights[_CROSS.join(features)] = sum(together)
+    return weights
 
 
 def out_of_fold_probabilities(
@@ -162,33 +146,6 @@ def accuracy_by_fold(patterns: Patterns, cost: float = 1.0) -> DataFrame:
     )
 
 
-def _fit(
-    patterns: Patterns,
-    encoder: Encoder,
-    cost: float,
-    folds: Sequence[int],
-    kernel: Mapping[str, float],
-) -> Classifier:
-    """``kernel`` says what agreeing on each feature adds to the kernel value of two rows."""
-
-    def estimator_without(fold: int) -> LinearSVC:
-        # MLlib averages the hinge loss where the usual form sums it, hence the row count.
-        penalty = 1 / (cost * patterns.tally_without(fold).n_rows)
-        return LinearSVC(
-            regParam=penalty, standardization=False, weightCol="weight", maxIter=200, tol=1e-3
-        )
-
-    def solve(encoded: DataFrame, learnable: list[int]) -> dict[int, Fit]:
-        if is_within_bounds(encoder.sizes):
-            penalties = {feature: 1 / (cost * weight) for feature, weight in kernel.items()}
-            return least_hinge_loss(Design(encoded, encoder.sizes, penalties), learnable)
-        estimators = {fold: estimator_without(fold) for fold in learnable}
-        scales = {feature: math.sqrt(weight) for feature, weight in kernel.items()}
-        return fit_with_mllib(encoded, encoder, estimators, scales)
-
-    return Classifier(AdditiveModel.fit(patterns, encoder, folds, solve))
-
-
 def _with_crosses(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     crosses = (name for name in features if name not in rows.columns)
     return rows.withColumns({name: F.to_json(F.array(*name.split(_CROSS))) for name in crosses})

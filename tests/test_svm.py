@@ -4,13 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendscope.learning import additive, encoding, newton, svm
-from spendscope.learning.calibration import fit_sigmoid
+from spendscope.learning import hinge, newton, svm
+from spendscope.learning.calibration import fit_sigmoid, fit_sigmoids
 from spendscope.learning.encoding import Encoder
 from spendscope.learning.folds import Patterns
 from tests.support import columns, rows_of
 
 FEATURES = ["vendor", "agency"]
+THREE_FEATURES = [*FEATURES, "industry"]
 VENDORS = np.array(["", "\u00c9", "E\u0301", "a.b", 'a","b', "V5"])
 
 
@@ -63,8 +64,19 @@ def purchases(spark):
     return rows, labels, 1.0 * (vendor[:, None] == vendor) + (agency[:, None] == agency)
 
 
+@pytest.fixture(scope="module")
+def long_tail(spark):
+    """The same with three features, and with hundreds of vendors that have a row or two."""
+    chance = np.random.default_rng(2)
+    levels = [chance.zipf(1.2, 800), chance.integers(4, size=800), chance.integers(6, size=800)]
+    labels = chance.binomial(1, 0.1 + 0.4 * (levels[0] % 2) + 0.4 * (levels[2] > 2))
+    values = {name: level.astype(str) for name, level in zip(THREE_FEATURES, levels)}
+    agreements = sum(1.0 * (level[:, None] == level) for level in levels)
+    return columns(spark, id=range(800), vaccine=labels, **values), labels, agreements
+
+
 def radial_kernel(agreements, gamma):
-    return np.exp(-gamma * 2 * (len(FEATURES) - agreements))
+    return np.exp(-gamma * 2 * (agreements.max() - agreements))
 
 
 def test_linear_margins_are_those_of_the_exact_solution(purchases):
@@ -75,7 +87,7 @@ def test_linear_margins_are_those_of_the_exact_solution(purchases):
 
 
 def test_radial_margins_are_those_of_the_exact_solution(purchases, monkeypatch):
-    monkeypatch.setattr(additive, "PATTERNS_PER_TASK", 2)
+    monkeypatch.setattr(newton, "MAX_PATTERNS_PER_TASK", 4)
     rows, labels, agreements = purchases
     kernel = radial_kernel(agreements, 1 / 9)
     margins = margins_of(svm.fit_radial(Patterns.count(rows, FEATURES)), rows)
@@ -83,15 +95,31 @@ def test_radial_margins_are_those_of_the_exact_solution(purchases, monkeypatch):
     assert_nearly_optimal(margins, kernel, labels)
 
 
-def test_a_model_too_large_for_the_exact_fit_is_still_nearly_optimal(purchases, monkeypatch):
-    monkeypatch.setattr(newton, "MAX_SUMS", 10)
-    monkeypatch.delattr(svm, "least_hinge_loss")
-    rows, labels, agreements = purchases
-    margins = margins_of(svm.fit_linear(Patterns.count(rows, FEATURES)), rows)
-    assert_nearly_optimal(margins, agreements, labels)
+def test_the_fit_is_the_same_however_many_tasks_share_it(long_tail, monkeypatch):
+    rows, _, _ = long_tail
+    patterns = Patterns.count(rows, THREE_FEATURES)
+    alone = margins_of(svm.fit_linear(patterns), rows)
+    monkeypatch.setattr(newton, "MAX_PATTERNS_PER_TASK", 150)
+    monkeypatch.setattr(newton, "_WIDE_LEVELS_AT_ONCE", 16)
+    assert margins_of(svm.fit_linear(patterns), rows) == pytest.approx(alone, abs=1e-6)
+
+
+def test_what_is_collected_does_not_grow_with_the_vendors(spark):
+    def collected(n_vendors):
+        vendor, agency = ((F.col("id") % n).cast("string") for n in (n_vendors, 3))
+        rows = spark.range(30_000).select(vendor, agency, F.lit(1)).toDF(*FEATURES, "vaccine")
+        design = newton.Design(Patterns.count(rows, FEATURES), dict.fromkeys(FEATURES, 1.0))
+        return len(design.penalty)
+
+    assert collected(10) == collected(20_000) == 4
+
+
+def test_a_fit_that_does_not_converge_is_an_error(purchases, monkeypatch):
+    monkeypatch.setattr(hinge, "MAX_PASSES", 2)
+    with pytest.raises(hinge.ConvergenceError):
+        svm.fit_linear(Patterns.count(purchases[0], FEATURES))
 
 
-@pytest.mark.filterwarnings("error:the fits")
 def test_the_fit_converges_when_the_loss_dwarfs_the_penalty_as_with_billions_of_rows(purchases):
     rows, labels, agreements = purchases
     margins = margins_of(svm.fit_linear(Patterns.count(rows, FEATURES), cost=1e7), rows)
@@ -99,17 +127,16 @@ def test_the_fit_converges_when_the_loss_dwarfs_the_penalty_as_with_billions_of_
     assert hinge_loss(margins, labels) <= 1.001 * hinge_loss(bound, labels)
 
 
-def test_leaving_out_negligible_indicators_hardly_moves_the_margins(purchases):
-    rows, labels, agreements = purchases
-    classifier = svm.fit_radial(Patterns.count(rows, FEATURES), gamma=0.002)
-    assert classifier.model.weights.table.count() == 9
-    exact = exact_margins(radial_kernel(agreements, 0.002), labels)
-    assert margins_of(classifier, rows) == pytest.approx(exact, abs=0.05)
+def test_every_rare_vendor_counts_as_in_the_exact_radial_kernel(long_tail):
+    rows, labels, agreements = long_tail
+    n_vendors = rows.select("vendor").distinct().count()
+    classifier = svm.fit_radial(Patterns.count(rows, THREE_FEATURES))
+    assert classifier.model.weights.lookups["vendor"].n_rows == n_vendors > 250
+    exact = exact_margins(radial_kernel(agreements, 1 / (n_vendors + 10)), labels)
+    assert margins_of(classifier, rows) == pytest.approx(exact, abs=0.005)
 
 
-@pytest.mark.parametrize("max_sums", [newton.MAX_SUMS, 0], ids=["direct", "iterative"])
-def test_the_radial_kernel_learns_what_no_single_feature_tells(spark, store, monkeypatch, max_sums):
-    monkeypatch.setattr(newton, "MAX_SUMS", max_sums)
+def test_the_radial_kernel_learns_what_no_single_feature_tells(spark, store):
     labels = [0, 1, 1, 0] * 10
     rows = columns(spark, id=range(40), vendor=[*"aabb"] * 10, agency=[*"xy"] * 20, vaccine=labels)
     with store.publish() as release:
@@ -140,8 +167,7 @@ def test_a_folds_own_labels_do_not_reach_its_probabilities(purchases):
     assert [a == b for a, b in zip(before, after)] == [fold == 1 for fold, *_ in before]
 
 
-def test_folds_take_turns_when_their_sums_do_not_fit_in_one_pass(purchases, monkeypatch):
-    monkeypatch.setattr(newton, "MAX_SUMS", 100)
+def test_each_folds_model_is_optimal_for_the_other_folds(purchases):
     rows, labels, agreements = purchases
     patterns = Patterns.count(rows.withColumn("fold", F.expr("int(id % 2 + 1)")), FEATURES)
     classifier = svm.fit_linear(patterns, folds=[1, 2])
@@ -164,6 +190,13 @@ def test_the_sigmoid_recovers_the_one_that_made_the_labels():
     assert fit_sigmoid(margins, n_rows, positives) == pytest.approx((1.7, -0.4), abs=1e-4)
 
 
+def test_large_margins_are_calibrated_as_they_are(spark):
+    margins = np.linspace(-60, 60, 121)
+    positives = np.rint(1e6 / (1 + np.exp(-margins / 20))).astype(int)
+    rows = columns(spark, fold=[1] * 121, margin=margins, n_rows=[10**6] * 121, positives=positives)
+    assert fit_sigmoids(rows, [1])[1] == pytest.approx((0.05, 0), abs=1e-4)
+
+
 def test_indicators_mark_each_known_level(spark, store):
     training = columns(spark, vendor=["b", "", "a"], agency=["x", "x", "y"])
     with store.publish() as release:
@@ -174,9 +207,9 @@ def test_indicators_mark_each_known_level(spark, store):
     assert [list(vector.toArray()) for (vector,) in vectors] == [[0, 0, 1, 1, 0], [0, 0, 0, 0, 1]]
 
 
-def test_levels_beyond_the_bound_share_indicators(purchases, monkeypatch):
-    monkeypatch.setattr(newton, "MAX_SUMS", 10)
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 4)
-    weights = svm.fit_linear(Patterns.count(purchases[0], FEATURES)).model.weights.table
-    of_vendors = rows_of(weights.where("feature = 'vendor'"), "weight")
-    assert len(of_vendors) == 6 and len(set(of_vendors)) == 4
+def test_no_two_of_over_a_million_levels_share_an_indicator(spark):
+    levels = spark.range(2**20 + 1).selectExpr("'vendor' feature", "string(id) level", "id index")
+    encoder = Encoder.load(levels, ["vendor"])
+    encoded = encoder.encode(columns(spark, vendor=["0", str(2**20)]))
+    vectors = encoded.select(encoder.indicators()).collect()
+    assert sorted(list(vector.indices) for (vector,) in vectors) == [[0], [2**20]]
