@@ -11,6 +11,7 @@ from spendscope.learning.cohort import (
     Cohort,
 )
 from spendscope.learning.folds import assign_folds
+from spendscope.learning.forest import DEFAULT_FOREST, Forest
 from spendscope.learning.selection import select_features
 from spendscope.learning.svm import out_of_fold_probabilities
 from spendscope.sources.files import fingerprint
@@ -19,20 +20,24 @@ from spendscope.sources.tables import read_transactions
 
 
 def run_study(
-    archive_path: str, store: TableStore, seed: int = 0, cohort: Cohort = DRUG_PURCHASES
+    archive_path: str,
+    store: TableStore,
+    seed: int = 0,
+    cohort: Cohort = DRUG_PURCHASES,
+    forest: Forest = DEFAULT_FOREST,
 ) -> DataFrame:
     """Run the whole study, publish its tables together and return the one-row ``metrics``.
 
-    The other tables are ``study``, ``importance_history``, ``features``, ``probabilities`` and
+    The other tables are ``study``, those of `write_feature_tests`, ``probabilities`` and
     ``confusion``. A restart on the same archive goes on after the last step that was finished.
     """
     spark = store.spark
-    inputs = [fingerprint(spark, archive_path), seed, cohort]
+    inputs = [fingerprint(spark, archive_path), seed, cohort, forest]
     study = cohort.study_table(read_transactions(spark, archive_path))
     with store.publish() as release:
         release.step("study", inputs, lambda: release.write("study", study))
         stored = release.read("study")
-        release.step("features", inputs, lambda: write_feature_tests(release, stored, seed))
+        release.step("features", inputs, lambda: write_feature_tests(release, stored, seed, forest))
         release.step("probabilities", inputs, lambda: _write_probabilities(release, stored))
         scored = release.read("probabilities")
         release.write("confusion", evaluation.confusion_matrix(scored))
@@ -40,10 +45,11 @@ def run_study(
     return release.read("metrics")
 
 
-def write_feature_tests(release: Release, study: DataFrame, seed: int) -> None:
-    """Write the ``importance_history``, and the decisions and ranking as ``features``."""
-    selection = select_features(study, STUDY_FEATURES, seed)
+def write_feature_tests(release: Release, study: DataFrame, seed: int, forest: Forest) -> None:
+    """Write ``importance_history``, ``shadow_history``, and the decisions as ``features``."""
+    selection = select_features(study, STUDY_FEATURES, seed, forest=forest)
     release.write("importance_history", selection.history)
+    release.write("shadow_history", selection.shadows)
     release.write("features", selection.summary())
 
 

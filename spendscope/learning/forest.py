@@ -1,12 +1,13 @@
 """Permutation importance from a random forest whose trees grow on separate blocks of rows.
 
 MLlib's forest has no out-of-bag permutation importance, and it takes a pass over the data for every
-level of depth. Here Spark deals the rows into random blocks of bounded size, each block grows its
-own trees (Breiman, 1999), and Spark pools their findings. Many forests then cost a single pass.
+level of depth. Here Spark draws a block of bounded size for every tree (Breiman, 1999), the trees
+grow side by side, and Spark pools their findings. Many forests then cost a single pass.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,43 +16,57 @@ from pyspark.sql import functions as F
 
 from spendscope.workspace import materialize, send_with_tasks
 
-BLOCK_ROWS = 4096
-BLOCKS_PER_TASK = 256
-# A forest has one tree per block. Blocks are used several times if that gives fewer than this.
-MIN_TREES = 48
-TREE_DEPTH = 6
-MIN_LEAF_ROWS = 5
-N_BINS = 32
-
 send_with_tasks(__name__)
 
 
-def deal_into_blocks(
-    rows: DataFrame, n_rows: int, label: str, columns: Sequence[str], seed: int
+class Forest(NamedTuple):
+    """The size of a forest, which is the same for a table of any size.
+
+    Each of the ``n_trees`` trees learns from a random sample of ``rows_per_tree`` labelled rows on
+    average, or from all rows if there are fewer. It is ``depth`` splits deep, leaves at least
+    ``min_leaf_rows`` on each side of a split, and tells ``n_bins`` ranges of a column apart.
+    """
+
+    n_trees: int = 48
+    rows_per_tree: int = 4096
+    depth: int = 6
+    n_bins: int = 32
+    min_leaf_rows: int = 5
+
+
+DEFAULT_FOREST = Forest()
+
+
+def draw_blocks(
+    rows: DataFrame, n_rows: int, label: str, columns: Sequence[str], forest: Forest, seed: int
 ) -> DataFrame:
     """Store one row per tree, with its block's labels and numeric ``columns`` as arrays.
 
-    Rows go to blocks by a hash of their unique ``txn_id``, so no block is much over `BLOCK_ROWS`.
+    A hash of the unique ``txn_id`` puts each row on a circle, and the trees take evenly spaced arcs
+    of it. So blocks overlap no more than the table's size makes them.
     """
-    n_blocks = math.ceil(n_rows / BLOCK_ROWS)
-    uses = math.ceil(MIN_TREES / n_blocks)
+    n_trees = forest.n_trees
+    arc = n_trees * min(1.0, forest.rows_per_tree / n_rows)
+    place = F.pmod(F.xxhash64("txn_id", F.lit(seed)), 2**40) / 2**40 * n_trees
+    last, n_covering = F.floor(place), F.floor(place) - F.floor(place - arc)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(cores, n_blocks * uses), n_blocks // BLOCKS_PER_TASK)
     return materialize(
-        rows.groupBy(F.pmod(F.xxhash64("txn_id", F.lit(seed)), n_blocks).alias("block"))
+        rows.where(n_covering > 0)
+        .withColumn("tree", F.explode(F.sequence(last - n_covering + 1, last)))
+        .groupBy(F.pmod("tree", n_trees).alias("tree"))
         .agg(F.sort_array(F.collect_list(F.struct("txn_id", label, *columns))).alias("rows"))
         .select(
-            "block",
+            "tree",
+            F.col("rows")["txn_id"].alias("ids"),
             F.col("rows")[label].alias("labels"),
             F.array(*(F.col("rows")[name] for name in columns)).alias("values"),
-            F.explode(F.sequence(F.lit(1), F.lit(uses))).alias("tree"),
         )
-        .repartition(n_tasks)
+        .repartition(min(cores, n_trees))
     )
 
 
 def shadowed_importances(
-    blocks: DataFrame, used: Sequence[int], runs: Sequence[int], seed: int
+    blocks: DataFrame, used: Sequence[int], runs: Sequence[int], forest: Forest, seed: int
 ) -> DataFrame:
     """Grow a forest for each ``run``, on the ``used`` columns and a shuffled copy of every column.
 
@@ -61,15 +76,13 @@ def shadowed_importances(
 
     def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for block, labels, values, tree in batch.itertuples(index=False):
-                bins = np.column_stack([_binned(column) for column in values])
-                losses = []
+            for tree, ids, labels, values in batch.itertuples(index=False):
+                bins = np.column_stack([_binned(column, forest.n_bins) for column in values])
+                in_order, losses = np.sort(bins, axis=0), []
                 for run in runs:
-                    # All trees of a block see the same copies, as they see the same originals.
-                    shadows = np.random.default_rng([seed, run, block]).permuted(bins, axis=0)
-                    chance = np.random.default_rng([seed, run, block, tree])
-                    inputs = np.hstack([bins[:, used], shadows])
-                    losses.append(permutation_losses(inputs, labels, chance))
+                    inputs = np.hstack([bins[:, used], _shadows(in_order, ids, [seed, run])])
+                    chance = np.random.default_rng([seed, run, tree])
+                    losses.append(permutation_losses(inputs, labels, forest, chance))
                 yield pd.DataFrame({"run": runs, "losses": losses})
 
     standard_error = F.stddev("loss") / F.sqrt(F.count("*"))
@@ -82,11 +95,11 @@ def shadowed_importances(
 
 
 def permutation_losses(
-    bins: np.ndarray, labels: np.ndarray, chance: np.random.Generator
+    bins: np.ndarray, labels: np.ndarray, forest: Forest, chance: np.random.Generator
 ) -> np.ndarray:
     """Grow one tree; return how much permuting each column raises its out-of-bag squared error."""
     bag = chance.integers(len(labels), size=len(labels))
-    splits, rates = _grow_tree(bins[bag], labels[bag], chance)
+    splits, rates = _grow_tree(bins[bag], labels[bag], forest, chance)
     out_of_bag = np.bincount(bag, minlength=len(labels)) == 0
     bins, labels = bins[out_of_bag], labels[out_of_bag]
 
@@ -104,24 +117,35 @@ def permutation_losses(
     return np.array(losses)
 
 
-def _binned(values: np.ndarray) -> np.ndarray:
-    """Each value's bin, 0 to `N_BINS` - 1: one per distinct value or, with more, by quantile."""
+def _shadows(in_order: np.ndarray, ids: np.ndarray, seeds: list[int]) -> np.ndarray:
+    """Each sorted column dealt to the rows at random.
+
+    A row's draw depends on its id and not on the tree. Trees that share rows thus share the copies'
+    chance likeness to the label, as they share that of the originals.
+    """
+    salts = np.random.default_rng(seeds).integers(2**62, size=in_order.shape[1])
+    draws = pd.util.hash_array((ids[:, None] ^ salts).ravel()).reshape(in_order.shape)
+    return np.take_along_axis(in_order, ((draws >> 32) * len(ids) >> 32).astype(np.intp), axis=0)
+
+
+def _binned(values: np.ndarray, n_bins: int) -> np.ndarray:
+    """Each value's bin, below ``n_bins``: one per distinct value or, with more, by quantile."""
     edges = np.unique(values)
-    if len(edges) > N_BINS:
-        edges = np.quantile(values, np.arange(1, N_BINS) / N_BINS)
-    return np.searchsorted(edges, values).astype(np.uint8)
+    if len(edges) > n_bins:
+        edges = np.quantile(values, np.arange(1, n_bins) / n_bins)
+    return np.searchsorted(edges, values).astype(np.min_scalar_type(n_bins))
 
 
 def _grow_tree(
-    bins: np.ndarray, labels: np.ndarray, chance: np.random.Generator
+    bins: np.ndarray, labels: np.ndarray, forest: Forest, chance: np.random.Generator
 ) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
     """For each depth, every node's column and cut by Gini impurity; and the leaves' label rates."""
     n_tried = math.isqrt(bins.shape[1])
     nodes, splits = np.zeros(len(labels), dtype=int), []
-    for depth in range(TREE_DEPTH):
-        shape = (2**depth, n_tried, N_BINS)
+    for depth in range(forest.depth):
+        shape = (2**depth, n_tried, forest.n_bins)
         tried = chance.random((2**depth, bins.shape[1])).argsort(axis=1)[:, :n_tried]
-        cells = (nodes[:, None] * n_tried + np.arange(n_tried)) * N_BINS
+        cells = (nodes[:, None] * n_tried + np.arange(n_tried)) * forest.n_bins
         cells += np.take_along_axis(bins, tried[nodes], axis=1)
         left, left_ones = (
             np.bincount(counted.ravel(), minlength=math.prod(shape)).reshape(shape).cumsum(axis=2)
@@ -129,16 +153,16 @@ def _grow_tree(
         )
         right, right_ones = left[..., -1:] - left, left_ones[..., -1:] - left_ones
         purity = left_ones**2 / np.maximum(left, 1) + right_ones**2 / np.maximum(right, 1)
-        allowed = np.minimum(left, right) >= MIN_LEAF_ROWS
+        allowed = np.minimum(left, right) >= forest.min_leaf_rows
         purity = np.where(allowed, purity, -1).reshape(2**depth, -1)
 
         # A node that cannot be split is cut above the last bin, which sends all its rows left.
-        choice, cut = np.divmod(purity.argmax(axis=1), N_BINS)
-        cut[purity.max(axis=1) < 0] = N_BINS
+        choice, cut = np.divmod(purity.argmax(axis=1), forest.n_bins)
+        cut[purity.max(axis=1) < 0] = forest.n_bins
         splits.append((tried[np.arange(2**depth), choice], cut))
         nodes = _step_down(bins, nodes, *splits[-1])
-    sizes = np.bincount(nodes, minlength=2**TREE_DEPTH)
-    return splits, np.bincount(nodes, labels, minlength=2**TREE_DEPTH) / np.maximum(sizes, 1)
+    sizes = np.bincount(nodes, minlength=2**forest.depth)
+    return splits, np.bincount(nodes, labels, minlength=2**forest.depth) / np.maximum(sizes, 1)
 
 
 def _step_down(

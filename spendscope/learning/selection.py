@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from statistics import fmean
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from spendscope.functions.constants import value_for
 from spendscope.learning.cohort import LABEL
 from spendscope.learning.encoding import LevelTable
 from spendscope.learning.folds import NO_FOLD, Patterns
-from spendscope.learning.forest import deal_into_blocks, shadowed_importances
+from spendscope.learning.forest import DEFAULT_FOREST, Forest, draw_blocks, shadowed_importances
 from spendscope.learning.knn import level_rates
 from spendscope.workspace import materialize, small_table
 
@@ -28,18 +29,20 @@ TENTATIVE = "tentative"
 
 ENCODING_FOLDS = 5
 # This many forests grow in one pass over the rows, before the decisions are looked at again.
-RUNS_PER_PASS = 20
+RUNS_PER_PASS = 10
 
 
 @dataclass(frozen=True)
 class Selection:
     """Each feature's decision, and the ``history`` of ``run``, ``feature`` and ``importance``.
 
-    A feature's importance is minus infinity in the runs after its rejection.
+    A feature's importance is minus infinity in the runs after its rejection. ``shadows`` has each
+    run's ``least``, ``mean`` and ``best`` importance of a shadow; beating the last is a hit.
     """
 
     decisions: DataFrame
     history: DataFrame
+    shadows: DataFrame
 
     def summary(self) -> DataFrame:
         """The decisions together with `rank_importance` of the history."""
@@ -79,26 +82,29 @@ def select_features(
     seed: int = 0,
     max_runs: int = 100,
     significance: float = 0.01,
+    forest: Forest = DEFAULT_FOREST,
 ) -> Selection:
     """Test the features of labelled rows with a unique ``txn_id``, until all are decided.
 
-    Rows with just one label between them tell nothing, and leave every feature tentative.
+    Levels are encoded from all rows, and ``forest`` bounds the labelled rows that each tree learns
+    from. Rows with just one label between them tell nothing, and leave every feature tentative.
     """
     spark = examples.sparkSession
-    blocks = _encoded_blocks(examples, features, seed)
-    counter, history = HitCounter(features, significance), []
+    blocks = _encoded_blocks(examples, features, forest, seed)
+    counter, history, shadows = HitCounter(features, significance), [], {}
 
     while blocks is not None and counter.having(TENTATIVE) and counter.runs < max_runs:
         runs = list(range(counter.runs + 1, min(counter.runs + RUNS_PER_PASS, max_runs) + 1))
         active = counter.having(TENTATIVE, CONFIRMED)
         used = [features.index(feature) for feature in active]
-        found = sorted(shadowed_importances(blocks, used, runs, seed).collect())
+        found = sorted(shadowed_importances(blocks, used, runs, forest, seed).collect())
         for run in runs:
             scores = [row.importance for row in found if row.run == run]
             rejected = dict.fromkeys(counter.having(REJECTED), -math.inf)
             importances = dict(zip(active, scores)) | rejected
             history += [(run, feature, importances[feature]) for feature in features]
-            counter.record(importances, best_shadow=max(scores[len(active) :]))
+            shadows[run] = scores[len(active) :]
+            counter.record(importances, best_shadow=max(shadows[run]))
 
     return Selection(
         small_table(
@@ -114,6 +120,14 @@ def select_features(
             feature=[feature for _, feature, _ in history],
             importance=[importance for _, _, importance in history],
         ),
+        small_table(
+            spark,
+            "run int, least double, mean double, best double",
+            run=list(shadows),
+            least=list(map(min, shadows.values())),
+            mean=list(map(fmean, shadows.values())),
+            best=list(map(max, shadows.values())),
+        ),
     )
 
 
@@ -132,8 +146,10 @@ def rank_importance(history: DataFrame) -> DataFrame:
     )
 
 
-def _encoded_blocks(examples: DataFrame, features: Sequence[str], seed: int) -> DataFrame | None:
-    """The rows as numbers, dealt into the forest's blocks; none if there is only one label.
+def _encoded_blocks(
+    examples: DataFrame, features: Sequence[str], forest: Forest, seed: int
+) -> DataFrame | None:
+    """The rows as numbers, drawn into the forest's blocks; none if there is only one label.
 
     A level becomes the excess of its label rate over the overall rate. Trees then find the best
     split of any number of levels in one ordering. The rates come from other folds than the row's
@@ -152,4 +168,4 @@ def _encoded_blocks(examples: DataFrame, features: Sequence[str], seed: int) ->
     stored = materialize(levels.select("fold", "feature", "level", excess.alias("excess")))
     numbers = [f"{feature}_excess" for feature in features]
     encoded = LevelTable.of_stored(stored, features).attach(rows, "excess").fillna(0.0, numbers)
-    return deal_into_blocks(encoded, everything.n_rows, LABEL, numbers, seed)
+    return draw_blocks(encoded, everything.n_rows, LABEL, numbers, forest, seed)

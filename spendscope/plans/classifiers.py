@@ -8,6 +8,7 @@ from spendscope.learning import evaluation, knn, svm
 from spendscope.learning.cohort import BASIC_FEATURES, DRUG_PURCHASES, LABEL, LINEAR_FEATURES
 from spendscope.learning.estimates import estimate_spend
 from spendscope.learning.folds import Patterns, assign_folds
+from spendscope.learning.forest import DEFAULT_FOREST, Forest
 from spendscope.learning.joint_scores import JointScores
 from spendscope.learning.knn import NeighbourClassifier
 from spendscope.periods import TEST, TRAINING, Period
@@ -75,19 +76,42 @@ def yearly_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 0,
+    n_trees: int = DEFAULT_FOREST.n_trees,
+    rows_per_tree: int = DEFAULT_FOREST.rows_per_tree,
+    depth: int = DEFAULT_FOREST.depth,
+    n_bins: int = DEFAULT_FOREST.n_bins,
 ) -> DataFrame:
-    """Which features tell vaccines from other drugs better than chance. Keeps the history."""
+    """Which features tell vaccines from other drugs better than chance. Keeps the history.
+
+    A forest has ``n_trees`` trees for a table of any size. Each learns from a random sample of
+    about ``rows_per_tree`` labelled rows, ``depth`` splits deep, with ``n_bins`` ranges a feature.
+    """
+    forest = Forest(n_trees, rows_per_tree, depth, n_bins)
     with TableStore(spark, output_dir).publish() as release:
-        write_feature_tests(release, study_set(spark, data_dir), seed)
+        write_feature_tests(release, study_set(spark, data_dir), seed, forest)
     return release.read("features").select("feature", "decision", "median_importance")
 
 
 def classifier_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 0,
+    n_trees: int = DEFAULT_FOREST.n_trees,
+    rows_per_tree: int = DEFAULT_FOREST.rows_per_tree,
+    depth: int = DEFAULT_FOREST.depth,
+    n_bins: int = DEFAULT_FOREST.n_bins,
 ) -> DataFrame:
-    """Run and publish the whole classifier study, and return its headline figures."""
-    metrics = run_study(table_path(data_dir, ARCHIVE), TableStore(spark, output_dir), seed)
+    """Run and publish the whole classifier study, and return its headline figures.
+
+    The forest's settings are those of `select_features`.
+    """
+    store, forest = TableStore(spark, output_dir), Forest(n_trees, rows_per_tree, depth, n_bins)
+    metrics = run_study(table_path(data_dir, ARCHIVE), store, seed, forest=forest)
     return metrics.select("n_rows", "positives", "tp", "fp", "fn", "tn", "accuracy", "auc")
 
 
@@ -145,9 +169,10 @@ def knn_joint_level_scores(
     data_dir: str,
     output_dir: str | None = None,
     learning: Period = LEARNING_YEAR,
+    n_folds: int = 10,
 ) -> DataFrame:
     """Jointly learned numbers for the category values. Saves the classifier that uses them."""
-    scores = JointScores.fit(_training_folds(spark, data_dir, learning, n_folds=5))
+    scores = JointScores.fit(_training_folds(spark, data_dir, learning, n_folds))
     with TableStore(spark, output_dir).publish() as release:
         scores.classifier().save(release)
     return scores.table()

@@ -8,6 +8,7 @@ from spendscope.jobs import study
 from spendscope.learning.cohort import DRUG_PURCHASES, LINEAR_FEATURES
 from spendscope.learning.estimates import estimate_spend
 from spendscope.learning.knn import NeighbourClassifier
+from spendscope.learning.selection import HitCounter
 from spendscope.plans import classifiers, streams, vaccines
 from spendscope.plans.vaccines_sql import FOLD, WITH_COHORT
 from tests.support import database, frame, rows_of, stopped_before_publishing, transaction
@@ -156,6 +157,11 @@ def test_feature_decisions_come_with_the_history_behind_them(spark, sample_dir,
     assert dict(rows_of(result, "feature", "median_importance")) == pytest.approx(dict(medians))
     assert medians.idxmax() == "vendor_name"
 
+    counter = HitCounter(list(medians.index), significance=0.01)
+    for run, best in rows_of(store.read("shadow_history"), "run", "best"):
+        counter.record(history[history.run == run].set_index("feature").importance, best)
+    assert counter.decisions == dict(rows_of(result, "feature", "decision"))
+
 
 def test_a_stopped_study_is_finished_without_fitting_again(
     spark, sample_dir, study_rows, store, monkeypatch

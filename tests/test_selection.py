@@ -7,6 +7,7 @@ import pytest
 
 from spendscope.learning import evaluation
 from spendscope.learning.folds import assign_folds
+from spendscope.learning.forest import Forest, draw_blocks
 from spendscope.learning.selection import HitCounter, rank_importance, select_features
 from tests.support import columns, rows_of
 
@@ -55,6 +56,14 @@ def test_the_seed_and_not_the_partitioning_decides_the_importances(planted):
     assert importances(planted, 2) != pytest.approx(first)
 
 
+@pytest.mark.parametrize("n_rows", [30, 1000, 200_000])
+def test_the_forest_has_the_same_size_for_any_table(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id AS txn_id", "0 AS label", "1.5D AS value")
+    blocks = draw_blocks(rows, n_rows, "label", ["value"], Forest(7, rows_per_tree=400), seed=0)
+    sizes = [len(ids) for (ids,) in blocks.select("ids").collect()]
+    assert sizes == pytest.approx([min(n_rows, 400)] * 7, rel=0.2)
+
+
 def test_rows_of_one_label_decide_nothing(planted):
     summary = select_features(planted.where("vaccine = 1"), ["wide"]).summary()
     assert rows_of(summary, "decision", "median_importance") == [("tentative", None)]
