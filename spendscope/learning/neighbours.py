@@ -6,11 +6,12 @@ them. Its *reach* is a distance known to enclose k rows, and cells beyond the re
 query holds only the few cells about it, however dense they are, until they are single points.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendscope.functions.constants import value_for
 from spendscope.learning.folds import tally_columns
 from spendscope.operators.joins import Lookup
 from spendscope.workspace import materialize
@@ -37,15 +38,14 @@ def nearest_rows(
     fullest = dict(cells.groupBy("size").agg(F.max("n_points")).collect())
     crowded = [size for size in CELL_SIZES if fullest.get(size, 0) > FEW_POINTS]
     sizes = sorted({*CELL_SIZES[: len(crowded) + 1], 0}, reverse=True)
-    grids = Lookup.per_value(cells, "size", sizes)
+    grids = Lookup.of_stored(_with_outer_cells(cells, sizes, axes))
 
     # Queries are few bytes but much work, so Spark must not merge their partitions by size.
     spread = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, *identity)
-    held = _with_first_reach(spread, grids, axes, most).withColumns(
-        {f"{axis}_low": F.lit(0).cast("long") for axis in axes}
-    )
-    for outer, inner in zip(sizes, sizes[1:]):
-        held = _descend(held, outer, grids[inner], axes, most)
+    everything = {f"{axis}_low": F.lit(0).cast("long") for axis in axes} | {"size": F.lit(sizes[0])}
+    held = _with_first_reach(spread, grids, sizes[1:], axes, most).withColumns(everything)
+    for _ in sizes[1:]:
+        held = _descend(held, grids, axes, most)
 
     by_distance = Window.partitionBy(*identity).orderBy("gap")
     closer = F.sum("n_rows").over(by_distance.rangeBetween(Window.unboundedPreceding, -1))
@@ -62,7 +62,7 @@ def _cells(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     """The occupied cells of every size, each with the box that just holds its points."""
     return (
         points.withColumn("size", F.explode(F.lit(list(CELL_SIZES))))
-        .groupBy("fold", "size", *_cell_of(axes, "size"))
+        .groupBy("fold", "size", *_cell_of(axes))
         .agg(
             *tally_columns(),
             F.count("*").alias("n_points"),
@@ -72,30 +72,40 @@ def _cells(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     )
 
 
+def _with_outer_cells(cells: DataFrame, sizes: Sequence[int], axes: Sequence[str]) -> DataFrame:
+    """The cells of all but the first of ``sizes``, each with the cell of the size before it.
+
+    As one table they are broadcast once for all steps of the search, if they are small.
+    """
+    outer_size = value_for("size", dict(zip(sizes[1:], sizes)))
+    inner = cells.where(F.col("size").isin(sizes[1:])).withColumn("outer_size", outer_size)
+    return inner.select("*", *_outer_cell(axes, "outer_size"))
+
+
 def _with_first_reach(
-    queries: DataFrame, grids: Mapping[int, Lookup], axes: Sequence[str], k: int
+    queries: DataFrame, grids: Lookup, sizes: Sequence[int], axes: Sequence[str], k: int
 ) -> DataFrame:
     """Take the reach from the cells that the query lies in; it is null if none has k rows."""
-    queries = queries.select("fold", *axes, F.lit(None).cast("long").alias("reach"))
-    for size, grid in list(grids.items())[1:]:
-        queries = (
-            queries.select("*", *_cell_of(axes, size))
-            .join(grid.hinted, ["fold", *_cell_columns(axes)], "left")
-            .select("fold", *axes, F.least("reach", _reach_of_box(axes, k)).alias("reach"))
-        )
-    return queries
+    sized = queries.select("fold", *axes, F.explode(F.lit(list(sizes))).alias("size"))
+    own_cell = ["fold", "size", *(f"{axis}_cell" for axis in axes)]
+    joined = _join_cells(sized.select("*", *_cell_of(axes)), grids, own_cell, "left", axes)
+    return joined.groupBy("fold", *axes).agg(F.min(_reach_of_box(axes, k)).alias("reach"))
+
 
+def _join_cells(
+    rows: DataFrame, grids: Lookup, on: Sequence[str], how: str, axes: Sequence[str]
+) -> DataFrame:
+    """Large grids are joined with the queries of a dense cell salted, which reads them twice."""
+    return grids.join(rows if grids.is_small else materialize(rows), on, how, spread_by=axes)
 
-def _descend(held: DataFrame, size: int, finer: Lookup, axes: Sequence[str], k: int) -> DataFrame:
-    """Replace the held cells of ``size`` by the ``finer`` cells in them that are within reach.
 
-    Coarse grids, in which many queries share a cell, are small enough to be broadcast.
-    """
-    outer_cell = _cell_of(axes, size, suffix="_low")
-    inside = finer.narrowed(lambda cells: cells.drop(*_cell_columns(axes)).select("*", *outer_cell))
-    candidates = held.select("fold", *axes, "reach", *outer_cell).join(
-        inside.hinted, ["fold", *_cell_columns(axes)]
+def _descend(held: DataFrame, grids: Lookup, axes: Sequence[str], k: int) -> DataFrame:
+    """Replace the held cells by the cells of the next size in them that are within reach."""
+    outer = held.select(
+        "fold", *axes, "reach", F.col("size").alias("outer_size"), *_outer_cell(axes, "size")
     )
+    outer_cell = ["fold", "outer_size", *(f"{axis}_outer" for axis in axes)]
+    candidates = _join_cells(outer, grids, outer_cell, "inner", axes)
     within_reach = F.col("reach").isNull() | (F.col("gap") <= F.col("reach"))
     shortest = F.min(_reach_of_box(axes, k)).over(Window.partitionBy("fold", *axes))
     return (
@@ -106,12 +116,12 @@ def _descend(held: DataFrame, size: int, finer: Lookup, axes: Sequence[str], k:
     )
 
 
-def _cell_columns(axes: Sequence[str]) -> list[str]:
-    return [f"{axis}_cell" for axis in axes]
+def _cell_of(axes: Sequence[str]) -> list[Column]:
+    return [F.expr(f"shiftright({axis}, size) AS {axis}_cell") for axis in axes]
 
 
-def _cell_of(axes: Sequence[str], size: int | str, suffix: str = "") -> list[Column]:
-    return [F.expr(f"shiftright({axis}{suffix}, {size}) AS {axis}_cell") for axis in axes]
+def _outer_cell(axes: Sequence[str], size: str) -> list[Column]:
+    return [F.expr(f"shiftright({axis}_low, {size}) AS {axis}_outer") for axis in axes]
 
 
 def _gap_to_box(axes: Sequence[str]) -> Column:

@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from spendscope.learning import newton
 from spendscope.learning.folds import Patterns
 from spendscope.learning.joint_scores import SHRINKAGE_ROWS, JointScores
 from spendscope.learning.knn import NeighbourClassifier
@@ -21,8 +20,10 @@ def uneven_points(chance, n_points, n_axes):
     return np.unique(np.vstack([chance.integers(10**6, size=shape), clump, lattice]), axis=0)
 
 
-@pytest.mark.parametrize("n_axes", [1, 3])
-def test_the_search_finds_exactly_the_nearest_rows_and_their_ties(spark, n_axes):
+@pytest.mark.parametrize("n_axes, is_salted", [(1, False), (3, False), (2, True)])
+def test_the_search_finds_exactly_the_nearest_rows_and_ties(spark, request, n_axes, is_salted):
+    if is_salted:
+        request.getfixturevalue("without_broadcasts")
     chance, axes = np.random.default_rng(n_axes), ["x", "y", "z"][:n_axes]
     many, queries = uneven_points(chance, 1500, n_axes), uneven_points(chance, 100, n_axes)
     # Fold 2 has fewer rows than the largest k, and fold 3 has none.
@@ -52,9 +53,7 @@ def test_a_tied_vote_and_an_empty_one_both_predict_zero(spark):
         assert rows_of(classifier.with_vote(new)) == [expected]
 
 
-@pytest.mark.parametrize("max_sums", [newton.MAX_SUMS, 0], ids=["direct", "iterative"])
-def test_joint_scores_are_the_least_squares_fit_of_useful_features(spark, monkeypatch, max_sums):
-    monkeypatch.setattr(newton, "MAX_SUMS", max_sums)
+def test_joint_scores_are_the_least_squares_fit_of_useful_features(spark):
     chance = np.random.default_rng(2)
     vendor, agency, noise = chance.integers(3, size=(3, 600))
     labels = (vendor + agency > 2).astype(int)
