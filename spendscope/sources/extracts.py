@@ -50,9 +50,10 @@ def read_extract(
 ) -> DataFrame:
     """Every record under ``path``, in the form of `spendscope.sources.delimited.read_lines`.
 
-    A file's header says which field is which, and a file without one has the usual order. A header
-    that lacks a legacy column raises ``MissingColumnsError``. Records with the wrong number of
-    fields, or with an empty row number, are rejected.
+    A file's header says which field is which, and a file without one has the usual order. A record
+    with an empty first field is a header if it leads its file or names a column, and a header that
+    lacks a legacy column raises ``MissingColumnsError``. Other records with an empty row number, or
+    with the wrong number of fields, are rejected.
     """
     records = read_records(spark, path, N_FIELDS, line_end)
     places = {name: F.lit(USUAL_HEADER.index(name)) for name in NAMED_COLUMNS}
@@ -88,17 +89,29 @@ def _is_header() -> Column:
 def _may_have_unusual_headers(lines: DataFrame) -> bool:
     """A quick look at plain lines, which usually saves parsing every record twice."""
     text = F.col("text")
+    is_usual = F.replace(text, F.lit('"')) == ",".join(["", *USUAL_HEADER[1:]])
+    is_unusual = (text.startswith(",") | text.startswith('"",')) & ~is_usual
     return not (
-        lines.where(text.startswith(",") | text.startswith('"",'))
-        .where(text.rlike("|".join(NAMED_COLUMNS)))
-        .where(F.replace(text, F.lit('"')) != ",".join(["", *USUAL_HEADER[1:]]))
+        lines.where(text != "")
+        .withColumn("number", F.monotonically_increasing_id())
+        .groupBy("file", "block")
+        .agg(
+            F.min_by(is_unusual, "number").alias("leads"),
+            F.bool_or(is_unusual & text.rlike("|".join(NAMED_COLUMNS))).alias("names"),
+        )
+        .where("leads OR names")
         .isEmpty()
     )
 
 
 def _places_by_file(records: DataFrame) -> Lookup:
     """For each file with a header, the field that holds each column, counting from 0."""
-    headers = materialize(records.where(_is_header()).select("file", "fields").distinct())
+    first = F.min_by("fields", "place")
+    is_leading = first[0].isNull() & (F.size(F.array_compact(first)) > 0)
+    named = F.collect_set(F.when(_is_header(), F.col("fields")))
+    found = F.when(is_leading, F.array_union(named, F.array(first))).otherwise(named)
+    per_file = records.groupBy("file").agg(found.alias("headers"))
+    headers = materialize(per_file.select("file", F.explode("headers").alias("fields")))
     if short := headers.where(F.size(F.array_except(F.lit(NAMED_COLUMNS), "fields")) > 0).first():
         require_columns(short.fields, NAMED_COLUMNS, f"the header of {short.file}")
     if mixed := headers.groupBy("file").count().where(F.col("count") > 1).first():

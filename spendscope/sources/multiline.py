@@ -1,38 +1,89 @@
 """CSV files in which a quoted field may span lines and a quote inside it is doubled.
 
-Spark reads such a file in a single task, since it must start at the top to tell where records end.
-That suits files up to the size of one task's input. Larger ones are read as plain lines, in
-blocks, and put together again: a line ends a record if the quotes up to its end are even in number.
+Spark would read such a file in a single task. Here every file is read as plain lines, in blocks,
+under one rule: a quote opens a field only at the field's start, and the next quote that is not
+doubled closes it. Where a file has several blocks, a first pass notes how each begins and ends,
+both if it starts inside a field and if it does not, and that settles which ones do. Each task then
+puts its own records together, and only the records that cross a boundary are exchanged.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import groupby
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from spendscope.workspace import bytes_setting, materialize, send_with_tasks
+
+send_with_tasks(__name__)
 
-from spendscope.schemas import text_schema
-from spendscope.workspace import bytes_setting
+MAX_RECORD_CHARS = 2**22
 
 _OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "damaged"}
+_QUOTED = r'(?:[^"]++|"")*+'
+_ENDS_INSIDE = rf'^(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'
+
+_BLOCK = {"file": pa.string(), "block": pa.int64()}
+_EDGE = {**_BLOCK, "starts_inside": pa.bool_(), "is_continued": pa.bool_()}
+_EDGES = pa.schema({**_EDGE, "is_closed": pa.bool_(), "n_chars": pa.int64(), "text": pa.string()})
+_CROSSING = pa.schema({**_EDGE, "origin": pa.int64()})
+_RECORDS = pa.schema({**_BLOCK, "number": pa.int64(), "text": pa.string(), "is_cut": pa.bool_()})
+
+
+class _Piece(NamedTuple):
+    """The lines of one record within one block."""
+
+    lines: list[str]
+    is_continued: bool
+    is_closed: bool
+
+    @property
+    def is_edge(self) -> bool:
+        return self.is_continued or not self.is_closed
+
+    @property
+    def n_chars(self) -> int:
+        return sum(map(len, self.lines)) + len(self.lines)
 
 
-def read_records(spark: SparkSession, path: str, n_fields: int, line_end: str) -> DataFrame:
-    """The ``file`` and ``fields`` of each non-empty record; empty fields are null.
+def read_records(
+    spark: SparkSession, path: str, n_fields: int, line_end: str, max_chars: int = MAX_RECORD_CHARS
+) -> DataFrame:
+    """The ``file``, ``place`` in it and ``fields`` of each non-empty record; empty fields are null.
 
-    ``damaged`` holds the text of a record that does not have ``n_fields`` fields.
+    ``damaged`` holds the text of a record that does not have ``n_fields`` fields. A record of over
+    ``max_chars`` characters, as after a quote that is never closed, is damaged line by line.
     """
-    limit = bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
-    is_large = F.col("_metadata.file_size") > limit
-    names = [f"field_{place}" for place in range(n_fields)]
-    records = (
-        spark.read.options(**_OPTIONS, multiLine=True, lineSep=line_end, recursiveFileLookup=True)
-        .csv(path, text_schema([*names, "damaged"]))
-        .where(~is_large)
-        .withColumn("fields", F.array(names))
-        .select(F.col("_metadata.file_path").alias("file"), "fields", "damaged")
-    )
-    lines = read_plain_lines(spark, path, line_end).where(F.col("file_size") > limit)
-    if lines.isEmpty():
-        return records
-    return records.unionByName(_split_fields(_join_lines(lines, line_end), names))
+    lines = read_plain_lines(spark, path, line_end)
+    edges = _block_edges(lines, line_end, max_chars)
+    chains = _chains(edges.drop("text").collect()) if edges else []
+    totals, fitting = {}, []
+    for chain in chains:
+        n_chars = sum(edge.n_chars for edge in chain)
+        totals |= {(edge.file, edge.block, edge.is_continued): n_chars for edge in chain}
+        if n_chars <= max_chars:
+            fitting.append(chain)
+
+    def own_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A block's whole records, and its lines of those that are too long to put together."""
+        for block, own in _blocks(batches):
+            rows = []
+            for piece in _pieces(own, starts_inside=(*block, True) in totals):
+                total = totals.get((*block, piece.is_continued)) if piece.is_edge else None
+                is_cut = (total or piece.n_chars) > max_chars
+                if is_cut or total is None:
+                    for text in piece.lines if is_cut else [line_end.join(piece.lines)]:
+                        rows.append((*block, len(rows), text, is_cut))
+            yield _batch(rows, _RECORDS)
+
+    records = _with_endings(lines).mapInArrow(own_records, from_arrow_schema(_RECORDS))
+    if fitting:
+        records = records.union(_crossing_records(edges, fitting, line_end))
+    return _split_fields(records, [f"field_{place}" for place in range(n_fields)])
 
 
 def read_plain_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
@@ -45,45 +96,94 @@ def read_plain_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame
     )
 
 
-def _split_fields(records: DataFrame, names: list[str]) -> DataFrame:
-    as_text = ", ".join(f"{name} string" for name in [*names, "damaged"])
+def _with_endings(lines: DataFrame) -> DataFrame:
+    """Add whether each line ends inside a quoted field if it starts outside one, and if inside."""
+    text = F.col("text")
+    opens, stays = (line.rlike(_ENDS_INSIDE) for line in (text, F.concat(F.lit('"'), text)))
+    return lines.select(*_BLOCK, text, opens.alias("opens"), stays.alias("stays"))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tuple]]]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for block, lines in groupby(rows, key=lambda row: row[:2]):
+        yield block, [line[2:] for line in lines]
+
+
+def _pieces(lines: list[tuple], starts_inside: bool) -> Iterator[_Piece]:
+    held, is_inside, is_continued = [], starts_inside, starts_inside
+    for text, opens, stays in lines:
+        held.append(text)
+        is_inside = stays if is_inside else opens
+        if not is_inside:
+            yield _Piece(held, is_continued, True)
+            held, is_continued = [], False
+    if held:
+        yield _Piece(held, is_continued, False)
+
+
+def _block_edges(lines: DataFrame, line_end: str, max_chars: int) -> DataFrame | None:
+    """For either start of each block, its unfinished pieces; none if Spark splits no file."""
+    settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    never_split = min(bytes_setting(lines.sparkSession, name) for name in settings)
+    may_be_split = lines.where(F.col("file_size") > never_split)
+    if may_be_split.isEmpty():
+        return None
+
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, own in _blocks(batches):
+            rows = []
+            for starts_inside in (False, True):
+                for piece in (piece for piece in _pieces(own, starts_inside) if piece.is_edge):
+                    text = line_end.join(piece.lines) if piece.n_chars <= max_chars else None
+                    rows.append((*block, starts_inside, *piece[1:], piece.n_chars, text))
+            yield _batch(rows, _EDGES)
+
+    return materialize(_with_endings(may_be_split).mapInArrow(edges, from_arrow_schema(_EDGES)))
+
+
+def _chains(edges: list[Row]) -> list[list[Row]]:
+    """Follow each file from its top, and list the edges of every record that leaves its block.
+
+    There are at most three edges for each input split, and Spark keeps a list of those anyway.
+    """
+    by_start = defaultdict(list)
+    for edge in sorted(edges, key=lambda edge: not edge.is_continued):
+        by_start[edge[:3]].append(edge)
+    chains, open_file = [], None
+    for file, block in sorted({edge[:2] for edge in edges}):
+        for edge in by_start[file, block, file == open_file]:
+            if not edge.is_continued:
+                chains.append([])
+            chains[-1].append(edge)
+            open_file = None if edge.is_closed else file
+    return chains
+
+
+def _crossing_records(edges: DataFrame, chains: list[list[Row]], line_end: str) -> DataFrame:
+    """Each chain as the last record of the block in which it starts."""
+    members = _batch([(*edge[:4], chain[0].block) for chain in chains for edge in chain], _CROSSING)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
     return (
-        records.where(F.col("text") != "")
-        .select("file", F.from_csv("text", as_text, _OPTIONS).alias("parsed"))
-        .select("file", "parsed.*")
-        .select("file", F.array(names).alias("fields"), "damaged")
+        edges.join(edges.sparkSession.createDataFrame(pa.table(members)), list(_EDGE))
+        .groupBy("file", "origin")
+        .agg(F.lit(2**63 - 1), F.array_join(in_order, line_end), F.lit(False))
     )
 
 
-def _join_lines(lines: DataFrame, line_end: str) -> DataFrame:
-    """Group lines by the block in which their record ends and by its number in that block."""
-    n_quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    lines = lines.withColumns({"odd": n_quotes % 2, "order": F.monotonically_increasing_id()})
-
-    odd, in_file = F.col("odd"), Window.partitionBy("file")
-    later = in_file.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.sum(odd).alias("odd"))
+def _split_fields(records: DataFrame, names: list[str]) -> DataFrame:
+    text, is_cut, parsed = F.col("text"), F.col("is_cut"), F.col("parsed")
+    as_text = ", ".join(f"{name} string" for name in [*names, "damaged"])
+    return (
+        records.where(text != "")
+        .withColumn("parsed", F.from_csv(F.when(~is_cut, text), as_text, _OPTIONS))
         .select(
             "file",
-            "block",
-            (F.sum(odd).over(in_file.orderBy("block")) - odd).alias("odd_before"),
-            F.min(F.when(odd > 0, F.col("block"))).over(later).alias("next_odd_block"),
+            F.struct("block", "number").alias("place"),
+            F.array(*(parsed[name] for name in names)).alias("fields"),
+            F.when(is_cut, text).otherwise(parsed["damaged"]).alias("damaged"),
         )
     )
 
-    in_block = Window.partitionBy("file", "block")
-    so_far = in_block.orderBy("order")
-    ends = 1 - (F.col("odd_before") + F.sum(odd).over(so_far)) % 2
-    number = F.sum("ends").over(so_far) - F.col("ends")
-    runs_over = number == F.sum("ends").over(in_block)
-    record = F.when(runs_over, F.array("next_odd_block", F.lit(0)))
-    return (
-        lines.join(blocks, ["file", "block"])
-        .withColumn("ends", ends)
-        .withColumn("record", record.otherwise(F.array("block", number)))
-        .groupBy("file", "record")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "order", "text"))).alias("lines"))
-        .select("file", F.array_join("lines.text", line_end).alias("text"))
-    )
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
