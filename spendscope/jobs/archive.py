@@ -1,16 +1,21 @@
 """A stored copy of the archive that takes in late and corrected transactions.
 
-The table ``archive`` has one part per fiscal year. ``history`` is the same files with two more
-columns: the ``change_id`` that a row came from, which keeps a straggling older change from undoing
-a newer one, and the ``outcome`` against the original archive: kept, updated or inserted.
+The table ``base`` has one part per fiscal year. An upsert leaves it alone and appends to
+``changes``, readers merge the two, and `compact` folds the changes in when that suits. Both tables
+have two more columns than the archive: the ``change_id`` that a row came from, which keeps a
+straggling older change from undoing a newer one, and the ``outcome`` against the original archive:
+kept, updated or inserted.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.dates import fiscal_year
 from spendscope.operators.changes import latest_changes
 from spendscope.operators.joins import Lookup
+from spendscope.sources.deltas import near_ids
 from spendscope.sources.store import Release, TableStore
 from spendscope.workspace import materialize
 
@@ -20,14 +25,14 @@ _TRACKING = ("change_id", "outcome")
 
 
 def upsert(feed: DataFrame, store: TableStore, original: DataFrame | None = None) -> DataFrame:
-    """Merge ``feed`` into the stored archive and return its ``history``.
+    """Merge ``feed`` into the stored archive and return its `history`.
 
-    The first run needs the ``original`` archive and stores a merged copy of it. Later runs rewrite
-    only the years that a change leaves or enters, and nothing if every change is known already.
+    The first run needs the ``original`` archive and copies it. Beyond that a run writes only the
+    changes that take effect, and nothing if every change is known already.
     """
     current = store.latest()
-    if "history" in current:
-        stored = current.read("history")
+    if "base" in current:
+        stored = current.read("base").unionByName(current.read("changes"))
     elif original is not None:
         stored = original.withColumns(
             {"change_id": F.lit(None).cast("long"), "outcome": F.lit("kept")}
@@ -36,20 +41,41 @@ def upsert(feed: DataFrame, store: TableStore, original: DataFrame | None = None
         raise ValueError(f"{store.folder.root} holds no archive yet, so the original is needed")
 
     changes = materialize(_effective_changes(feed, stored))
-    touched = None
-    if "history" in current:
-        parts = changes.select(F.explode(F.array(_part(), "old_part"))).dropna().distinct()
-        touched = [part for (part,) in parts.collect()]
-        if not touched:
-            return stored
-        stored = current.read("history", touched)
-
-    changed_ids = Lookup.of_stored(changes.select("txn_id"))
-    staying = stored.join(changed_ids.hinted, "txn_id", "left_anti")
-    merged = staying.unionByName(changes.drop("old_part")).select(*stored.columns)
+    if "base" in current and changes.isEmpty():
+        return history(current)
     with store.publish() as release:
-        _write(release, merged, touched)
-    return release.read("history")
+        if "base" not in release:
+            release.write_parts("base", stored, by=_part())
+        release.append("changes", changes, compact=latest_changes)
+    return history(release)
+
+
+def history(release: Release, years: Collection | None = None) -> DataFrame:
+    """Every transaction as it now stands, or those of some fiscal ``years``, with its tracking."""
+    changes = release.read("changes")
+    replaced = Lookup.of_stored(changes.select("txn_id"))
+    staying = release.read("base", years).join(replaced.hinted, "txn_id", "left_anti")
+    standing = latest_changes(changes) if len(release.paths("changes")) > 1 else changes
+    if years is not None:
+        standing = standing.where(_part().isin([str(year) for year in years]))
+    return staying.unionByName(standing).select(*changes.columns)
+
+
+def transactions(release: Release, years: Collection | None = None) -> DataFrame:
+    """The `history` with the archive's own columns only."""
+    return history(release, years).drop(*_TRACKING)
+
+
+def compact(store: TableStore) -> None:
+    """Rewrite the years that a change leaves or enters, so that readers have nothing to merge."""
+    current = store.latest()
+    changes = current.read("changes")
+    replaced = _named_in(current.read("base"), Lookup.of_stored(changes.select("txn_id")))
+    parts = replaced.unionByName(changes).select(_part()).distinct()
+    if touched := [part for (part,) in parts.collect()]:
+        with store.publish() as release:
+            release.write_parts("base", history(current, touched), by=_part(), replacing=touched)
+            release.define("changes", of="changes", parts=[], columns=changes.columns)
 
 
 def _part() -> Column:
@@ -57,26 +83,21 @@ def _part() -> Column:
     return F.when(year.between(*PLAUSIBLE_YEARS), year.cast("string")).otherwise("other")
 
 
+def _named_in(stored: DataFrame, ids: Lookup) -> DataFrame:
+    return near_ids(stored, ids.table, "txn_id").join(ids.hinted, "txn_id", "left_semi")
+
+
 def _effective_changes(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The changes newer than what is stored, each with the ``old_part`` that it leaves, if any."""
-    named = Lookup.of(feed.select("txn_id").distinct())
-    held = stored.join(named.hinted, "txn_id", "left_semi").select(
-        "txn_id",
-        F.col("change_id").alias("old_change"),
-        F.col("outcome").alias("old_outcome"),
-        _part().alias("old_part"),
+    """The changes that are newer than any stored version of their transaction."""
+    named = _named_in(stored, Lookup.of_stored(feed.select("txn_id")))
+    held = named.groupBy("txn_id").agg(
+        F.max("change_id").alias("old_change"),
+        F.bool_or(F.col("outcome") != "inserted").alias("was_in_original"),
     )
-    was_in_original = F.col("old_outcome").isin("kept", "updated")
     return (
         latest_changes(feed)
         .join(held, "txn_id", "left")
         .where(F.col("old_change").isNull() | (F.col("change_id") > F.col("old_change")))
-        .withColumn("outcome", F.when(was_in_original, "updated").otherwise("inserted"))
-        .select(*stored.columns, "old_part")
+        .withColumn("outcome", F.when(F.col("was_in_original"), "updated").otherwise("inserted"))
+        .select(*stored.columns)
     )
-
-
-def _write(release: Release, rows: DataFrame, replacing: list[str] | None) -> None:
-    release.write_parts("history", rows, by=_part(), replacing=replacing)
-    columns = [name for name in rows.columns if name not in _TRACKING]
-    release.define("archive", of="history", parts=None, columns=columns)

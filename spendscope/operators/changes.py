@@ -4,24 +4,20 @@ A change carries the whole new version of a transaction. The greatest ``change_i
 wins, whatever the order of arrival, and a change that is sent twice counts once.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.operators.joins import Lookup
 from spendscope.operators.portfolio import Portfolio, build_portfolio_ledger
 from spendscope.operators.prepare import clean
 from spendscope.periods import TEST, TRAINING, Period
+from spendscope.schemas import TRANSACTION_COLUMNS
+from spendscope.sources.deltas import newest
 
 
 def latest_changes(feed: DataFrame) -> DataFrame:
-    """The winning change of each transaction.
-
-    Spark applies the limit in every task before it shuffles, so a transaction that is corrected
-    very often sends on at most one row per task.
-    """
-    newest_first = Window.partitionBy("txn_id").orderBy(F.desc("change_id"))
-    ranked = feed.withColumn("_rank", F.row_number().over(newest_first))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    """The winning change of each transaction."""
+    return newest(feed, ["txn_id"], "change_id")
 
 
 def restate_portfolio(
@@ -33,16 +29,17 @@ def restate_portfolio(
 ) -> tuple[Portfolio, DataFrame]:
     """The portfolio after the changes, and its report with each contract's ``market_change``.
 
-    Both inputs are raw. One ledger holds the rows that stay, those replaced and their replacements
-    apart, so the archive is read once for the markets both before and after.
+    Either input may be raw or cleaned. One ledger holds the rows that stay, those replaced and
+    their replacements apart, so the archive is read once for the markets both before and after.
     """
+    archive, feed = clean(archive).select(*TRANSACTION_COLUMNS, "addkey"), clean(feed)
     changed = Lookup.of(feed.select("txn_id", F.lit(True).alias("replaced")).distinct())
     stored = archive.join(changed.hinted, "txn_id", "left").select(
         *archive.columns, F.when(F.col("replaced"), "before").otherwise("both").alias("valid")
     )
     reported = latest_changes(feed).select(*archive.columns, F.lit("after").alias("valid"))
     ledger = build_portfolio_ledger(
-        clean(stored.unionByName(reported)), selector, training, test, by=["valid"]
+        stored.unionByName(reported), selector, training, test, by=["valid"]
     )
 
     after = Portfolio.from_ledger(ledger.where(F.col("valid") != "before"))

@@ -28,9 +28,14 @@ def with_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("addkey", signature_key())
 
 
-def clean(transactions: DataFrame) -> DataFrame:
-    """Turn raw transactions into what the reports take: flags recoded and ``addkey`` added."""
-    return with_key(recode_flags(transactions))
+def clean(transactions: DataFrame, keep_flags: bool = False) -> DataFrame:
+    """Turn raw transactions into what the reports take: flags recoded and ``addkey`` added.
+
+    With ``keep_flags``, the flags are tokens already and only missing ones are filled. That is
+    also assumed of transactions that have an ``addkey``, so cleaning twice does no harm.
+    """
+    has_tokens = keep_flags or "addkey" in transactions.columns
+    return with_key(fill_flags(transactions) if has_tokens else recode_flags(transactions))
 
 
 def split_periods(

@@ -9,10 +9,9 @@ from spendscope.plans.portfolios import DEFAULT_AGENCY
 from spendscope.sources.delimited import LEGACY_CSV, LEGACY_TSV, FileNamer, read_lines
 from spendscope.sources.extracts import read_extract
 from spendscope.sources.files import base_name
-from spendscope.sources.store import TableStore
-from spendscope.streaming.batches import catch_up
+from spendscope.sources.store import TableStore, output_folder
+from spendscope.streaming.batches import FILES_PER_BATCH
 from spendscope.streaming.exports import ExportTable
-from spendscope.workspace import new_folder
 
 
 def ingest_export(
@@ -41,11 +40,16 @@ def export_to_portfolio_report(
 
 
 def stream_ingest_export(
-    spark: SparkSession, path: str, output_dir: str | None = None, name_of: FileNamer = base_name
+    spark: SparkSession,
+    path: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    name_of: FileNamer = base_name,
 ) -> DataFrame:
     """Append the export files that are new in a folder, and give an account of every file."""
-    table = ExportTable(spark, output_dir or new_folder(spark, "output"))
-    catch_up(table.ingest(path, name_of))
+    table = ExportTable(spark, output_folder(spark, output_dir))
+    writer = table.ingest(path, name_of, files_per_batch)
+    writer.trigger(availableNow=True).start().awaitTermination()
     return table.file_accounts()
 
 

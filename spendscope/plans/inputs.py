@@ -17,9 +17,9 @@ def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_transactions(spark, table_path(data_dir, ARCHIVE))
 
 
-def cleaned_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transaction archive with recoded flags and signature keys."""
-    return clean(raw_archive(spark, data_dir))
+def cleaned_archive(spark: SparkSession, data_dir: str, keep_flags: bool = False) -> DataFrame:
+    """The transaction archive as `clean` leaves it, with flag tokens and signature keys."""
+    return clean(raw_archive(spark, data_dir), keep_flags)
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

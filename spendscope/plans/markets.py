@@ -14,10 +14,14 @@ BACKTEST_YEARS = Period.fiscal(2015, 2017)
 
 
 def addressable_by_channel(
-    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+    spark: SparkSession,
+    data_dir: str,
+    training: Period = TRAINING,
+    test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """Who won each contract's market: the contract itself, other contracts or none."""
-    return markets.market_by_channel(cleaned_archive(spark, data_dir), training, test)
+    return markets.market_by_channel(cleaned_archive(spark, data_dir, keep_flags), training, test)
 
 
 def category_addressable_market(
@@ -26,24 +30,36 @@ def category_addressable_market(
     group: str = COMMON_CATEGORY_GROUP,
     training: Period = TRAINING,
     test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """The part of each contract's market that lies in one category group."""
     in_group = F.col("level_1_category_group") == group
-    return markets.market_in_category(cleaned_archive(spark, data_dir), in_group, training, test)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
+    return markets.market_in_category(transactions, in_group, training, test)
 
 
 def market_by_vendor_flag(
-    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+    spark: SparkSession,
+    data_dir: str,
+    training: Period = TRAINING,
+    test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """What small, women-owned and other flagged vendors have of each contract and of its market."""
-    return markets.market_by_vendor_flag(cleaned_archive(spark, data_dir), training, test)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
+    return markets.market_by_vendor_flag(transactions, training, test)
 
 
 def agency_unique_market(
-    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+    spark: SparkSession,
+    data_dir: str,
+    training: Period = TRAINING,
+    test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """The market of each managing agency's whole portfolio, with overlaps counted once."""
-    return markets.market_by_managing_agency(cleaned_archive(spark, data_dir), training, test)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
+    return markets.market_by_managing_agency(transactions, training, test)
 
 
 def top_leakage_agencies(
@@ -52,23 +68,32 @@ def top_leakage_agencies(
     top: int = 5,
     training: Period = TRAINING,
     test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """The funding agencies that spent most of each contract's market elsewhere."""
-    return markets.top_leaks(cleaned_archive(spark, data_dir), top, training, test)
+    return markets.top_leaks(cleaned_archive(spark, data_dir, keep_flags), top, training, test)
 
 
 def unaddressed_spend(
-    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+    spark: SparkSession,
+    data_dir: str,
+    training: Period = TRAINING,
+    test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """By product code, the test spend that no contract, or no best-in-class one, could serve."""
-    return markets.spend_beyond_reach(cleaned_archive(spark, data_dir), training, test)
+    return markets.spend_beyond_reach(cleaned_archive(spark, data_dir, keep_flags), training, test)
 
 
 def contract_overlap(
-    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+    spark: SparkSession,
+    data_dir: str,
+    training: Period = TRAINING,
+    test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """The signatures and the market that each two contracts have in common."""
-    return overlap.pairwise_overlap(cleaned_archive(spark, data_dir), training, test)
+    return overlap.pairwise_overlap(cleaned_archive(spark, data_dir, keep_flags), training, test)
 
 
 def contract_overlap_clusters(
@@ -76,9 +101,11 @@ def contract_overlap_clusters(
     data_dir: str,
     min_jaccard: Fraction = overlap.MIN_JACCARD,
     training: Period = TRAINING,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """Groups of contracts that duplicate one another and might be consolidated."""
-    return overlap.overlap_clusters(cleaned_archive(spark, data_dir), min_jaccard, training)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
+    return overlap.overlap_clusters(transactions, min_jaccard, training)
 
 
 def greedy_portfolio_cover(
@@ -87,53 +114,78 @@ def greedy_portfolio_cover(
     max_picks: int = 10,
     training: Period = TRAINING,
     test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """A few contracts that together cover as much addressable spend as possible."""
-    return overlap.greedy_cover(cleaned_archive(spark, data_dir), max_picks, training, test)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
+    return overlap.greedy_cover(transactions, max_picks, training, test)
 
 
 def rolling_backtest(
-    spark: SparkSession, data_dir: str, period: Period = BACKTEST_YEARS
+    spark: SparkSession, data_dir: str, period: Period = BACKTEST_YEARS, keep_flags: bool = False
 ) -> DataFrame:
     """Year by year, how much of each contract's spend its three previous years foresaw."""
-    return sensitivity.backtest(cleaned_archive(spark, data_dir), period.fiscal_years)
+    return sensitivity.backtest(cleaned_archive(spark, data_dir, keep_flags), period.fiscal_years)
 
 
 def injection_impact(
-    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+    spark: SparkSession,
+    data_dir: str,
+    training: Period = TRAINING,
+    test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """How far the hand-supplied signatures move each contract's market."""
-    transactions = cleaned_archive(spark, data_dir)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
     injections = injected_signatures(spark, data_dir)
     return sensitivity.market_with_injections(transactions, injections, training, test)
 
 
 def threshold_sweep(
-    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+    spark: SparkSession,
+    data_dir: str,
+    training: Period = TRAINING,
+    test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """How each contract's market shrinks as rare signatures are left out."""
-    transactions = cleaned_archive(spark, data_dir)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
     return sensitivity.market_by_threshold(transactions, training=training, test=test)
 
 
 def signature_granularity(
-    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+    spark: SparkSession,
+    data_dir: str,
+    training: Period = TRAINING,
+    test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """How each contract's market grows under looser signatures."""
-    return sensitivity.market_by_granularity(cleaned_archive(spark, data_dir), training, test)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
+    return sensitivity.market_by_granularity(transactions, training, test)
 
 
 def approx_market_breadth(
-    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+    spark: SparkSession,
+    data_dir: str,
+    training: Period = TRAINING,
+    test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """Roughly how many vendors and awards lie in each contract's market."""
     counted = {"n_vendors": "vendor_name", "n_awards": "reference_piid"}
-    return sketches.market_breadth(cleaned_archive(spark, data_dir), counted, training, test)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
+    return sketches.market_breadth(transactions, counted, training, test)
 
 
 def approx_addressable_quantiles(
-    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+    spark: SparkSession,
+    data_dir: str,
+    training: Period = TRAINING,
+    test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """Typical and large amounts in each contract's market, to show if a few awards drive it."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    return sketches.market_quantiles(cleaned_archive(spark, data_dir), quantiles, training, test)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
+    return sketches.market_quantiles(transactions, quantiles, training, test)

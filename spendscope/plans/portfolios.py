@@ -26,9 +26,11 @@ def managed_portfolio(
     agency: str = DEFAULT_AGENCY,
     training: Period = TRAINING,
     test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """Publish the report and master matrix of the contracts that an agency manages."""
-    managed = Portfolio.select(cleaned_archive(spark, data_dir), managed_by(agency), training, test)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
+    managed = Portfolio.select(transactions, managed_by(agency), training, test)
     return publish_portfolio(managed, TableStore(spark, output_dir))
 
 
@@ -38,9 +40,11 @@ def bic_portfolio(
     output_dir: str | None = None,
     training: Period = TRAINING,
     test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """Publish the list, report and master matrix of the best-in-class contracts."""
-    best = Portfolio.select(cleaned_archive(spark, data_dir), best_in_class(), training, test)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
+    best = Portfolio.select(transactions, best_in_class(), training, test)
     return publish_portfolio(best, TableStore(spark, output_dir))
 
 
@@ -50,9 +54,11 @@ def strict_portfolio(
     agency: str = DEFAULT_AGENCY,
     training: Period = TRAINING,
     test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """An agency's portfolio report with null for every total that lacks an amount."""
-    managed = Portfolio.select(cleaned_archive(spark, data_dir), managed_by(agency), training, test)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
+    managed = Portfolio.select(transactions, managed_by(agency), training, test)
     return managed.report(strict=True)
 
 
@@ -63,10 +69,12 @@ def contract_addressable_spend(
     contract: str = DEFAULT_CONTRACT,
     training: Period = TRAINING,
     test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """Report one contract, and add its signatures to the stored master matrix."""
     store = TableStore(spark, output_dir)
-    return add_contract(cleaned_archive(spark, data_dir), contract, store, training, test)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
+    return add_contract(transactions, contract, store, training, test)
 
 
 def master_matrix(
@@ -75,9 +83,10 @@ def master_matrix(
     output_dir: str | None = None,
     agency: str = DEFAULT_AGENCY,
     training: Period = TRAINING,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """Publish the training signatures of all contracts that an agency manages."""
-    transactions = training.of(cleaned_archive(spark, data_dir))
+    transactions = training.of(cleaned_archive(spark, data_dir, keep_flags))
     return publish_master_matrix(transactions, managed_by(agency), TableStore(spark, output_dir))
 
 
@@ -88,18 +97,23 @@ def portfolio_refresh(
     agency: str = DEFAULT_AGENCY,
     training: Period = TRAINING,
     test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """Publish an agency's portfolio as corrected by the change feed, with each market's change."""
-    archive, feed = raw_archive(spark, data_dir), change_feed(spark, data_dir)
+    archive, feed = cleaned_archive(spark, data_dir, keep_flags), change_feed(spark, data_dir)
     store = TableStore(spark, output_dir)
     return refresh_portfolio(archive, feed, managed_by(agency), store, training, test)
 
 
 def portfolio_by_fiscal_year(
-    spark: SparkSession, data_dir: str, agency: str = DEFAULT_AGENCY, period: Period = ARCHIVE_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    agency: str = DEFAULT_AGENCY,
+    period: Period = ARCHIVE_YEARS,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """An agency's portfolio report for each year of a period, with signatures from all of them."""
-    transactions = cleaned_archive(spark, data_dir)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
     return portfolio.report_by_fiscal_year(transactions, managed_by(agency), period)
 
 
@@ -120,10 +134,14 @@ def contract_totals(spark: SparkSession, data_dir: str, test: Period = TEST) ->
 
 
 def eligible_bic_contracts(
-    spark: SparkSession, data_dir: str, training: Period = TRAINING, test: Period = TEST
+    spark: SparkSession,
+    data_dir: str,
+    training: Period = TRAINING,
+    test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """A best-in-class contract for each test purchase that went through no contract."""
-    transactions = cleaned_archive(spark, data_dir)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
     signatures = portfolio.portfolio_signatures(training.of(transactions), best_in_class())
     purchases = test.of(transactions).where(F.col("contract_name").isNull())
     suggested = portfolio.suggest_contracts(purchases, signatures)

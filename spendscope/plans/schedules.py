@@ -28,10 +28,14 @@ def capture_dependent_awards(
 
 
 def award_pattern_matrix(
-    spark: SparkSession, data_dir: str, pattern: str = SCHEDULE_PATTERN, period: Period = TRAINING
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = SCHEDULE_PATTERN,
+    period: Period = TRAINING,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """The ordered signature matrix of the awards that match a pattern, with or without contract."""
-    captured = awards.matching_awards(cleaned_archive(spark, data_dir), pattern, period)
+    captured = awards.matching_awards(cleaned_archive(spark, data_dir, keep_flags), pattern, period)
     return matrix.in_signature_order(matrix.signature_matrix(captured))
 
 
@@ -56,9 +60,11 @@ def schedule_addressable_market(
     pattern: str = SCHEDULE_PATTERN,
     training: Period = TRAINING,
     test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """The addressable market of schedule awards, of the orders under them, and of both."""
-    return awards.pattern_markets(cleaned_archive(spark, data_dir), pattern, training, test)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
+    return awards.pattern_markets(transactions, pattern, training, test)
 
 
 def dependent_award_closure(

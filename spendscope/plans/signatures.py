@@ -20,9 +20,10 @@ def addressability_matrix(
     data_dir: str,
     contract: str = DEFAULT_CONTRACT,
     training: Period = TRAINING,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """The signatures that one contract served in the training period, in order."""
-    transactions = training.of(cleaned_archive(spark, data_dir))
+    transactions = training.of(cleaned_archive(spark, data_dir, keep_flags))
     return matrix.in_signature_order(_learned_matrix(transactions, contract))
 
 
@@ -32,18 +33,23 @@ def addressable_transactions(
     contract: str = DEFAULT_CONTRACT,
     training: Period = TRAINING,
     test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """The test transactions that one contract could have served."""
-    transactions = cleaned_archive(spark, data_dir)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
     learned = _learned_matrix(training.of(transactions), contract)
     return matrix.addressable(test.of(transactions), learned)
 
 
 def inject_signatures(
-    spark: SparkSession, data_dir: str, injections: str, training: Period = TRAINING
+    spark: SparkSession,
+    data_dir: str,
+    injections: str,
+    training: Period = TRAINING,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """All contracts' training signatures, and those in the CSV file at ``injections``."""
-    learned = _learned_matrix(training.of(cleaned_archive(spark, data_dir)))
+    learned = _learned_matrix(training.of(cleaned_archive(spark, data_dir, keep_flags)))
     return matrix.inject(learned, read_injections(spark, injections))
 
 
@@ -53,50 +59,61 @@ def frequency_filter(
     minimum: float = 0.001,
     training: Period = TRAINING,
     test: Period = TEST,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """Each matrix row's share of the test transactions, and whether it reaches a minimum."""
-    transactions = cleaned_archive(spark, data_dir)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
     learned = _learned_matrix(training.of(transactions))
     return matrix.with_proportion(learned, test.of(transactions), minimum)
 
 
 def signature_frequency(
-    spark: SparkSession, data_dir: str, training: Period = TRAINING
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, keep_flags: bool = False
 ) -> DataFrame:
     """The training transactions per signature, rarest first."""
-    return matrix.rarest_signatures_first(training.of(cleaned_archive(spark, data_dir)))
+    return matrix.rarest_signatures_first(training.of(cleaned_archive(spark, data_dir, keep_flags)))
 
 
 def signature_proportion(
-    spark: SparkSession, data_dir: str, addkey: str = DEFAULT_SIGNATURE, training: Period = TRAINING
+    spark: SparkSession,
+    data_dir: str,
+    addkey: str = DEFAULT_SIGNATURE,
+    training: Period = TRAINING,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """One signature's share of the training transactions."""
-    return matrix.signature_share(training.of(cleaned_archive(spark, data_dir)), addkey)
+    return matrix.signature_share(training.of(cleaned_archive(spark, data_dir, keep_flags)), addkey)
 
 
 def contract_signature_frequency(
-    spark: SparkSession, data_dir: str, training: Period = TRAINING
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, keep_flags: bool = False
 ) -> DataFrame:
     """How much each signature weighs in each contract, which tells core business from one-offs."""
-    return matrix.contract_signature_shares(training.of(cleaned_archive(spark, data_dir)))
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
+    return matrix.contract_signature_shares(training.of(transactions))
 
 
 def approx_frequent_signatures(
-    spark: SparkSession, data_dir: str, min_share: float = 0.005
+    spark: SparkSession, data_dir: str, min_share: float = 0.005, keep_flags: bool = False
 ) -> DataFrame:
     """The signatures that dominate the whole archive."""
-    frequent = sketches.frequent_signatures(cleaned_archive(spark, data_dir), min_share)
+    frequent = sketches.frequent_signatures(cleaned_archive(spark, data_dir, keep_flags), min_share)
     return frequent.withColumnRenamed("total", "estimated_rows")
 
 
 def master_matrix_roll_forward(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_year: int = 2017
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    last_year: int = 2017,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """Move the stored matrix on to a later year, and list the signatures gained and lost.
 
     An empty output folder first gets the matrix of the standard training period.
     """
-    transactions, store = cleaned_archive(spark, data_dir), TableStore(spark, output_dir)
+    transactions = cleaned_archive(spark, data_dir, keep_flags)
+    transactions, store = transactions, TableStore(spark, output_dir)
     if "matrix" not in store.latest():
         store_matrix(transactions, TRAINING.fiscal_years, store)
     return roll_forward(transactions, last_year, store)

@@ -1,6 +1,7 @@
 """Queries that read a table as a stream, catch up with it and return what they maintain.
 
-Run again with the same ``output_dir``, they take in only the files that are new.
+Run again with the same ``output_dir``, they take in only the files that are new, at most
+``files_per_batch`` at a time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,30 +12,37 @@ from spendscope.operators.portfolio import best_in_class, portfolio_signatures
 from spendscope.periods import TEST, TRAINING, Period
 from spendscope.plans.inputs import ARCHIVE, FEED, cleaned_archive, raw_archive
 from spendscope.schemas import CHANGE_SCHEMA, TRANSACTION_SCHEMA
+from spendscope.sources.deltas import current_rows
 from spendscope.sources.store import TableStore
 from spendscope.sources.tables import table_path
-from spendscope.streaming.batches import catch_up, read_arrivals
+from spendscope.streaming.batches import FILES_PER_BATCH, read_arrivals
 from spendscope.streaming.corrections import maintain_addressable_spend
 from spendscope.streaming.scoring import score_changes
 from spendscope.streaming.totals import maintain_matrix, maintain_monthly_spend
 
 
 def stream_master_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Every contract's signatures, with counts and dates, maintained as transactions arrive."""
-    store = TableStore(spark, output_dir)
-    catch_up(maintain_matrix(_arriving_transactions(spark, data_dir), store))
-    return store.read("matrix")
+    arriving = _arriving_transactions(spark, data_dir, files_per_batch)
+    job = maintain_matrix(arriving, TableStore(spark, output_dir))
+    return current_rows(job.catch_up(), "matrix")
 
 
 def stream_monthly_vaccine_spend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Drug and vaccine spend by month of signing, restated whenever a late report arrives."""
-    store = TableStore(spark, output_dir)
-    catch_up(maintain_monthly_spend(_arriving_transactions(spark, data_dir), store))
-    return store.read("monthly_spend")
+    arriving = _arriving_transactions(spark, data_dir, files_per_batch)
+    job = maintain_monthly_spend(arriving, TableStore(spark, output_dir))
+    return current_rows(job.catch_up(), "monthly_spend")
 
 
 def stream_addressable_spend(
@@ -43,17 +51,22 @@ def stream_addressable_spend(
     output_dir: str | None = None,
     training: Period = TRAINING,
     test: Period = TEST,
+    files_per_batch: int = FILES_PER_BATCH,
+    keep_flags: bool = False,
 ) -> DataFrame:
     """The newly reported spend that each best-in-class contract could have served, as corrected."""
     store = TableStore(spark, output_dir)
-    transactions = training.of(cleaned_archive(spark, data_dir))
+    transactions = training.of(cleaned_archive(spark, data_dir, keep_flags))
     served = portfolio_signatures(transactions, best_in_class())
-    catch_up(maintain_addressable_spend(_arriving_changes(spark, data_dir), served, store, test))
-    return store.read("totals")
+    arriving = _arriving_changes(spark, data_dir, files_per_batch)
+    return maintain_addressable_spend(arriving, served, store, test).catch_up().read("totals")
 
 
 def stream_vaccine_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """A vaccine probability for each arriving drug purchase, from the saved classifier.
 
@@ -65,13 +78,13 @@ def stream_vaccine_scoring(
         with store.publish() as release:
             svm.fit_calibrated(examples, LINEAR_FEATURES).save(release)
     classifier = svm.Classifier.load(store.latest())
-    catch_up(score_changes(_arriving_changes(spark, data_dir), classifier, store))
-    return store.read("scores")
+    arriving = _arriving_changes(spark, data_dir, files_per_batch)
+    return score_changes(arriving, classifier, store).catch_up().read("scores")
 
 
-def _arriving_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_arrivals(spark, table_path(data_dir, ARCHIVE), TRANSACTION_SCHEMA)
+def _arriving_transactions(spark: SparkSession, data_dir: str, n_files: int) -> DataFrame:
+    return read_arrivals(spark, table_path(data_dir, ARCHIVE), TRANSACTION_SCHEMA, n_files)
 
 
-def _arriving_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_arrivals(spark, table_path(data_dir, FEED), CHANGE_SCHEMA)
+def _arriving_changes(spark: SparkSession, data_dir: str, n_files: int) -> DataFrame:
+    return read_arrivals(spark, table_path(data_dir, FEED), CHANGE_SCHEMA, n_files)

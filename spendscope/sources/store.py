@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -22,9 +23,11 @@ from pyspark.sql.types import StructType
 from spendscope.sources.files import Folder
 from spendscope.workspace import new_folder
 
-MAX_APPENDED_PARTS = 128
+# This many appended parts of one tier are merged into one part of the next.
+PARTS_PER_TIER = 16
 
 _PART = "part"
+_log = logging.getLogger(__name__)
 
 
 class Release:
@@ -81,12 +84,16 @@ class Release:
     ) -> DataFrame:
         """Add rows to a table as a new part, and return that part as stored.
 
-        Once there are `MAX_APPENDED_PARTS`, they are first rewritten as one, through ``compact``.
+        Parts are merged in tiers of `PARTS_PER_TIER`, through ``compact``. So the number of parts,
+        and how often a row is rewritten, both grow with the logarithm of the number of appends.
         """
-        if table in self and len(self._parts(table)) >= MAX_APPENDED_PARTS:
-            self.write(table, compact(self.read(table)) if compact else self.read(table))
-        parts = self._parts(table) if table in self else {}
-        name = uuid.uuid4().hex
+        parts, tier = self._parts(table) if table in self else {}, 0
+        while len(full := [n for n in parts if n.startswith(f"{tier}-")]) >= PARTS_PER_TIER:
+            tier, merged = tier + 1, self.read(table, full)
+            parts = {name: path for name, path in parts.items() if name not in full}
+            parts[_part_name(tier)] = self._store(table, compact(merged) if compact else merged)
+            self._record(table, rows.schema, parts)
+        name = _part_name(tier=0)
         self._record(table, rows.schema, {**parts, name: self._store(table, rows)})
         return self.read(table, [name])
 
@@ -134,12 +141,21 @@ class Release:
         self._tables[table] = {"schema": schema.jsonValue(), "parts": parts}
 
 
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """The ``chosen`` folder, or else a new one in the shared workspace, whose path is logged."""
+    if chosen:
+        return chosen
+    folder = new_folder(spark, "output")
+    _log.warning("No output folder was given, so the output goes to %s", folder)
+    return folder
+
+
 class TableStore:
-    """The tables under ``root``, by default a new folder in the shared workspace."""
+    """The tables under ``root``, by default a new `output_folder`."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.folder = Folder(spark, root or new_folder(spark, "output"))
+        self.folder = Folder(spark, output_folder(spark, root))
 
     def latest(self) -> Release:
         """What was published last. Read tables that must agree from the same release."""
@@ -176,3 +192,7 @@ class TableStore:
         release.number += 1
         yield release
         release.save(f"releases/{release.number:010d}.json")
+
+
+def _part_name(tier: int) -> str:
+    return f"{tier}-{uuid.uuid4().hex}"

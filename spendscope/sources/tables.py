@@ -24,7 +24,11 @@ def read_parquet(spark: SparkSession, path: str, needed: Iterable[str] = ()) ->
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Raw transactions from Parquet. Signing dates stored as text or timestamps become dates."""
-    table = read_parquet(spark, path, TRANSACTION_COLUMNS)
+    return with_signing_date(read_parquet(spark, path, TRANSACTION_COLUMNS))
+
+
+def with_signing_date(table: DataFrame) -> DataFrame:
+    """A table or stream with ``date_signed`` as a date, however it is stored."""
     stored = F.col("date_signed")
     is_text = isinstance(table.schema["date_signed"].dataType, StringType)
     return table.withColumn("date_signed", parse_day(stored) if is_text else stored.cast("date"))

@@ -1,64 +1,79 @@
 """Reading arriving files, and publishing each micro-batch exactly once.
 
-The streaming jobs return a writer that is ready to start. Give it a trigger and start it to run
-continuously, or pass it to `catch_up` to run it from a scheduler. None of them has a watermark,
-because transactions are reported months late and no row may be dropped.
+The streaming functions return a `StreamJob`. Start its writer with a trigger to run it
+continuously, or let it catch up from a scheduler. None of them has a watermark, because
+transactions are reported months late and no row may be dropped.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from spendscope.sources.store import Release, TableStore
-from spendscope.workspace import materialize
+from spendscope.sources.tables import with_signing_date
+
+# A backlog is taken in whole, but this many files at a time, so a stop loses little work.
+FILES_PER_BATCH = 256
 
 
 def read_arrivals(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of the Parquet files that are or will be at ``path``, a folder or a single file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """A stream of the Parquet files that are or will be at ``path``, a folder or a single file.
+
+    Signing dates may be stored as text or timestamps, if the files that are there already say so.
+    """
+    if spark.read.schema(schema).parquet(path).inputFiles():
+        stored = spark.read.parquet(path).schema["date_signed"]
+        schema = StructType([stored if field.name == stored.name else field for field in schema])
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes only folders and globs, so the last segment is written as a glob.
     parent, slash, name = str(path).rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return with_signing_date(reader.parquet(f"{parent}{slash}{{{name}}}"))
 
 
-def publish_batches(
-    stream: DataFrame, store: TableStore, apply: Callable[[Release, DataFrame], None]
-) -> DataStreamWriter:
-    """Let ``apply`` write each micro-batch's new or changed rows into the store's next release.
+@dataclass(frozen=True)
+class StreamJob:
+    """Lets ``apply`` write each micro-batch's new or changed rows into the store's next release.
 
     A release notes the batch that made it. If Spark replays that batch after a stop, it is run for
     the sake of the stream's own state but not applied again.
     """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.latest().notes.get("batch_id", -1):
-            batch.write.format("noop").mode("append").save()
-            return
-        with store.publish() as release:
-            apply(release, batch)
-            release.notes["batch_id"] = batch_id
+    stream: DataFrame
+    store: TableStore
+    apply: Callable[[Release, DataFrame], None]
 
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", store.folder.path("checkpoint"))
-        .foreachBatch(publish)
-    )
+    def writer(self) -> DataStreamWriter:
+        """A writer that needs only a trigger and a start."""
+        return (
+            self.stream.writeStream.outputMode("update")
+            .option("checkpointLocation", self.store.folder.path("checkpoint"))
+            .foreachBatch(self._publish)
+        )
 
+    def catch_up(self) -> Release:
+        """Process everything that has arrived since the last run, and return the result.
 
-def upsert(release: Release, table: str, changed: DataFrame, key: list[str]) -> None:
-    """Replace the rows of ``table`` that have the ``key`` of a changed row, and add the others."""
-    if table in release:
-        changed = materialize(changed)
-        changed = release.read(table).join(changed, key, "left_anti").unionByName(changed)
-    release.write(table, changed)
+        If nothing has ever arrived, the tables are published as an empty batch leaves them.
+        """
+        self.writer().trigger(availableNow=True).start().awaitTermination()
+        if "batch_id" not in self.store.latest().notes:
+            nothing = to_arrow_schema(self.stream.schema).empty_table()
+            self._apply(self.store.spark.createDataFrame(nothing), batch_id=-1)
+        return self.store.latest()
 
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id > self.store.latest().notes.get("batch_id", -1):
+            self._apply(batch, batch_id)
+        else:
+            batch.write.format("noop").mode("append").save()
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived since the last run, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        with self.store.publish() as release:
+            self.apply(release, batch)
+            release.notes["batch_id"] = batch_id

@@ -2,12 +2,12 @@
 
 A correction can come at any time, so what each transaction has contributed is remembered for good.
 That memory is the narrow table ``versions`` rather than Spark's state. A batch adds its own
-versions to it and moves the totals by the difference; neither is recomputed.
+versions to it and moves the totals by the difference; neither is recomputed. The table is laid out
+by ranges of ``txn_id``, so a batch reads only the stretches about its own transactions.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from spendscope.functions.money import spend
 from spendscope.operators.changes import latest_changes
@@ -15,14 +15,15 @@ from spendscope.operators.joins import Lookup
 from spendscope.operators.ledger import row_total
 from spendscope.operators.prepare import clean
 from spendscope.periods import TEST, Period
+from spendscope.sources.deltas import near_ids
 from spendscope.sources.store import Release, TableStore
-from spendscope.streaming.batches import publish_batches
+from spendscope.streaming.batches import StreamJob
 from spendscope.workspace import materialize
 
 
 def maintain_addressable_spend(
     feed: DataFrame, signatures: DataFrame, store: TableStore, period: Period = TEST
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep ``totals``: per contract, the feed's transactions of ``period`` that it could serve.
 
     ``signatures`` is a fixed table of distinct ``contract_name`` and ``addkey``.
@@ -49,23 +50,26 @@ def maintain_addressable_spend(
         )
         release.write("totals", totals)
 
-    return publish_batches(versions, store, apply)
+    return StreamJob(versions, store, apply)
 
 
 def _record_versions(release: Release, arrived: DataFrame) -> DataFrame:
     """Store the versions that take effect. Return them with ``sign`` 1, and those cancelled, -1."""
+    arrived = materialize(arrived)
     if "versions" not in release:
-        return release.append("versions", arrived).withColumn("sign", F.lit(1))
+        return release.append("versions", arrived.orderBy("txn_id")).withColumn("sign", F.lit(1))
 
-    arrived = materialize(arrived)
     touched = Lookup.of_stored(arrived.select("txn_id"))
-    history = touched.join(release.read("versions"), ["txn_id"], "left_semi", ["change_id"])
+    near = near_ids(release.read("versions"), arrived, "txn_id")
+    history = touched.join(near, ["txn_id"], "left_semi", ["change_id"])
     current = materialize(latest_changes(history))
 
     known = current.select("txn_id", F.col("change_id").alias("known"))
     is_newer = F.col("known").isNull() | (F.col("change_id") > F.col("known"))
     newer = arrived.join(known, "txn_id", "left").where(is_newer).drop("known")
-    effective = release.append("versions", newer, compact=latest_changes)
+    effective = release.append(
+        "versions", newer.orderBy("txn_id"), lambda parts: latest_changes(parts).orderBy("txn_id")
+    )
     cancelled = current.join(effective, "txn_id", "left_semi")
     return effective.withColumn("sign", F.lit(1)).unionByName(
         cancelled.withColumn("sign", F.lit(-1))

@@ -21,6 +21,7 @@ from spendscope.sources.delimited import (
     read_lines,
 )
 from spendscope.sources.files import base_name
+from spendscope.streaming.batches import FILES_PER_BATCH
 from spendscope.workspace import small_table
 
 
@@ -31,9 +32,12 @@ class ExportTable:
         self._spark = spark
         self._folder = folder
 
-    def ingest(self, inbox: str, name_of: FileNamer = base_name) -> DataStreamWriter:
+    def ingest(
+        self, inbox: str, name_of: FileNamer = base_name, files_per_batch: int = FILES_PER_BATCH
+    ) -> DataStreamWriter:
         """Append the cleaned and keyed lines of each file that appears under ``inbox``."""
-        lines = clean(read_lines(self._spark.readStream, inbox, EXPORT, name_of))
+        reader = self._spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        lines = clean(read_lines(reader, inbox, EXPORT, name_of))
         return (
             lines.writeStream.format("parquet")
             .partitionBy("status")

@@ -1,20 +1,19 @@
 """Vaccine probabilities for purchases as they are reported."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from spendscope.learning.cohort import DRUG_PURCHASES, Cohort
 from spendscope.learning.svm import Classifier
 from spendscope.operators.joins import Lookup
+from spendscope.sources.deltas import near_ids
 from spendscope.sources.store import Release, TableStore
-from spendscope.streaming.batches import publish_batches
+from spendscope.streaming.batches import StreamJob
 from spendscope.workspace import materialize
 
 
 def score_changes(
     feed: DataFrame, classifier: Classifier, store: TableStore, cohort: Cohort = DRUG_PURCHASES
-) -> DataStreamWriter:
+) -> StreamJob:
     """Append to ``scores`` a linear classifier's probability for each of the cohort's changes.
 
     A change is scored once, however late it is sent again. The table itself tells which ones have
@@ -27,15 +26,14 @@ def score_changes(
         arrived = materialize(batch.distinct())
         if "scores" in release:
             arrived = _not_yet_scored(arrived, release.read("scores"))
-        scored = classifier.with_probability(arrived)
-        release.append("scores", scored.select("change_id", "txn_id", "probability"))
+        scored = classifier.with_probability(arrived).select("change_id", "txn_id", "probability")
+        release.append("scores", scored, compact=lambda parts: parts.orderBy("change_id"))
 
-    return publish_batches(complete.select("change_id", "txn_id", *features), store, apply)
+    return StreamJob(complete.select("change_id", "txn_id", *features), store, apply)
 
 
 def _not_yet_scored(arrived: DataFrame, scores: DataFrame) -> DataFrame:
-    # Ids grow with time, so the lower bound lets the scan skip nearly all earlier scores.
-    oldest = arrived.agg(F.min("change_id")).first()[0]
-    recent = scores.where(F.col("change_id") >= F.lit(oldest))
-    resent = recent.join(Lookup.of_stored(arrived.select("change_id")).hinted, "change_id")
+    # Ids grow with time, so the scan skips nearly all earlier scores.
+    near = near_ids(scores, arrived, "change_id")
+    resent = near.join(Lookup.of_stored(arrived.select("change_id")).hinted, "change_id")
     return arrived.join(resent, "change_id", "left_anti")

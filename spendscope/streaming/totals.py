@@ -1,20 +1,20 @@
 """Running totals over a stream of new transactions.
 
 Spark's state holds one row per group, and each batch is summed before it is shuffled. Only the
-groups that a batch changes are passed on to the stored table.
+groups that a batch changes are written, so the tables are read through `current_rows`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from spendscope.learning.cohort import DRUG_PURCHASES, Cohort
 from spendscope.operators.prepare import clean
+from spendscope.sources.deltas import upsert
 from spendscope.sources.store import TableStore
-from spendscope.streaming.batches import publish_batches, upsert
+from spendscope.streaming.batches import StreamJob
 
 
-def maintain_matrix(transactions: DataFrame, store: TableStore) -> DataStreamWriter:
+def maintain_matrix(transactions: DataFrame, store: TableStore) -> StreamJob:
     """Keep ``matrix``: each contract's keys, with their total and first and last signing date."""
     pair = ["contract_name", "addkey"]
     pairs = (
@@ -27,15 +27,15 @@ def maintain_matrix(transactions: DataFrame, store: TableStore) -> DataStreamWri
             F.max("date_signed").alias("last_date"),
         )
     )
-    return publish_batches(pairs, store, lambda release, new: upsert(release, "matrix", new, pair))
+    return StreamJob(pairs, store, lambda release, new: upsert(release, "matrix", new, pair))
 
 
 def maintain_monthly_spend(
     transactions: DataFrame, store: TableStore, cohort: Cohort = DRUG_PURCHASES
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep ``monthly_spend``: the cohort's rows and spend, and their labelled part, by month."""
     dated = transactions.where(F.col("date_signed").isNotNull())
     months = cohort.spend_by(dated, F.trunc("date_signed", "month").alias("month_start"))
-    return publish_batches(
+    return StreamJob(
         months, store, lambda release, new: upsert(release, "monthly_spend", new, ["month_start"])
     )

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spendscope.schemas import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
@@ -56,6 +57,11 @@ def write_parquet(path, rows, schema=TRANSACTION_SCHEMA):
     return str(path)
 
 
+def stored_rows(folder):
+    """The number of rows in all Parquet files that were ever written under ``folder``."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def write_lines(path, *lines):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("\n".join(lines).encode())
@@ -93,14 +99,40 @@ def physical_plan(table):
 
 @contextmanager
 def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def inspecting_stored_plans(inspect):
+    """Shows ``inspect`` the plan of everything that is checkpointed or written in the block."""
+
+    def after_inspecting(method):
+        def inspected(table, *arguments):
+            inspect(physical_plan(table))
+            return method(table, *arguments)
+
+        return inspected
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", after_inspecting(DataFrame.checkpoint))
+        patch.setattr(DataFrame, "write", property(after_inspecting(DataFrame.write.fget)))
+        yield
+
+
+def assert_plan_scales(plan):
+    """With broadcasts switched off, only shuffled equi-joins and built-in functions may remain."""
+    for unwanted in ("Cartesian", "NestedLoop", "BroadcastExchange", "Python", "MapIn", "GroupsIn"):
+        assert unwanted not in plan
 
 
 @contextmanager

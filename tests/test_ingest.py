@@ -1,11 +1,14 @@
 """The jobs that take in files and changes. The damaged lines are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendscope import cli
 from spendscope.jobs import archive, ingest, portfolio
 from spendscope.periods import Period
 from spendscope.plans import files
+from spendscope.plans.inputs import raw_archive
+from spendscope.plans.portfolios import managed_portfolio
 from spendscope.schemas import CHANGE_SCHEMA, LEGACY_COLUMNS, TRANSACTION_COLUMNS
 from tests.support import (
     EXPORT_HEADER,
@@ -14,6 +17,7 @@ from tests.support import (
     frame,
     rows_of,
     stopped_before_publishing,
+    stored_rows,
     transaction,
     write_lines,
     write_parquet,
@@ -100,6 +104,9 @@ def test_upserts_move_rows_between_years_and_ignore_stragglers(spark, store):
         history = archive.upsert(frame(spark, changes, CHANGE_SCHEMA), store, original)
         return rows_of(history, "txn_id", "dollars_obligated", "outcome")
 
+    def in_years(*years):
+        return [ids(archive.transactions(store.latest(), [year])) for year in years]
+
     new = transaction(9, None, "90", change_id=5)
     assert apply(new, new) == [(1, 5, "kept"), (2, 7, "kept"), (3, 1, "kept"), (9, 90, "inserted")]
     first = store.latest()
@@ -107,17 +114,45 @@ def test_upserts_move_rows_between_years_and_ignore_stragglers(spark, store):
     moved = transaction(1, "2016-01-01", "50", change_id=7)
     with stopped_before_publishing():
         apply(moved)
-    assert ids(store.read("archive", [2015])) == [1]
+    assert in_years(2015) == [[1]]
 
     after = apply(moved, transaction(9, None, "99", change_id=6))
     assert after == [(1, 50, "updated"), (2, 7, "kept"), (3, 1, "kept"), (9, 99, "inserted")]
-    assert (ids(store.read("archive", [2015])), ids(store.read("archive", [2016]))) == ([], [1])
-    assert store.latest().paths("archive", [2012, 2017]) == first.paths("archive", [2012, 2017])
-    assert store.read("archive").columns == list(TRANSACTION_COLUMNS)
+    assert in_years(2015, 2016) == [[], [1]]
+    assert archive.transactions(store.latest()).columns == list(TRANSACTION_COLUMNS)
 
-    assert apply(moved, new, transaction(1, "2015-01-01", "0", change_id=1)) == after
+    stragglers = [moved, new, transaction(1, "2015-01-01", "0", change_id=1)]
+    assert apply(*stragglers) == after
     assert store.latest().number == first.number + 1
 
+    archive.compact(store)
+    assert store.read("changes").isEmpty() and in_years(2015, 2016) == [[], [1]]
+    assert store.latest().paths("base", [2012, 2017]) == first.paths("base", [2012, 2017])
+    assert apply(*stragglers) == after
+
+
+def test_a_hundred_changes_write_a_hundred_rows(spark, sample_dir, store):
+    original = raw_archive(spark, sample_dir)
+    scattered = original.orderBy(F.xxhash64("txn_id")).limit(100)
+    changes = scattered.withColumn("change_id", F.lit(1).cast("long"))
+    archive.upsert(changes.limit(0), store, original)
+    before = stored_rows(store.folder.root)
+    assert archive.upsert(changes, store).where("outcome = 'updated'").count() == 100
+    assert stored_rows(store.folder.root) == before + 100
+
+
+def test_a_report_over_ingested_rows_equals_the_one_from_the_files(spark, exports, store, tmp_path):
+    other_market = export_line(transaction(6, "2017-01-01", "1000"))
+    write_lines(tmp_path / "in" / "unflagged.tsv", other_market)
+    ingest.ingest_export(exports, store)
+    ingested = store.read("transactions")
+    ingested.write.parquet(f"{tmp_path}/keyed/contract_actions.parquet")
+    ingested.drop("addkey").write.parquet(f"{tmp_path}/tokens/contract_actions.parquet")
+
+    expected = rows_of(files.export_to_portfolio_report(spark, exports))
+    assert rows_of(managed_portfolio(spark, f"{tmp_path}/keyed")) == expected == [("A", 0, 14)]
+    assert rows_of(managed_portfolio(spark, f"{tmp_path}/tokens", keep_flags=True)) == expected
+
 
 def test_the_command_line_passes_typed_parameters_on(spark, exports, tmp_path):
     command = ["export_to_portfolio_report", exports, "--test", "FY2015"]

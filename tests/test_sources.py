@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from spendscope.functions.signatures import SIGNATURE
 from spendscope.operators.matrix import with_injected_keys
 from spendscope.schemas import LEGACY_COLUMNS, MissingColumnsError, text_schema
+from spendscope.sources import deltas
 from spendscope.sources.delimited import Layout, read_lines
 from spendscope.sources.extracts import USUAL_HEADER, read_extract
 from spendscope.sources.injections import read_injections
+from spendscope.sources.multiline import read_records
+from spendscope.sources.store import TableStore
 from spendscope.sources.tables import open_cached, read_transactions
 from tests.support import (
     Stopped,
@@ -20,6 +23,7 @@ from tests.support import (
     physical_plan,
     rows_of,
     settings,
+    stored_rows,
     transaction,
     write_lines,
     write_parquet,
@@ -136,11 +140,50 @@ def test_a_large_extract_is_split_over_tasks_and_read_back_exactly(spark, tmp_pa
     write_lines(tmp_path / "small.csv", extract_header(), records[0])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
         extract = read_extract(spark, str(tmp_path))
-        assert "Window" in physical_plan(extract)
+        assert "Union" in physical_plan(extract)
         assert accepted(extract, "row_index", "cd_descofcontreq") == list(enumerate(texts))
         assert rejected(extract) == [("large.csv", '"too","sh\nort"')]
 
 
+@pytest.mark.parametrize("split", ["8k", "128m"])
+def test_a_quote_inside_a_field_is_data_at_every_split_size(spark, tmp_path, split):
+    texts = {10: '5" PIPE', 500: '"two\nlines"', 700: 'A ""B'}
+    records = [extract_record(str(n), cd_descofcontreq=texts.get(n, "BOLT")) for n in range(1000)]
+    path = write_lines(tmp_path / "pipes.csv", extract_header(), *records)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split}):
+        found = accepted(read_extract(spark, path), "row_index", "cd_descofcontreq")
+    assert found == [(n, texts.get(n, "BOLT").strip('"')) for n in range(1000)]
+
+
+@pytest.mark.parametrize("split", ["64", "1k"])
+def test_even_broken_quoting_gives_the_same_records_at_every_split_size(spark, tmp_path, split):
+    chance = random.Random(9)
+    for name in "ab":
+        write_lines(tmp_path / name, "".join(chance.choices('aab,,"\n', k=3000)))
+
+    def records():
+        return rows_of(read_records(spark, str(tmp_path), 50, "\n", 40), "file", "place", "damaged")
+
+    whole = [text for *_, text in records()]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split}):
+        assert [text for *_, text in records()] == whole
+
+
+@pytest.mark.parametrize("split", ["1k", "128m"])
+def test_a_quote_that_is_never_closed_gathers_no_large_record(spark, tmp_path, split):
+    lines = ['1,"open', *(f"{n},plain" for n in range(2, 600))]
+    path = write_lines(tmp_path / "open.csv", "0,fine", *lines)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split}):
+        records = rows_of(read_records(spark, path, 2, "\n", max_chars=2000), "place", "damaged")
+    assert [text for _, text in records] == [None, *lines]
+
+
+def test_a_leading_header_without_any_known_name_is_refused(spark, tmp_path):
+    header = extract_header(EXTRACT_FIELDS[::-1]).upper()
+    with pytest.raises(MissingColumnsError, match="shouted.csv lacks the columns"):
+        read_extract(spark, write_lines(tmp_path / "shouted.csv", "", header, extract_record("1")))
+
+
 def test_injections_are_matched_by_name_and_need_no_key(spark, tmp_path):
     header = ",".join([*reversed(SIGNATURE), "note", "contract_name"])
     path = write_lines(tmp_path / "extra.csv", header, 'FG,MB,VO,WO,SBG,"",0610,why,A')
@@ -183,6 +226,30 @@ def test_replacing_parts_leaves_the_others_in_place(spark, store):
         store.read("letters")
 
 
+def test_upserts_write_what_changed_and_merge_it_in_tiers(spark, store, monkeypatch):
+    monkeypatch.setattr("spendscope.sources.store.PARTS_PER_TIER", 3)
+    for batch in range(11):
+        changed = spark.range(10 * batch, 10 * batch + 20).withColumn("batch", F.lit(batch))
+        with store.publish() as release:
+            deltas.upsert(release, "numbers", changed.coalesce(1), ["id"])
+    current = deltas.current_rows(store.latest(), "numbers")
+    assert rows_of(current) == [(n, min(n // 10, 10)) for n in range(120)]
+    assert len(store.latest().paths("numbers")) == 3
+    assert stored_rows(store.folder.root) == 11 * 20 + 3 * 40 + 100
+
+
+def test_the_ranges_about_wanted_ids_reach_the_scan(spark, tmp_path):
+    spark.range(100_000).write.parquet(str(tmp_path / "ids"))
+    stored = spark.read.parquet(str(tmp_path / "ids"))
+    near = deltas.near_ids(stored, spark.range(7, 100_000, 1000), "id")
+    assert rows_of(near) == [(n,) for n in range(7, 100_000, 1000)]
+    assert "PushedFilters: [Or(" in physical_plan(near)
+
+
+def test_the_caller_is_told_where_an_unnamed_output_goes(spark, caplog):
+    assert TableStore(spark).folder.root in caplog.text
+
+
 def test_only_replaced_folders_count_as_superseded(spark, store):
     assert store.superseded() == []
     with store.publish() as first:

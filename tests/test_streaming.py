@@ -1,5 +1,6 @@
 """Streams fed file by file, with stops in between, must end where one batch would."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,8 +21,10 @@ from tests.support import (
     assert_matches_sql,
     columns,
     export_line,
+    frame,
     rows_of,
     stopped_before_publishing,
+    stored_rows,
     transaction,
     write_lines,
     write_parquet,
@@ -73,7 +76,7 @@ def test_running_totals_survive_stops(spark, awkward_dir, tmp_path, name):
 
 
 def test_corrections_cancel_versions_of_earlier_batches(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("spendscope.sources.store.MAX_APPENDED_PARTS", 2)
+    monkeypatch.setattr("spendscope.sources.store.PARTS_PER_TIER", 2)
     archive = "contract_actions.parquet"
     (tmp_path / archive).write_bytes((Path(awkward_dir) / archive).read_bytes())
     query = streams.stream_addressable_spend
@@ -82,6 +85,36 @@ def test_corrections_cancel_versions_of_earlier_batches(spark, awkward_dir, tmp_
     assert any(row.addressable_rows for row in result.collect())
 
 
+def test_a_backlog_comes_in_bounded_batches_that_write_only_changed_pairs(spark, store, tmp_path):
+    inbox = tmp_path / "contract_actions.parquet"
+    write_parquet(inbox / "0.parquet", [transaction(n, contract=f"C{n}") for n in range(500)])
+    for n in (1, 2):
+        write_parquet(inbox / f"{n}.parquet", [transaction(-n, contract="C7")])
+    matrix = streams.stream_master_matrix(spark, str(tmp_path), store.folder.root, 1)
+    assert matrix.count() == 500
+    assert rows_of(matrix.where("total > 1"), "contract_name", "total") == [("C7", 3)]
+    assert (store.latest().number, stored_rows(store.folder.root)) == (3, 502)
+
+
+def test_an_empty_inbox_gives_empty_tables_and_text_dates_are_read(spark, store, tmp_path):
+    inbox = tmp_path / "contract_actions.parquet"
+    inbox.mkdir()
+    assert streams.stream_monthly_vaccine_spend(spark, str(tmp_path)).isEmpty()
+    empty = streams.stream_master_matrix(spark, str(tmp_path), store.folder.root)
+    assert empty.isEmpty()
+
+    rows = frame(spark, [transaction(1, "2016-09-30", contract="A", official_bic_contract="A")])
+    as_text = rows.withColumn("date_signed", rows.date_signed.cast("string"))
+    as_text.write.mode("append").parquet(str(inbox))
+    matrix = streams.stream_master_matrix(spark, str(tmp_path), store.folder.root)
+    assert matrix.dtypes == empty.dtypes
+    assert rows_of(matrix, "total", "last_date") == [(1, date(2016, 9, 30))]
+
+    (tmp_path / "action_feed.parquet").mkdir()
+    assert rows_of(streams.stream_addressable_spend(spark, str(tmp_path))) == [("A", 0, 0)]
+    assert streams.stream_vaccine_scoring(spark, str(tmp_path)).isEmpty()
+
+
 def test_each_change_is_scored_once_by_the_saved_classifier(spark, store, tmp_path):
     weights = columns(spark, fold=[NO_FOLD], feature=["vendor_name"], level=["V"], weight=[50.0])
     model = AdditiveModel(LevelTable.of_stored(weights, ["vendor_name"]), {NO_FOLD: 0.0})
