@@ -8,6 +8,7 @@ from spendscope.functions.signatures import SIGNATURE
 from spendscope.operators.graphs import nearest_roots
 from spendscope.operators.joins import Lookup
 from spendscope.periods import TEST, TRAINING, Period
+from spendscope.workspace import materialize
 
 # How the identifier of a schedule award begins, as a regular expression.
 SCHEDULE_PATTERN = "^GS..[FKQT]"
@@ -79,13 +80,15 @@ def award_closure(transactions: DataFrame, pattern: str) -> DataFrame:
     ``depth`` is the fewest parent links up to a matching identifier, ``root_piid`` the first of
     those at that depth, and ``obligations`` the spend under the identifier itself.
 
-    Most awards are nobody's parent. So the repeated search runs over the parents alone, and all
-    other awards then take one step up to them.
+    The transactions are read once, and summed per award and parent. Most awards are nobody's
+    parent, so the repeated search runs over the parents alone, and all other awards then take one
+    step up to them.
     """
     piid = F.col("piid")
-    parents = _rooted_parents(transactions, pattern)
+    links = materialize(transactions.groupBy(AWARD, PARENT).agg(spend().alias("dollars_obligated")))
+    parents = _rooted_parents(links, pattern)
     via_parent = parents.narrowed(lambda table: table.withColumnRenamed("node", PARENT)).join(
-        transactions.where(F.col(AWARD).isNotNull()), [PARENT], spread_by=["txn_id"]
+        links.where(F.col(AWARD).isNotNull()), [PARENT], spread_by=[AWARD]
     )
     sightings = via_parent.select(
         F.col(AWARD).alias("piid"), (F.col("depth") + 1).alias("depth"), "root", "dollars_obligated"
@@ -107,16 +110,14 @@ def award_closure(transactions: DataFrame, pattern: str) -> DataFrame:
     )
 
 
-def _rooted_parents(transactions: DataFrame, pattern: str) -> Lookup:
+def _rooted_parents(links: DataFrame, pattern: str) -> Lookup:
     """``node``, ``depth`` and ``root`` of the parent identifiers that are or reach a root."""
     node, parent = F.col("node"), F.col(PARENT)
-    parents = Lookup.of(transactions.select(parent.alias("node")).distinct())
-    links = transactions.where(parent.isNotNull()).select(
-        "txn_id", F.col(AWARD).alias("node"), parent.alias("ancestor")
-    )
+    parents = Lookup.of(links.select(parent.alias("node")).distinct())
+    upward = links.where(parent.isNotNull()).select(AWARD, PARENT).toDF("node", "ancestor")
     inner_links = (
         parents.narrowed(lambda table: table.where(~node.rlike(pattern)))
-        .join(links, ["node"], "left_semi", spread_by=["txn_id"])
+        .join(upward, ["node"], "left_semi", spread_by=["ancestor"])
         .withColumn("is_root", F.col("ancestor").rlike(pattern))
     )
     roots = parents.table.where(node.rlike(pattern)).withColumns({"depth": F.lit(0), "root": node})

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.money import spend
 from spendscope.operators.graphs import connected_components
 from spendscope.operators.ledger import build_ledger, is_served, with_market
+from spendscope.operators.similar_sets import similar_pairs
 from spendscope.periods import TEST, TRAINING, Period
 from spendscope.workspace import materialize, small_table
 
@@ -40,14 +41,10 @@ def overlap_clusters(
     A cluster is named after its first contract. A contract without such an overlap is its own.
     """
     named = training.of(transactions).where(F.col("contract_name").isNotNull())
-    signatures = materialize(named.select("contract_name", "addkey").distinct())
-    is_link = (
-        F.col("shared_keys") * min_jaccard.denominator >= F.col("all_keys") * min_jaccard.numerator
-    )
-    pairs = _sharing_pairs(signatures.dropna().withColumn("market", F.lit(0)))
+    signatures = materialize(named.selectExpr("contract_name AS name", "addkey AS item").distinct())
     members = connected_components(
-        signatures.select(F.col("contract_name").alias("node")).distinct(),
-        pairs.where(is_link).select(F.col("contract_a").alias("a"), F.col("contract_b").alias("b")),
+        signatures.select(F.col("name").alias("node")).distinct(),
+        similar_pairs(signatures.dropna(), min_jaccard),
     )
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_name"), F.count("*").alias("cluster_size")

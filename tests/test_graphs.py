@@ -3,15 +3,25 @@
 import random
 from bisect import bisect_left, bisect_right
 from decimal import Decimal
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from spendscope.operators import graphs, overlap, sketches
+from spendscope.operators import graphs, overlap, similar_sets, sketches
 from spendscope.operators.awards import award_closure
 from spendscope.operators.prepare import clean
-from tests.support import columns, frame, in_order, rows_of, transaction
+from spendscope.plans.schedules import dependent_award_closure
+from tests.support import (
+    columns,
+    frame,
+    in_order,
+    inspecting_stored_plans,
+    physical_plan,
+    rows_of,
+    transaction,
+)
 
 
 def breadth_first(links, roots):
@@ -56,6 +66,39 @@ def test_a_long_chain_is_climbed_in_few_passes(spark, monkeypatch):
     assert len(passes) <= 9
 
 
+def test_the_closure_reads_the_archive_once(spark, awkward_dir):
+    plans = []
+    with inspecting_stored_plans(plans.append):
+        plans.append(physical_plan(dependent_award_closure(spark, awkward_dir)))
+    assert "".join(plans).count("FileScan") == 1
+
+
+def set_members(spark, sets):
+    names, items = zip(*((name, item) for name, own in enumerate(sets) for item in own))
+    return columns(spark, name=names, item=items)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(2, 3)])
+def test_similar_sets_are_those_of_all_pairs(spark, threshold):
+    chance = random.Random(7)
+    sizes = chance.choices([1, 2, 5, 12, 40], k=250)
+    sets = [{int(chance.paretovariate(0.6)) for _ in range(size)} for size in sizes]
+    expected = [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+    ]
+    found = similar_sets.similar_pairs(set_members(spark, sets), threshold).collect()
+    assert in_order(map(sorted, found)) == expected
+
+
+@pytest.mark.parametrize("n_sets", [1000, 4000])
+def test_an_item_in_every_set_makes_no_candidates(spark, n_sets):
+    twins = [{-1, *range(n // 2 * 3, n // 2 * 3 + 3)} for n in range(n_sets)]
+    ranked = similar_sets.rank_items(set_members(spark, twins))
+    assert similar_sets.candidate_pairs(ranked, Fraction(1, 5)).count() == n_sets // 2
+
+
 def test_components_follow_chains_and_stars(spark):
     edges = [(n, n + 1) for n in range(59)] + [(100, n) for n in range(101, 160)] + [(200, 200)]
     nodes = [*range(60), *range(100, 160), 200, 300]
