@@ -14,7 +14,7 @@ from spendscope.functions.constants import value_for
 from spendscope.workspace import bytes_setting, materialize, shuffle_partitions
 
 # Spark's own broadcast threshold is low because it applies to estimates. A measured table may be
-# this large, unless the session allows more or has switched broadcasts off.
+# this large, unless the session sets a threshold of its own.
 MEASURED_BROADCAST_BYTES = 64 * 2**20
 # At most this many keys are salted, so a key that is not holds under 0.1% of the rows.
 MAX_SALTED_KEYS = 1000
@@ -22,6 +22,7 @@ MAX_SALTED_KEYS = 1000
 SALTS_PER_PARTITION = 64
 
 _BYTES_PER_FIELD = 16
+_THRESHOLD_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 
 @dataclass(frozen=True)
@@ -127,5 +128,6 @@ def _measures(table: DataFrame) -> list[Column]:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    threshold = bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
-    return -1 if threshold <= 0 else max(threshold, MEASURED_BROADCAST_BYTES)
+    if spark.conf.get(_THRESHOLD_SETTING, None) is None:
+        return MEASURED_BROADCAST_BYTES
+    return bytes_setting(spark, _THRESHOLD_SETTING)

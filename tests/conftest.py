@@ -6,7 +6,7 @@ import pytest
 from spendscope.session import open_session
 from spendscope.sources.store import TableStore
 from tests.awkward_tables import write_awkward_tables
-from tests.support import settings
+from tests.support import assert_plan_scales, inspecting_stored_plans, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -48,8 +48,11 @@ def sample_results(request, spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def awkward_results(request, spark, awkward_dir):
-    """The same on the awkward tables, with the joins that large tables would get."""
-    with settings(spark, NO_BROADCASTS):
+    """The same on the awkward tables, with the joins that large tables would get.
+
+    A query fails here if any table that it stores on the way has a plan that does not scale.
+    """
+    with settings(spark, NO_BROADCASTS), inspecting_stored_plans(assert_plan_scales):
         return run_side_by_side(request, spark, awkward_dir)
 
 

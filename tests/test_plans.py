@@ -9,7 +9,7 @@ import pytest
 from spendscope.cli import all_queries
 from spendscope.periods import TEST, TRAINING, Period
 from spendscope.plans import files, signatures, signatures_sql
-from tests.support import assert_matches_sql, database, physical_plan
+from tests.support import assert_matches_sql, assert_plan_scales, database, physical_plan
 
 
 def statement_of(query):
@@ -41,8 +41,7 @@ def test_query_matches_its_statement_on_the_sample(query, sample_results, sample
 def test_query_matches_its_statement_on_awkward_rows(query, awkward_results, awkward_dir):
     result = awkward_results[query].result()
     assert_matches_sql(result, statement_of(query), awkward_dir)
-    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange", "Python"):
-        assert unwanted not in physical_plan(result)
+    assert_plan_scales(physical_plan(result))
 
 
 @pytest.mark.parametrize("query", MOVED, ids=lambda query: query.func.__name__)

@@ -53,6 +53,13 @@ def test_a_table_is_broadcast_only_if_it_measures_small(spark, skewed, keyed):
     assert "Broadcast" not in physical_plan(Lookup.of_stored(wide).join(skewed, ["key"]))
 
 
+def test_a_threshold_that_the_session_sets_is_honoured(spark, keyed):
+    lookup = Lookup.of_stored(keyed)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert not lookup.is_small
+    assert lookup.is_small
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_positions_and_running_totals_continue_across_partitions(spark):
     rows = spark.range(1000).withColumn("value", F.col("id") * 337 % 1000)
