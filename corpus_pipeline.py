@@ -7,7 +7,6 @@ table passes through as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendscope.llm import exact_dedup, packing, secret_scan, simhash
 from spendscope.llm.language import LanguageIdentifier
