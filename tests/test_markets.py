@@ -108,7 +108,7 @@ def test_the_report_is_as_worked_out_by_hand(query, sample_results):
 def test_a_threshold_drops_the_signatures_below_it(spark, sample_dir):
     """Of the eight test purchases, x and y have a quarter each, and z an eighth."""
     swept = market_by_threshold(cleaned_archive(spark, sample_dir), [125_000, 250_000, 250_001])
-    assert rows_of(swept, "contract_name", "min_per_million", "kept_keys", "addressable_market") == [
+    assert rows_of(swept) == [
         ("A", 125_000, 2, 15),
         ("A", 250_000, 2, 15),
         ("A", 250_001, 0, 0),
