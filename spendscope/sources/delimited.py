@@ -114,7 +114,8 @@ def _split_quoted(line: Column, layout: Layout) -> tuple[Column, dict[str, Colum
         "sep": layout.separator,
         "columnNameOfCorruptRecord": "_damaged",
         # By default two backslashes would shrink to one; here only the one before a quote counts.
-        "charToEscapeQuoteEscaping": "\0",
+        # The option cannot be switched off, so it gets the one character that no line contains.
+        "charToEscapeQuoteEscaping": "\n",
     }
     as_text = ", ".join(f"`{name}` string" for name in [*names, "_damaged"])
     parsed = F.col("parsed")

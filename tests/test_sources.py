@@ -55,6 +55,7 @@ def test_quoted_lines_keep_their_text_as_written(spark, tmp_path):
         '1,"",NA': ("1", None, "NA"),
         '2,"C:\\\\dir\\x",5" wide': ("2", "C:\\\\dir\\x", '5" wide'),
         "3,one\rline,商会": ("3", "one\rline", "商会"),
+        '4,"\0\\"","end\\""': ("4", '\0"', 'end"'),
     }
     path = write_lines(tmp_path / "a b+c%.csv", "a,b,c", *cases, "", "4,5", "6,7,8,", "a,b")
     lines = read_lines(spark.read, path, Layout(THREE_FIELDS, ",", quoted=True))
