@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -46,26 +47,26 @@ _READERS = {
 }
 
 
-def all_queries() -> dict[str, Callable]:
-    """Every ready-made query by its name."""
+def all_queries(modules: Iterable[ModuleType] = PLAN_MODULES) -> dict[str, Callable]:
+    """Every ready-made query of the ``modules`` by its name."""
     return {
         name: function
-        for module in PLAN_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Iterable[ModuleType] = PLAN_MODULES) -> argparse.ArgumentParser:
     """A parser whose subcommands mirror the queries' parameters."""
     parser = argparse.ArgumentParser(
         "spendscope",
-        description="Run a procurement query on Spark.",
+        description="Run a ready-made query on Spark.",
         epilog="Write a period as FY2017, FY2014..FY2016 or 2013-10-01..2016-09-30.",
     )
     parser.add_argument("--master", help="Spark master; by default the one spark-submit names")
     commands = parser.add_subparsers(required=True, metavar="query")
-    for name, query in all_queries().items():
+    for name, query in all_queries(modules).items():
         text = inspect.getdoc(query)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(query=query)
@@ -91,8 +92,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=50)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Iterable[ModuleType] = PLAN_MODULES) -> None:
+    arguments = build_parser(modules).parse_args(argv)
     with open_session(arguments.master) as spark:
         run(spark, arguments)
 
