@@ -57,7 +57,7 @@ def mark_possible_repeats(hashes: DataFrame, column: str, n_blocks: int) -> Data
             ),
         }
     )
-    probed = _counted_twice(placed).join(placed, ["block"])
+    probed = _counted_twice(placed).join_few(placed, ["block"])
     may_repeat = F.col("twice").bitwiseAND(F.col("ones")).eqNullSafe(F.col("ones"))
     return probed.select(*hashes.columns, may_repeat.alias("may_repeat"))
 

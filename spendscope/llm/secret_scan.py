@@ -6,7 +6,6 @@ that the index returns for that query. A rule with no mandatory trigram runs on
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,22 +100,24 @@ def redact_secrets(
 
 def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
     """Each whole ``row`` with its ``spans``."""
-    queries = {f"rule_{n}": trigrams.query_for(rule.pattern) for n, rule in enumerate(rules)}
-    indexed = {name: query for name, query in queries.items() if query != trigrams.EVERY_TEXT}
+    queries = {rule: trigrams.query_for(rule.pattern) for rule in rules}
+    indexed = {rule: query for rule, query in queries.items() if query != trigrams.EVERY_TEXT}
     rows = docs.select(*trigrams.posting_place("doc_id"), F.struct("*").alias("row"))
     if indexed:
         if index is None:
-            wanted = reduce(set.union, (query.trigrams for query in indexed.values()))
-            index = trigrams.build_index(docs, wanted)
-        rows = SideTable.of(trigrams.search(index, indexed)).join(
-            rows.withColumn("task", F.spark_partition_id()), ["block"], spread_by=["bit", "task"]
+            index = trigrams.build_index(docs, trigrams.trigrams_of(indexed.values()))
+        candidates = SideTable.of(trigrams.search(index, list(indexed.values())))
+        rows = candidates.join_few(
+            rows.withColumn("task", F.spark_partition_id()), ["block", "bit"], spread_by=["task"]
         )
 
-    found = []
-    for number, (name, rule) in enumerate(zip(queries, rules)):
-        is_candidate = F.col(name).bitwiseAND(F.col("bit")) != 0 if name in indexed else F.lit(True)
-        spans = _verified_spans(or_empty("row.text"), rule, number)
-        found.append(F.when(is_candidate, spans).otherwise(F.array()))
+    is_candidate = {rule: F.substring("hits", n, 1) == "1" for n, rule in enumerate(indexed, 1)}
+    found = (
+        F.when(
+            is_candidate.get(rule, F.lit(True)), _verified_spans(or_empty("row.text"), rule, number)
+        ).otherwise(F.array())
+        for number, rule in enumerate(rules)
+    )
     spans = F.transform(
         F.sort_array(F.concat(*found)),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),

@@ -92,7 +92,7 @@ def link_fingerprints(
         links.append(_verify(crowded.join(entries, ["bucket"], "left_anti"), max_distance))
         if not crowded.n_rows:
             return reduce(DataFrame.union, links)
-        members = materialize(crowded.join(entries, ["bucket"], "inner"))
+        members = materialize(crowded.join_few(entries, ["bucket"], "inner"))
         masks = F.array(*crowded.table.drop("bucket").columns)
 
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.llm.columns import single_bit
 from spendscope.operators.joins import Lookup
-from spendscope.workspace import new_folder, shuffle_partitions
+from spendscope.workspace import new_folder
 
 BROADCAST_SETTING = "spark.spendscope.llm.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_TASK = 4 * 2**20
+_KEYS_PER_BLOCK = 4
+_MEASURED_BLOCK_BYTES = 32
 
 
 class SideTable(Lookup):
@@ -28,14 +32,41 @@ class SideTable(Lookup):
         stored = super().of(table)
         return replace(stored, table=stored.table.coalesce(1 + stored.n_bytes // _BYTES_PER_TASK))
 
-    def spread(self) -> DataFrame:
-        """The rows dealt over all tasks, for work that is heavy although the table is small."""
-        return self.table.repartition(shuffle_partitions(self.table.sparkSession))
-
     @property
     def is_small(self) -> bool:
-        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.n_bytes <= int(limit)
+        return self.n_bytes <= self._limit
+
+    def join_few(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        how: str = "left",
+        spread_by: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """A left or inner `join` in which most ``rows`` have no match, and so need not move.
+
+        If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead,
+        with no more blocks than the bound allows. Only the rows that it lets through are shuffled.
+        """
+        n_blocks = min(1 + self.n_rows // _KEYS_PER_BLOCK, self._limit // _MEASURED_BLOCK_BYTES)
+        if self.is_small or n_blocks < 1:
+            return self.join(rows, on, how, spread_by)
+        key = F.xxhash64(*(F.col(name).cast(self.table.schema[name].dataType) for name in on))
+        block = F.pmod(key, F.lit(n_blocks)).alias("_block")
+        bits = sum(single_bit(21 * n + F.pmod(F.xxhash64(key, F.lit(n)), 21)) for n in range(3))
+        sieve = SideTable.of(self.table.groupBy(block).agg(F.bit_or(bits).alias("_bits")))
+        probed = sieve.join(rows.select("*", block), ["_block"])
+        may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        joined = self.join(probed.where(may_match).select(*rows.columns), on, how, spread_by)
+        if how == "inner":
+            return joined
+        others = probed.where(~may_match).select(*rows.columns)
+        return joined.unionByName(others, allowMissingColumns=True)
+
+    @property
+    def _limit(self) -> int:
+        settings = self.table.sparkSession.conf
+        return int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def write_aside(rows: DataFrame, purpose: str) -> DataFrame:
@@ -55,7 +86,7 @@ def keep_one_per_group(docs: DataFrame, members: DataFrame, largest_id: bool) ->
     row_key = [F.xxhash64("doc_id").alias("id_hash"), "text_hash"]
     groups = SideTable.of(members.select(*row_key, "group").distinct())
     whole = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    marked = groups.join(
+    marked = groups.join_few(
         whole.select(*row_key, "doc_id", "row", F.spark_partition_id().alias("task")),
         ["id_hash", "text_hash"],
         spread_by=["task"],

@@ -8,9 +8,8 @@ case, so one index serves patterns that mind case and patterns that do not.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from re import _parser as syntax
 
 from pyspark.sql import Column, DataFrame
@@ -34,21 +33,15 @@ class Query:
     needs_all: bool
     terms: tuple[str | Query, ...]
 
-    @property
-    def trigrams(self) -> set[str]:
-        """Every trigram that the query mentions."""
-        nested = ({term} if isinstance(term, str) else term.trigrams for term in self.terms)
-        return set().union(*nested)
-
-    def evaluate(self, postings: Column) -> Column:
-        """Intersect and unite the bitmaps that the map ``postings`` has for the trigrams."""
+    def as_sql(self, postings: str) -> str:
+        """Intersects and unites the bitmaps that the map ``postings`` has for the trigrams."""
         bitmaps = (
-            F.zeroifnull(postings[term]) if isinstance(term, str) else term.evaluate(postings)
+            term.as_sql(postings)
+            if isinstance(term, Query)
+            else f"coalesce({postings}[string(X'{term.encode().hex()}')], 0L)"
             for term in self.terms
         )
-        if self.needs_all:
-            return reduce(lambda a, b: a.bitwiseAND(b), bitmaps, F.lit(-1).cast("long"))
-        return reduce(lambda a, b: a.bitwiseOR(b), bitmaps)
+        return f"({(' & ' if self.needs_all else ' | ').join(bitmaps) or '-1L'})"
 
 
 EVERY_TEXT = Query(True, ())
@@ -97,14 +90,26 @@ def build_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> Dat
     return occurrences.groupBy("trigram", "block").agg(F.bit_or("bit").alias("docs"))
 
 
-def search(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
-    """Per ``block`` with any candidate, one bitmap column of candidates for each named query."""
-    wanted = sorted(set().union(*(query.trigrams for query in queries.values())))
+def search(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
+    """The ``block`` and ``bit`` of each candidate, and ``hits``: a 0 or 1 for each query."""
+    wanted = F.col("trigram").isin(sorted(trigrams_of(queries)))
     postings = F.map_from_entries(F.collect_list(F.struct("trigram", "docs"))).alias("postings")
-    blocks = index.where(F.col("trigram").isin(wanted)).groupBy("block").agg(postings)
-    bitmaps = (query.evaluate(F.col("postings")).alias(name) for name, query in queries.items())
-    has_candidate = F.exists(F.array(*queries), lambda bitmap: bitmap != 0)
-    return blocks.select("block", *bitmaps).where(has_candidate)
+    bitmaps = ", ".join(query.as_sql("postings") for query in queries)
+    return (
+        index.where(wanted)
+        .groupBy("block")
+        .agg(postings)
+        .selectExpr("block", f"array({bitmaps}) AS bitmaps")
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .selectExpr("*", "concat_ws('', transform(bitmaps, b -> string(getbit(b, place)))) AS hits")
+        .where(F.col("hits").contains("1"))
+        .select("block", single_bit(F.col("place")).alias("bit"), "hits")
+    )
+
+
+def trigrams_of(terms: Iterable[str | Query]) -> set[str]:
+    """Every trigram that some queries mention."""
+    return set().union(*({t} if isinstance(t, str) else trigrams_of(t.terms) for t in terms))
 
 
 def _all_of(terms: Iterable[str | Query]) -> Query:

@@ -142,15 +142,15 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         F.sha1(payload).alias("payload_digest"),
         F.xxhash64(payload).alias("second_hash"),
     )
-    last = F.max(F.struct("page_id", "url"))
+    response = F.struct(page_id.alias("refers_to"), F.col("url").alias("refers_to_url"))
     responses = (
         described.where(F.col("payload_bytes") >= min_revisit_bytes)
         .groupBy(*same_payload)
-        .agg(last["page_id"].alias("refers_to"), last["url"].alias("refers_to_url"), F.count("*"))
-        .where(F.col("count(1)") > 1)
-        .drop("count(1)")
+        .agg(F.count("*").alias("n"), F.max(response).alias("response"))
+        .where("n > 1")
+        .select(*same_payload, "response.*")
     )
-    joined = SideTable.of(responses).join(described, same_payload, spread_by=["page_id", "url"])
+    joined = SideTable.of(responses).join_few(described, same_payload, spread_by=["page_id", "url"])
     is_revisit = F.col("refers_to").isNotNull() & ~page_id.eqNullSafe(F.col("refers_to"))
     return joined.withColumns(
         {

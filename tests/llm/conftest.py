@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendscope.llm.tables import BROADCAST_SETTING
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -12,13 +13,13 @@ def sample_docs(sample_dir):
 
 @pytest.fixture
 def shuffled_joins(spark, without_broadcasts):
-    """Makes every side table take the way that a large one would."""
-    spark.conf.set(BROADCAST_SETTING, "-1")
-    yield
-    spark.conf.unset(BROADCAST_SETTING)
+    """Makes every side table take the way that it would if nothing could be broadcast."""
+    with settings(spark, {BROADCAST_SETTING: "-1"}):
+        yield
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_join(request):
-    if request.param == "shuffled":
-        request.getfixturevalue("shuffled_joins")
+@pytest.fixture(params=["1000000", "32"], ids=["broadcast", "sifted"])
+def either_join(spark, request):
+    """Side tables are broadcast, or else only a Bloom filter of one block may be."""
+    with settings(spark, {BROADCAST_SETTING: request.param}):
+        yield

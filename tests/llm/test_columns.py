@@ -1,12 +1,14 @@
 import random
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendscope.llm.columns import lower_ascii, or_empty, running
+from spendscope.llm.tables import BROADCAST_SETTING, SideTable
 from spendscope.llm.union_find import union_find
 from tests.llm import corpora
-from tests.support import columns, rows_of
+from tests.support import columns, rows_of, settings
 
 
 def test_only_ascii_letters_are_lower_cased(spark):
@@ -21,6 +23,22 @@ def test_running_totals_carry_across_blocks(spark):
     assert [row[0] for row in totals.collect()] == [list(accumulate(a, initial=0)) for a in arrays]
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_few_rows_without_a_match_are_shuffled_to_a_large_table(spark, monkeypatch, how):
+    rows, table = spark.range(50_000), spark.range(0, 50_000, 50).selectExpr("int(id) id", "1 one")
+    n_shuffled, join = [], SideTable.join
+
+    def counting(side, joined, *arguments):
+        n_shuffled.append(0 if side.is_small else joined.count())
+        return join(side, joined, *arguments)
+
+    monkeypatch.setattr(SideTable, "join", counting)
+    with settings(spark, {BROADCAST_SETTING: "10000"}):
+        found = SideTable.of(table).join_few(rows, ["id"], how)
+    assert rows_of(found) == rows_of(rows.join(table, "id", how))
+    assert 1000 <= sum(n_shuffled) < 2000
+
+
 def test_union_find_joins_chains_stars_and_cycles(spark):
     chain = random.Random(1).sample(range(100, 140), 40)
     links = [*zip(chain, chain[1:]), *((9, leaf) for leaf in range(9)), (50, 51), (51, 50), (7, 7)]

@@ -80,8 +80,8 @@ def test_published_formats_are_found_through_a_full_index(spark):
 
 def test_the_index_returns_only_documents_with_all_trigrams(spark):
     docs = documents(spark, ["my API_KEY", "api and key", "apikey", "nothing"], [0, 1, 2, 64])
-    found = trigrams.search(trigrams.build_index(docs), {"hits": trigrams.query_for("api_?key")})
-    assert rows_of(found) == [(0, 0b101)]
+    found = trigrams.search(trigrams.build_index(docs), [trigrams.query_for("api_?key")])
+    assert rows_of(found) == [(0, 1 << 0, "1"), (0, 1 << 2, "1")]
 
 
 def test_only_the_hex_rule_scans_everything():
