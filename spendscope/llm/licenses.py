@@ -11,8 +11,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,6 +35,7 @@ _DECISIVE = frozenset(
 )
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+")
 _MAX_GAP_WORDS = 8
+_SHORT_WORDS = 16
 _FINDINGS = pa.list_(
     pa.struct(
         {
@@ -80,6 +82,8 @@ def find_licenses(
     Texts of any length are searched whole. A null or empty text has no findings, and repeated rows
     each get their own.
     """
+    if min(len(_words(template.text)) for template in templates) < 2:
+        raise ValueError("a template needs at least two words")
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def licenses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -87,8 +91,13 @@ def find_licenses(
         for texts in batches:
             yield pa.array([scanner.scan(text.as_py() or "") for text in texts], _FINDINGS)
 
-    candidate = F.when(F.lower("text").rlike(_telltale_pattern(templates)), F.col("text"))
-    return docs.select("doc_id", licenses(candidate).alias("findings"))
+    has = F.col("lowered").contains
+    is_candidate = reduce(or_, (has(one) & has(other) for one, other in _telltale_pairs(templates)))
+    return (
+        docs.select("doc_id", "text", F.lower("text").alias("lowered"))
+        .select("doc_id", F.when(is_candidate, F.col("text")).alias("candidate"))
+        .select("doc_id", licenses("candidate").alias("findings"))
+    )
 
 
 class _Scanner:
@@ -197,7 +206,7 @@ def _aligned_span(wording: Words, block: Words) -> tuple[int, int]:
 
 def _changes_meaning(missing: Words, added: Words, wording: Words) -> bool:
     """A notice of one sentence has no word to spare, and a longer text none that is decisive."""
-    if missing and len(wording) <= 2 * _MAX_GAP_WORDS:
+    if missing and len(wording) < _SHORT_WORDS:
         return True
     return any(word[0].isdigit() for word in missing) or not _DECISIVE.isdisjoint(missing + added)
 
@@ -212,12 +221,16 @@ def _without_overlaps(matches: list[_Match]) -> list[_Match]:
     return sorted(chosen)
 
 
-def _telltale_pattern(templates: Sequence[Template]) -> str:
-    """A few long words, of which a text that is confirmed for any template has at least one."""
-    wordings = {frozenset(_words(template.text)) for template in templates}
-    telltales = []
-    while wordings:
-        counts = Counter(word for wording in wordings for word in wording)
-        telltales.append(max(counts, key=lambda word: (len(word) > 4, counts[word], word)))
-        wordings = {wording for wording in wordings if telltales[-1] not in wording}
-    return "|".join(map(re.escape, telltales))
+def _telltale_pairs(templates: Sequence[Template]) -> list[list[str]]:
+    """A few word pairs, longer word first: one of every short wording and more of a long one.
+
+    A short wording is confirmed only whole, and a long one keeps a pair unless all were changed.
+    """
+    wordings = (_words(template.text) for template in templates)
+    needed = Counter({frozenset(pairwise(w)): 1 + len(w) // _SHORT_WORDS for w in wordings})
+    chosen = []
+    while needed:
+        counts = Counter(pair for pairs in needed for pair in pairs if pair not in chosen)
+        chosen.append(max(counts, key=lambda pair: (counts[pair] * min(map(len, pair)), pair)))
+        needed -= Counter(pairs for pairs in needed if chosen[-1] in pairs)
+    return [sorted(pair, key=len, reverse=True) for pair in chosen]
