@@ -1,112 +1,144 @@
 """The components of alike lines within MinHash buckets, exactly and without listing all pairs.
 
-Every member of a bucket is first verified against one pivot, which settles a bucket of variants of
-one line in linear work. Only lines that are then still outside their bucket's largest component
-need more. Where a bucket has many of those, two lines are paired only if they share one of their
-rarest shingles, as alike lines must (Xiao, Wang, Lin and Yu, 2008).
-"""
+Every member of a bucket is first verified against a central one, its *pivot*, which settles a
+bucket of variants of one line in linear work. That also gives each line's difference from the
+pivot, a few shingles from which the exact Jaccard index of any two of its lines follows.
 
-from fractions import Fraction
+Only *outsiders*, lines that are still not in their pivot's component, need more. An outsider can be
+like another line only by sharing about half of that line's difference. So where a pivot has many,
+two lines are paired only if they share a rare part of it (after Xiao, Wang, Lin and Yu, 2008).
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.llm.minhash import Similarity
-from spendscope.llm.tables import SideTable
+from spendscope.llm.tables import SideTable, write_aside
 from spendscope.llm.union_find import find, union_find
+from spendscope.workspace import shuffle_partitions
+
+# Ranking a line's difference costs about as much as verifying the line against this many others.
+FEW_OUTSIDERS = 100
 
-# Pairing this many outsiders with their bucket is cheaper than ranking everyone's shingles.
-FEW_OUTSIDERS = 8
+_LINE = ["pivot", "line_id"]
 
 
 def line_roots(members: DataFrame, texts: SideTable, similarity: Similarity) -> SideTable:
-    """The `union_find` roots that verifying all pairs of every bucket would give.
+    """`union_find` roots over verified links, which miss no alike pair that shares a bucket.
 
-    ``members`` is a stored table of ``bucket`` and ``line_id``, and ``texts`` has their ``line``.
+    ``members`` is a stored table of ``bucket``, its ``count`` of lines and a ``line_id``, and
+    ``texts`` has each one's ``line``.
     """
-    pivots = SideTable.of(members.groupBy("bucket").agg(F.min("line_id").alias("pivot")))
-    others = pivots.join(members, ["bucket"]).where(F.col("line_id") != F.col("pivot"))
-    roots = union_find(_verify(others.select("pivot", "line_id"), texts, similarity))
+    compared = _against_pivots(members, texts, similarity)
+    sizes = F.col("size") + F.col("pivot_size")
+    alike = compared.where(similarity.allows(F.col("distance"), sizes))
+    roots = union_find(alike.select(*_LINE).toDF("a", "b"))
 
-    unsettled = _unsettled(find(others.withColumn("root", F.col("line_id")), "root", roots))
+    unsettled = _unsettled(compared, roots)
     if not unsettled.n_rows:
         return roots
     is_crowded = F.col("n_outsiders") > FEW_OUTSIDERS
-    anything = {"size": F.lit(0), "shingle": F.lit(0).cast("long"), "is_rarest": F.lit(True)}
-    keyed = unsettled.table.where(~is_crowded).withColumns(anything)
-    crowded = unsettled.table.where(is_crowded)
-    if not crowded.isEmpty():
-        keyed = keyed.unionByName(_by_rare_shingles(crowded, texts, similarity))
-    links = _verify(_across_components(keyed, similarity.threshold), texts, similarity)
+    lines = unsettled.join(compared, _LINE, "inner", spread_by=_LINE)
+    few, many = lines.where(~is_crowded), lines.where(is_crowded)
+    pairs = few.where("is_outsider").alias("x").join(few.alias("y").hint("merge"), "pivot")
+    once = pairs.where("x.root != y.root AND (x.line_id < y.line_id OR NOT y.is_outsider)")
+    links = _verified(once, similarity)
+    if not unsettled.table.where(is_crowded).isEmpty():
+        links = links.union(_verified(_sharing_rare_shingles(many, similarity), similarity))
     return union_find(links, known=roots)
 
 
-def _verify(pairs: DataFrame, texts: SideTable, similarity: Similarity) -> DataFrame:
-    pairs = SideTable.of(pairs.toDF("a", "b").distinct()).spread()
-    for side in "ab":
-        lines = texts.narrowed(lambda table, side=side: table.toDF(side, f"line_{side}"))
-        pairs = lines.join(pairs, [side], "inner", spread_by=["a", "b"])
-    return similarity.verified(pairs)
+def _against_pivots(members: DataFrame, texts: SideTable, similarity: Similarity) -> DataFrame:
+    """Per line and pivot: both sizes, and the ``distance`` shingles that only one of them has."""
+    others = _pivots(members).join(members, ["bucket"]).where(F.col("line_id") != F.col("pivot"))
+    pairs = SideTable.of(others.select("pivot", F.col("line_id").alias("member")).distinct())
+    both = pairs.table.withColumn("line_id", F.explode(F.array("pivot", "member")))
+    # Pairs are few bytes but much work, so Spark must not merge their partitions by size.
+    lines = texts.join(both, ["line_id"], "inner").repartition(
+        shuffle_partitions(members.sparkSession), "pivot", "member"
+    )
 
+    def size_of(side: str) -> Column:
+        return F.max(F.when(F.col("line_id") == F.col(side), F.size("shingles")))
 
-def _unsettled(members: DataFrame) -> SideTable:
-    """The members of buckets that still span components, marked if outside the largest."""
-    size = F.col("count")
-    buckets = (
-        members.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max_by("root", size).alias("main"), (F.sum(size) - F.max(size)).alias("n_outsiders"))
+    a, b = (F.collect_list("shingles")[side] for side in (0, 1))
+    difference = F.concat(F.array_except(a, b), F.array_except(b, a))
+    compared = (
+        similarity.with_shingles(lines)
+        .groupBy("pivot", "member")
+        .agg(size_of("pivot"), size_of("member"), difference)
+        .toDF(*_LINE, "pivot_size", "size", "difference")
     )
-    joined = SideTable.of(buckets.where("n_outsiders > 0")).join(members, ["bucket"], "inner")
-    is_outsider = (F.col("root") != F.col("main")).alias("is_outsider")
-    return SideTable.of(joined.select("bucket", "line_id", "root", "n_outsiders", is_outsider))
+    return write_aside(compared.withColumn("distance", F.size("difference")), "line-differences")
 
 
-def _by_rare_shingles(members: DataFrame, texts: SideTable, similarity: Similarity) -> DataFrame:
-    """Each member once for every ``shingle`` in the rare start of its line's ``size`` shingles.
+def _pivots(members: DataFrame) -> SideTable:
+    """Per bucket, the line that shares buckets most often: as a rule, the variants' original."""
+    company = SideTable.of(members.groupBy("line_id").agg(F.sum("count").alias("company")))
+    pivot = F.max(F.struct("company", "line_id"))["line_id"].alias("pivot")
+    return SideTable.of(company.join(members, ["line_id"]).groupBy("bucket").agg(pivot))
 
-    If two lines are alike, that start of the longer one has a shingle of the shorter one's still
-    smaller start, which is marked ``is_rarest``.
-    """
-    ids = SideTable.of(members.select("line_id").distinct()).spread()
-    shingles = (
-        texts.join(ids, ["line_id"], "inner")
-        .select("line_id", F.explode(similarity.shingles("line")).alias("shingle"))
-        .withColumn("shingle", F.xxhash64("shingle"))
+
+def _unsettled(compared: DataFrame, roots: SideTable) -> SideTable:
+    """The lines, each with its ``root``, of the pivots whose lines are in several components."""
+    lines = compared.selectExpr(*_LINE, "line_id AS root", "pivot AS pivot_root")
+    rooted = find(find(lines, "root", roots), "pivot_root", roots).selectExpr(
+        *_LINE, "root", "root != pivot_root AS is_outsider"
     )
-    repeated = SideTable.of(shingles.groupBy("shingle").count().where("count > 1"))
-    ranked = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    size, t = F.col("size"), similarity.threshold
-    starts = (
-        repeated.join(shingles, ["shingle"])
-        .groupBy("line_id")
-        .agg(ranked.alias("ranked"), F.count("*").alias("size"))
-        .select("line_id", size, F.slice("ranked", 1, _unshared(size, t) + 1).alias("start"))
+    n_outsiders = F.when(F.min("root") != F.max("root"), F.count_if("is_outsider"))
+    pivots = rooted.groupBy("pivot").agg(n_outsiders.alias("n_outsiders")).dropna()
+    return SideTable.of(SideTable.of(pivots).join(rooted, ["pivot"], "inner"))
+
+
+def _sharing_rare_shingles(lines: DataFrame, similarity: Similarity) -> DataFrame:
+    """Outsiders ``x`` and lines ``y`` that may be alike, by the rarest shingle that they share.
+
+    Outsiders meet components before lines, so two lines of one component are never even looked at.
+    """
+    ranked, key = _ranked_differences(lines), ["pivot", "shingle"]
+    # With less in common than this, a line would be farther from an outsider than the pivot is.
+    farther_by = F.col("distance") - 2 * F.col("remaining")
+    rare = ranked.where(similarity.allows(farther_by, F.col("size") - F.col("pivot_size")))
+    components = rare.select(*key, F.col("root").alias("other")).distinct()
+    candidates = (
+        ranked.where("is_outsider")
+        .join(components.hint("merge"), key)
+        .where("root != other")
+        .alias("x")
+        .join(rare.withColumnRenamed("root", "other").alias("y").hint("merge"), [*key, "other"])
+        .where(_are_alike_with(F.least("x.remaining", "y.remaining"), similarity))
+        .selectExpr("pivot", "x.line_id AS a", "y.line_id AS b")
+        .distinct()
+        .alias("pair")
     )
-    return (
-        members.join(starts.hint("merge"), "line_id")
-        .select(*members.columns, size, F.posexplode("start").alias("place", "shingle"))
-        .withColumn("is_rarest", F.col("place") <= _unshared(size, 2 * t / (1 + t)))
-        .drop("place")
+    for side, line in zip("xy", "ab"):
+        on = F.expr(f"{side}.pivot = pair.pivot AND {side}.line_id = {line}")
+        candidates = candidates.join(lines.alias(side).hint("merge"), on)
+    return candidates
+
+
+def _ranked_differences(lines: DataFrame) -> DataFrame:
+    """Each line once per ``shingle`` that it shares, with the number ``remaining`` from that on."""
+    kept = lines.drop("difference").columns
+    shingles = lines.select(*kept, F.explode("difference").alias("shingle"))
+    shared = SideTable.of(shingles.groupBy("pivot", "shingle").count().where("count > 1"))
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
+    ranked = (
+        shared.join(shingles, ["pivot", "shingle"], "inner")
+        .groupBy(*kept)
+        .agg(commonest_first["shingle"].alias("ranked"))
+        .select(*kept, F.posexplode("ranked").alias("remaining", "shingle"))
     )
+    return write_aside(ranked.withColumn("remaining", F.col("remaining") + 1), "ranked-shingles")
 
 
-def _unshared(size: Column, least_share: Fraction) -> Column:
-    """How many of ``size`` shingles another line can lack and still have ``least_share``."""
-    above, below = (1 - least_share).as_integer_ratio()
-    return F.call_function("div", size * above, F.lit(below)).cast("int")
+def _are_alike_with(common: Column, similarity: Similarity) -> Column:
+    """Whether ``x`` and ``y`` are alike if their differences have so many shingles in common."""
+    distance = F.col("x.distance") + F.col("y.distance") - 2 * common
+    return similarity.allows(distance, F.col("x.size") + F.col("y.size"))
 
 
-def _across_components(keyed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs with a bucket and a shingle in common. Two of the largest component never meet."""
-    meets = F.when(F.col("is_outsider"), F.lit([True, False])).otherwise(F.lit([True]))
-    shorter = keyed.where("is_rarest").alias("x")
-    longer = keyed.withColumn("is_outsider", F.explode(meets)).alias("y")
-    above, below = threshold.as_integer_ratio()
-    return (
-        shorter.join(longer.hint("merge"), ["bucket", "shingle", "is_outsider"])
-        .where("x.root != y.root AND (x.size, x.line_id) < (y.size, y.line_id)")
-        .where(F.col("x.size") * below >= F.col("y.size") * above)
-        .select("x.line_id", "y.line_id")
-    )
+def _verified(pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    common = F.size(F.array_intersect("x.difference", "y.difference"))
+    alike = pairs.where(_are_alike_with(common, similarity))
+    return alike.selectExpr("x.line_id AS a", "y.line_id AS b")

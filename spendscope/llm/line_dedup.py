@@ -31,21 +31,13 @@ def drop_repeated_lines(docs: DataFrame, similarity: Similarity = NEARLY_EQUAL)
     that loses every line is left empty.
     """
     occurrences = _occurrences(docs)
-    first = F.min(F.struct(*_PLACE))
     distinct = occurrences.groupBy("line_id").agg(
-        F.first("line").alias("line"), F.count("*").alias("n"), *(first[c].alias(c) for c in _PLACE)
+        F.first("line").alias("line"), F.count("*").alias("n")
     )
     lines = write_aside(similarity.with_buckets(distinct), "line-buckets")
-    keepers = _keepers(lines, _roots(lines, occurrences, similarity))
-
-    is_keeper = F.struct(*_PLACE) == F.struct(*(F.col(f"keep_{c}").alias(c) for c in _PLACE))
-    removals = (
-        keepers.join(occurrences.drop("line"), ["line_id"], "inner")
-        .where(~is_keeper)
-        .groupBy(*_ROW)
-        .agg(F.to_json(F.collect_set("place")).alias("removed"))
-    )
-    return _without(docs, SideTable.of(removals))
+    members = _in_shared_buckets(lines)
+    suspects, texts = _reread(occurrences, lines, members)
+    return _without(docs, _removals(suspects, line_roots(members, texts, similarity)))
 
 
 def _rows(docs: DataFrame) -> DataFrame:
@@ -62,29 +54,40 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     )
 
 
-def _roots(lines: DataFrame, occurrences: DataFrame, similarity: Similarity) -> SideTable:
-    """Most buckets hold one line. Counting finds the others, and only their lines are reread."""
+def _in_shared_buckets(lines: DataFrame) -> DataFrame:
+    """Most buckets hold one line, and counting them finds the others."""
     entries = lines.select("line_id", F.explode("buckets").alias("bucket"))
-    shared = SideTable.of(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = SideTable.of(shared.join(entries, ["bucket"], "left_semi")).table
-    candidates = SideTable.of(members.select("line_id").distinct())
-    texts = candidates.join(occurrences, ["line_id"], "left_semi", spread_by=_PLACE)
-    stored = SideTable.of(texts.select("line_id", "line").dropDuplicates(["line_id"]))
-    return line_roots(members, stored, similarity)
-
-
-def _keepers(lines: DataFrame, roots: SideTable) -> SideTable:
-    """For each line that is not alone in its component, where the one that stays is."""
-    linked = roots.table.select(F.explode(F.array("node", "root")).alias("line_id")).distinct()
-    marked = SideTable.of(linked.withColumn("is_linked", F.lit(True))).join(
-        lines.drop("buckets"), ["line_id"]
+    shared = SideTable.of(entries.groupBy("bucket").count().where("count > 1"))
+    return SideTable.of(shared.join_few(entries, ["bucket"], "inner")).table
+
+
+def _reread(
+    occurrences: DataFrame, lines: DataFrame, members: DataFrame
+) -> tuple[DataFrame, SideTable]:
+    """In one more pass: the places of all lines that may have to go, and the candidates' texts."""
+    candidates = members.select("line_id", F.lit(True).alias("is_candidate"))
+    repeated = lines.where("n > 1").select("line_id", F.lit(False))
+    wanted = candidates.union(repeated).groupBy("line_id").agg(F.bool_or("is_candidate"))
+    found = SideTable.of(wanted.toDF(*candidates.columns)).join_few(
+        occurrences, ["line_id"], "inner", spread_by=_PLACE
+    )
+    line = F.when(F.col("is_candidate"), F.col("line")).alias("line")
+    stored = write_aside(found.select("line_id", *_PLACE, line), "suspect-lines")
+    texts = stored.select("line_id", "line").dropna().dropDuplicates(["line_id"])
+    return stored.drop("line"), SideTable.of(texts)
+
+
+def _removals(suspects: DataFrame, roots: SideTable) -> SideTable:
+    """Per document, as JSON, the places of the lines that are not their component's first."""
+    rooted, place = find(suspects, "line_id", roots), F.struct(*_PLACE)
+    firsts = rooted.groupBy("line_id").agg(*(F.min(place)[c].alias(f"first_{c}") for c in _PLACE))
+    return SideTable.of(
+        SideTable.of(firsts)
+        .join(rooted, ["line_id"])
+        .where(place != F.struct(*(F.col(f"first_{c}").alias(c) for c in _PLACE)))
+        .groupBy(*_ROW)
+        .agg(F.to_json(F.collect_set("place")).alias("removed"))
     )
-    repeated = marked.where("n > 1 OR is_linked").withColumn("root", F.col("line_id"))
-    repeated = find(repeated, "root", roots)
-    first = F.min(F.struct(*_PLACE))
-    firsts = repeated.groupBy("root").agg(*(first[c].alias(f"keep_{c}") for c in _PLACE))
-    joined = SideTable.of(firsts).join(repeated.select("line_id", "root"), ["root"])
-    return SideTable.of(joined.drop("root"))
 
 
 def _without(docs: DataFrame, removals: SideTable) -> DataFrame:

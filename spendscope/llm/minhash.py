@@ -1,4 +1,8 @@
-"""MinHash buckets and exact Jaccard similarity of character shingles, with built-in functions."""
+"""MinHash buckets and exact Jaccard similarity of character shingles, with built-in functions.
+
+Lambdas over arrays are interpreted, which makes them ten times as slow as generated code. So a line
+is exploded into short runs of shingles instead, hashed as columns, and aggregated again in place.
+"""
 
 import random
 from dataclasses import dataclass
@@ -8,16 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An aggregate costs far more per row than per value, so a row brings this many shingles.
-_SHINGLES_PER_ROW = 16
-_CHAR_BYTES = 4
+_HASHES = [f"hash_{n}" for n in range(24)]
+_CHAR_BYTES = 2
 
 
 @dataclass(frozen=True)
 class Similarity:
     """Two lines are alike if their sets of shingles have a Jaccard index of ``threshold`` or more.
 
-    A shingle is ``shingle_chars`` characters in a row, or all of a shorter line. Lines become
-    candidates if they agree on all ``band_rows`` MinHash values of any of ``n_bands`` bands.
+    A shingle is ``shingle_chars`` characters in a row, or all of a shorter line, and a character
+    beyond U+FFFF counts as two. Lines become candidates if they agree on all ``band_rows`` MinHash
+    values of any of ``n_bands`` bands.
+
+    The methods replace a column ``line``, and the other columns must tell the rows apart. Nothing
+    is shuffled if the rows are partitioned by some of those already.
     """
 
     threshold: Fraction = Fraction(4, 5)
@@ -29,49 +37,43 @@ class Similarity:
         """The chance that two lines share a bucket: by default 0.99 at 0.8 and 0.999 at 0.85."""
         return 1 - (1 - jaccard**self.band_rows) ** self.n_bands
 
-    def shingles(self, line: Column | str) -> Column:
-        """The distinct shingles of a line."""
-        windows = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{self.shingle_chars}}}))."), 1)
-        is_short = F.length(line) < self.shingle_chars
-        return F.when(is_short, F.array(line)).otherwise(F.array_distinct(windows))
-
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """``a`` and ``b`` of the pairs whose ``line_a`` and ``line_b`` are alike, exactly."""
-        sets = pairs.select("a", "b", *(self.shingles(f"line_{x}").alias(f"of_{x}") for x in "ab"))
-        shared, sizes = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
+    def allows(self, distance: Column, sizes: Column) -> Column:
+        """Whether two sets are alike if their ``sizes`` add up so and ``distance`` is unshared."""
         above, below = self.threshold.as_integer_ratio()
-        is_alike = shared.cast("long") * (above + below) >= sizes.cast("long") * above
-        # A filter would be pushed below the sets and would build each of them twice.
-        link = F.when(is_alike, F.array(F.struct("a", "b")))
-        return sets.select(F.inline(link))
+        return distance.cast("long") * (below + above) <= sizes.cast("long") * (below - above)
+
+    def with_shingles(self, lines: DataFrame) -> DataFrame:
+        """Each line's distinct ``shingles``, as 64-bit hashes."""
+        hashed = self._hashed_runs(lines, "xxhash64")
+        shingles = F.array_distinct(F.flatten(F.collect_list(F.array(*_HASHES))))
+        return hashed.groupBy(*lines.drop("line").columns).agg(shingles.alias("shingles"))
 
     def with_buckets(self, lines: DataFrame) -> DataFrame:
-        """Replace ``line`` by ``buckets``, one hash per band, from all of the line's shingles.
-
-        The other columns must tell the rows apart. Nothing is shuffled if ``lines`` is already
-        partitioned by one of them.
-        """
-        keys = [name for name in lines.columns if name != "line"]
-        width = self.shingle_chars * _CHAR_BYTES
-        hashes = {
-            f"hash_{n}": f"xxhash64(substring(chars, least(at + {n * _CHAR_BYTES}, last), {width}))"
-            for n in range(_SHINGLES_PER_ROW)
-        }
-        hashed = (
-            lines.select(*keys, F.encode("line", "UTF-32").alias("chars"))
-            .withColumn("last", F.greatest(F.length("chars") - width, F.lit(0)) + 1)
-            .selectExpr("*", f"explode(sequence(1, last, {len(hashes) * _CHAR_BYTES})) AS at")
-            .selectExpr(*keys, *(f"{value} AS {name}" for name, value in hashes.items()))
-        )
+        """Each line's ``buckets``: one hash per band, from all of its shingles."""
 
         def minimum(number: int) -> str:
             """Flipping some bits of a random hash puts the shingles in another random order."""
-            flips = random.Random(number).randrange(1 - 2**63, 2**63)
-            return f"min(least({', '.join(f'{name} ^ {flips}L' for name in hashes)}))"
+            flips = random.Random(number).randrange(1 - 2**31, 2**31)
+            return f"min(least({', '.join(f'{name} ^ {flips}' for name in _HASHES)}))"
 
         def bucket(band: int) -> str:
             rows = range(band * self.band_rows, (band + 1) * self.band_rows)
             return f"xxhash64({', '.join(map(minimum, rows))})"
 
         buckets = F.expr(f"array({', '.join(map(bucket, range(self.n_bands)))})")
-        return hashed.groupBy(*keys).agg(buckets.alias("buckets"))
+        hashed = self._hashed_runs(lines, "hash")
+        return hashed.groupBy(*lines.drop("line").columns).agg(buckets.alias("buckets"))
+
+    def _hashed_runs(self, lines: DataFrame, function: str) -> DataFrame:
+        """Every shingle's hash, a run to a row. The last run is filled up with the last shingle."""
+        keys, width = lines.drop("line").columns, self.shingle_chars * _CHAR_BYTES
+        hashes = (
+            f"{function}(substring(chars, least(at + {n * _CHAR_BYTES}, last), {width})) AS {name}"
+            for n, name in enumerate(_HASHES)
+        )
+        return (
+            lines.select(*keys, F.encode("line", "UTF-16BE").alias("chars"))
+            .withColumn("last", F.greatest(F.length("chars") - width, F.lit(0)) + 1)
+            .selectExpr("*", f"explode(sequence(1, last, {len(_HASHES) * _CHAR_BYTES})) AS at")
+            .selectExpr(*keys, *hashes)
+        )

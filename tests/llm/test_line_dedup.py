@@ -1,11 +1,10 @@
 import random
 from functools import cache
 
-from pyspark.sql import functions as F
+import pytest
 
 from spendscope.llm import line_components, queries
 from spendscope.llm.line_dedup import NEARLY_EQUAL, drop_repeated_lines
-from spendscope.llm.minhash import Similarity
 from spendscope.llm.tables import SideTable
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose, with_clashing_columns
@@ -67,25 +66,40 @@ def test_banding_finds_pairs_at_the_threshold(spark):
     assert found / 500 > NEARLY_EQUAL.recall(0.8) - 0.025 > 0.96
 
 
-def test_a_crowded_bucket_is_exact_without_comparing_all_pairs(spark, monkeypatch):
+def roots_in_one_bucket(spark, lines):
+    texts = SideTable.of(columns(spark, line_id=range(len(lines)), line=lines))
+    members = texts.table.selectExpr("0 AS bucket", f"{len(lines)} AS count", "line_id")
+    roots = dict(rows_of(line_components.line_roots(members, texts, NEARLY_EQUAL).table))
+    groups = corpora.components(range(len(lines)), lambda a, b: are_alike(lines[a], lines[b]))
+    assert roots == {n: min(group) for n, group in groups.items() if n > min(group)}
+    return roots
+
+
+@pytest.mark.parametrize("few_outsiders", [0, 1000])
+def test_variants_of_variants_are_linked_as_by_all_pairs(spark, monkeypatch, few_outsiders):
+    monkeypatch.setattr(line_components, "FEW_OUTSIDERS", few_outsiders)
+    draw, variants = random.Random(3), [prose(0, 40).split()]
+    for seed in range(1, 300):
+        words, place = list(draw.choice(variants)), draw.randrange(30)
+        words[place : place + draw.randrange(9)] = prose(seed, draw.randrange(7)).split()
+        variants.append(words)
+    roots = roots_in_one_bucket(spark, list(dict.fromkeys(map(" ".join, reversed(variants)))))
+    assert len(set(roots.values())) > 20
+
+
+def test_a_crowded_bucket_is_settled_without_verifying_all_pairs(spark, monkeypatch):
     """Lines from one form are unlike each other, but some have a twin that is not the pivot."""
-    form = prose(0, 30)
-    lines = [f"{form} {prose(seed, 12)}" for seed in range(1, 200)]
+    lines = [f"{prose(0, 30)} {prose(seed, 12)}" for seed in range(1, 300)]
     lines += [line + " x" for line in lines[100:120]]
-    compared, verified = [], Similarity.verified
+    n_pairs, verified = [], line_components._verified
 
-    def counting(similarity, pairs):
-        compared.append(pairs.count())
-        return verified(similarity, pairs)
+    def counting(pairs, similarity):
+        n_pairs.append(pairs.count())
+        return verified(pairs, similarity)
 
-    monkeypatch.setattr(Similarity, "verified", counting)
-    texts = SideTable.of(columns(spark, line_id=range(len(lines)), line=lines))
-    members = texts.table.select(F.lit(0).alias("bucket"), "line_id")
-    roots = line_components.line_roots(members, texts, NEARLY_EQUAL)
-    groups = corpora.components(range(len(lines)), lambda a, b: are_alike(lines[a], lines[b]))
-    assert dict(rows_of(roots.table)) == {n: min(g) for n, g in groups.items() if n > min(g)}
-    assert roots.n_rows == 20
-    assert sum(compared) < 2 * len(lines)
+    monkeypatch.setattr(line_components, "_verified", counting)
+    assert len(roots_in_one_bucket(spark, lines)) == 20
+    assert sum(n_pairs) < 40
 
 
 def test_no_line_of_the_sample_is_left_twice(spark, sample_dir, sample_docs):
