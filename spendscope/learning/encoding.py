@@ -6,7 +6,7 @@ there can be any number of vendors; MLlib's ``StringIndexer`` would hold them al
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -48,25 +48,30 @@ class LevelTable:
     def features(self) -> tuple[str, ...]:
         return tuple(self.lookups)
 
+    def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> LevelTable:
+        """Some rows of the table, or other columns of no greater size."""
+        lookups = {feature: lookup.narrowed(narrow) for feature, lookup in self.lookups.items()}
+        return LevelTable(narrow(self.table), lookups)
+
     def converted(self, column: str, name: str, value: Column) -> LevelTable:
         """The same levels with ``column`` replaced by another that is computed from it."""
-
-        def convert(table: DataFrame) -> DataFrame:
-            return table.withColumn(name, value).drop(column)
-
-        lookups = {feature: lookup.narrowed(convert) for feature, lookup in self.lookups.items()}
-        return LevelTable(convert(self.table), lookups)
+        return self.narrowed(lambda table: table.withColumn(name, value).drop(column))
 
     def attach(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``<feature>_<column>`` for every feature; null where the row's level is unknown."""
         own, fold = rows.columns, [name for name in self.table.columns if name == "fold"]
-        for feature, lookup in self.lookups.items():
-            columns = [*fold, f"level AS `{feature}`", f"`{column}` AS `{feature}_{column}`"]
-            renamed = Lookup(lookup.table.selectExpr(*columns), lookup.n_rows, lookup.n_bytes)
-            if not renamed.is_small:
+        parts = self.lookups.values()
+        whole = Lookup(self.table, sum(p.n_rows for p in parts), sum(p.n_bytes for p in parts))
+        keyed = [*fold, "concat(feature, '=', level) AS _key", f"`{column}` AS _value"]
+        for feature, part in self.lookups.items():
+            # Spark broadcasts a table only once, so a small one is joined whole for every feature.
+            lookup = (whole if whole.is_small else part).narrowed(lambda t: t.selectExpr(*keyed))
+            rows = rows.withColumn("_key", F.concat(F.lit(f"{feature}="), feature))
+            if not lookup.is_small:
                 # A salted join reads its rows twice, which must not repeat all the work so far.
                 rows = materialize(rows)
-            rows = renamed.join(rows, [*fold, feature], spread_by=own)
+            joined = lookup.join(rows, [*fold, "_key"], spread_by=own)
+            rows = joined.drop("_key").withColumnRenamed("_value", f"{feature}_{column}")
         return rows
 
 

@@ -69,14 +69,24 @@ class Embedding:
 
     def split(self, patterns: Patterns) -> tuple[DataFrame, DataFrame]:
         """For every fold's model, the points that it trains on and those that it leaves out."""
-        return self.points(patterns.training_sets(patterns.folds)), self.points(patterns.table)
+        models = F.explode(F.lit(list(patterns.folds)).cast("array<int>"))
+        copies = patterns.table.withColumnRenamed("fold", "own_fold").withColumn("fold", models)
+        is_left_out = (F.col("fold") == F.col("own_fold")).alias("is_left_out")
+        points = materialize(
+            self.place(copies).groupBy(is_left_out, "fold", *self.axes).agg(*tally_columns())
+        )
+        return points.where("NOT is_left_out"), points.where("is_left_out")
+
+    def of_all_rows(self) -> Embedding:
+        """Only the coordinates of the model that leaves nothing out."""
+        own = self.coordinates.narrowed(lambda table: table.where(F.col("fold") == NO_FOLD))
+        return Embedding(own, {NO_FOLD: self.unseen[NO_FOLD]})
 
 
 def vote_errors(
     points: DataFrame, held_out: DataFrame, axes: Sequence[str], ks: Sequence[int] = CANDIDATE_KS
 ) -> DataFrame:
-    """Per ``fold`` and ``k``, the ``errors`` of the vote on labelled ``held_out`` points."""
-    held_out = materialize(held_out)
+    """Per ``fold`` and ``k``, the ``errors`` of the vote on stored ``held_out`` points."""
     wrong = F.when(_majority() == 1, F.col("n_rows") - F.col("positives"))
     return (
         held_out.withColumn("k", F.explode(F.lit(list(ks))))
@@ -86,9 +96,11 @@ def vote_errors(
     )
 
 
-def errors_by_k(patterns: Patterns, ks: Sequence[int] = CANDIDATE_KS) -> dict[int, int]:
+def errors_by_k(
+    patterns: Patterns, ks: Sequence[int] = CANDIDATE_KS, embedding: Embedding | None = None
+) -> dict[int, int]:
     """For each k, how many rows the other folds get wrong. One search serves all folds and ks."""
-    embedding = Embedding.by_rates(patterns, list(patterns.folds))
+    embedding = embedding or Embedding.by_rates(patterns, list(patterns.folds))
     errors = vote_errors(*embedding.split(patterns), embedding.axes, ks).collect()
     return {k: sum(row.errors for row in errors if row.k == k) for k in ks}
 
@@ -111,9 +123,11 @@ class NeighbourClassifier:
         cls, patterns: Patterns, k: int | None = None, embedding: Embedding | None = None
     ) -> NeighbourClassifier:
         """Train on all patterns. Unless given, ``k`` is chosen by cross-validating their folds."""
-        k = k or best_k(errors_by_k(patterns))
-        embedding = embedding or Embedding.by_rates(patterns)
-        return cls(embedding, embedding.points(patterns.training_sets([NO_FOLD])), k)
+        folds = [NO_FOLD] if k else [NO_FOLD, *patterns.folds]
+        embedding = embedding or Embedding.by_rates(patterns, folds)
+        k = k or best_k(errors_by_k(patterns, embedding=embedding))
+        final = embedding.of_all_rows()
+        return cls(final, final.points(patterns.training_sets([NO_FOLD])), k)
 
     def with_vote(self, rows: DataFrame) -> DataFrame:
         """Add ``neighbours``, ``positive_neighbours`` and ``prediction``, which a tie makes 0."""

@@ -35,10 +35,11 @@ def nearest_rows(
     """
     identity, most = ["fold", *axes], max(ks)
     cells = materialize(_cells(points, axes))
-    fullest = dict(cells.groupBy("size").agg(F.max("n_points")).collect())
-    crowded = [size for size in CELL_SIZES if fullest.get(size, 0) > FEW_POINTS]
-    sizes = sorted({*CELL_SIZES[: len(crowded) + 1], 0}, reverse=True)
-    grids = Lookup.of_stored(_with_outer_cells(cells, sizes, axes))
+    by_size = cells.groupBy("size").agg(F.count("*"), F.max("n_points")).collect()
+    n_crowded = sum(fullest > FEW_POINTS for *_, fullest in by_size)
+    sizes = sorted({*CELL_SIZES[: n_crowded + 1], 0}, reverse=True)
+    n_cells = sum(count for size, count, _ in by_size if size in sizes[1:])
+    grids = Lookup.of_counted(_with_outer_cells(cells, sizes, axes), n_cells)
 
     # Queries are few bytes but much work, so Spark must not merge their partitions by size.
     spread = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, *identity)

@@ -47,6 +47,11 @@ class Lookup:
         """Measure a table that is already cheap to read again."""
         return cls(table, *table.agg(*_measures(table)).first())
 
+    @classmethod
+    def of_counted(cls, table: DataFrame, n_rows: int) -> Lookup:
+        """A stored table of numbers whose rows have been counted, which needs no measuring."""
+        return cls(table, n_rows, n_rows * _BYTES_PER_FIELD * len(table.columns))
+
     @classmethod
     def per_value(cls, table: DataFrame, column: str, values: Iterable) -> dict[object, Lookup]:
         """Measure, in one pass, the rows of a stored table that have each of a few ``values``."""
