@@ -1,15 +1,20 @@
-"""Queries that start from text files. Their ``path`` is a file or a folder of files."""
+"""Queries that start from files of their own. Their ``path`` is a file or a folder of files."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.jobs import ingest
 from spendscope.jobs.portfolio import report_from_exports
+from spendscope.learning import selection
+from spendscope.operators.joins import assemble
 from spendscope.periods import TEST, TRAINING, Period
 from spendscope.plans.portfolios import DEFAULT_AGENCY
 from spendscope.sources.delimited import LEGACY_CSV, LEGACY_TSV, FileNamer, read_lines
 from spendscope.sources.extracts import read_extract
 from spendscope.sources.files import base_name
 from spendscope.sources.store import TableStore, output_folder
+from spendscope.sources.tables import read_parquet
 from spendscope.streaming.batches import FILES_PER_BATCH
 from spendscope.streaming.exports import ExportTable
 
@@ -88,3 +93,15 @@ def load_legacy_extract(
     """Publish and register multi-line legacy extracts, with damaged records set aside."""
     records = read_extract(spark, path, "\r\n" if windows_line_ends else "\n", name_of)
     return ingest.load_table(records, TableStore(spark, output_dir), name)
+
+
+def assemble_columns(
+    spark: SparkSession, paths: Iterable[str], key: str = "row_index"
+) -> DataFrame:
+    """Join narrow Parquet tables with a unique key into one that has the rows of the first."""
+    return assemble([read_parquet(spark, path, [key]) for path in paths], key)
+
+
+def rank_importance(spark: SparkSession, path: str) -> DataFrame:
+    """Rank features by the importance history that a study published in the folder ``path``."""
+    return selection.rank_importance(TableStore(spark, path).read("importance_history"))

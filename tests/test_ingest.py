@@ -158,3 +158,13 @@ def test_the_command_line_passes_typed_parameters_on(spark, exports, tmp_path):
     command = ["export_to_portfolio_report", exports, "--test", "FY2015"]
     cli.run(spark, cli.build_parser().parse_args([*command, "--save", f"{tmp_path}/result"]))
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [("A", 5, 5)]
+
+
+def test_narrow_tables_and_stored_histories_are_read_from_their_paths(spark, store):
+    history = columns(spark, run=[1], feature=["a"], importance=[2.0])
+    with store.publish() as release:
+        release.write("importance_history", history)
+        release.write("seeds", columns(spark, run=[1, 2], seed=[7, 8]))
+    paths = release.paths("importance_history") + release.paths("seeds")
+    assert rows_of(files.assemble_columns(spark, paths, key="run")) == [(1, "a", 2.0, 7)]
+    assert rows_of(files.rank_importance(spark, store.folder.root)) == [("a", 1, 2.0, 1)]
