@@ -62,6 +62,9 @@ permission."""
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at"""
 
+_APACHE_TITLE = """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/
+TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"""
+
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
 If a copy of the MPL was not distributed with this file, You can obtain one at"""
 
@@ -70,20 +73,32 @@ _UNLICENSE = "This is free and unencumbered software released into the public do
 _GNU = """is free software: you can redistribute it and/or modify it under the terms of the GNU {}
 Public License as published by the Free Software Foundation, either version {} of the License"""
 
+_GNU_TITLE = "GNU {} PUBLIC LICENSE Version {}, {} Copyright (C)"
+
+# Each GNU licence's kind, version and date.
+_GNU_EDITIONS = {
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
+    "GPL-2.0": ("General", "2", "June 1991"),
+    "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+}
+
 TEMPLATES = (
-    Template("AGPL-3.0", _GNU.format("Affero General", "3")),
     Template("Apache-2.0", _APACHE),
+    Template("Apache-2.0", _APACHE_TITLE),
     Template("BSD-2-Clause", _BSD_2),
     Template("BSD-3-Clause", _BSD_3),
-    Template("GPL-2.0", _GNU.format("General", "2")),
-    Template("GPL-3.0", _GNU.format("General", "3")),
     Template("ISC", _ISC),
-    Template("LGPL-2.1", _GNU.format("Lesser General", "2.1")),
-    Template("LGPL-3.0", _GNU.format("Lesser General", "3")),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     Template("MIT", _MIT),
     Template("MPL-2.0", _MOZILLA),
     Template("Unlicense", _UNLICENSE),
+    *(
+        Template(license, wording.format(*edition))
+        for license, edition in _GNU_EDITIONS.items()
+        for wording in (_GNU, _GNU_TITLE)
+    ),
     *(Template(license, f"SPDX-License-Identifier: {license}") for license in _NAMES),
     *(
         Template(license, f"{opening} {name}")
