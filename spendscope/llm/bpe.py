@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm.columns import or_empty
+from spendscope.llm.columns import readable
 from spendscope.llm.tokenizing import Memo, WorkerEncoder, id_lists, open_tokenizer, pack_ids
 from spendscope.workspace import send_with_tasks
 
@@ -32,8 +32,8 @@ _VISIBLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE,
 class BytePairCodec:
     """Column functions that encode and decode exactly as the tokenizer in the file at ``path``.
 
-    Rows are independent, so repeated rows give repeated results. A file with options that are not
-    implemented is refused with a ``ValueError``.
+    They look at one value at a time, so other columns, repeated rows and empty tables do not matter
+    to them. A file with options that are not implemented is refused with a ``ValueError``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -52,7 +52,7 @@ class BytePairCodec:
         def byte_pair_ids(texts: pa.Array) -> pa.Array:
             return id_lists([encoder(item.as_py()) for item in texts])
 
-        return byte_pair_ids(or_empty(text))
+        return byte_pair_ids(readable(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids, special tokens included. Unknown ids are skipped.

@@ -14,6 +14,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable(text: Column | str) -> Column:
+    """`or_empty`, with U+FFFD for any bytes that are not UTF-8, which Python would refuse."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def lower_ascii(text: Column) -> Column:
     """The text with A-Z in lower case and every other character as it was."""
     is_ascii = F.octet_length(text) == F.length(text)

@@ -32,8 +32,8 @@ def find_exact_duplicates(docs: DataFrame, rows_per_block: int = ROWS_PER_BLOCK)
 
     Of equal texts, the row with the largest id is kept, and a null id is the smallest. Repeated
     rows each count and each get a result row, and exactly one row of every group is ``kept``.
-    Texts of any length are hashed whole. ``rows_per_block`` sizes the filter and has no effect on
-    the result.
+    Texts of any length are hashed whole. Other columns are ignored, and an empty table gives an
+    empty result. ``rows_per_block`` sizes the filter and has no effect on the result.
     """
     return _decisions(docs, rows_per_block).drop("text_hash")
 

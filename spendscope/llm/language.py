@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.constants import value_for
+from spendscope.llm.columns import readable
 from spendscope.llm.kneser_ney import CharacterModel, count_grams, fit_models, information
 from spendscope.workspace import materialize, send_with_tasks
 
@@ -63,7 +64,7 @@ class LanguageIdentifier:
         """
         is_aside = F.pmod(F.xxhash64("text"), _CALIBRATION_ONE_IN) == 0
         texts = labelled.where(F.col("lang").isNotNull() & _has_letter("text")).select(
-            "lang", is_aside.alias("is_aside"), "text"
+            "lang", is_aside.alias("is_aside"), readable("text").alias("text")
         )
         counts = materialize(count_grams(texts, order))
         only_aside = dict(counts.groupBy("lang").agg(F.bool_and("is_aside")).collect())
@@ -80,7 +81,8 @@ class LanguageIdentifier:
         ``score`` is the language's probability among the learned ones, ties go to the first by
         name, and ``cross_entropy`` is in bits per character. A rejected text keeps its nearest
         language. A text that is null or has no letter is ``und``, scores 0 and is rejected. If
-        nothing was learned, every other text is ``und`` too, but not rejected.
+        nothing was learned, every other text is ``und`` too, but not rejected. Other columns are
+        ignored, and an empty table gives an empty result.
         """
         judged = self._judged(docs.select("doc_id", "text"))
         return judged.select("doc_id", "lang_pred", "score", "cross_entropy", "rejected")
@@ -92,7 +94,7 @@ class LanguageIdentifier:
 
     def _judged(self, rows: DataFrame, text: str = "text") -> DataFrame:
         has_letter = F.ifnull(_has_letter(text), F.lit(False))
-        fitted = rows.withColumn("fit", self._nearest(rows, F.when(has_letter, F.col(text))))
+        fitted = rows.withColumn("fit", self._nearest(rows, F.when(has_letter, readable(text))))
         lang = F.get(F.lit(list(self.models)).cast("array<string>"), F.col("fit.best"))
         excess = F.col("fit.cross_entropy") - value_for(lang, self.typical)
         surprise = _surprise(excess, F.col("fit.n_chars"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from spendscope.llm.columns import readable
 from spendscope.llm.license_templates import TEMPLATES, Template
 from spendscope.workspace import send_with_tasks
 
@@ -80,7 +81,7 @@ def find_licenses(
     saves more, then the first template. The rest of the block is searched again.
 
     Texts of any length are searched whole. A null or empty text has no findings, and repeated rows
-    each get their own.
+    each get their own. Other columns are ignored, and an empty table gives an empty result.
     """
     if min(len(_words(template.text)) for template in templates) < 2:
         raise ValueError("a template needs at least two words")
@@ -95,7 +96,7 @@ def find_licenses(
     is_candidate = reduce(or_, (has(one) & has(other) for one, other in _telltale_pairs(templates)))
     return (
         docs.select("doc_id", "text", F.lower("text").alias("lowered"))
-        .select("doc_id", F.when(is_candidate, F.col("text")).alias("candidate"))
+        .select("doc_id", F.when(is_candidate, readable("text")).alias("candidate"))
         .select("doc_id", licenses("candidate").alias("findings"))
     )
 

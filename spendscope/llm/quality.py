@@ -63,7 +63,7 @@ def score_quality(
     ``objections`` names the rules that voted against. A text is ``base_failed`` if it has under
     ``min_words`` words, as null and empty ones do, or if over ``max_repeat_percent`` of them are
     repeats. Any other is ``kept`` at ``min_quality`` or more. Repeated rows each count in the fit
-    and get the same verdict.
+    and get the same verdict. Other columns are ignored, and an empty table gives an empty result.
     """
     statistics = write_aside(text_statistics(docs), "text-statistics")
     votes = [rule.vote() for rule in rules]

@@ -100,7 +100,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     pages = read_parquet(spark, table_path(data_dir, "pages"), ["page_id", "url", "html"])
     folder = output_dir or new_folder(spark, "warc")
     warc.write_archives(pages, folder)
-    return warc.read_archives(spark, folder).drop("payload")
+    return warc.read_archives(spark, folder).drop("url", "payload")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

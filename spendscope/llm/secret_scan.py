@@ -67,6 +67,7 @@ def find_secrets(
     A span is a whole match, in code points from 0 with the end excluded. Spans are ordered by start
     and then by rule, and those of different rules may overlap. Texts of any length are searched
     whole, and a null or empty one has no spans. Rows with the same id each get their own spans.
+    Other columns are ignored, and an empty table gives an empty result.
 
     ``index`` may be a stored `trigrams.build_index` of ``docs`` that covers the rules' trigrams.
     """

@@ -39,7 +39,8 @@ def find_near_duplicates(
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits, and a component
     is named by its smallest id that is not null. Null, empty and blank texts have the fingerprint
-    zero and link like any other. Repeated rows each count and each get a result row.
+    zero and link like any other. Repeated rows each count and each get a result row. Long texts are
+    taken whole, other columns are ignored, and an empty table gives an empty result.
     """
     components = _components(docs, shingle_words, max_distance)
     return components.select("doc_id", "fingerprint", "component_id", "component_size")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spendscope.llm.columns import or_empty
+from spendscope.llm.columns import or_empty, readable
 from spendscope.llm.tables import SideTable
 from spendscope.llm.warc_format import (
     RESPONSE,
@@ -69,6 +69,7 @@ def write_archives(
     ``min_revisit_bytes``, the one with the largest id is a response and the others revisit it. A
     null id is the smallest, and rows that tie for the largest are all responses. A missing url is
     written as ``urn:page:<id>``, and spaces, control and non-ASCII characters are percent-encoded.
+    Other columns are ignored.
 
     The dictionary is trained on at most ``dictionary_records`` random records, with 32 KiB of
     payload each. A task starts a new file once one has ``archive_bytes``. No pages give no files.
@@ -136,7 +137,7 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     same_payload = ["payload_digest", "second_hash"]
     described = pages.select(
         "page_id",
-        "url",
+        readable("url").alias("url"),
         payload.alias("payload"),
         F.length(payload).alias("payload_bytes"),
         F.sha1(payload).alias("payload_digest"),

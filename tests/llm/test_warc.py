@@ -37,7 +37,7 @@ def frames_of(path):
 
 def test_the_sample_comes_back_from_one_small_frame_per_record(spark, sample_dir, tmp_path):
     report = queries.warc_round_trip(spark, sample_dir, str(tmp_path))
-    assert_matches_sql(report.drop("url"), queries_sql.ARCHIVED_PAGES, sample_dir)
+    assert_matches_sql(report, queries_sql.ARCHIVED_PAGES, sample_dir)
     frames = [pair for path in tmp_path.glob("archives/*.warc.zst") for pair in frames_of(path)]
     assert len(frames) == report.count()
     without_dictionary = sum(len(zstandard.compress(record)) for _, record in frames)
