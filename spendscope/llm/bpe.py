@@ -8,6 +8,7 @@ concatenates vocabulary strings with built-in functions. Neither shuffles anythi
 import json
 import re
 from collections.abc import Mapping
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import count, pairwise
 from pathlib import Path
@@ -17,12 +18,15 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.llm.columns import readable
-from spendscope.llm.tokenizing import Memo, WorkerEncoder, id_lists, open_tokenizer, pack_ids
+from spendscope.llm.tokenizing import WorkerEncoder, open_tokenizer, pack_ids
 from spendscope.workspace import send_with_tasks
 
 send_with_tasks(__name__)
 
 _NO_SYMBOL = -1
+# A piece recurs in words that differ in case or punctuation, so short ones are remembered too.
+_REMEMBERED_PIECES = 2**19
+_LONGEST_REMEMBERED = 48
 _UNSUPPORTED_OPTIONS = ("dropout", "byte_fallback", "fuse_unk", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
@@ -50,7 +54,7 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def byte_pair_ids(texts: pa.Array) -> pa.Array:
-            return id_lists([encoder(item.as_py()) for item in texts])
+            return pa.concat_arrays(list(encoder(texts)))
 
         return byte_pair_ids(readable(text))
 
@@ -120,7 +124,7 @@ class _Encoder:
         self._added = {t["content"]: pack_ids([t["id"]]) for t in parsed["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-        self._pieces = Memo(self._encode_piece)
+        self._remembered = lru_cache(_REMEMBERED_PIECES)(self._merged)
 
     def __call__(self, text: str) -> bytes:
         parts = self._around_added(text)
@@ -131,11 +135,12 @@ class _Encoder:
             text = self._normalizer.normalize_str(text)
         if not text:
             return b""
+        merged = self._remembered if len(text) <= _LONGEST_REMEMBERED else self._merged
         if self._splitter is None:
-            return self._pieces[text]
-        return b"".join([self._pieces[piece] for piece, _ in self._splitter.pre_tokenize_str(text)])
+            return merged(text)
+        return b"".join([merged(piece) for piece, _ in self._splitter.pre_tokenize_str(text)])
 
-    def _encode_piece(self, piece: str) -> bytes:
+    def _merged(self, piece: str) -> bytes:
         letters = [piece[0], *map(self._prefix.__add__, piece[1:])] if self._prefix else list(piece)
         letters[-1] += self._suffix
         symbols = [self._ids.get(letter, self._unknown) for letter in letters]

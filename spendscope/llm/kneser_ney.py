@@ -25,7 +25,7 @@ send_with_tasks(__name__)
 
 _KEY_BITS = 62
 _CODE_POINT_BITS = 21
-_CHARS_AT_ONCE = 2**21
+_CHARS_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -74,8 +74,7 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
             for row, label in enumerate(zip(*(batch[name].to_pylist() for name in labels))):
                 rows_by_label[label].append(row)
             for rows in rows_by_label.values():
-                for _, runs in _gram_blocks((batch["text"][row] for row in rows), order):
-                    grams, counts = np.unique(np.concatenate(runs), return_counts=True)
+                for grams, counts in _tallies((batch["text"][row] for row in rows), order):
                     label = {name: pa.repeat(batch[name][rows[0]], len(grams)) for name in labels}
                     yield pa.record_batch({**label, "gram": grams, "count": counts})
 
@@ -107,7 +106,9 @@ def information(
     for rows, runs in _gram_blocks(texts, order):
         lengths = np.array([len(run) for run in runs])
         encoded = pa.array(np.concatenate(runs)).dictionary_encode()
-        distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+        # Binary searches for ascending keys are several times as fast.
+        distinct, ranks = np.unique(encoded.dictionary, return_inverse=True)
+        places = ranks.take(encoded.indices)
         np.add.at(n_chars, rows, lengths)
         for column, model in zip(bits.T, models):
             per_char = (-np.log2(model.probabilities(distinct))).take(places)
@@ -115,6 +116,20 @@ def information(
     return bits, n_chars
 
 
+def _tallies(texts: Iterable[pa.Scalar], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct n-grams and their counts, summed over as many blocks as there is room for."""
+    grams = counts = np.zeros(0, np.int64)
+    for _, runs in _gram_blocks(texts, order):
+        more, times = np.unique(np.concatenate(runs), return_counts=True)
+        if len(grams) + len(more) > _CHARS_AT_ONCE:
+            yield grams, counts
+            grams, counts = more, times
+        else:
+            grams, places = np.unique(np.r_[grams, more], return_inverse=True)
+            counts = np.bincount(places, np.r_[counts, times]).astype(np.int64)
+    yield grams, counts
+
+
 def _gram_blocks(
     texts: Iterable[pa.Scalar], order: int
 ) -> Iterator[tuple[list[int], list[np.ndarray]]]:

@@ -12,19 +12,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spendscope.llm.bin_packing import best_fit, improve
-from spendscope.llm.columns import or_empty
-from spendscope.llm.tables import write_aside
-from spendscope.llm.tokenizing import (
-    ID_BYTES,
-    Encode,
-    WorkerEncoder,
-    id_lists,
-    open_tokenizer,
-    pack_ids,
-)
+from spendscope.llm.columns import readable
+from spendscope.llm.tables import SideTable, write_aside
+from spendscope.llm.tokenizing import Encode, WorkerEncoder, open_tokenizer, pack_ids
 from spendscope.workspace import send_with_tasks, shuffle_partitions
 
 send_with_tasks(__name__)
@@ -33,7 +25,6 @@ CAPACITY = 2048
 END_ID = 0
 SHARD_PIECES = 16_384
 
-_DOCS_AT_ONCE = 500
 _PIECE = pa.struct(
     {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
 )
@@ -50,30 +41,20 @@ def cut_pieces(
 
     A document is its tokens and then ``end_id``, so a null or empty text is that id alone. Only a
     document of over ``capacity`` ids is cut: its first piece is the remainder, and the others are
-    full. Repeated rows each give their own pieces. The CRC is of little-endian 32-bit ids.
+    full. Repeated rows each give their own pieces. The CRC is of little-endian 32-bit ids. Other
+    columns are ignored, and an empty table gives no pieces.
     """
     encode = WorkerEncoder(docs.sparkSession, tokenizer_path, _library_encoder)
 
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, facts, contents = [], [], []
-        for row, text in enumerate(batch["text"].to_pylist()):
-            ids = encode(text) + pack_ids([end_id])
-            ends = reversed(range(len(ids) // ID_BYTES, 0, -capacity))
-            for piece, end in enumerate(ends):
-                start = max(end - capacity, 0)
-                rows.append(row)
-                contents.append(ids[start * ID_BYTES : end * ID_BYTES])
-                facts.append((piece, start, end - start, zlib.crc32(contents[-1])))
-        pieces = pa.RecordBatch.from_struct_array(pa.array(facts, _PIECE))
-        pieces = pieces.add_column(0, "doc_id", batch["doc_id"].take(rows))
-        return pieces.append_column("ids", id_lists(contents)) if with_ids else pieces
-
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), _DOCS_AT_ONCE):
-                yield cut(batch.slice(first, _DOCS_AT_ONCE))
+            doc_ids = batch["doc_id"]
+            for tokens in encode(batch["text"]):
+                pieces = _cut(doc_ids, tokens, capacity, end_id)
+                yield pieces if with_ids else pieces.drop_columns("ids")
+                doc_ids = doc_ids[len(tokens) :]
 
-    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    texts = docs.select("doc_id", readable("text").alias("text"))
     schema = f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids_crc32 long"
     return texts.mapInArrow(cut_all, schema + (", ids array<int>" if with_ids else ""))
 
@@ -85,7 +66,7 @@ def pack_pieces(
 
     Columns of those names are replaced. Every row is placed once, repeated ones too, and of equal
     lengths the earlier row goes first. A ``length`` that is null or not from 1 to ``capacity`` is
-    refused with a ``ValueError``. A task holds about ``shard_pieces`` rows at a time.
+    refused with a ``ValueError``. A task packs about ``shard_pieces`` lengths at a time.
     """
     pieces = pieces.drop("sequence_id", "offset")
     # The stored number spreads even identical rows, and lets a repeated task pack them alike.
@@ -101,16 +82,16 @@ def pack_pieces(
         shard = shard.sort_by("number")
         sequences, offsets = _places(shard["length"].to_pylist(), capacity)
         sequence_ids = sequences * n_shards + shard["shard"][0].as_py()
-        return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": offsets})
+        return pa.table({"number": shard["number"], "sequence_id": sequence_ids, "offset": offsets})
 
-    schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return (
-        stored.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(n_shards)))
+    places = (
+        stored.select("number", "length", F.pmod(F.xxhash64("number"), n_shards).alias("shard"))
         .repartition(shuffle_partitions(pieces.sparkSession), "shard")
         .groupBy("shard")
-        .applyInArrow(pack, schema)
-        .select("row.*", "sequence_id", "offset")
+        .applyInArrow(pack, "number long, sequence_id long, offset long")
     )
+    placed = stored.join(SideTable.of(places).hinted, "number")
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -128,6 +109,20 @@ def _library_encoder(definition: str) -> Encode:
     return lambda text: pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def _cut(doc_ids: pa.Array, tokens: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
+    rows, facts, contents = [], [], []
+    for row, own in enumerate(tokens):
+        ids = np.append(own.values, end_id).astype("<i4")
+        for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
+            start = max(end - capacity, 0)
+            rows.append(row)
+            contents.append(ids[start:end])
+            facts.append((piece, start, end - start, zlib.crc32(contents[-1])))
+    pieces = pa.RecordBatch.from_struct_array(pa.array(facts, _PIECE))
+    pieces = pieces.add_column(0, "doc_id", doc_ids.take(rows))
+    return pieces.append_column("ids", pa.array(contents, tokens.type))
+
+
 def _places(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Each piece's bin, and its offset there."""
     bins = improve(best_fit(lengths, capacity), lengths, capacity)

@@ -1,17 +1,19 @@
 """What the operators that tokenize share: the tokenizer's file, and a memory of encoded words.
 
-Most words of a corpus recur, so a worker encodes a word once and looks it up afterwards. Ids are
-held as the bytes of little-endian 32-bit numbers, which join without conversion.
+Most words of a corpus recur, so a worker encodes a word once and looks it up afterwards. Texts are
+cut into words and put together as ids inside Arrow, and only new words become Python objects.
 """
 
 import os
 import re
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,35 +21,14 @@ from spendscope.workspace import send_with_tasks
 
 send_with_tasks(__name__)
 
-ID_BYTES = 4
-
-_REMEMBERED_WORDS = 650_000
-_LONGEST_REMEMBERED = 48
-# A word with the white space before it. Tokenizers do not take U+001C to U+001F for white space.
-_WORD = re.compile(r"\s*\S+(?:[\x1c-\x1f]\s*\S*)*|\s+")
-_PROBE = "It's  a\tword, or two:\n\n 12 345 (naïve)!\u00a0 And  then 's \r\nthe end. \n"
+_MEMORY_BYTES = 32 * 2**20
+_TEXT_BYTES_AT_ONCE = 3 * 2**20
+_PROBE = "It's  a\tword, or two:\n\n 12 345 (naïve)!  And  then 's \r\nthe end. \n"
 
+# From a text to its ids, as `pack_ids` gives them.
 Encode = Callable[[str], bytes]
 
 
-class Memo(dict):
-    """The results of ``encode`` for a bounded number of short texts."""
-
-    def __init__(self, encode: Encode) -> None:
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, text: str) -> bytes:
-        ids = self._encode(text)
-        if len(self) >= _REMEMBERED_WORDS:
-            # Frequent words are met early, so the latest entries are the ones to forget.
-            for _ in range(_REMEMBERED_WORDS // 4):
-                self.popitem()
-        if len(text) <= _LONGEST_REMEMBERED:
-            self[text] = ids
-        return ids
-
-
 class WorkerEncoder:
     """Sends a tokenizer file to the executors, where each worker builds its encoder once.
 
@@ -61,12 +42,47 @@ class WorkerEncoder:
         self._build = build
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
-    def __call__(self, text: str) -> bytes:
+    def __call__(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of texts that are not null, in order and a few megabytes at a time."""
         state = self._shared.value
-        if "memo" not in state:
-            state["memo"] = Memo(self._build(state["definition"]))
-        parts = _WORD.findall(text) if self._by_word else [text]
-        return b"".join(map(state["memo"].__getitem__, parts))
+        if "memory" not in state:
+            state["memory"] = _WordMemory(self._build(state["definition"]))
+        blocks = pc.binary_length(texts).to_numpy().cumsum() // _TEXT_BYTES_AT_ONCE
+        for first, end in pairwise([*np.flatnonzero(np.diff(blocks, prepend=-1)), len(texts)]):
+            if self._by_word:
+                words, first_words = _words(texts[first:end])
+                ids = state["memory"].ids_of(words)
+                yield pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+            else:
+                yield state["memory"].ids_of(texts[first:end].cast(pa.string()))
+
+
+class _WordMemory:
+    """A table of the words met so far and their ids, of bounded size."""
+
+    def __init__(self, encode: Encode) -> None:
+        self._encode = encode
+        self._known = self._encoded(pa.array([], pa.string()))
+
+    def ids_of(self, words: pa.StringArray) -> pa.ListArray:
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary
+        known = self._known.filter(pc.is_in(self._known["word"], distinct))
+        new = self._encoded(distinct.filter(pc.invert(pc.is_in(distinct, known["word"]))))
+        self._remember(new)
+        found = pa.concat_tables([known, new])
+        places = pc.index_in(distinct, found["word"]).take(numbered.indices)
+        return found["ids"].combine_chunks().take(places)
+
+    def _encoded(self, words: pa.StringArray) -> pa.Table:
+        return pa.table({"word": words, "ids": _id_lists([*map(self._encode, words.to_pylist())])})
+
+    def _remember(self, new: pa.Table) -> None:
+        """Frequent words are met early, so the latest ones are forgotten when room runs out."""
+        self._known = pa.concat_tables([self._known, new])
+        while self._known.nbytes > _MEMORY_BYTES:
+            batches = self._known.to_batches()
+            self._known = pa.Table.from_batches(batches[: len(batches) * 3 // 4], new.schema)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -83,17 +99,30 @@ def open_tokenizer(definition: str) -> Tokenizer:
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit numbers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    """Ids as little-endian 32-bit numbers, which take little room and join without conversion."""
+    return struct.pack(f"<{len(ids)}i", *ids)
 
 
-def id_lists(packed: Sequence[bytes]) -> pa.ListArray:
-    """An Arrow column with one list of ids for each run of packed ids."""
-    offsets = np.cumsum([0, *map(len, packed)]) // ID_BYTES
+def _id_lists(packed: Sequence[bytes]) -> pa.ListArray:
     ids = np.frombuffer(b"".join(packed), "<i4")
+    offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
 
+def _words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """The texts cut before each space or line feed that ends a word, and where each text starts."""
+    _, offsets, data = pa.concat_arrays([texts]).cast(pa.string()).buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    text = np.frombuffer(data, np.uint8, bounds[-1])
+    gaps = np.flatnonzero((text == ord(" ")) | (text == ord("\n")))
+    last, second_last, third_last = (text.take(gaps - back, mode="clip") for back in (1, 2, 3))
+    # Beyond ASCII, white space is two bytes that start with C2, or three that start with E1 to E3.
+    after_gap = (last <= ord(" ")) | (second_last == 0xC2) | np.isin(third_last, [0xE1, 0xE2, 0xE3])
+    starts = np.sort(np.r_[bounds, gaps[~after_gap].astype(np.int32)])
+    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
+    return words, np.searchsorted(starts, bounds)
+
+
 def _splits_at_white_space(tokenizer: Tokenizer) -> bool:
     """Whether the model gets the same pieces from a text as from its words one by one."""
 
@@ -106,4 +135,5 @@ def _splits_at_white_space(tokenizer: Tokenizer) -> bool:
     spans_words = any(token.rstrip or re.search(r"\s", token.content) for token in added)
     if tokenizer.pre_tokenizer is None or spans_words:
         return False
-    return pieces(_PROBE) == [piece for word in _WORD.findall(_PROBE) for piece in pieces(word)]
+    words, _ = _words(pa.array([_PROBE]))
+    return pieces(_PROBE) == [piece for word in words.to_pylist() for piece in pieces(word)]

@@ -1,5 +1,7 @@
 """The documents and the credential in them are made up for the tests."""
 
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -44,6 +46,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert decoded[306] == leaky.replace("password=madeup123", "[REDACTED]")
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [None, 3, 3, 4, 5]),
+        ("exact_dedup", [None, 2, 3, 4, 5]),
+        ("simhash_near_dedup", [None, 1, 3, 4, 5]),
+        ("secret_scan", [None, 1, 2, 3, 3, 4, 5]),
+        ("best_fit_packing", [None, 1, 2, 3, 3, *[4] * 50, 5]),
+    ],
+)
+def test_each_stage_takes_odd_rows_as_its_own_input(spark, name, kept):
+    """The last text is made to end in a byte that is not UTF-8."""
+    texts = ["no id", None, "", "twice", "twice", " word" * 101_000, "broken"]
+    docs = documents(spark, texts, [None, 1, 2, 3, 3, 4, 5], lang=[None, "xx"] * 3 + ["xx"])
+    broken = F.expr("if(doc_id = 5, text || string(X'FF'), text)")
+    docs = with_clashing_columns(docs.withColumn("text", broken))
+    result = write_aside(dict(corpus_pipeline.STAGES)[name](spark, docs, ""), name)
+    assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == kept
+
+
 def test_an_empty_table_runs_through(spark, tmp_path):
     documents(spark, [], lang=[]).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
