@@ -15,6 +15,10 @@ from spendscope.llm.tables import write_aside
 from spendscope.llm.tokenizing import tokenizer_file
 from spendscope.sources.tables import read_parquet, table_path
 
+# A batch of texts takes several times its size in an executor, and Spark's default is 64 MB.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 16 * 2**20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that are in none of them.
@@ -22,6 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts that are null or have no letter go too. A document without a label is judged by its text
     like any other, and no label is changed.
     """
+    _limit_batches(spark)
     return LanguageIdentifier.fit(docs).drop_rejected(docs)
 
 
@@ -32,6 +37,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by close SimHash fingerprints, keep one row, that with the least id."""
+    _limit_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -42,6 +48,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
+    _limit_batches(spark)
     return packing.pack_pieces(packing.cut_pieces(docs, tokenizer_file(BYTE_TOKENIZER)))
 
 
@@ -60,3 +67,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_aside(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of `BATCH_BYTES`, unless the session has chosen a size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
