@@ -54,7 +54,10 @@ Words = tuple[str, ...]
 
 
 class _Match(NamedTuple):
-    """A template confirmed in the words from ``first`` up to ``last``, which is excluded."""
+    """A template confirmed in the words from ``first`` up to ``last``, which is excluded.
+
+    Its ``merit`` is the number of words in place, less those that are missing or added.
+    """
 
     first: int
     last: int

@@ -95,8 +95,8 @@ def redact_secrets(
         return changed.withField(length_column, length)
 
     redacted = F.when(F.size(spans) > 0, bind(_masked(row["text"], spans, mask), with_text))
-    either = F.array(F.coalesce(redacted, row))
-    return _scan(docs, rules, None).select(F.inline(either))
+    # Unpacked by a generator, the row is computed once and not once for each of its columns.
+    return _scan(docs, rules, None).select(F.inline(F.array(F.coalesce(redacted, row))))
 
 
 def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:

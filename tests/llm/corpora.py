@@ -17,8 +17,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two words",
-    "ÀÉÎ İıſK ΣΑΣ ẞ no break\x1c\x85",
-    "😀 𝒳 日本語 ﻿\x00 é",
+    "ÀÉÎ İıſK ΣΑΣ ẞ\u00a0no\u2003break\x1c\x85",
+    "😀 𝒳 日本語 \ufeff\x00 e\u0301",
     "line\r\nline\r\n\n\nline\n",
 ]
 

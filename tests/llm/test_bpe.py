@@ -12,7 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, sha256, with_clashing
 from tests.support import columns, rows_of
 
 FRAGMENTS = [
-    *"ab'sS 1.\n\t\r\x1c\x1f\x85 ᠎ 　́ΣİÉ😀½가",
+    *"ab'sS 1.\n\t\r\x1c\x1f\x85\u00a0\u180e\u2028\u3000\u0301ΣİÉ😀½\u1100\u1161",
     *("  ", "'ll", "the", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</w>"),
 ]
 

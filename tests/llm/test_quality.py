@@ -40,7 +40,7 @@ def test_the_report_has_exact_counts_and_agrees_with_the_labels(spark, sample_di
 
 def test_odd_texts_are_counted_exactly(spark):
     draw = random.Random(1)
-    texts = ["".join(draw.choices("aAb#é \n\t\r ", k=80)) for _ in range(200)]
+    texts = ["".join(draw.choices("aAb#é \n\t\r\u00a0", k=80)) for _ in range(200)]
     texts += [*ODD_TEXTS, "a a a", "a a a a", "a b c x a b c", prose(1, 100_000, "ab")]
     counted = text_statistics(with_clashing_columns(documents(spark, texts)))
     assert [row[1:] for row in rows_of(counted, *BASE)] == list(map(plain_counts, texts))
