@@ -197,7 +197,7 @@ class Design:
         self, models: Mapping[int, Expand], narrow: Mapping[int, np.ndarray]
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """In one pass, per fold: the step from its ``narrow`` weights, and its further sums."""
-        layout = self._layout
+        layout, names = self._layout, [f"fold_{fold}" for fold in models]
         n_cells = layout.n_narrow * (layout.n_narrow + 1)
 
         def partial_sums(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -208,7 +208,6 @@ class Design:
             cells = np.flatnonzero(np.any(sums, axis=0) | (np.arange(len(sums[0])) >= n_cells))
             yield pa.record_batch([cells, *(own[cells] for own in sums)], ["cell", *names])
 
-        names = [f"fold_{fold}" for fold in models]
         schema = ", ".join(["cell long", *(f"`{name}` double" for name in names)])
         summed = self._per_task(partial_sums, schema).groupBy("cell").sum(*names).toArrow()
         for fold, column in zip(models, summed.columns[1:]):
