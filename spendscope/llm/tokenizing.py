@@ -22,8 +22,8 @@ from spendscope.workspace import send_with_tasks
 send_with_tasks(__name__)
 
 _MEMORY_BYTES = 32 * 2**20
-_TEXT_BYTES_AT_ONCE = 3 * 2**20
-_PROBE = "It's  a\tword, or two:\n\n 12 345 (naïve)!  And  then 's \r\nthe end. \n"
+_TEXT_BYTES_AT_ONCE = 1_500_000
+_PROBE = "It's  a\tword, or two:\n\n 12 345 (naïve)!\u00a0 And  then 's \r\nthe end. \n"
 
 # From a text to its ids, as `pack_ids` gives them.
 Encode = Callable[[str], bytes]
@@ -55,6 +55,8 @@ class WorkerEncoder:
                 yield pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
             else:
                 yield state["memory"].ids_of(texts[first:end].cast(pa.string()))
+            # Arrow's allocator would hold on to twice as much again as the memory of words takes.
+            pa.default_memory_pool().release_unused()
 
 
 class _WordMemory:
