@@ -17,7 +17,7 @@ from spendscope.sources.tables import read_parquet, table_path
 
 # A batch of texts takes several times its size in an executor, and Spark's default is 64 MB.
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 16 * 2**20
+BATCH_BYTES = 4 * 2**20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
