@@ -91,7 +91,8 @@ def fit_models(counts: DataFrame, order: int, max_grams: int) -> dict[str, Chara
     """
     grams = materialize(_all_orders(counts, order))
     count = F.col("count")
-    stored = _cuts(grams, max_grams).join(grams, ["lang", "n"]).where(count > F.col("too_rare"))
+    is_kept = _magnitude(count) > F.col("too_rare")
+    stored = _cuts(grams, max_grams).join(grams, ["lang", "n"]).where(is_kept)
     share = ((count - F.col("discount")) / F.col("total")).alias("share")
     table = stored.select("lang", "n", "gram", share).toArrow().sort_by("gram")
     languages = sorted(table["lang"].unique().to_pylist())
@@ -177,18 +178,27 @@ def _all_orders(counts: DataFrame, order: int) -> DataFrame:
     return grams.withColumn("total", F.sum("count").over(context))
 
 
+def _magnitude(count: Column) -> Column:
+    """A count in quarters of a doubling, so that all counts together take few values."""
+    return F.rint(4 * F.log2(count))
+
+
 def _cuts(grams: DataFrame, max_grams: int) -> SideTable:
-    """Per ``lang`` and ``n``: Ney's ``discount``, and the count up to which grams are left out."""
-    count, n_grams = F.col("count"), F.col("n_grams")
-    as_frequent = F.sum(n_grams).over(Window.partitionBy("lang").orderBy(count.desc()))
-    # One is added to both, which keeps the discount between 0 and 1 on the smallest corpus.
-    once, twice = (1 + F.sum(F.when(count == times, n_grams).otherwise(0)) for times in (1, 2))
+    """Per ``lang`` and ``n``: Ney's ``discount``, and the magnitude that is ``too_rare``."""
+    magnitude, n_grams = F.col("magnitude"), F.col("n_grams")
+    as_frequent = F.sum(n_grams).over(Window.partitionBy("lang").orderBy(magnitude.desc()))
+
+    def seen(times: int) -> Column:
+        """One is added, which keeps the discount between 0 and 1 on the smallest corpus."""
+        return 1 + F.sum(F.when(magnitude == _magnitude(F.lit(times)), n_grams).otherwise(0))
+
+    discount = seen(1) / (seen(1) + 2 * seen(2))
     return SideTable.of(
-        grams.groupBy("lang", "n", "count")
+        grams.groupBy("lang", "n", _magnitude(F.col("count")).alias("magnitude"))
         .agg(F.count("*").alias("n_grams"))
-        .withColumn("too_rare", F.when(as_frequent > max_grams, count).otherwise(0))
+        .withColumn("too_rare", F.when(as_frequent > max_grams, magnitude).otherwise(-1))
         .groupBy("lang", "n")
-        .agg((once / (once + 2 * twice)).alias("discount"), F.max("too_rare").alias("too_rare"))
+        .agg(discount.alias("discount"), F.max("too_rare").alias("too_rare"))
     )
 
 
