@@ -20,6 +20,7 @@ from spendscope.workspace import shuffle_partitions
 # Ranking a line's difference costs about as much as verifying the line against this many others.
 FEW_OUTSIDERS = 100
 
+_LINES_PER_SHARE = 5000
 _LINE = ["pivot", "line_id"]
 
 
@@ -40,9 +41,7 @@ def line_roots(members: DataFrame, texts: SideTable, similarity: Similarity) ->
     is_crowded = F.col("n_outsiders") > FEW_OUTSIDERS
     lines = unsettled.join(compared, _LINE, "inner", spread_by=_LINE)
     few, many = lines.where(~is_crowded), lines.where(is_crowded)
-    pairs = few.where("is_outsider").alias("x").join(few.alias("y").hint("merge"), "pivot")
-    once = pairs.where("x.root != y.root AND (x.line_id < y.line_id OR NOT y.is_outsider)")
-    links = _verified(once, similarity)
+    links = _verified(_with_each_outsider(few), similarity)
     if not unsettled.table.where(is_crowded).isEmpty():
         links = links.union(_verified(_sharing_rare_shingles(many, similarity), similarity))
     return union_find(links, known=roots)
@@ -53,22 +52,11 @@ def _against_pivots(members: DataFrame, texts: SideTable, similarity: Similarity
     others = _pivots(members).join(members, ["bucket"]).where(F.col("line_id") != F.col("pivot"))
     pairs = SideTable.of(others.select("pivot", F.col("line_id").alias("member")).distinct())
     both = pairs.table.withColumn("line_id", F.explode(F.array("pivot", "member")))
+    is_pivot = (F.col("line_id") == F.col("pivot")).alias("is_first")
+    lines = texts.join(both, ["line_id"], "inner").select("pivot", "member", is_pivot, "line")
     # Pairs are few bytes but much work, so Spark must not merge their partitions by size.
-    lines = texts.join(both, ["line_id"], "inner").repartition(
-        shuffle_partitions(members.sparkSession), "pivot", "member"
-    )
-
-    def size_of(side: str) -> Column:
-        return F.max(F.when(F.col("line_id") == F.col(side), F.size("shingles")))
-
-    a, b = (F.collect_list("shingles")[side] for side in (0, 1))
-    difference = F.concat(F.array_except(a, b), F.array_except(b, a))
-    compared = (
-        similarity.with_shingles(lines)
-        .groupBy("pivot", "member")
-        .agg(size_of("pivot"), size_of("member"), difference)
-        .toDF(*_LINE, "pivot_size", "size", "difference")
-    )
+    spread = lines.repartition(shuffle_partitions(members.sparkSession), "pivot", "member")
+    compared = similarity.compared(spread).toDF(*_LINE, "pivot_size", "size", "difference")
     return write_aside(compared.withColumn("distance", F.size("difference")), "line-differences")
 
 
@@ -86,10 +74,19 @@ def _unsettled(compared: DataFrame, roots: SideTable) -> SideTable:
         *_LINE, "root", "root != pivot_root AS is_outsider"
     )
     n_outsiders = F.when(F.min("root") != F.max("root"), F.count_if("is_outsider"))
-    pivots = rooted.groupBy("pivot").agg(n_outsiders.alias("n_outsiders")).dropna()
+    n_shares = F.ceil(F.count("*") / _LINES_PER_SHARE).alias("n_shares")
+    pivots = rooted.groupBy("pivot").agg(n_outsiders.alias("n_outsiders"), n_shares).dropna()
     return SideTable.of(SideTable.of(pivots).join(rooted, ["pivot"], "inner"))
 
 
+def _with_each_outsider(lines: DataFrame) -> DataFrame:
+    """Outsiders ``x`` and the lines ``y`` of other components, a share of those at a time."""
+    outsiders = lines.where("is_outsider").selectExpr("*", "explode(sequence(1, n_shares)) share")
+    shared_out = lines.selectExpr("*", "1 + pmod(line_id, n_shares) AS share")
+    pairs = outsiders.alias("x").join(shared_out.alias("y").hint("merge"), ["pivot", "share"])
+    return pairs.where("x.root != y.root AND (x.line_id < y.line_id OR NOT y.is_outsider)")
+
+
 def _sharing_rare_shingles(lines: DataFrame, similarity: Similarity) -> DataFrame:
     """Outsiders ``x`` and lines ``y`` that may be alike, by the rarest shingle that they share.
 

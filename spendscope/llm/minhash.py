@@ -42,11 +42,28 @@ class Similarity:
         above, below = self.threshold.as_integer_ratio()
         return distance.cast("long") * (below + above) <= sizes.cast("long") * (below - above)
 
-    def with_shingles(self, lines: DataFrame) -> DataFrame:
-        """Each line's distinct ``shingles``, as 64-bit hashes."""
-        hashed = self._hashed_runs(lines, "xxhash64")
-        shingles = F.array_distinct(F.flatten(F.collect_list(F.array(*_HASHES))))
-        return hashed.groupBy(*lines.drop("line").columns).agg(shingles.alias("shingles"))
+    def compared(self, lines: DataFrame) -> DataFrame:
+        """For two lines that differ only in ``is_first``: their sizes and their ``difference``.
+
+        ``first_size`` and ``second_size`` count distinct shingles, and the difference has a 64-bit
+        hash of each shingle that only one of the two has.
+        """
+
+        def shingles(side: Column) -> Column:
+            return F.array_distinct(F.flatten(F.collect_list(F.when(side, F.array(*_HASHES)))))
+
+        keys, is_first = lines.drop("line", "is_first").columns, F.col("is_first")
+        return (
+            self._hashed_runs(lines, "xxhash64")
+            .groupBy(*keys)
+            .agg(shingles(is_first).alias("a"), shingles(~is_first).alias("b"))
+            .select(
+                *keys,
+                F.size("a").alias("first_size"),
+                F.size("b").alias("second_size"),
+                F.concat(F.array_except("a", "b"), F.array_except("b", "a")).alias("difference"),
+            )
+        )
 
     def with_buckets(self, lines: DataFrame) -> DataFrame:
         """Each line's ``buckets``: one hash per band, from all of its shingles."""

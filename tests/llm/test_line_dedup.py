@@ -78,6 +78,7 @@ def roots_in_one_bucket(spark, lines):
 @pytest.mark.parametrize("few_outsiders", [0, 1000])
 def test_variants_of_variants_are_linked_as_by_all_pairs(spark, monkeypatch, few_outsiders):
     monkeypatch.setattr(line_components, "FEW_OUTSIDERS", few_outsiders)
+    monkeypatch.setattr(line_components, "_LINES_PER_SHARE", 100)
     draw, variants = random.Random(3), [prose(0, 40).split()]
     for seed in range(1, 300):
         words, place = list(draw.choice(variants)), draw.randrange(30)
