@@ -2,9 +2,9 @@
 
 A candidate block is a stretch of a document that is dense in word pairs from the templates. It is
 compressed with each template as a raw Zstandard dictionary, and the templates are ranked by the
-bytes that they save. The best are then compared with the block word by word, since a compressor
-hardly tells version 2 from version 3 or notices a "not". Nothing is shuffled, and only documents
-with a telltale pair of words leave the JVM.
+bytes that they save. All that have enough of their words in the block are compared with it word by
+word, since a compressor hardly tells version 2 from version 3 or notices a "not". Nothing is
+shuffled, and only documents with a telltale pair of words leave the JVM.
 """
 
 import re
@@ -72,14 +72,13 @@ def find_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     min_similarity: float = 0.85,
-    n_winners: int = 12,
 ) -> DataFrame:
     """Per row: ``doc_id`` and ``findings``, an array in order of position.
 
     A finding has the ``license``, its ``start`` and ``end`` in code points, the ``saved_bytes``,
     the ``similarity`` of the wording and its ``differences``: ``-`` before missing words and ``+``
-    before added ones. Case, punctuation, line breaks and articles do not count. The ``n_winners``
-    that save most are compared, and one is confirmed at ``min_similarity`` unless a version or a
+    before added ones. Case, punctuation, line breaks and articles do not count. Every template
+    that could match is compared, and one is confirmed at ``min_similarity`` unless a version or a
     word such as "not" differs. Of those, the one with most words in place wins, then the one that
     saves more, then the first template. The rest of the block is searched again.
 
@@ -91,7 +90,7 @@ def find_licenses(
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def licenses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(templates, min_similarity, n_winners)
+        scanner = _Scanner(templates, min_similarity)
         for texts in batches:
             yield pa.array([scanner.scan(text.as_py() or "") for text in texts], _FINDINGS)
 
@@ -107,10 +106,11 @@ def find_licenses(
 class _Scanner:
     """One task's compressors, one for each template."""
 
-    def __init__(self, templates: Sequence[Template], min_similarity: float, n_winners: int):
-        self._min_similarity, self._n_winners = min_similarity, n_winners
+    def __init__(self, templates: Sequence[Template], min_similarity: float):
+        self._min_similarity = min_similarity
         self._licenses = [template.license for template in templates]
         self._wordings = [_words(template.text) for template in templates]
+        self._word_counts = [Counter(wording) for wording in self._wordings]
         self._pairs = {pair for wording in self._wordings for pair in pairwise(wording)}
         self._plain = _compressor(None)
         self._compressors = [_compressor(" ".join(wording)) for wording in self._wordings]
@@ -148,9 +148,9 @@ class _Scanner:
             return []
         data = _padded(" ".join(block))
         alone = len(self._plain.compress(data))
-        savings = [alone - len(compressor.compress(data)) for compressor in self._compressors]
-        ranked = sorted(range(len(savings)), key=savings.__getitem__, reverse=True)
-        compared = (self._confirm(block, n, savings[n]) for n in ranked[: self._n_winners])
+        savings = {n: alone - len(self._compressors[n].compress(data)) for n in self._viable(block)}
+        ranked = sorted(savings, key=savings.__getitem__, reverse=True)
+        compared = (self._confirm(block, n, savings[n]) for n in ranked)
         best = max(filter(None, compared), key=lambda match: match.merit, default=None)
         if best is None:
             return []
@@ -161,6 +161,14 @@ class _Scanner:
         is_denied = block[max(best.first - 1, 0) : best.first] == ("not",)
         return [*self._matches(block[: best.first]), *([] if is_denied else [best]), *later]
 
+    def _viable(self, block: Words) -> Iterator[int]:
+        """The templates that would be similar enough if all their words in the block lined up."""
+        present = Counter(block)
+        for template, counts in enumerate(self._word_counts):
+            shared = sum(min(counts[w], present[w]) for w in counts.keys() & present.keys())
+            if 2 * shared / (len(self._wordings[template]) + shared) >= self._min_similarity:
+                yield template
+
     def _confirm(self, block: Words, template: int, saved_bytes: int) -> _Match | None:
         wording = self._wordings[template]
         first, last = _aligned_span(wording, block)

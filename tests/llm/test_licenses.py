@@ -65,6 +65,17 @@ def test_neighbouring_notices_are_all_found_in_place(spark):
     assert [text[finding.start : finding.end] for finding in findings] == notices
 
 
+def test_a_short_notice_is_found_beside_longer_wording_that_matches_no_template(spark):
+    unknown = [
+        "Photos licensed under Creative Commons Attribution-ShareAlike 3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation.",
+    ]
+    layouts = ["All rights reserved. {}", "{} All rights reserved."]
+    texts = [layout.format(wording) for wording in unknown for layout in layouts]
+    assert names_in(spark, texts) == [["LicenseRef-All-Rights-Reserved"]] * len(texts)
+
+
 def test_odd_rows(spark):
     assert names_in(spark, ODD_TEXTS) == [[]] * len(ODD_TEXTS)
     found = find_licenses(documents(spark, ["All rights reserved."] * 3, [None, 1, 1])).collect()
