@@ -67,6 +67,22 @@ def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
     assert model.probabilities(context << bits | np.arange(2**bits)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("copies", [1, 50])
+def test_pruning_keeps_the_back_off_however_large_the_corpus_is(spark, copies):
+    corpus = [prose(1, 2000, "abcd")] * copies
+    whole, pruned = (fitted(spark, corpus, max_grams).shares for max_grams in (10**6, 200))
+    for level, kept in zip(whole[:-1], pruned):
+        assert kept.keys.tolist() == level.keys.tolist()
+    assert 0 < len(pruned[-1].keys) < len(whole[-1].keys)
+
+
+def test_a_large_alphabet_leaves_room_for_every_order(spark):
+    ranks = np.random.default_rng(0).zipf(1.3, 20_000) % 3000
+    model = fitted(spark, ["".join(chr(0x4E00 + rank) for rank in ranks)], 400)
+    sizes = [len(level.keys) for level in model.shares]
+    assert min(sizes) >= 25 and sum(sizes) <= 400
+
+
 def test_held_out_documents_are_identified(spark, sample_dir, sample_docs):
     found = {row.doc_id: row for row in queries.language_id(spark, sample_dir).collect()}
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 3 == 1) for n, row in found.items())
