@@ -1,5 +1,6 @@
 """The standard wordings of licences and of the notices that point to them, by SPDX identifier."""
 
+from importlib.resources import files
 from typing import NamedTuple
 
 from spendscope.workspace import send_with_tasks
@@ -8,10 +9,23 @@ send_with_tasks(__name__)
 
 
 class Template(NamedTuple):
-    """One wording that puts a text under ``license``."""
+    """One wording that puts a text under ``license``.
+
+    Where ``text`` is how a full licence begins, ``rest`` is how it goes on, or empty if that is not
+    known. A notice has no rest.
+    """
 
     license: str
     text: str
+    rest: str | None = None
+
+
+def _terms(license: str, after: str) -> str:
+    """A bundled licence from ``after`` its title to the end of its terms; empty if not bundled."""
+    file = files("spendscope.llm") / "license_texts" / f"{license}.txt"
+    text = file.read_text(encoding="utf-8") if file.is_file() else ""
+    terms, ending, _ = text.partition(after)[2].partition("END OF TERMS AND CONDITIONS")
+    return terms + ending
 
 
 # The names under which a one-sentence notice cites each licence.
@@ -45,10 +59,23 @@ distribute, sublicense, and/or sell copies of the Software, and to permit person
 Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice shall be included in all copies or substantial portions of the Software."""
 
+_MIT_REST = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
 appear in all copies."""
 
+_ISC_REST = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD
+TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
+THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE."""
+
 _BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: Redistributions of source code must retain
 the above copyright notice, this list of conditions and the following disclaimer. Redistributions in
@@ -59,6 +86,16 @@ _BSD_3 = f"""{_BSD_2} Neither the name of the copyright holder nor the names of
 be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
+_BSD_REST = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY
+EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at"""
 
@@ -70,6 +107,19 @@ If a copy of the MPL was not distributed with this file, You can obtain one at""
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+_UNLICENSE_REST = """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this
+software, either in source code form or as a compiled binary, for any purpose, commercial or
+non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author or
+authors of this software dedicate any and all copyright interest in the software to the public
+domain. We make this dedication for the benefit of the public at large and to the detriment of our
+heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity
+of all present and future rights to this software under copyright law. THE SOFTWARE IS PROVIDED
+"AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
+OTHER DEALINGS IN THE SOFTWARE."""
+
 _GNU = """is free software: you can redistribute it and/or modify it under the terms of the GNU {}
 Public License as published by the Free Software Foundation, either version {} of the License"""
 
@@ -86,18 +136,18 @@ _GNU_EDITIONS = {
 
 TEMPLATES = (
     Template("Apache-2.0", _APACHE),
-    Template("Apache-2.0", _APACHE_TITLE),
-    Template("BSD-2-Clause", _BSD_2),
-    Template("BSD-3-Clause", _BSD_3),
-    Template("ISC", _ISC),
+    Template("Apache-2.0", _APACHE_TITLE, _terms("Apache-2.0", after="AND DISTRIBUTION")),
+    Template("BSD-2-Clause", _BSD_2, _BSD_REST),
+    Template("BSD-3-Clause", _BSD_3, _BSD_REST),
+    Template("ISC", _ISC, _ISC_REST),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    Template("MIT", _MIT),
+    Template("MIT", _MIT, _MIT_REST),
     Template("MPL-2.0", _MOZILLA),
-    Template("Unlicense", _UNLICENSE),
+    Template("Unlicense", _UNLICENSE, _UNLICENSE_REST),
     *(
-        Template(license, wording.format(*edition))
+        Template(license, wording.format(*edition), rest)
         for license, edition in _GNU_EDITIONS.items()
-        for wording in (_GNU, _GNU_TITLE)
+        for wording, rest in ((_GNU, None), (_GNU_TITLE, _terms(license, after="Copyright (C)")))
     ),
     *(Template(license, f"SPDX-License-Identifier: {license}") for license in _NAMES),
     *(

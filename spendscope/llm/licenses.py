@@ -5,8 +5,11 @@ compressed with each template as a raw Zstandard dictionary, and the templates a
 bytes that they save. All that have enough of their words in the block are compared with it word by
 word, since a compressor hardly tells version 2 from version 3 or notices a "not". Nothing is
 shuffled, and only documents with a telltale pair of words leave the JVM.
+
+A full licence is recognised by its beginning, and what follows is then compared with its rest.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -36,6 +39,7 @@ _DECISIVE = frozenset(
 )
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+")
 _MAX_GAP_WORDS = 8
+_PHRASE_WORDS = 3
 _SHORT_WORDS = 16
 _FINDINGS = pa.list_(
     pa.struct(
@@ -46,6 +50,7 @@ _FINDINGS = pa.list_(
             "saved_bytes": pa.int32(),
             "similarity": pa.float64(),
             "differences": pa.list_(pa.string()),
+            "extent": pa.string(),
         }
     )
 )
@@ -66,6 +71,8 @@ class _Match(NamedTuple):
     saved_bytes: int
     similarity: float
     differences: list[str]
+    template: int
+    extent: str = "notice"
 
 
 def find_licenses(
@@ -82,6 +89,11 @@ def find_licenses(
     word such as "not" differs. Of those, the one with most words in place wins, then the one that
     saves more, then the first template. The rest of the block is searched again.
 
+    The ``extent`` says what the span, the similarity and the differences cover: a ``notice``, the
+    ``whole`` terms of a licence with every change in them, or only its ``beginning``. The last
+    means that the rest is unknown, absent, or changed so much that the whole is below
+    ``min_similarity``. A notice that stands inside a whole licence is a finding of its own.
+
     Texts of any length are searched whole. A null or empty text has no findings, and repeated rows
     each get their own. Other columns are ignored, and an empty table gives an empty result.
     """
@@ -110,6 +122,7 @@ class _Scanner:
         self._min_similarity = min_similarity
         self._licenses = [template.license for template in templates]
         self._wordings = [_words(template.text) for template in templates]
+        self._rests = [None if t.rest is None else _words(t.rest) for t in templates]
         self._word_counts = [Counter(wording) for wording in self._wordings]
         self._pairs = {pair for wording in self._wordings for pair in pairwise(wording)}
         self._plain = _compressor(None)
@@ -128,10 +141,37 @@ class _Scanner:
             return []
         spans = [word.span() for word in _WORD.finditer(text) if word[0].lower() not in _ARTICLES]
         return [
-            (license, spans[first][0], spans[last - 1][1], *evidence)
-            for first, last, license, _, *evidence in _without_overlaps(matches)
+            (license, spans[first][0], spans[last - 1][1], *evidence, extent)
+            for first, last, license, _, *evidence, _, extent in self._completed(matches, words)
         ]
 
+    def _completed(self, matches: list[_Match], words: Words) -> list[_Match]:
+        """The best matches in order, each full licence followed up to where the next one begins."""
+        completed, end = [], len(words)
+        for match in reversed(_without_overlaps(matches)):
+            if self._rests[match.template] is not None:
+                match, end = self._with_rest(match, words, end), match.first
+            completed.append(match)
+        return completed[::-1]
+
+    def _with_rest(self, match: _Match, words: Words, end: int) -> _Match:
+        beginning, rest = self._wordings[match.template], self._rests[match.template]
+        n_words = len(beginning) + len(rest)
+        if self._min_similarity > 0:
+            # A longer stretch is not similar enough even if it holds every word of the licence.
+            end = min(end, match.first + math.ceil(n_words * (2 / self._min_similarity - 1)))
+        length, shared, differences = _compare_rest(rest, words[match.last : end])
+        compared = len(beginning) + match.last - match.first
+        similarity = (match.similarity * compared + 2 * shared) / (compared + len(rest) + length)
+        if not shared or similarity < self._min_similarity:
+            return match._replace(extent="beginning")
+        return match._replace(
+            last=match.last + length,
+            similarity=similarity,
+            differences=[*match.differences, *differences],
+            extent="whole",
+        )
+
     def _blocks(self, words: Words) -> Iterator[tuple[int, int]]:
         """Runs of template pairs. A long run is cut into blocks that overlap by half."""
         runs: list[list[int]] = []
@@ -183,10 +223,10 @@ class _Scanner:
             missing, added = wording[a:a_end], found[b:b_end]
             if _changes_meaning(missing, added, wording):
                 return None
-            differences += [f"{s}{' '.join(w)}" for s, w in (("-", missing), ("+", added)) if w]
+            differences += _differences(missing, added)
             merit -= 2 * len(missing) + len(added)
-        license = self._licenses[template]
-        return _Match(first, last, license, merit, saved_bytes, matcher.ratio(), differences)
+        license, similarity = self._licenses[template], matcher.ratio()
+        return _Match(first, last, license, merit, saved_bytes, similarity, differences, template)
 
 
 def _words(text: str) -> Words:
@@ -216,6 +256,28 @@ def _aligned_span(wording: Words, block: Words) -> tuple[int, int]:
     return near[0].b, near[-1].b + near[-1].size
 
 
+def _compare_rest(rest: Words, following: Words) -> tuple[int, int, list[str]]:
+    """How many following words are a licence's rest, how many are in place, and the differences.
+
+    The rest ends with its last word or its last shared phrase, since any later text has single
+    words in common with it.
+    """
+    if following[: len(rest)] == rest:
+        return len(rest), len(rest), []
+    *runs, _ = SequenceMatcher(None, rest, following, autojunk=False).get_matching_blocks()
+    while runs and runs[-1].size < _PHRASE_WORDS and runs[-1].a + runs[-1].size < len(rest):
+        runs.pop()
+    differences, a, b = [], 0, 0
+    for run in runs:
+        differences += _differences(rest[a : run.a], following[b : run.b])
+        a, b = run.a + run.size, run.b + run.size
+    return b, sum(run.size for run in runs), differences + _differences(rest[a:], ())
+
+
+def _differences(missing: Words, added: Words) -> list[str]:
+    return [f"{sign}{' '.join(words)}" for sign, words in (("-", missing), ("+", added)) if words]
+
+
 def _changes_meaning(missing: Words, added: Words, wording: Words) -> bool:
     """A notice of one sentence has no word to spare, and a longer text none that is decisive."""
     if missing and len(wording) < _SHORT_WORDS:

@@ -1,6 +1,7 @@
 """The notices and their alterations are made up for the tests."""
 
 import textwrap
+from importlib.resources import files
 
 from spendscope.llm import queries
 from spendscope.llm.license_templates import TEMPLATES
@@ -76,6 +77,40 @@ def test_a_short_notice_is_found_beside_longer_wording_that_matches_no_template(
     assert names_in(spark, texts) == [["LicenseRef-All-Rights-Reserved"]] * len(texts)
 
 
+def bundled(license):
+    return (files("spendscope.llm") / "license_texts" / f"{license}.txt").read_text("utf-8")
+
+
+def test_a_full_licence_is_compared_to_the_end_of_its_terms(spark):
+    licenses = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1"]
+    texts = list(map(bundled, licenses))
+    for license, text, (finding, *_) in zip(licenses, texts, findings_in(spark, texts)):
+        assert text[: finding.end].endswith("END OF TERMS AND CONDITIONS")
+        assert (finding.license, finding.extent) == (license, "whole")
+        assert (finding.similarity, finding.differences) == (1, [])
+
+
+def test_changes_after_the_beginning_of_a_licence_are_reported(spark):
+    # The changed terms are made up for the test.
+    mit = next(template for template in TEMPLATES if template.license == "MIT")
+    texts = [
+        bundled("Apache-2.0").replace("You may reproduce", "You may not reproduce"),
+        f"{mit.text} The Software shall be used for Good, not Evil. {mit.rest} {prose(1, 50)}",
+    ]
+    apache, json = (findings[0] for findings in findings_in(spark, texts))
+    assert apache.differences == ["+not"]
+    assert json.differences == ["+software shall be used for good not evil"]
+    assert apache.similarity < 1 and json.similarity < 1
+    assert texts[1][: json.end].endswith("DEALINGS IN THE SOFTWARE")
+
+
+def test_a_beginning_without_its_terms_is_marked_as_such(spark):
+    title, *_ = bundled("Apache-2.0").partition("1. Definitions")
+    texts = [f"{title} {prose(1, 2000)}", f"{FULL_TEXTS['MIT']} All rights reserved."]
+    extents = [[finding.extent for finding in findings] for findings in findings_in(spark, texts)]
+    assert extents == [["beginning"], ["beginning", "notice"]]
+
+
 def test_odd_rows(spark):
     assert names_in(spark, ODD_TEXTS) == [[]] * len(ODD_TEXTS)
     found = find_licenses(documents(spark, ["All rights reserved."] * 3, [None, 1, 1])).collect()
