@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from spendscope.llm import exact_dedup, licenses, packing, quality, secret_scan, simhash, warc
 from spendscope.llm.bpe import BytePairCodec
+from spendscope.llm.collocations import find_collocations
 from spendscope.llm.language import LanguageIdentifier
+from spendscope.llm.likelihood import LanguageModel, read_vocabulary
 from spendscope.llm.line_dedup import drop_repeated_lines
+from spendscope.llm.search import SearchIndex
 from spendscope.llm.tokenizing import tokenizer_file
 from spendscope.sources.tables import read_parquet, table_path
 from spendscope.workspace import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,5 +114,39 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", *counts, "base_failed", "kept", "quality", "objections")
 
 
+def document_likelihoods(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Give every document its probability over all subword segmentations, and by word counts.
+
+    Both models learn from nine tenths of the documents, and the others are ``held_out``.
+    """
+    docs = _documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    vocabulary = read_vocabulary(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
+    model = LanguageModel.fit(docs.where(~held_out), vocabulary)
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, for every item of the ``benchmark`` table, the ten documents that BM25 ranks first."""
+    items = read_parquet(spark, table_path(data_dir, "benchmark"), ["item_id", "text"])
+    return SearchIndex.build(_documents(spark, data_dir)).search(items)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 most cohesive phrases of two or three words."""
+    return find_collocations(_documents(spark, data_dir))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "documents"), ["doc_id", "text"])

@@ -18,6 +18,12 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_TASK = 4 * 2**20
 _KEYS_PER_BLOCK = 4
 _MEASURED_BLOCK_BYTES = 32
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 class SideTable(Lookup):
@@ -76,6 +82,16 @@ def write_aside(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_blocks(rows: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
+    """`write_aside`, or write to a new ``path``, for rows of megabytes.
+
+    Parquet would hold a hundred of them before it looked at their size, and readers as many.
+    """
+    path = path or new_folder(rows.sparkSession, purpose)
+    rows.write.options(**_SMALL_ROW_GROUPS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def keep_one_per_group(docs: DataFrame, members: DataFrame, largest_id: bool) -> DataFrame:
     """The rows of ``docs`` that are in no group, and one row of each group.
 
