@@ -6,7 +6,7 @@
 2. Entries are shuffled to buckets by fingerprint, and summed. A phrase that fills a third of the
    corpus is still one entry per block.
 3. Pointers under a fingerprint that is frequent enough go back to their blocks, and the phrases
-   that they point at are read and summed by their text.
+   that they point at are read, sent to the same buckets and summed by their text.
 
 A collision can only raise a fingerprint's sum, so it loses no phrase, and the last step undoes it.
 """
@@ -29,6 +29,7 @@ from spendscope.llm.word_blocks import (
     in_blocks,
     is_any_of,
     joined_in_lower_case,
+    offsets,
     split,
     text_bytes,
 )
@@ -43,6 +44,7 @@ GRAMS_PER_BUCKET = 2**21
 FINGERPRINT_BITS = 32
 
 _BASE = 0x9E3779B97F4A7C15
+_ENTRIES = "bucket long, block long, entries binary"
 
 
 def store_blocks(docs: DataFrame, lang: Column) -> DataFrame:
@@ -63,19 +65,19 @@ def frequent_phrases(blocks: DataFrame, max_words: int, min_count: int) -> DataF
     def frequent(bucket: pa.Table) -> pa.Table:
         return _frequent_pointers(bucket, min_count)
 
-    entries = blocks.mapInArrow(
-        partial(_entries, max_words, n_buckets), "bucket long, block long, entries binary"
-    )
-    pointers = entries.groupBy("bucket").applyInArrow(frequent, "block long, entries binary")
-    phrases = (
+    def summed(bucket: pa.Table) -> pa.Table:
+        return _summed_phrases(bucket).filter(pc.field("count") >= min_count)
+
+    entries = blocks.mapInArrow(partial(_entries, max_words, n_buckets), _ENTRIES)
+    pointers = entries.groupBy("bucket").applyInArrow(frequent, _ENTRIES)
+    counts = (
         pointers.groupBy("block")
         .cogroup(blocks.groupBy("block"))
-        .applyInArrow(_read_phrases, "lang string, phrase binary, count long")
-    )
-    counts = phrases.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(
-        F.sum("count").alias("count")
+        .applyInArrow(_read_phrases, "bucket long, lang string, phrases binary, counts binary")
+        .groupBy("bucket", "lang")
+        .applyInArrow(summed, "lang string, phrase binary, count long")
     )
-    return write_aside(counts.where(F.col("count") >= min_count), "frequent-phrases")
+    return write_aside(counts.withColumn("phrase", F.col("phrase").cast("string")), "phrases")
 
 
 class Fingerprints:
@@ -141,18 +143,43 @@ def _frequent_pointers(bucket: pa.Table, min_count: int) -> pa.Table:
     entries, sizes = _unpacked(bucket["entries"], n_fields=4)
     _, same = np.unique(entries[0], return_inverse=True)
     is_frequent = (np.bincount(same, entries[-1]) >= min_count)[same]
-    blocks = np.repeat(bucket["block"].to_numpy(), sizes)[is_frequent]
-    return pa.table(list(_packed_by(blocks, entries[1:, is_frequent])), ["block", "entries"])
+    owners = np.repeat(bucket["block"].to_numpy(), sizes)
+    blocks, packed = _packed_by(owners[is_frequent], entries[1:, is_frequent])
+    number = pa.repeat(bucket["bucket"][0], len(blocks))
+    return pa.table({"bucket": number, "block": blocks, "entries": packed})
 
 
 def _read_phrases(pointers: pa.Table, block: pa.Table) -> pa.Table:
+    """Per bucket, the phrases pointed at and their counts, compressed. Sorting them helps that."""
     words, _ = split(zstandard.decompress(block["text"][0].as_py()), SEPARATORS)
-    starts, lengths, counts = _unpacked(pointers["entries"], n_fields=3)[0].astype(np.int64)
-    ends = np.cumsum(lengths)
-    places = np.repeat(starts + lengths - ends, lengths) + np.arange(lengths.sum())
-    spelt = pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), words.take(places))
-    columns = [pa.repeat(block["lang"][0], len(counts)), pc.binary_join(spelt, b" "), counts]
-    return pa.table(columns, ["lang", "phrase", "count"])
+    fields, sizes = _unpacked(pointers["entries"], n_fields=3)
+    starts, lengths, counts = fields.astype(np.int64)
+    bounds = offsets(lengths)
+    places = np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    phrases = pc.binary_join(pa.ListArray.from_arrays(bounds, words.take(places)), b" ")
+
+    keys = pa.table({"row": np.repeat(np.arange(len(sizes)), sizes), "phrase": phrases})
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
+    lines = pc.binary_join(pa.ListArray.from_arrays(offsets(sizes), phrases.take(order)), b"\n")
+    counts, compress = counts[order].astype("<u4"), zstandard.ZstdCompressor(level=1).compress
+    return pa.table(
+        {
+            "bucket": pointers["bucket"],
+            "lang": pa.repeat(block["lang"][0], len(sizes)),
+            "phrases": pa.array(map(compress, lines.to_pylist()), pa.binary()),
+            "counts": pa.array(map(compress, np.split(counts, offsets(sizes))[1:-1]), pa.binary()),
+        }
+    )
+
+
+def _summed_phrases(bucket: pa.Table) -> pa.Table:
+    decompress = zstandard.ZstdDecompressor().decompress
+    phrases, _ = split(b"\n".join(map(decompress, bucket["phrases"].to_numpy())), b"\n")
+    counts = np.frombuffer(b"".join(map(decompress, bucket["counts"].to_numpy())), "<u4")
+    numbered = phrases.dictionary_encode()
+    totals = np.bincount(numbered.indices, counts).astype(np.int64)
+    lang = pa.repeat(bucket["lang"][0], len(totals))
+    return pa.table({"lang": lang, "phrase": numbered.dictionary, "count": totals})
 
 
 def _packed_by(keys: np.ndarray, fields: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
