@@ -5,14 +5,15 @@ the first part, times the chance given the rest (da Silva and Lopes, 1999). Both
 as frequent as the phrase, so all that is needed is in the table of frequent phrases.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.llm.phrase_counts import frequent_phrases, store_blocks
-from spendscope.llm.tables import SideTable, write_aside
-from spendscope.workspace import shuffle_partitions
+from spendscope.llm.tables import SideTable, first_per_group, write_aside
 
 UNKNOWN_LANGUAGE = "und"
+# A phrase is common if it has at least one in this many occurrences, so there are no more of them.
+MAX_COMMON_PHRASES = 200_000
 
 
 def find_collocations(
@@ -38,8 +39,8 @@ def find_collocations(
         raise ValueError("a collocation has at least two words")
     lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
     blocks = store_blocks(docs, F.make_valid_utf8(F.coalesce(lang, F.lit(UNKNOWN_LANGUAGE))))
-    counts = SideTable.of_stored(frequent_phrases(blocks, max_words, min_count))
-    candidates = counts.table.where(F.col("phrase").contains(" ")).select(
+    counts = frequent_phrases(blocks, max_words, min_count)
+    candidates = counts.where(F.col("phrase").contains(" ")).select(
         "lang", "phrase", F.col("count").alias("a"), F.split("phrase", " ").alias("words")
     )
     weakest = F.min(F.when(F.col("k").isNotNull(), F.struct("score", "k", "a", "l", "r")))
@@ -52,7 +53,8 @@ def find_collocations(
         .select("lang", "phrase", "cut.*")
     )
     totals = SideTable.of(blocks.groupBy("lang").agg(F.sum("n_words").alias("n")))
-    ranked = totals.join(write_aside(_first(scored, top), "collocations"), ["lang"], "inner")
+    best = first_per_group(scored, "lang", [F.desc("score"), F.desc("a"), "phrase"], top)
+    ranked = totals.join(write_aside(best, "collocations"), ["lang"], "inner")
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
@@ -62,18 +64,27 @@ def cohesion(a: Column, left: Column, right: Column) -> Column:
     return F.call_function("div", a * a * 1_000_000, left * right)
 
 
-def _cuts(candidates: DataFrame, counts: SideTable) -> DataFrame:
-    """Each candidate cut after its first ``k`` words, with ``l``, ``r`` and the ``score``."""
+def _cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each candidate cut after its first ``k`` words, with ``l``, ``r`` and the ``score``.
+
+    Only a common part can be in many candidates. Those are looked up in place, so the join with the
+    whole table, which grows with the corpus and is never broadcast, has no hot key.
+    """
+    least = (counts.agg(F.sum("count")).first()[0] or 0) / MAX_COMMON_PHRASES
+    common = SideTable.of(counts.where(F.col("count") >= least))
 
     def with_count(cuts: DataFrame, name: str, n_words: str) -> DataFrame:
+        key = ["lang", "part"]
         parts = cuts.withColumn("part", F.expr(f"substring_index(phrase, ' ', {n_words})"))
-        counted = counts.narrowed(lambda table: table.toDF("lang", "part", name))
-        return counted.join(parts, ["lang", "part"], "inner", spread_by=["phrase"]).drop("part")
+        tried = common.narrowed(lambda table: table.toDF(*key, name)).join(parts, key)
+        missed = tried.where(F.isnull(name)).drop(name)
+        rare = missed.join(counts.toDF(*key, name).hint("merge"), key)
+        return tried.dropna(subset=name).unionByName(rare).drop("part")
 
     cuts = candidates.selectExpr(
         "lang", "phrase", "a", "size(words) AS size", "explode(sequence(1, size(words) - 1)) AS k"
     )
-    # A salted join reads its rows twice, which must not repeat the join before it.
+    # A lookup reads its rows twice, which must not repeat the one before it.
     both = with_count(write_aside(with_count(cuts, "l", "k"), "cuts"), "r", "k - size")
     return both.withColumn("score", cohesion(*map(F.col, "alr")))
 
@@ -92,15 +103,3 @@ def _nested(candidates: DataFrame, max_words: int) -> DataFrame:
         .dropna()
         .select("lang", F.array_join("part", " ").alias("phrase"), F.col("a").alias("around"))
     )
-
-
-def _first(scored: DataFrame, top: int) -> DataFrame:
-    """Rank shares of a language first, so that no task sorts all the phrases of a large one."""
-
-    def leaders(rows: DataFrame, *groups: Column | str) -> DataFrame:
-        order = Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        ranked = rows.withColumn("rank", F.row_number().over(order).cast("long"))
-        return ranked.where(F.col("rank") <= top)
-
-    share = F.pmod(F.xxhash64("phrase"), shuffle_partitions(scored.sparkSession))
-    return leaders(leaders(scored, "lang", share), "lang")

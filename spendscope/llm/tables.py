@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.llm.columns import single_bit
 from spendscope.operators.joins import Lookup
-from spendscope.workspace import new_folder
+from spendscope.workspace import new_folder, shuffle_partitions
 
 BROADCAST_SETTING = "spark.spendscope.llm.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -92,6 +92,20 @@ def write_blocks(rows: DataFrame, purpose: str, path: str | None = None) -> Data
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def first_per_group(
+    rows: DataFrame, group: str, order: Sequence[Column | str], top: int
+) -> DataFrame:
+    """Each group's first ``top`` distinct rows, with their ``rank``. No task sorts a whole group."""
+
+    def leaders(table: DataFrame, *groups: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return table.withColumn("rank", rank).where(F.col("rank") <= top)
+
+    share = F.pmod(F.xxhash64(*rows.columns), shuffle_partitions(rows.sparkSession))
+    ranked = leaders(leaders(rows, group, share), group)
+    return ranked.withColumn("rank", F.col("rank").cast("long"))
+
+
 def keep_one_per_group(docs: DataFrame, members: DataFrame, largest_id: bool) -> DataFrame:
     """The rows of ``docs`` that are in no group, and one row of each group.
 
