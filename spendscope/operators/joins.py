@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -22,6 +22,9 @@ MAX_SALTED_KEYS = 1000
 SALTS_PER_PARTITION = 64
 
 _BYTES_PER_FIELD = 16
+# A block of a Bloom filter is one 64-bit word, and a key sets a bit in each third of it.
+_KEYS_PER_BLOCK = 4
+_BLOCK_THIRDS = (0, 21, 42)
 _THRESHOLD_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 
@@ -64,7 +67,7 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
-        return self.n_bytes <= _broadcast_limit(self.table.sparkSession)
+        return self.n_bytes <= self._limit
 
     @property
     def hinted(self) -> DataFrame:
@@ -81,21 +84,68 @@ class Lookup:
         on: Sequence[str],
         how: str = "left",
         spread_by: Sequence[str] | None = None,
+        keys_as_in: DataFrame | None = None,
     ) -> DataFrame:
         """``rows.join(table, on, how)`` for an inner, left, left semi or left anti join.
 
         ``spread_by`` names columns that tell the rows of one key apart, by default all. The salt
-        is a hash of them, so a task that is run again sends each row to the same place.
+        is a hash of them, so a task that is run again sends each row to the same place. Frequent
+        keys are found in ``rows``, or in a table that is cheaper to read and has ``keys_as_in`` it.
         """
         if self.is_small:
             return rows.join(self.hinted, list(on), how)
 
-        key = F.xxhash64(*(F.col(name).cast(self.table.schema[name].dataType) for name in on))
-        n_salts = _salts_per_key(rows, key)
+        n_salts = _salts_per_key(keys_as_in or rows, self._key_hash(on))
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), n_salts))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
+    def join_few(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        how: str = "left",
+        spread_by: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """A `join` in which most ``rows`` have no match, and so need not move.
+
+        If the table is too large to broadcast, only the rows that `sift` lets through are shuffled.
+        """
+        if self.is_small or self._limit < 2 * _BYTES_PER_FIELD:
+            return self.join(rows, on, how, spread_by)
+        possible, others = self.sift(rows, on)
+        joined = self.join(possible, on, how, spread_by)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(others, allowMissingColumns=True)
+
+    def sift(self, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have a match and those that have none, both without a shuffle.
+
+        A Bloom filter of the keys is broadcast, with no more blocks than the bound on broadcasts
+        allows. It lets under 1% of the others through, and more once that bound holds it back.
+        """
+        n_blocks = min(1 + self.n_rows // _KEYS_PER_BLOCK, self._limit // (2 * _BYTES_PER_FIELD))
+        key = self._key_hash(on)
+        block = F.pmod(key, F.lit(n_blocks)).alias("_block")
+        places = (first + F.pmod(F.xxhash64(key, F.lit(first)), 21) for first in _BLOCK_THIRDS)
+        one = F.lit(1).cast("long")
+        bits = sum(F.call_function("shiftleft", one, place.cast("int")) for place in places)
+        sieve = self.of(self.table.groupBy(block).agg(F.bit_or(bits).alias("_bits")))
+        probed = sieve.join(rows.select("*", block), ["_block"])
+        may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return tuple(probed.where(test).select(*rows.columns) for test in (may_match, ~may_match))
+
+    @property
+    def _limit(self) -> int:
+        spark = self.table.sparkSession
+        if spark.conf.get(_THRESHOLD_SETTING, None) is None:
+            return MEASURED_BROADCAST_BYTES
+        return bytes_setting(spark, _THRESHOLD_SETTING)
+
+    def _key_hash(self, on: Sequence[str]) -> Column:
+        return F.xxhash64(*(F.col(name).cast(self.table.schema[name].dataType) for name in on))
+
 
 def assemble(tables: Sequence[DataFrame], key: str) -> DataFrame:
     """One wide table from narrow ones that share a unique ``key``.
@@ -130,9 +180,3 @@ def _measures(table: DataFrame) -> list[Column]:
         if isinstance(field.dataType, (StringType, BinaryType)):
             sizes.append(f"zeroifnull(octet_length(`{field.name}`))")
     return [F.count("*"), F.expr(f"zeroifnull(sum({' + '.join(sizes)}))")]
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    if spark.conf.get(_THRESHOLD_SETTING, None) is None:
-        return MEASURED_BROADCAST_BYTES
-    return bytes_setting(spark, _THRESHOLD_SETTING)

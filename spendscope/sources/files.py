@@ -13,6 +13,11 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.root).getFileSystem(settings)
 
+    @property
+    def uri(self) -> str:
+        """The folder with its scheme, as Spark resolves it."""
+        return self._files.makeQualified(self._hadoop_path(self.root)).toString()
+
     def path(self, relative: str) -> str:
         """The full path, as Spark's readers and writers take it."""
         return f"{self.root}/{relative}"

@@ -46,6 +46,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def unmeasured(rows: DataFrame) -> DataFrame:
+    """The same rows without their plan, and without Spark's estimate of their size.
+
+    A checkpoint inherits that estimate, and a join's is the product of its sides'. If a loop joined
+    a table to its own aggregates as they are, the number's digits would multiply with every step.
+    """
+    spark, plan = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(plan.javaRDD(), plan.schema()), spark)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
