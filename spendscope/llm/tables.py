@@ -8,7 +8,6 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.llm.columns import single_bit
 from spendscope.operators.joins import Lookup
 from spendscope.workspace import new_folder, shuffle_partitions
 
@@ -16,8 +15,6 @@ BROADCAST_SETTING = "spark.spendscope.llm.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_TASK = 4 * 2**20
-_KEYS_PER_BLOCK = 4
-_MEASURED_BLOCK_BYTES = 32
 _SMALL_ROW_GROUPS = {
     "parquet.block.size": 8 * 2**20,
     "parquet.page.size.row.check.min": 1,
@@ -38,37 +35,6 @@ class SideTable(Lookup):
         stored = super().of(table)
         return replace(stored, table=stored.table.coalesce(1 + stored.n_bytes // _BYTES_PER_TASK))
 
-    @property
-    def is_small(self) -> bool:
-        return self.n_bytes <= self._limit
-
-    def join_few(
-        self,
-        rows: DataFrame,
-        on: Sequence[str],
-        how: str = "left",
-        spread_by: Sequence[str] | None = None,
-    ) -> DataFrame:
-        """A left or inner `join` in which most ``rows`` have no match, and so need not move.
-
-        If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead,
-        with no more blocks than the bound allows. Only the rows that it lets through are shuffled.
-        """
-        n_blocks = min(1 + self.n_rows // _KEYS_PER_BLOCK, self._limit // _MEASURED_BLOCK_BYTES)
-        if self.is_small or n_blocks < 1:
-            return self.join(rows, on, how, spread_by)
-        key = F.xxhash64(*(F.col(name).cast(self.table.schema[name].dataType) for name in on))
-        block = F.pmod(key, F.lit(n_blocks)).alias("_block")
-        bits = sum(single_bit(21 * n + F.pmod(F.xxhash64(key, F.lit(n)), 21)) for n in range(3))
-        sieve = SideTable.of(self.table.groupBy(block).agg(F.bit_or(bits).alias("_bits")))
-        probed = sieve.join(rows.select("*", block), ["_block"])
-        may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-        joined = self.join(probed.where(may_match).select(*rows.columns), on, how, spread_by)
-        if how == "inner":
-            return joined
-        others = probed.where(~may_match).select(*rows.columns)
-        return joined.unionByName(others, allowMissingColumns=True)
-
     @property
     def _limit(self) -> int:
         settings = self.table.sparkSession.conf
@@ -95,7 +61,7 @@ def write_blocks(rows: DataFrame, purpose: str, path: str | None = None) -> Data
 def first_per_group(
     rows: DataFrame, group: str, order: Sequence[Column | str], top: int
 ) -> DataFrame:
-    """Each group's first ``top`` distinct rows, with their ``rank``. No task sorts a whole group."""
+    """Each group's first ``top`` rows, with their ``rank``. No task sorts a whole group."""
 
     def leaders(table: DataFrame, *groups: Column | str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
