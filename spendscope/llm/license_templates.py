@@ -105,6 +105,10 @@ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"""
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
 If a copy of the MPL was not distributed with this file, You can obtain one at"""
 
+_MOZILLA_TITLE = "Mozilla Public License Version 2.0 1. Definitions"
+
+_CC0_TITLE = "Creative Commons Legal Code CC0 1.0 Universal"
+
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 _UNLICENSE_REST = """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this
@@ -134,22 +138,26 @@ _GNU_EDITIONS = {
     "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
 }
 
+# The tag names no licence by itself: the expression after it does.
+SPDX_TAG = Template("", "SPDX-License-Identifier:")
+
 TEMPLATES = (
     Template("Apache-2.0", _APACHE),
     Template("Apache-2.0", _APACHE_TITLE, _terms("Apache-2.0", after="AND DISTRIBUTION")),
     Template("BSD-2-Clause", _BSD_2, _BSD_REST),
     Template("BSD-3-Clause", _BSD_3, _BSD_REST),
+    Template("CC0-1.0", _CC0_TITLE, _terms("CC0-1.0", after="CC0 1.0 Universal")),
     Template("ISC", _ISC, _ISC_REST),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     Template("MIT", _MIT, _MIT_REST),
     Template("MPL-2.0", _MOZILLA),
+    Template("MPL-2.0", _MOZILLA_TITLE, _terms("MPL-2.0", after="1. Definitions")),
     Template("Unlicense", _UNLICENSE, _UNLICENSE_REST),
     *(
         Template(license, wording.format(*edition), rest)
         for license, edition in _GNU_EDITIONS.items()
         for wording, rest in ((_GNU, None), (_GNU_TITLE, _terms(license, after="Copyright (C)")))
     ),
-    *(Template(license, f"SPDX-License-Identifier: {license}") for license in _NAMES),
     *(
         Template(license, f"{opening} {name}")
         for license, names in _NAMES.items()

@@ -2,9 +2,9 @@
 
 A candidate block is a stretch of a document that is dense in word pairs from the templates. It is
 compressed with each template as a raw Zstandard dictionary, and the templates are ranked by the
-bytes that they save. All that have enough of their words in the block are compared with it word by
-word, since a compressor hardly tells version 2 from version 3 or notices a "not". Nothing is
-shuffled, and only documents with a telltale pair of words leave the JVM.
+bytes that they save. The winner is compared with it word by word, since a compressor hardly tells
+version 2 from version 3 or notices a "not", and if it fails, so is the next. Every text is scanned,
+where it lies.
 
 A full licence is recognised by its beginning, and what follows is then compared with its rest.
 """
@@ -14,9 +14,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import pairwise
-from operator import or_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from spendscope.llm.columns import readable
-from spendscope.llm.license_templates import TEMPLATES, Template
+from spendscope.llm.license_templates import SPDX_TAG, TEMPLATES, Template
 from spendscope.workspace import send_with_tasks
 
 send_with_tasks(__name__)
@@ -38,6 +37,17 @@ _DECISIVE = frozenset(
     sharealike without""".split()
 )
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+")
+# A negation with nothing but a few words of the same clause after it.
+_DENIAL = re.compile(
+    r"""(?:\b(?:not|cannot|never|neither|nor|no\s+longer)|n['’]t)[\s*#]+
+    (?:(?!(?:and|but|except|only|otherwise|unless)\b)\w+[\s*#]+){0,4}\Z""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_CLAUSE_CHARS = 100
+_NEW_SENTENCE = re.compile(r"\n[\s*#]*[A-Z][a-z]\Z")
+# In an SPDX expression: what leads up to an identifier, and the identifier.
+_SPDX_TERM = re.compile(r"[ \t)]*(:|(?:AND|OR|WITH)\b)[ \t(]*([\w.-]*\w\+?)", re.IGNORECASE)
+_SPDX_RANGE = re.compile(r"(-only|-or-later|\+)$", re.IGNORECASE)
 _MAX_GAP_WORDS = 8
 _PHRASE_WORDS = 3
 _SHORT_WORDS = 16
@@ -84,10 +94,11 @@ def find_licenses(
 
     A finding has the ``license``, its ``start`` and ``end`` in code points, the ``saved_bytes``,
     the ``similarity`` of the wording and its ``differences``: ``-`` before missing words and ``+``
-    before added ones. Case, punctuation, line breaks and articles do not count. Every template
-    that could match is compared, and one is confirmed at ``min_similarity`` unless a version or a
-    word such as "not" differs. Of those, the one with most words in place wins, then the one that
-    saves more, then the first template. The rest of the block is searched again.
+    before added ones. Case, punctuation, line breaks and articles do not count. Templates are
+    tried by the bytes that they save, the earlier of equal ones first, until one is confirmed: at
+    ``min_similarity``, and with no version or word such as "not" differing. The rest of the block
+    is searched again. A notice that its clause denies is no finding. An SPDX tag gives one for each
+    licence in its expression, as written if no template has that name.
 
     The ``extent`` says what the span, the similarity and the differences cover: a ``notice``, the
     ``whole`` terms of a licence with every change in them, or only its ``beginning``. The last
@@ -102,17 +113,11 @@ def find_licenses(
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def licenses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(templates, min_similarity)
+        scanner = _Scanner([*templates, SPDX_TAG], min_similarity)
         for texts in batches:
-            yield pa.array([scanner.scan(text.as_py() or "") for text in texts], _FINDINGS)
-
-    has = F.col("lowered").contains
-    is_candidate = reduce(or_, (has(one) & has(other) for one, other in _telltale_pairs(templates)))
-    return (
-        docs.select("doc_id", "text", F.lower("text").alias("lowered"))
-        .select("doc_id", F.when(is_candidate, readable("text")).alias("candidate"))
-        .select("doc_id", licenses("candidate").alias("findings"))
-    )
+            yield pa.array([scanner.scan(text.as_py()) for text in texts], _FINDINGS)
+
+    return docs.select("doc_id", licenses(readable("text")).alias("findings"))
 
 
 class _Scanner:
@@ -125,6 +130,8 @@ class _Scanner:
         self._rests = [None if t.rest is None else _words(t.rest) for t in templates]
         self._word_counts = [Counter(wording) for wording in self._wordings]
         self._pairs = {pair for wording in self._wordings for pair in pairwise(wording)}
+        self._anchors = {word for w in self._wordings for word in _anchors(w, min_similarity)}
+        self._spellings = {license.lower(): license for license in self._licenses}
         self._plain = _compressor(None)
         self._compressors = [_compressor(" ".join(wording)) for wording in self._wordings]
         self._stride = 2 * max(map(len, self._wordings))
@@ -132,6 +139,8 @@ class _Scanner:
 
     def scan(self, text: str) -> list[tuple]:
         words = _words(text)
+        if self._anchors.isdisjoint(words):
+            return []
         matches = [
             match._replace(first=start + match.first, last=start + match.last)
             for start, end in self._blocks(words)
@@ -140,10 +149,24 @@ class _Scanner:
         if not matches:
             return []
         spans = [word.span() for word in _WORD.finditer(text) if word[0].lower() not in _ARTICLES]
-        return [
-            (license, spans[first][0], spans[last - 1][1], *evidence, extent)
-            for first, last, license, _, *evidence, _, extent in self._completed(matches, words)
-        ]
+        findings, tagged_to = [], 0
+        for first, last, license, _, *evidence, _, extent in self._completed(matches, words):
+            start, end = spans[first][0], spans[last - 1][1]
+            if license == SPDX_TAG.license:
+                for name, at, tagged_to in self._tagged(text, start, end):
+                    findings.append((name, at, tagged_to, *evidence, extent))
+            elif start >= tagged_to and not _is_denied(text, start):
+                findings.append((license, start, end, *evidence, extent))
+        return findings
+
+    def _tagged(self, text: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
+        """The licences in the expression after a tag, with their spans. The first has the tag's."""
+        after_tag = end
+        while (term := _SPDX_TERM.match(text, end)) and (term[1] == ":") == (end == after_tag):
+            name, first = _SPDX_RANGE.sub("", term[2]), start if end == after_tag else term.start(2)
+            end = term.end()
+            if term[1].upper() != "WITH":
+                yield self._spellings.get(name.lower(), name), first, end
 
     def _completed(self, matches: list[_Match], words: Words) -> list[_Match]:
         """The best matches in order, each full licence followed up to where the next one begins."""
@@ -184,22 +207,21 @@ class _Scanner:
                 yield start, min(start + 2 * self._stride, last)
 
     def _find_matches(self, block: Words) -> list[_Match]:
-        if self._pairs.isdisjoint(pairwise(block)):
+        if self._anchors.isdisjoint(block):
             return []
         data = _padded(" ".join(block))
         alone = len(self._plain.compress(data))
         savings = {n: alone - len(self._compressors[n].compress(data)) for n in self._viable(block)}
         ranked = sorted(savings, key=savings.__getitem__, reverse=True)
         compared = (self._confirm(block, n, savings[n]) for n in ranked)
-        best = max(filter(None, compared), key=lambda match: match.merit, default=None)
+        best = next(filter(None, compared), None)
         if best is None:
             return []
         later = (
             match._replace(first=best.last + match.first, last=best.last + match.last)
             for match in self._matches(block[best.last :])
         )
-        is_denied = block[max(best.first - 1, 0) : best.first] == ("not",)
-        return [*self._matches(block[: best.first]), *([] if is_denied else [best]), *later]
+        return [*self._matches(block[: best.first]), best, *later]
 
     def _viable(self, block: Words) -> Iterator[int]:
         """The templates that would be similar enough if all their words in the block lined up."""
@@ -295,16 +317,14 @@ def _without_overlaps(matches: list[_Match]) -> list[_Match]:
     return sorted(chosen)
 
 
-def _telltale_pairs(templates: Sequence[Template]) -> list[list[str]]:
-    """A few word pairs, longer word first: one of every short wording and more of a long one.
+def _anchors(wording: Words, min_similarity: float) -> list[str]:
+    """A wording's longest words, one more than it may lose. So any match has one of them."""
+    n_needed = math.floor(len(wording) * min_similarity / (2 - min_similarity))
+    n_spare = len(wording) - n_needed if len(wording) >= _SHORT_WORDS else 0
+    return sorted(wording, key=len, reverse=True)[: n_spare + 1]
 
-    A short wording is confirmed only whole, and a long one keeps a pair unless all were changed.
-    """
-    wordings = (_words(template.text) for template in templates)
-    needed = Counter({frozenset(pairwise(w)): 1 + len(w) // _SHORT_WORDS for w in wordings})
-    chosen = []
-    while needed:
-        counts = Counter(pair for pairs in needed for pair in pairs if pair not in chosen)
-        chosen.append(max(counts, key=lambda pair: (counts[pair] * min(map(len, pair)), pair)))
-        needed -= Counter(pairs for pairs in needed if chosen[-1] in pairs)
-    return [sorted(pair, key=len, reverse=True) for pair in chosen]
+
+def _is_denied(text: str, start: int) -> bool:
+    clause = max(start - _CLAUSE_CHARS, 0)
+    starts_anew = _NEW_SENTENCE.search(text, clause, start + 2)
+    return not starts_anew and _DENIAL.search(text, clause, start) is not None

@@ -1,10 +1,11 @@
 """The notices and their alterations are made up for the tests."""
 
+import random
 import textwrap
 from importlib.resources import files
 
-from spendscope.llm import queries
-from spendscope.llm.license_templates import TEMPLATES
+from spendscope.llm import licenses, queries
+from spendscope.llm.license_templates import TEMPLATES, Template
 from spendscope.llm.licenses import find_licenses
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -82,9 +83,9 @@ def bundled(license):
 
 
 def test_a_full_licence_is_compared_to_the_end_of_its_terms(spark):
-    licenses = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1"]
-    texts = list(map(bundled, licenses))
-    for license, text, (finding, *_) in zip(licenses, texts, findings_in(spark, texts)):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1"]
+    texts = list(map(bundled, names))
+    for license, text, (finding, *_) in zip(names, texts, findings_in(spark, texts)):
         assert text[: finding.end].endswith("END OF TERMS AND CONDITIONS")
         assert (finding.license, finding.extent) == (license, "whole")
         assert (finding.similarity, finding.differences) == (1, [])
@@ -111,6 +112,64 @@ def test_a_beginning_without_its_terms_is_marked_as_such(spark):
     assert extents == [["beginning"], ["beginning", "notice"]]
 
 
+def test_whatever_comparing_all_templates_confirms_in_an_edited_licence_is_found(spark):
+    chance, texts = random.Random(0), []
+    for template in [template for template in TEMPLATES if len(template.text) > 140] * 10:
+        words = template.text.split()
+        for place in chance.sample(range(len(words)), chance.randint(1, len(words) // 7)):
+            words[place : place + chance.randint(0, 1)] = ["changed"] * chance.randint(0, 1) or [""]
+        texts.append(" ".join(words))
+    scanner, n_confirmed = licenses._Scanner(TEMPLATES, 0.85), 0
+    for text, names in zip(texts, names_in(spark, texts)):
+        compared = (scanner._confirm(licenses._words(text), n, 0) for n in range(len(TEMPLATES)))
+        confirmed = {match.license for match in compared if match}
+        assert set(names) <= confirmed and bool(names) == bool(confirmed)
+        n_confirmed += bool(confirmed)
+    assert n_confirmed > len(texts) / 2
+
+
+def test_the_bytes_saved_decide_between_templates_and_the_first_wins_a_tie():
+    def winners(*wordings):
+        scanner = licenses._Scanner([Template(*named) for named in zip("AB", wordings)], 0.85)
+        return [name for name, *_ in scanner.scan("do as we do redistribution unconditionally")]
+
+    assert winners("do as we do", "do redistribution unconditionally") == ["B"]
+    assert winners("do as we do", "Do as we do!") == ["A"]
+
+
+def test_without_the_dictionaries_a_part_of_a_licence_would_win(monkeypatch):
+    def found():
+        return licenses._Scanner(TEMPLATES, 0.85).scan(FULL_TEXTS["BSD-3-Clause"])[0][0]
+
+    assert found() == "BSD-3-Clause"
+    plain = licenses._compressor(None)
+    monkeypatch.setattr(licenses, "_compressor", lambda _: plain)
+    assert found() == "BSD-2-Clause"
+
+
+def test_tags_are_read_to_their_end_and_denied_notices_do_not_count(spark):
+    tag = "// SPDX-License-Identifier: "
+    cases = {
+        f"{tag}MIT OR GPL-3.0-only\nor else": ["MIT", "GPL-3.0"],
+        f"{tag}(Zlib AND gpl-2.0+) WITH Linux-syscall-note */": ["Zlib", "GPL-2.0"],
+        f"{tag}MIT-0": ["MIT-0"],
+        f"{tag}BSD-3-Clause-No-Nuclear-License.": ["BSD-3-Clause-No-Nuclear-License"],
+        "It must not be distributed under the MIT License.": [],
+        "It is no longer licensed under the MIT License.": [],
+        "It isn't\n * licensed under the MIT License.": [],
+        "It is not free of bugs, but licensed under the MIT License.": ["MIT"],
+        "Do not remove this line\nLicensed under the MIT License.": ["MIT"],
+    }
+    cases |= {f"{tag}{license.upper()}": [license] for license in FULL_TEXTS}
+    assert names_in(spark, list(cases)) == list(cases.values())
+
+
+def test_licences_without_an_ending_line_are_compared_whole(spark):
+    found = findings_in(spark, [bundled("CC0-1.0"), bundled("MPL-2.0")])
+    firsts = [(first.license, first.extent, first.similarity) for first, *_ in found]
+    assert firsts == [("CC0-1.0", "whole", 1), ("MPL-2.0", "whole", 1)]
+
+
 def test_odd_rows(spark):
     assert names_in(spark, ODD_TEXTS) == [[]] * len(ODD_TEXTS)
     found = find_licenses(documents(spark, ["All rights reserved."] * 3, [None, 1, 1])).collect()
