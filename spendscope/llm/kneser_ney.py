@@ -83,19 +83,15 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
     return counted.groupBy(*labels, "gram").agg(F.sum("count").alias("count"))
 
 
-def fit_models(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
-    """A model for each ``lang`` of `count_grams`, with at most ``max_grams`` n-grams each.
-
-    Totals and discounts come from all counts. Where a model would be larger, each order has its
-    own budget, and the lower orders, which unseen n-grams back off to, are served first. An order
-    over its budget leaves out its rarest n-grams, whose probability goes to the shorter contexts.
-    """
-    grams = materialize(_all_orders(counts, order))
-    count = F.col("count")
-    is_kept = _magnitude(count) > F.col("too_rare")
-    stored = _cuts(grams, order, max_grams).join(grams, ["lang", "n"]).where(is_kept)
+def fit_models(counts: DataFrame, order: int) -> dict[str, CharacterModel]:
+    """Collect a model with every n-gram for each ``lang`` of `count_grams` on a bounded sample."""
+    grams, count = materialize(_all_orders(counts, order)), F.col("count")
+    # Ney's discount. One is added, which keeps it between 0 and 1 on the smallest corpus.
+    once, twice = (1 + F.count_if(count == times) for times in (1, 2))
+    discounts = grams.groupBy("lang", "n").agg((once / (once + 2 * twice)).alias("discount"))
     share = ((count - F.col("discount")) / F.col("total")).alias("share")
-    table = stored.select("lang", "n", "gram", share).toArrow().sort_by("gram")
+    discounted = SideTable.of(discounts).join(grams, ["lang", "n"])
+    table = discounted.select("lang", "n", "gram", share).toArrow().sort_by("gram")
     languages = sorted(table["lang"].unique().to_pylist())
     return {lang: _model(table.filter(pc.field("lang") == lang), order) for lang in languages}
 
@@ -179,38 +175,6 @@ def _all_orders(counts: DataFrame, order: int) -> DataFrame:
     return grams.withColumn("total", F.sum("count").over(context))
 
 
-def _magnitude(count: Column) -> Column:
-    """A count in quarters of a doubling, so that all counts together take few values."""
-    return F.rint(4 * F.log2(count))
-
-
-def _cuts(grams: DataFrame, order: int, max_grams: int) -> SideTable:
-    """Per ``lang`` and ``n``: Ney's ``discount``, and the magnitude that is ``too_rare``.
-
-    An order gets the room that the lower ones leave, less a reserve for each higher one, so that a
-    large alphabet cannot crowd those out. No order has fewer n-grams than the one below it, so a
-    model that fits loses nothing to the reserves.
-    """
-    magnitude, n_grams = F.col("magnitude"), F.col("n_grams")
-    as_frequent = F.sum(n_grams).over(Window.partitionBy("lang", "n").orderBy(magnitude.desc()))
-    with_lower = F.sum(n_grams).over(Window.partitionBy("lang").orderBy("n", magnitude.desc()))
-    reserve = max_grams // (2 * order)
-    is_over = (as_frequent > reserve) & (with_lower > max_grams - (order - F.col("n")) * reserve)
-
-    def seen(times: int) -> Column:
-        """One is added, which keeps the discount between 0 and 1 on the smallest corpus."""
-        return 1 + F.sum(F.when(magnitude == _magnitude(F.lit(times)), n_grams).otherwise(0))
-
-    discount = seen(1) / (seen(1) + 2 * seen(2))
-    return SideTable.of(
-        grams.groupBy("lang", "n", _magnitude(F.col("count")).alias("magnitude"))
-        .agg(F.count("*").alias("n_grams"))
-        .withColumn("too_rare", F.when(is_over, magnitude).otherwise(-1))
-        .groupBy("lang", "n")
-        .agg(discount.alias("discount"), F.max("too_rare").alias("too_rare"))
-    )
-
-
 def _model(grams: pa.Table, order: int) -> CharacterModel:
     shares, leftovers = [], []
     for n in range(1, order + 1):

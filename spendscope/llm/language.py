@@ -7,8 +7,7 @@ measured on texts that the models have not seen.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.constants import value_for
 from spendscope.llm.columns import readable
 from spendscope.llm.kneser_ney import CharacterModel, count_grams, fit_models, information
+from spendscope.llm.tables import SideTable, first_per_group
 from spendscope.workspace import materialize, send_with_tasks
 
 send_with_tasks(__name__)
@@ -27,7 +27,6 @@ send_with_tasks(__name__)
 UNDETERMINED = "und"
 
 _CALIBRATION_ONE_IN = 10
-_MIN_CALIBRATION_TEXTS = 20
 # From about this length, a text's topic moves its cross-entropy more than chance does.
 _STEADY_CHARS = 500
 # About what one odd word costs, which alone is no reason to reject even the shortest text.
@@ -42,7 +41,7 @@ class LanguageIdentifier:
     models: Mapping[str, CharacterModel]
     order: int
     typical: Mapping[str, float] = field(default_factory=dict)
-    max_surprise: float = math.inf
+    max_surprise: float = 0.0
     min_excess_bits: float = 0.0
 
     @classmethod
@@ -50,39 +49,42 @@ class LanguageIdentifier:
         cls,
         labelled: DataFrame,
         order: int = 4,
-        max_grams: int = 2_000_000,
+        texts_per_language: int = 1000,
         false_rejections: float = 0.005,
         min_excess_bits: float = 1.0,
     ) -> LanguageIdentifier:
-        """Learn from the whole ``text`` of every row that has a ``lang`` and a letter.
-
-        The models hold at most ``max_grams`` n-grams together, which bounds what is collected and
-        broadcast. A tenth of the texts, chosen by their hash so that copies stay together, is kept
-        out of the counts. The limit is set to reject at most ``false_rejections`` of those, and
-        never a text within ``min_excess_bits`` per character of what is typical. With under 20
-        such texts there is no limit. Repeated rows count repeatedly, except in this calibration.
+        """Learn from whole texts that have a ``lang`` and a letter, keeping all their n-grams.
+
+        Each model is fitted on at most ``texts_per_language`` distinct texts, those with the least
+        hashes, which bounds what is collected and broadcast. A tenth of all texts, also chosen by
+        hash, is kept aside unless a language has no others. The limit is set to reject at most
+        ``false_rejections`` of those, however many they are, and never a text within
+        ``min_excess_bits`` per character of what is typical. A language that none of them is in
+        has no typical value and rejects nothing. Copies of a text count once.
         """
-        is_aside = F.pmod(F.xxhash64("text"), _CALIBRATION_ONE_IN) == 0
         texts = labelled.where(F.col("lang").isNotNull() & _has_letter("text")).select(
-            "lang", is_aside.alias("is_aside"), readable("text").alias("text")
+            "lang", F.xxhash64("text").alias("hash"), readable("text").alias("text")
         )
-        counts = materialize(count_grams(texts, order))
-        only_aside = dict(counts.groupBy("lang").agg(F.bool_and("is_aside")).collect())
-        scarce = [lang for lang, is_scarce in only_aside.items() if is_scarce]
-        is_counted = ~F.col("is_aside") | F.col("lang").isin(scarce)
-        models = fit_models(counts.where(is_counted), order, max_grams // max(len(only_aside), 1))
-        identifier = cls(models, order, min_excess_bits=min_excess_bits)
-        return identifier._calibrated(texts.where(~is_counted), false_rejections)
+        is_aside = F.pmod("hash", _CALIBRATION_ONE_IN) == 0
+        hashes = texts.select("lang", "hash").distinct()
+        drawn = first_per_group(hashes, "lang", [is_aside, "hash"], texts_per_language)
+        sample = SideTable.of(drawn.where(~is_aside | (F.col("rank") == 1)))
+        marked = sample.join_few(texts, ["lang", "hash"])
+        training = marked.dropna().select("lang", "text").distinct()
+        counts = materialize(count_grams(training, order))
+        identifier = cls(fit_models(counts, order), order, min_excess_bits=min_excess_bits)
+        return identifier._calibrated(marked.where(is_aside & F.isnull("rank")), false_rejections)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``.
 
         Only the text decides, whole however long it is, so repeated rows get the same answer.
-        ``score`` is the language's probability among the learned ones, ties go to the first by
-        name, and ``cross_entropy`` is in bits per character. A rejected text keeps its nearest
-        language. A text that is null or has no letter is ``und``, scores 0 and is rejected. If
-        nothing was learned, every other text is ``und`` too, but not rejected. Other columns are
-        ignored, and an empty table gives an empty result.
+        ``score`` is the language's probability among the learned ones, lowered as the text fits it
+        less, by half where it is rejected. Ties go to the first by name, and ``cross_entropy`` is
+        in bits per character. A rejected text keeps its nearest language. A text that is null or
+        has no letter is ``und``, scores 0 and is rejected. If nothing was learned, every other text
+        is ``und`` too, but not rejected. Other columns are ignored, and an empty table gives an
+        empty result.
         """
         judged = self._judged(docs.select("doc_id", "text"))
         return judged.select("doc_id", "lang_pred", "score", "cross_entropy", "rejected")
@@ -97,15 +99,15 @@ class LanguageIdentifier:
         fitted = rows.withColumn("fit", self._nearest(rows, F.when(has_letter, readable(text))))
         lang = F.get(F.lit(list(self.models)).cast("array<string>"), F.col("fit.best"))
         excess = F.col("fit.cross_entropy") - value_for(lang, self.typical)
-        surprise = _surprise(excess, F.col("fit.n_chars"))
-        is_far = excess > self.min_excess_bits + _FREE_BITS / F.col("fit.n_chars")
-        is_foreign = is_far & (surprise > self.max_surprise)
+        n_chars = F.col("fit.n_chars")
+        limits = self.min_excess_bits + _FREE_BITS / n_chars, self.max_surprise * _spread(n_chars)
+        misfit = F.greatest(excess / F.greatest(*limits), F.lit(0.0))
         return fitted.select(
             *rows.columns,
             F.ifnull(lang, F.lit(UNDETERMINED)).alias("lang_pred"),
-            F.zeroifnull("fit.score").alias("score"),
+            F.zeroifnull(F.col("fit.score") / (1 + misfit**4)).alias("score"),
             "fit.cross_entropy",
-            (~has_letter | F.ifnull(is_foreign, F.lit(False))).alias("rejected"),
+            (~has_letter | (misfit > 1)).alias("rejected"),
             "fit.n_chars",
         )
 
@@ -118,16 +120,10 @@ class LanguageIdentifier:
         models, order = rows.sparkSession.sparkContext.broadcast(pickled), self.order
 
         @F.arrow_udf(_FIT)
-        def nearest_language(texts: pa.Array) -> pa.Array:
-            bits, n_chars = information(texts, cloudpickle.loads(models.value), order)
-            least = bits.min(axis=1)
-            fit = {
-                "best": bits.argmin(axis=1).astype(np.int32),
-                "cross_entropy": least / np.maximum(n_chars, 1),
-                "n_chars": n_chars,
-                "score": 1 / np.exp2(least[:, None] - bits).sum(axis=1),
-            }
-            return pa.StructArray.from_arrays(fit.values(), list(fit), mask=pa.array(n_chars == 0))
+        def nearest_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            loaded = cloudpickle.loads(models.value)
+            for texts in batches:
+                yield _best_fits(*information(texts, loaded, order))
 
         return nearest_language(text)
 
@@ -137,17 +133,25 @@ class LanguageIdentifier:
         medians = fits.groupBy("lang_pred").agg(F.approx_percentile("cross_entropy", 0.5))
         typical = dict(medians.collect())
         excess = F.col("cross_entropy") - value_for("lang_pred", typical)
-        limit = F.approx_percentile(_surprise(excess, F.col("n_chars")), 1 - false_rejections)
-        n_texts, max_surprise = fits.agg(F.count("*"), limit).first()
-        if n_texts < _MIN_CALIBRATION_TEXTS:
-            return self
-        return replace(self, typical=typical, max_surprise=max_surprise)
+        limit = F.approx_percentile(excess / _spread(F.col("n_chars")), 1 - false_rejections)
+        return replace(self, typical=typical, max_surprise=fits.agg(limit).first()[0] or 0.0)
 
 
 def _has_letter(text: str) -> Column:
     return F.col(text).rlike(r"\p{L}")
 
 
-def _surprise(excess: Column, n_chars: Column) -> Column:
-    """Excess cross-entropy on a scale that is alike for texts of all lengths."""
-    return excess / F.sqrt(1 / n_chars + 1 / _STEADY_CHARS)
+def _spread(n_chars: Column) -> Column:
+    """How widely cross-entropy varies at a length. A text's *surprise* is its excess over this."""
+    return F.sqrt(1 / n_chars + 1 / _STEADY_CHARS)
+
+
+def _best_fits(bits: np.ndarray, n_chars: np.ndarray) -> pa.StructArray:
+    least = bits.min(axis=1)
+    fit = {
+        "best": bits.argmin(axis=1).astype(np.int32),
+        "cross_entropy": least / np.maximum(n_chars, 1),
+        "n_chars": n_chars,
+        "score": 1 / np.exp2(least[:, None] - bits).sum(axis=1),
+    }
+    return pa.StructArray.from_arrays(fit.values(), list(fit), mask=pa.array(n_chars == 0))

@@ -46,41 +46,38 @@ def plain_bits(corpus, text, order):
     return -sum(np.log2(probability(gram)) for gram in grams_of(text))
 
 
-def fitted(spark, corpus, max_grams):
+def fitted(spark, corpus):
     texts = documents(spark, corpus, lang=["xx"] * len(corpus)).drop("doc_id")
-    return kneser_ney.fit_models(kneser_ney.count_grams(texts, 4), 4, max_grams)["xx"]
+    return kneser_ney.fit_models(kneser_ney.count_grams(texts, 4), 4)["xx"]
 
 
 def test_the_model_is_interpolated_kneser_ney(spark, monkeypatch):
     corpus, texts = [prose(n, 40, "abcdé") for n in range(5)], [prose(9, 20, "abcdéz"), "a"]
-    model = fitted(spark, corpus, 10**6)
+    model = fitted(spark, corpus)
     monkeypatch.setattr(kneser_ney, "_CHARS_AT_ONCE", 7)
     bits, n_chars = kneser_ney.information(pa.array(texts), [model], 4)
     assert bits[:, 0] == pytest.approx([plain_bits(corpus, text, 4) for text in texts])
     assert n_chars.tolist() == list(map(len, texts))
 
 
-def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
-    model, bits = fitted(spark, [prose(1, 2000, "abcd")], 200), kneser_ney.symbol_bits(4)
-    assert 0 < sum(len(level.keys) for level in model.shares) <= 200
-    context = int(model.leftovers[-1].keys[0])
-    assert model.probabilities(context << bits | np.arange(2**bits)).sum() == pytest.approx(1)
+def test_the_sample_is_bounded_and_keeps_all_its_n_grams(spark):
+    texts = [chr(0x4E00 + n) * 5 for n in range(300)] + ["一" * 5] * 300
+    docs = documents(spark, texts, lang=["zh"] * 600)
+    model = LanguageIdentifier.fit(docs, texts_per_language=40).models["zh"]
+    assert [len(level.keys) for level in model.shares] == [40, 80, 120, 160]
 
 
-@pytest.mark.parametrize("copies", [1, 50])
-def test_pruning_keeps_the_back_off_however_large_the_corpus_is(spark, copies):
-    corpus = [prose(1, 2000, "abcd")] * copies
-    whole, pruned = (fitted(spark, corpus, max_grams).shares for max_grams in (10**6, 200))
-    for level, kept in zip(whole[:-1], pruned):
-        assert kept.keys.tolist() == level.keys.tolist()
-    assert 0 < len(pruned[-1].keys) < len(whole[-1].keys)
-
-
-def test_a_large_alphabet_leaves_room_for_every_order(spark):
-    ranks = np.random.default_rng(0).zipf(1.3, 20_000) % 3000
-    model = fitted(spark, ["".join(chr(0x4E00 + rank) for rank in ranks)], 400)
-    sizes = [len(level.keys) for level in model.shares]
-    assert min(sizes) >= 25 and sum(sizes) <= 400
+def test_choice_and_rejection_follow_the_plain_model_even_on_a_small_corpus(spark):
+    rows = [(prose(n, 12, ALPHABETS[lang]), lang) for lang in ("xx", "yy") for n in range(50)]
+    docs = documents(spark, [text for text, _ in rows], lang=[lang for _, lang in rows])
+    counted = rows_of(docs.where("pmod(xxhash64(text), 10) != 0"), "text", "lang")
+    new = [prose(99, 6, letters) for letters in ("abcdef", "ghijkl", "stuvwxyz")]
+    found = rows_of(LanguageIdentifier.fit(docs).identify(documents(spark, new)))
+    for text, (_, lang, _, cross_entropy, _) in zip(new, found):
+        bits = {k: plain_bits([t for t, own in counted if own == k], text, 4) for k in ("xx", "yy")}
+        assert lang == min(bits, key=bits.get)
+        assert cross_entropy == pytest.approx(bits[lang] / len(text))
+    assert [(row[2] > 0.5, row[4]) for row in found] == [(True, False)] * 2 + [(False, True)]
 
 
 def test_held_out_documents_are_identified(spark, sample_dir, sample_docs):
@@ -99,6 +96,7 @@ def test_unknown_languages_are_rejected_and_known_ones_are_not(spark, identifier
     assert [row[-1] for row in found] == [False] * 60 + [True] * 20
     assert {row[1] for row in found[:60]} == {"yy"}
     assert {row[1] for row in found[60:]} <= set(ALPHABETS)
+    assert max(row[2] for row in found[60:]) < 0.01
 
 
 def test_odd_rows(spark, identifier):
