@@ -15,8 +15,6 @@ from spendscope.workspace import send_with_tasks
 
 send_with_tasks(__name__)
 
-MAX_SWEEPS = 30
-
 Bins = list[list[int]]
 
 
@@ -36,21 +34,18 @@ def best_fit(lengths: Sequence[int], capacity: int) -> Bins:
     return bins
 
 
-def improve(
-    bins: Bins, lengths: Sequence[int], capacity: int, max_sweeps: int = MAX_SWEEPS
-) -> Bins:
+def improve(bins: Bins, lengths: Sequence[int], capacity: int) -> Bins:
     """The same pieces in as many bins or fewer.
 
     A sweep lets every underfull bin give away what it can, emptiest first. The search ends when no
-    exchange helps, when the free room adds up to less than a bin, or after ``max_sweeps``.
+    exchange helps, or when the free room adds up to less than a bin.
     """
     full, underfull = [], []
     for pieces in bins:
         (full if sum(lengths[p] for p in pieces) == capacity else underfull).append(list(pieces))
     search = _Search(underfull, lengths, capacity)
-    for _ in range(max_sweeps):
-        if search.free_room() < capacity or not search.sweep():
-            break
+    while search.free_room() >= capacity and search.sweep():
+        pass
     return full + [pieces for pieces in search.bins if pieces]
 
 

@@ -2,11 +2,13 @@
 
 Documents are tokenized where they are read. Their pieces are dealt at random into shards of a
 bounded size, so every shard has the corpus's mix of lengths, and each shard is packed by
-`bin_packing`. A shard loses less than one sequence in thousands to being packed alone.
+`bin_packing`. The emptiest sequences of several shards are then packed again together, and so on
+until one shard is left, so that no shard's remainder is wasted.
 """
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +19,16 @@ from spendscope.llm.bin_packing import best_fit, improve
 from spendscope.llm.columns import readable
 from spendscope.llm.tables import SideTable, write_aside
 from spendscope.llm.tokenizing import Encode, WorkerEncoder, open_tokenizer, pack_ids
-from spendscope.workspace import send_with_tasks, shuffle_partitions
+from spendscope.workspace import materialize, send_with_tasks, shuffle_partitions
 
 send_with_tasks(__name__)
 
 CAPACITY = 2048
 END_ID = 0
 SHARD_PIECES = 16_384
+SHARDS_MERGED = 32
 
+_PACKED = "number long, length long, shard long, sequence_id long, offset long, is_loose boolean"
 _PIECE = pa.struct(
     {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
 )
@@ -76,21 +80,25 @@ def pack_pieces(
     n_pieces, n_fitting = stored.agg(F.count("*"), F.count_if(fits)).first()
     if n_fitting < n_pieces:
         raise ValueError(f"{n_pieces - n_fitting} pieces have no length from 1 to {capacity}")
-    n_shards = 1 + n_pieces // shard_pieces
 
     def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("number")
-        sequences, offsets = _places(shard["length"].to_pylist(), capacity)
-        sequence_ids = sequences * n_shards + shard["shard"][0].as_py()
-        return pa.table({"number": shard["number"], "sequence_id": sequence_ids, "offset": offsets})
-
-    places = (
-        stored.select("number", "length", F.pmod(F.xxhash64("number"), n_shards).alias("shard"))
-        .repartition(shuffle_partitions(pieces.sparkSession), "shard")
-        .groupBy("shard")
-        .applyInArrow(pack, "number long, sequence_id long, offset long")
-    )
-    placed = stored.join(SideTable.of(places).hinted, "number")
+        return _pack_shard(shard.sort_by("number"), capacity, shard_pieces // SHARDS_MERGED)
+
+    n_shards, settled = 1 + n_pieces // shard_pieces, []
+    shard = F.pmod(F.xxhash64("number"), n_shards).alias("shard")
+    alone = stored.selectExpr("number", "bigint(length) AS length", "number AS sequence_id")
+    loose = alone.select("*", shard)
+    while True:
+        n_tasks = min(n_shards, shuffle_partitions(pieces.sparkSession))
+        shards = loose.repartition(n_tasks, "shard").groupBy("shard")
+        packed = materialize(shards.applyInArrow(pack, _PACKED))
+        if n_shards == 1:
+            break
+        settled.append(packed.where("NOT is_loose"))
+        loose = packed.where("is_loose").withColumn("shard", F.expr(f"shard div {SHARDS_MERGED}"))
+        n_shards = 1 + (n_shards - 1) // SHARDS_MERGED
+    places = reduce(DataFrame.union, settled, packed).select("number", "sequence_id", "offset")
+    placed = stored.join(SideTable.of_counted(places, n_pieces).hinted, "number")
     return placed.select("row.*", "sequence_id", "offset")
 
 
@@ -123,13 +131,24 @@ def _cut(doc_ids: pa.Array, tokens: pa.ListArray, capacity: int, end_id: int) ->
     return pieces.append_column("ids", pa.array(contents, tokens.type))
 
 
-def _places(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each piece's bin, and its offset there."""
-    bins = improve(best_fit(lengths, capacity), lengths, capacity)
-    sequences, offsets = np.zeros((2, len(lengths)), np.int64)
-    for number, pieces in enumerate(bins):
-        offset = 0
-        for piece in pieces:
-            sequences[piece], offsets[piece] = number, offset
-            offset += lengths[piece]
-    return sequences, offsets
+def _pack_shard(shard: pa.Table, capacity: int, n_passed_on: int) -> pa.Table:
+    """Pack pieces into no more sequences than they came in, each named by its first piece.
+
+    The emptiest underfull ones stay loose, until they have over ``n_passed_on`` pieces together.
+    """
+    numbers, lengths = shard["number"].to_numpy(), shard["length"].to_numpy()
+    given: dict[int, list[int]] = {}
+    for piece, sequence in enumerate(shard["sequence_id"].to_pylist()):
+        given.setdefault(sequence, []).append(piece)
+    start = min(best_fit(lengths.tolist(), capacity), list(given.values()), key=len)
+    bins = improve(start, lengths.tolist(), capacity)
+
+    sequences, offsets = np.zeros((2, len(shard)), np.int64)
+    is_loose = np.zeros(len(shard), bool)
+    for pieces in sorted(bins, key=lambda pieces: lengths[pieces].sum()):
+        ends = lengths[pieces].cumsum()
+        sequences[pieces], offsets[pieces] = numbers[pieces[0]], ends - lengths[pieces]
+        is_loose[pieces] = ends[-1] < capacity and n_passed_on >= 0
+        n_passed_on -= len(pieces)
+    kept = {name: shard[name] for name in ("number", "length", "shard")}
+    return pa.table({**kept, "sequence_id": sequences, "offset": offsets, "is_loose": is_loose})

@@ -3,6 +3,7 @@ import random
 import struct
 import zlib
 from collections import defaultdict
+from itertools import permutations
 
 import pytest
 from tokenizers import Tokenizer
@@ -80,11 +81,29 @@ def test_the_search_keeps_every_piece_and_saves_bins(shortest, longest, waste):
     assert len(better) <= math.ceil(sum(lengths) / 1000) + waste < len(first)
 
 
-def test_identical_pieces_spread_over_shards_with_their_columns(spark):
+def test_small_shards_need_no_more_sequences_than_one(spark, sample_docs, path):
+    pieces = cut_pieces(documents(spark, [doc["text"] for doc in sample_docs]), path)
+    one, many = (fills_of(pack_pieces(pieces, shard_pieces=n), 2048) for n in (10_000, 200))
+    assert len(many) <= len(one)
+
+
+def test_few_pieces_reach_the_optimum_of_trying_every_order():
+    def bins_in_order(lengths):
+        fills = [0]
+        for length in lengths:
+            fills[-1:] = [fills[-1] + length] if fills[-1] + length <= 20 else [fills[-1], length]
+        return len(fills)
+
+    draw = random.Random(0)
+    for lengths in ([draw.randint(3, 12) for _ in range(7)] for _ in range(60)):
+        least = min(map(bins_in_order, set(permutations(lengths))))
+        assert len(improve(best_fit(lengths, 20), lengths, 20)) == least
+
+
+def test_identical_pieces_spread_over_shards_and_meet_again_with_their_columns(spark):
     own = {"length": [1] * 900, "shard": ["own"] * 900, "number": [7] * 900, "offset": [-1] * 900}
     packed = pack_pieces(columns(spark, **own), capacity=1000, shard_pieces=100)
-    fills = fills_of(packed, 1000)
-    assert sum(fills) == 900 and max(fills) < 150
+    assert fills_of(packed, 1000) == [900]
     assert set(rows_of(packed, "shard", "number")) == {("own", 7)}
 
 
