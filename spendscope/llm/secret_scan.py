@@ -4,6 +4,7 @@ Each rule's regular expression becomes a Boolean trigram query, and it runs only
 that the index returns for that query. A rule with no mandatory trigram runs on every document.
 """
 
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -83,7 +84,8 @@ def redact_secrets(
     """All rows and columns, with one ``mask`` in ``text`` for each run of overlapping spans.
 
     If ``docs`` has the ``length_column``, a changed text's new length is put there. A row without
-    a secret stays as it is, nulls included.
+    a secret stays as it is, nulls included. The time grows in proportion to a text's length and its
+    secrets, repeated rows are each masked, and an empty table stays empty.
     """
     row, spans = F.col("row"), F.col("spans")
 
@@ -153,13 +155,19 @@ def _verified_spans(text: Column, rule: Rule, number: int) -> Column:
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
-    def rebuilt(covered_to: Column) -> Column:
+    """A substring of UTF-8 walks from the start, so the gaps are cut from four-byte characters."""
+
+    def rebuilt(known: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            piece = F.substring(known["chars"], 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+
         def up_to(span: Column, place: Column) -> Column:
-            gap = span["start"] - covered_to[place]
-            before = F.substring(text, covered_to[place] + 1, gap)
-            return F.when(gap >= 0, F.concat(before, F.lit(mask)))
+            start, end = known["covered_to"][place], span["start"]
+            return F.when(start <= end, F.concat(between(start, end), F.lit(mask)))
 
-        rest = F.substr(text, F.element_at(covered_to, -1) + 1)
+        rest = between(F.element_at(known["covered_to"], -1), F.octet_length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    return bind(running(spans["end"], lambda a, b: F.greatest(a, b)), rebuilt)
+    covered_to = running(spans["end"], lambda a, b: F.greatest(a, b)).alias("covered_to")
+    return bind(F.struct(F.encode(text, "UTF-32").alias("chars"), covered_to), rebuilt)

@@ -1,11 +1,14 @@
 """The documents and the credential in them are made up for the tests."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from spendscope.llm.queries import BYTE_TOKENIZER
+from spendscope.llm.secret_scan import find_secrets
 from spendscope.llm.tables import write_aside
 from spendscope.llm.tokenizing import tokenizer_file
 from tests.llm.corpora import assert_columns_survive, documents, prose, with_clashing_columns
@@ -66,8 +69,19 @@ def test_each_stage_takes_odd_rows_as_its_own_input(spark, name, kept):
     assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == kept
 
 
+def test_a_megabyte_of_secrets_is_masked_about_as_fast_as_it_is_searched(spark):
+    gap = "\ufeffé😀 some other words "
+    docs = documents(spark, [f"{'0f' * 16}{gap}" * 20_000])
+    start = time.perf_counter()
+    assert len(find_secrets(docs).first().spans) >= 20_000
+    searching = time.perf_counter() - start
+    assert corpus_pipeline.mask_secrets(spark, docs, "").first().text == f"[REDACTED]{gap}" * 20_000
+    assert time.perf_counter() - start < 5 * searching
+
+
 def test_an_empty_table_runs_through(spark, tmp_path):
     documents(spark, [], lang=[]).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.conf.unset(corpus_pipeline.BATCH_SETTING)
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.isEmpty()
+    assert packed.isEmpty() and spark.conf.get(corpus_pipeline.BATCH_SETTING, None) is None
     assert {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns)
