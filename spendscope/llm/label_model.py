@@ -21,7 +21,7 @@ _START_ACCURACY = 0.7
 # The starting values count as this share of the rows, so they weigh the same at every size.
 _START_WEIGHT = 0.002
 _TOLERANCE = 1e-9
-_MAX_STEPS = 1000
+_MAX_STEPS = 100_000
 
 Patterns = Mapping[tuple[int, ...], float]
 
@@ -48,8 +48,8 @@ class LabelModel:
             model = cls._most_likely(patterns, beliefs, len(votes))
             before, beliefs = beliefs, {pattern: model.belief(pattern) for pattern in patterns}
             if all(abs(beliefs[pattern] - before[pattern]) < _TOLERANCE for pattern in patterns):
-                break
-        return model
+                return model
+        raise RuntimeError("the accuracies of the rules did not converge")
 
     def belief(self, pattern: Sequence[int]) -> float:
         """The probability that a document with these votes is good."""

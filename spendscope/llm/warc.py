@@ -6,7 +6,6 @@ executor left behind is never read. Folders are paths or URIs that both Spark an
 """
 
 import hashlib
-import os
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -30,6 +29,7 @@ from spendscope.llm.warc_format import (
     read_records,
     train_dictionary,
 )
+from spendscope.sources.files import Folder
 from spendscope.workspace import send_with_tasks
 
 send_with_tasks(__name__)
@@ -84,7 +84,7 @@ def write_archives(
     sampled = sample.toArrow().to_pylist() or records.limit(1).toArrow().to_pylist()
     examples = [format_record(page, date) for page in sampled]
     dictionary = train_dictionary(examples, dictionary_bytes) if examples else b""
-    archives = _archive_folder(folder)
+    archives = _archive_folder(pages.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(
@@ -112,7 +112,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     the full payload, a null ``payload``, and its response's id in ``refers_to``. A payload that
     does not match its digest, or a file that lacks records, raises `DamagedArchiveError`.
     """
-    archives = _archive_folder(folder)
+    archives = _archive_folder(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
@@ -203,5 +203,6 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_MANIFEST)).parquet(f"{folder}/manifest")
 
 
-def _archive_folder(folder: str) -> str:
-    return f"{folder if ':/' in folder else os.path.abspath(folder)}/archives"
+def _archive_folder(spark: SparkSession, folder: str) -> str:
+    """With its scheme, so that a bare path means Spark's file system and not each task's disk."""
+    return f"{Folder(spark, folder).uri}/archives"
