@@ -23,31 +23,48 @@ BATCH_BYTES = 4 * 2**20
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that are in none of them.
 
-    Texts that are null or have no letter go too. A document without a label is judged by its text
-    like any other, and no label is changed.
+    Texts that are null, empty or without a letter go too. A document without a label is judged by
+    its text like any other, whole however long, and no label is changed. A tie between languages
+    drops nothing, and repeated rows stay or go together.
     """
     _limit_batches(spark)
     return LanguageIdentifier.fit(docs).drop_rejected(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in ASCII case, keep one row, that with the largest id."""
+    """Of texts that differ only in ASCII case, keep one row, that with the largest id.
+
+    Whole texts are compared, and null equals empty. Of repeated rows one stays, and a null id only
+    where no copy has an id.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by close SimHash fingerprints, keep one row, that with the least id."""
+    """Of documents linked by close SimHash fingerprints, keep one row, that with the least id.
+
+    Whole texts count. All that are null or blank are one group. Of repeated rows one stays, and a
+    null id only where no other member has an id.
+    """
     _limit_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask. No row goes, and ``n_chars`` follows a changed text."""
+    """Replace every secret by a mask. No row goes, and ``n_chars`` follows a changed text.
+
+    Null and empty texts stay as they are, long ones are masked whole, and repeated rows each alike.
+    Spans that overlap share one mask.
+    """
     return secret_scan.redact_secrets(docs, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is the end id alone, and a long one is cut. Repeated rows are each packed,
+    of equal lengths the earlier goes first, and other columns are ignored.
+    """
     _limit_batches(spark)
     return packing.pack_pieces(packing.cut_pieces(docs, tokenizer_file(BYTE_TOKENIZER)))
 
@@ -64,8 +81,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``, and return the last result."""
     docs = read_parquet(spark, table_path(sf_dir, "documents"), ["doc_id", "text", "lang"])
-    for name, stage in STAGES:
-        docs = write_aside(stage(spark, docs, sf_dir), name)
+    had_setting = spark.conf.get(BATCH_SETTING, None) is not None
+    try:
+        for name, stage in STAGES:
+            docs = write_aside(stage(spark, docs, sf_dir), name)
+    finally:
+        if not had_setting:
+            spark.conf.unset(BATCH_SETTING)
     return docs
 
 
