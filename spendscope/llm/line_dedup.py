@@ -28,7 +28,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: Similarity = NEARLY_EQUAL)
     each component of alike lines one stays: the first in the document with the smallest id, where a
     null id is the largest and the text's hash decides between equal ids. Rows that repeat both id
     and text get the same result. Blank lines always stay, a null text stays null, and a document
-    that loses every line is left empty.
+    that loses every line is left empty. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     occurrences = _occurrences(docs)
     distinct = occurrences.groupBy("line_id").agg(
@@ -103,7 +104,7 @@ def _without(docs: DataFrame, removals: SideTable) -> DataFrame:
     rest = F.array_join(F.transform(places, lambda place: lines[place]), "\n")
     return split.select(
         "doc_id",
-        F.when(F.col("text").isNotNull(), rest).alias("text"),
+        F.when(F.size("removed") > 0, rest).otherwise(F.col("text")).alias("text"),
         F.when(F.col("text") != "", F.size(lines)).otherwise(0).cast("long").alias("n_lines"),
         F.size("removed").cast("long").alias("n_removed"),
     )

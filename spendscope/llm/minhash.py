@@ -2,6 +2,10 @@
 
 Lambdas over arrays are interpreted, which makes them ten times as slow as generated code. So a line
 is exploded into short runs of shingles instead, hashed as columns, and aggregated again in place.
+
+One hash serves all MinHash values (Li, Owen and Zhang, 2012): its top bits deal the shingles into
+bins, and each bin's least hash is a value. An empty bin borrows from others, in a random order of
+its own (Shrivastava, 2017). A run touches few bins, and costs next to nothing in the rest.
 """
 
 import random
@@ -13,6 +17,8 @@ from pyspark.sql import functions as F
 
 # An aggregate costs far more per row than per value, so a row brings this many shingles.
 _HASHES = [f"hash_{n}" for n in range(24)]
+_BIN_BITS = 6
+_LENDERS = 16
 _CHAR_BYTES = 2
 
 
@@ -34,7 +40,10 @@ class Similarity:
     band_rows: int = 5
 
     def recall(self, jaccard: float) -> float:
-        """The chance that two lines share a bucket: by default 0.99 at 0.8 and 0.999 at 0.85."""
+        """The chance that two lines share a bucket: by default 0.99 at 0.8 and 0.999 at 0.85.
+
+        Lines of under 30 characters have few shingles to give independent values, and reach 0.96.
+        """
         return 1 - (1 - jaccard**self.band_rows) ** self.n_bands
 
     def allows(self, distance: Column, sizes: Column) -> Column:
@@ -67,19 +76,32 @@ class Similarity:
 
     def with_buckets(self, lines: DataFrame) -> DataFrame:
         """Each line's ``buckets``: one hash per band, from all of its shingles."""
+        n_bins, shift = 2**_BIN_BITS, 32 - _BIN_BITS
 
         def minimum(number: int) -> str:
-            """Flipping some bits of a random hash puts the shingles in another random order."""
-            flips = random.Random(number).randrange(1 - 2**31, 2**31)
-            return f"min(least({', '.join(f'{name} ^ {flips}' for name in _HASHES)}))"
+            """Flipping the top bits, for the moment, makes this bin's hashes the least."""
+            flips = f"int({(number << shift) - 2**31})"
+            least = f"least({', '.join(f'{name} ^ {flips}' for name in _HASHES)})"
+            return f"min(if(getbit(touched, {number}) = 1, {least}, NULL)) ^ {flips}"
+
+        def value(number: int) -> str:
+            lenders = [number % n_bins, *random.Random(number).sample(range(n_bins), _LENDERS)]
+            return f"coalesce({', '.join(f'bin_{lender}' for lender in lenders)}, overall)"
 
         def bucket(band: int) -> str:
             rows = range(band * self.band_rows, (band + 1) * self.band_rows)
-            return f"xxhash64({', '.join(map(minimum, rows))})"
+            return f"xxhash64({band}, {', '.join(map(value, rows))})"
 
-        buckets = F.expr(f"array({', '.join(map(bucket, range(self.n_bands)))})")
-        hashed = self._hashed_runs(lines, "hash")
-        return hashed.groupBy(*lines.drop("line").columns).agg(buckets.alias("buckets"))
+        touched = " | ".join(f"shiftleft(1L, shiftrightunsigned({h}, {shift}))" for h in _HASHES)
+        minima = (F.expr(f"{minimum(number)} AS bin_{number}") for number in range(n_bins))
+        keys, buckets = lines.drop("line").columns, ", ".join(map(bucket, range(self.n_bands)))
+        return (
+            self._hashed_runs(lines, "hash")
+            .withColumn("touched", F.expr(touched))
+            .groupBy(*keys)
+            .agg(*minima, F.min(F.least(*_HASHES)).alias("overall"))
+            .selectExpr(*keys, f"array({buckets}) AS buckets")
+        )
 
     def _hashed_runs(self, lines: DataFrame, function: str) -> DataFrame:
         """Every shingle's hash, a run to a row. The last run is filled up with the last shingle."""

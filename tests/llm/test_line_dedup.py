@@ -1,6 +1,7 @@
 import random
 from functools import cache
 
+import numpy as np
 import pytest
 
 from spendscope.llm import line_components, queries
@@ -66,6 +67,18 @@ def test_banding_finds_pairs_at_the_threshold(spark):
     assert found / 500 > NEARLY_EQUAL.recall(0.8) - 0.025 > 0.96
 
 
+def test_recall_holds_at_every_length_and_unlike_lines_stay_apart(spark):
+    lengths = [16, 25, 43, 187, 907]
+    bases = [(n, prose(1000 * n + seed, n)) for n in lengths for seed in range(600)]
+    pairs = [(line[:n], line[(n - 7) // 9 :][:n]) for n, line in bases]
+    lines = columns(spark, n=range(6000), line=[line for pair in pairs for line in pair])
+    buckets = [set(own) for _, own in rows_of(NEARLY_EQUAL.with_buckets(lines))]
+    found = np.reshape([bool(a & b) for a, b in zip(buckets[::2], buckets[1::2])], (5, 600))
+    assert np.mean([jaccard(*pair) for pair in pairs]) == pytest.approx(0.8, abs=1e-3)
+    assert (found.mean(axis=1) > [0.95, 0.95, 0.97, 0.97, 0.97]).all()
+    assert len(set().union(*buckets[::2])) == sum(map(len, buckets[::2]))
+
+
 def roots_in_one_bucket(spark, lines):
     texts = SideTable.of(columns(spark, line_id=range(len(lines)), line=lines))
     members = texts.table.selectExpr("0 AS bucket", f"{len(lines)} AS count", "line_id")
