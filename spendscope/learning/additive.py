@@ -6,16 +6,16 @@ a table, the weights can be read by people, and scoring is a few joins that need
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.constants import value_for
-from spendscope.learning.encoding import LevelTable
-from spendscope.learning.folds import Patterns, with_fold
-from spendscope.learning.newton import Design, Fit, weight_table
+from spendscope.learning.design import Design
+from spendscope.learning.encoding import LevelTable, feature_levels
+from spendscope.learning.folds import tally_columns, with_fold
 from spendscope.workspace import materialize
 
 
@@ -29,31 +29,38 @@ class AdditiveModel:
     @classmethod
     def fit(
         cls,
-        patterns: Patterns,
-        folds: Sequence[int],
-        solve: Callable[[Design, list[int]], dict[int, Fit]],
+        training: DataFrame,
+        folds: Collection[int],
+        solve: Callable[[Design, Collection[int]], DataFrame],
         penalties: Mapping[str, float],
-        cross: str | None = None,
     ) -> AdditiveModel:
-        """Have ``solve`` fit the patterns' `Design` once without each of ``folds``.
+        """Have ``solve`` fit a model to each fold's rows of `Patterns.training_sets`.
 
-        Training rows that all have one label need no fit; their margin is a constant 1 or -1.
+        Its features are those that have ``penalties``. Training rows that all have one label need
+        no fit; their margin is a constant 1 or -1.
         """
-        tallies = {fold: patterns.tally_without(fold) for fold in folds}
-        intercepts = {fold: 1.0 if tally.positives else -1.0 for fold, tally in tallies.items()}
-        if learnable := [fold for fold in folds if tallies[fold].has_both_labels]:
-            design = Design(patterns, penalties, cross)
-            fits = solve(design, learnable)
-            weights = materialize(design.weights(fits))
-            intercepts |= {fold: fit.narrow[0].item() for fold, fit in fits.items()}
+        features = list(penalties)
+        cells = materialize(training.groupBy("fold", *features).agg(*tally_columns()))
+        totals = cells.groupBy("fold").agg(*tally_columns(), F.count("*").alias("size")).collect()
+        intercepts = dict.fromkeys(folds, -1.0) | {row.fold: 1.0 for row in totals if row.positives}
+        if learnable := sorted(row.fold for row in totals if 0 < row.positives < row.n_rows):
+            sizes = [row.size for row in totals]
+            design = Design.of(cells.where(F.col("fold").isin(learnable)), penalties, sizes)
+            weights = materialize(design.weights(solve(design, learnable)))
+            intercepts |= dict(weights.where("feature IS NULL").select("fold", "weight").collect())
         else:
-            weights = weight_table(patterns.table.sparkSession, [])
-        return cls(LevelTable.of_stored(weights, list(penalties)), intercepts)
+            weights = feature_levels(cells, features, "fold").limit(0).selectExpr("*", "0D weight")
+        return cls(LevelTable.of_stored(weights.dropna(subset="feature"), features), intercepts)
 
     @property
     def features(self) -> tuple[str, ...]:
         return self.weights.features
 
+    def only(self, folds: Collection[int]) -> AdditiveModel:
+        """The models that leave out one of ``folds``."""
+        weights = self.weights.narrowed(lambda table: table.where(F.col("fold").isin(list(folds))))
+        return AdditiveModel(weights, {fold: self.intercepts[fold] for fold in folds})
+
     def with_margin(self, rows: DataFrame) -> DataFrame:
         """Add the ``margin`` of the model that left the row's fold out. Unseen levels weigh 0."""
         weights = (F.zeroifnull(f"{feature}_weight") for feature in self.features)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.learning.folds import tally_columns
+from spendscope.learning.newton import ConvergenceError
 
 # Spark tallies margins in bins that are this wide up to 2, and twice as wide with each doubling of
 # the margin. No margin is cut off, and all of them up to a million fit in 11,000 bins.
@@ -55,5 +56,5 @@ def fit_sigmoid(margins: np.ndarray, n_rows: np.ndarray, positives: np.ndarray)
             step /= 2
         parameters -= step
         if np.abs(step).max() < 1e-9:
-            break
-    return Sigmoid(*parameters.tolist())
+            return Sigmoid(*parameters.tolist())
+    raise ConvergenceError("the sigmoid did not converge")

@@ -24,6 +24,8 @@ from spendscope.workspace import materialize
 ONLY_FOLD = 1
 NO_FOLD = 0
 
+_ROWS_DEALT_BY_CHANCE = 64
+
 
 def assign_folds(
     rows: DataFrame, n_folds: int = 10, order: Sequence[str] = ("date_signed", "txn_id")
@@ -97,3 +99,38 @@ class Patterns:
         """The patterns once for each model that trains on them; ``fold`` now names that model."""
         models = F.array_remove(F.lit(list(folds)).cast("array<int>"), F.col("fold"))
         return self.table.withColumn("fold", F.explode(models))
+
+
+def deal_into_parts(training: DataFrame, features: Sequence[str], n_parts: int) -> DataFrame:
+    """Each fold's counted rows, dealt at random: a row per combination of features and ``part``.
+
+    ``n_rows`` and ``positives`` count the part, and ``other_rows`` and ``other_positives`` the rest.
+    The first few rows of each label draw their part by a hash, and any more are shared out evenly.
+    """
+
+    def share(count: Column, label: int) -> Column:
+        def is_drawn(row: Column) -> Column:
+            draw = F.pmod(F.xxhash64("seed", F.lit(label), row), n_parts)
+            return (row > 0) & (draw == F.col("part"))
+
+        few = F.least(count, F.lit(_ROWS_DEALT_BY_CHANCE))
+        evenly = F.call_function("div", count - few + F.col("part"), F.lit(n_parts))
+        return F.size(F.filter(F.sequence(F.lit(0), few), is_drawn)) + evenly
+
+    ones, zeros = F.col("positives"), F.col("n_rows") - F.col("positives")
+    return (
+        training.groupBy("fold", *features)
+        .agg(*tally_columns())
+        .withColumn("seed", F.xxhash64(*features))
+        .withColumn("part", F.explode(F.lit(list(range(n_parts)))))
+        .withColumns({"ones": share(ones, 1), "zeros": share(zeros, 0)})
+        .selectExpr(
+            "fold",
+            "part",
+            *features,
+            "n_rows - ones - zeros AS other_rows",
+            "positives - ones AS other_positives",
+            "ones + zeros AS n_rows",
+            "ones AS positives",
+        )
+    )

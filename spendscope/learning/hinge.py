@@ -1,125 +1,126 @@
-"""The exact fit of support vector classifiers, in about a dozen passes.
+"""The exact fit of support vector classifiers, in about a dozen Newton steps.
 
 This is the primal-dual Newton method of Chan, Golub and Mulet (1999). A row's hinge loss is
 (z + |z|) / 2, where z is how far its signed margin falls short of 1. The corner of |z| is smoothed,
-and less so with every step. A task replays the steps so far to get its own weights, so it keeps no
-state between passes and can be run again anywhere.
+and less so with every step. Per cell and label, a dual variable estimates the final sign of z. It
+stays short of 1 and -1, so the curvature stays positive.
 """
 
-from collections.abc import Sequence
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Collection, Mapping
+from functools import reduce
 
-import numpy as np
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from spendscope.learning.newton import Block, Design, Expansion, Fit, Weights
-from spendscope.workspace import send_with_tasks
+from spendscope.learning.design import Design, by_fold, projected
+from spendscope.learning.newton import ConvergenceError, with_newton_step
 
 MAX_PASSES = 200
-SMOOTHING_DECAY = 0.3
+SMOOTHING_DECAY = 0.2
 LEAST_SMOOTHING = 1e-4
 NEGLIGIBLE_STEP = 0.01
+STEP_TOLERANCE = 0.1
 
-_STEP_FRACTIONS = np.array([1, 0.5, 0.2, 0.05, 0.01, 0.001, 0])
-_SIGNS = np.array([[1.0], [-1.0]])
+_STEP_FRACTIONS = (1.0, 0.5, 0.2, 0.05, 0.01, 0.001, 0.0)
+_SIGNS = {"positives": "1D", "negatives": "(-1D)"}
 
-send_with_tasks(__name__)
 
-
-class ConvergenceError(RuntimeError):
-    """A fit was still moving after `MAX_PASSES` passes."""
-
-
-class Move(NamedTuple):
-    """A Newton step of the narrow weights, and the ``fraction`` of it that was taken."""
-
-    step: np.ndarray
-    fraction: float
-
-
-def least_hinge_loss(design: Design, folds: list[int]) -> dict[int, Fit]:
-    """Minimise the summed hinge loss, once without each of ``folds``.
+def least_hinge_loss(design: Design, folds: Collection[int]) -> DataFrame:
+    """The cells at the least summed hinge loss of each model.
 
     The models share the passes and nothing else, so a fold's labels cannot reach its own model.
     """
-    paths: dict[int, list[Move]] = {fold: [] for fold in folds}
-    unfinished = folds
-    for _ in range(MAX_PASSES):
-        models = {fold: partial(_expand, paths[fold]) for fold in unfinished}
-        narrow = {fold: _end_of(paths[fold], design) for fold in unfinished}
-        outcomes = design.newton_steps(models, narrow)
-        unfinished = [fold for fold, *found in outcomes if _advance(paths[fold], design, *found)]
-        if not unfinished:
-            return {
-                fold: Fit(_end_of(path, design), partial(_final_weights, path))
-                for fold, path in paths.items()
-            }
-    raise ConvergenceError(f"the fits without folds {unfinished} did not converge")
-
-
-def _advance(path: list[Move], design: Design, step: np.ndarray, sums: np.ndarray) -> bool:
-    """Shorten the last move if it did harm, and otherwise make the next. False when finished."""
-    if path:
-        n_moving, *losses = sums
-        last, is_sharp = path[-1], _smoothing(len(path) - 1) == LEAST_SMOOTHING
-        fractions = last.fraction * _STEP_FRACTIONS
-        tried = _end_of(path[:-1], design) + fractions[:, None] * last.step
-        objectives = losses + tried**2 @ design.penalty / 2
-        if objectives[0] > objectives[-1]:
-            path[-1] = Move(last.step, fractions[objectives.argmin()])
-            return path[-1].fraction > 0 or not is_sharp
-        if is_sharp and not n_moving:
-            return False
-    path.append(Move(step, 1.0))
-    return True
-
-
-def _end_of(path: Sequence[Move], design: Design) -> np.ndarray:
-    return sum((move.fraction * move.step for move in path), np.zeros_like(design.penalty))
-
-
-def _smoothing(n_moves: int) -> float:
-    return max(SMOOTHING_DECAY**n_moves, LEAST_SMOOTHING)
-
-
-def _expand(path: Sequence[Move], block: Block) -> tuple[Expansion, list[float]]:
-    """The loss at the path's end; what its last step moved; the objective along that step."""
-    end, step = _replay(path, block)
-    if not path:
-        return end, [0.0] * (1 + len(_STEP_FRACTIONS))
-    sums = [sum(np.count_nonzero(np.abs(part) >= NEGLIGIBLE_STEP) for part in step)]
-    shortfall, change = 1 - _SIGNS * block.margins(end.weights), _SIGNS * block.margins(step)
-    for back in path[-1].fraction * (1 - _STEP_FRACTIONS):
-        z = shortfall + back * change
-        loss = np.sum(block.counts * (z + _smooth_abs(z, len(path) - 1))) / 2
-        sums.append(loss + block.own_penalty(end.weights.moved(step, -back)))
-    return end, sums
-
-
-def _final_weights(path: Sequence[Move], block: Block) -> Weights:
-    return _replay(path, block)[0].weights
-
-
-def _replay(path: Sequence[Move], block: Block) -> tuple[Expansion, Weights]:
-    """The expansion at the end of the path, and its last whole step.
-
-    The dual variable estimates the final sign of z. It stays short of 1 and -1, so the curvature
-    stays positive.
+    at_rest = _per_label("0D AS dual_{n}, 0D AS sign_{n}, 0D AS bend_{n}")
+    cells = projected(design.cells, ["*", *at_rest, *design.each("0D AS step{j}")])
+    fractions, finished = dict.fromkeys(folds, 0.0), []
+    for n_steps in range(MAX_PASSES):
+        smoothing = max(SMOOTHING_DECAY**n_steps, LEAST_SMOOTHING)
+        moved = _moved(design, cells, fractions, smoothing)
+        cells = with_newton_step(design, moved, fractions, STEP_TOLERANCE)
+        trials = _along_step(design, cells)
+        fractions = {trial.fold: _best_fraction(trial.objectives) for trial in trials}
+        settled = [t.fold for t in trials if not (t.is_moving and fractions[t.fold])]
+        if settled and smoothing == LEAST_SMOOTHING:
+            is_settled = F.array_contains(F.lit(settled), F.col("fold"))
+            finished.append(_moved(design, cells.where(is_settled), fractions, smoothing))
+            cells = cells.where(~is_settled)
+            fractions = {fold: part for fold, part in fractions.items() if fold not in settled}
+        if not fractions:
+            return reduce(DataFrame.union, finished)
+    raise ConvergenceError(f"the models {sorted(fractions)} did not converge")
+
+
+def _per_label(template: str) -> list[str]:
+    """An SQL expression for both labels, whose count is ``{n}`` and whose sign is ``{y}``."""
+    return [template.format(n=n, y=y) for n, y in _SIGNS.items()]
+
+
+def _over_rows(template: str) -> str:
+    """Half the sum of such an expression over a cell's rows."""
+    return f"({' + '.join(_per_label('{n} * (' + template + ')'))}) * 0.5D"
+
+
+def _moved(
+    design: Design, cells: DataFrame, fractions: Mapping[int, float], smoothing: float
+) -> DataFrame:
+    """Take a fraction of each model's step, and expand the loss about the new weights.
+
+    ``sign`` is the smoothed sign of z, and ``bend`` is how fast it is taken to follow z.
     """
-    weights = step = block.zeros()
-    z, dual = np.ones(block.counts.shape), np.zeros(block.counts.shape)
-    for n_moves in range(len(path) + 1):
-        size = _smooth_abs(z, n_moves)
-        sign, bend = z / size, (1 - dual * z / size) / size
-        slope = np.sum(-_SIGNS * block.counts * (1 + sign), axis=0) / 2
-        at = Expansion(weights, slope, np.sum(block.counts * bend, axis=0) / 2)
-        if n_moves < len(path):
-            step = block.step(at, path[n_moves].step)
-            weights = weights.moved(step, path[n_moves].fraction)
-            before, z = z, 1 - _SIGNS * block.margins(weights)
-            dual = np.clip(sign + bend * (z - before), 0.1 * dual - 0.9, 0.1 * dual + 0.9)
-    return at, step
-
-
-def _smooth_abs(z: np.ndarray, n_moves: int) -> np.ndarray:
-    return np.sqrt(z * z + _smoothing(n_moves) ** 2)
+    followed = "sign_{n} - {y} * bend_{n} * fraction * shift"
+    dual = "least(greatest(" + followed + ", 0.1D * dual_{n} - 0.9D), 0.1D * dual_{n} + 0.9D)"
+    return projected(
+        cells,
+        ["*", f"{by_fold(fractions)} AS fraction", f"{design.total('step{j}')} AS shift"],
+        [
+            *design.fixed,
+            *design.each("w{j} + fraction * step{j} AS w{j}"),
+            *_per_label(dual + " AS dual_{n}"),
+            f"{by_fold(dict.fromkeys(fractions, smoothing))} AS smoothing",
+        ],
+        ["*", *_per_label("1D - {y} * " + design.total("w{j}") + " AS z_{n}")],
+        ["*", *_per_label("sqrt(z_{n} * z_{n} + smoothing * smoothing) AS size_{n}")],
+        [
+            f"* EXCEPT ({', '.join(_per_label('z_{n}, size_{n}'))})",
+            *_per_label("z_{n} / size_{n} AS sign_{n}"),
+            *_per_label("(1D - dual_{n} * z_{n} / size_{n}) / size_{n} AS bend_{n}"),
+        ],
+        [
+            "*",
+            f"{_over_rows('-{y} * (1D + sign_{n})')} AS slope",
+            f"{_over_rows('bend_{n}')} AS curvature",
+        ],
+    )
+
+
+def _along_step(design: Design, cells: DataFrame) -> list[Row]:
+    """Per model, the ``objectives`` at some fractions of the step, and whether it ``is_moving``."""
+
+    def objective(fraction: float) -> str:
+        z = f"(1D - {{y}} * (margin + {fraction}D * shift))"
+        loss = _over_rows(f"{z} + sqrt({z} * {z} + smoothing * smoothing)")
+        return f"sum({loss} + {fraction}D * (outward + {fraction / 2}D * squared))"
+
+    measures = [
+        f"{design.total('w{j}')} AS margin",
+        f"{design.total('step{j}')} AS shift",
+        f"{design.total('share{j} * w{j} * step{j}')} AS outward",
+        f"{design.total('share{j} * step{j} * step{j}')} AS squared",
+        f"greatest({', '.join(design.each('abs(step{j})'))}) AS largest",
+    ]
+    return (
+        projected(cells, ["fold", "smoothing", *_SIGNS, *measures])
+        .groupBy("fold")
+        .agg(
+            F.expr(f"array({', '.join(map(objective, _STEP_FRACTIONS))}) AS objectives"),
+            F.expr(f"max(largest) >= {NEGLIGIBLE_STEP}D AS is_moving"),
+        )
+        .collect()
+    )
+
+
+def _best_fraction(objectives: list[float]) -> float:
+    """The whole step unless it does harm."""
+    if objectives[0] <= objectives[-1]:
+        return 1.0
+    return _STEP_FRACTIONS[objectives.index(min(objectives))]

@@ -2,7 +2,8 @@
 
 Separate rates count the same evidence twice when features go together, as vendors and industries
 do. The joint numbers are those whose sum separates the two labels best, which for two labels are
-the coefficients of a least-squares fit of the label to all indicators.
+the coefficients of a least-squares fit of the label to all indicators. They are found by
+backfitting, sped up by conjugate gradients, and no level leaves the executors.
 """
 
 from __future__ import annotations
@@ -74,7 +75,8 @@ class JointScores:
 
 def _fit_scores(patterns: Patterns) -> AdditiveModel:
     penalties = dict.fromkeys(patterns.features, SHRINKAGE_ROWS)
-    return AdditiveModel.fit(patterns, [NO_FOLD, *patterns.folds], least_squares, penalties)
+    folds = [NO_FOLD, *patterns.folds]
+    return AdditiveModel.fit(patterns.training_sets(folds), folds, least_squares, penalties)
 
 
 def _errors_without_each_feature(patterns: Patterns, model: AdditiveModel) -> list[dict[int, int]]:

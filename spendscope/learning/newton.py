@@ -1,273 +1,114 @@
-"""Newton steps for linear models over indicators, with one pass for the models of all folds.
+"""Newton steps by preconditioned conjugate gradients, for all the models of a `Design` at once.
 
-The feature with the most levels, such as the vendor, is *wide*, and may have any number of them.
-Spark partitions the patterns by it. A row has one vendor, so each task can eliminate its vendors'
-weights from the Newton system by itself, and Spark adds up what is left: a square system over the
-*narrow* weights, which are the intercept and the levels of code lists such as agencies and
-industries. Only that system is collected. Wide weights follow from the narrow steps inside the
-tasks, and go from there straight into a table.
+The curvature matrix is never formed. Its product with a direction is a sum within each cell and
+then a sum per level, so any number of features may have any number of levels. Weights, steps and
+directions stay in the table, and only a few numbers per model and pass reach the driver.
 """
 
-from __future__ import annotations
-
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Collection
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from spendscope.learning.encoding import feature_levels
-from spendscope.learning.folds import Patterns
-from spendscope.workspace import materialize, send_with_tasks, small_table
-
-send_with_tasks(__name__)
-
-# Every step of a fit is a Spark job, so its tasks should be neither tiny nor larger than memory.
-MIN_PATTERNS_PER_TASK = 1000
-MAX_PATTERNS_PER_TASK = 100_000
-
-_WIDE_LEVELS_AT_ONCE = 1024
-_WEIGHT_SCHEMA = "fold int, feature string, level string, weight double"
-_WEIGHT_COLUMNS = ["fold", "feature", "level", "weight"]
-
-
-class Weights(NamedTuple):
-    """A model as a task sees it: all ``narrow`` weights, and its ``wide`` and ``cross`` ones."""
-
-    narrow: np.ndarray
-    wide: np.ndarray
-    cross: np.ndarray
-
-    def moved(self, step: Weights, fraction: float = 1.0) -> Weights:
-        return Weights(*(own + fraction * change for own, change in zip(self, step)))
-
-
-class Expansion(NamedTuple):
-    """At some ``weights``, the loss's ``slope`` and ``curvature`` in each combination's margin."""
-
-    weights: Weights
-    slope: np.ndarray
-    curvature: np.ndarray
-
-
-class Block(NamedTuple):
-    """One task's combinations of levels, as one model trains on them.
-
-    A combination has the ``slots`` of its narrow weights, a ``wide`` level by which they are
-    sorted, and ``counts`` of rows labelled 1 and labelled 0. The objective is the loss plus half of
-    each squared weight times its penalty.
-    """
-
-    slots: np.ndarray
-    wide: np.ndarray
-    counts: np.ndarray
-    n_narrow: int
-    wide_penalty: float
-    cross_penalty: float | None
-
-    def zeros(self) -> Weights:
-        return Weights(*map(np.zeros, (self.n_narrow, self.wide[-1] + 1, len(self.wide))))
-
-    def margins(self, weights: Weights) -> np.ndarray:
-        return weights.narrow[self.slots].sum(axis=0) + weights.wide[self.wide] + weights.cross
-
-    def own_penalty(self, weights: Weights) -> float:
-        """The part of the penalty that falls on the weights of this task."""
-        on_crosses = (self.cross_penalty or 0) * weights.cross @ weights.cross
-        return (self.wide_penalty * weights.wide @ weights.wide + on_crosses) / 2
-
-    def narrow_system(self, at: Expansion) -> np.ndarray:
-        """The curvature among the narrow weights, with their gradient as one more column."""
-        slope, curvature, wide_slope, wide_curvature = self._eliminated(at)
-        n, slots = self.n_narrow, self.slots
-        among = _add_at(slots[:, None] * n + slots, curvature, n * n).reshape(n, n)
-        # The tiny excess on the diagonal keeps the system solvable when counts dwarf the penalty.
-        among[np.diag_indices(n)] *= 1 + 1e-12
-        scaled = curvature / np.sqrt(wide_curvature)[self.wide]
-        for first in range(0, len(wide_slope), _WIDE_LEVELS_AT_ONCE):
-            n_levels = min(_WIDE_LEVELS_AT_ONCE, len(wide_slope) - first)
-            some = slice(*np.searchsorted(self.wide, [first, first + n_levels]))
-            cells = (self.wide[some] - first) * n + slots[:, some]
-            across = _add_at(cells, scaled[some], n_levels * n).reshape(n_levels, n)
-            among -= across.T @ across
-        remaining = slope - curvature * (wide_slope / wide_curvature)[self.wide]
-        return np.column_stack([among, _add_at(slots, remaining, n)])
-
-    def step(self, at: Expansion, narrow_step: np.ndarray) -> Weights:
-        """The whole Newton step that goes with the solution of the narrow system."""
-        _, curvature, wide_slope, wide_curvature = self._eliminated(at)
-        shift = narrow_step[self.slots].sum(axis=0)
-        wide_step = -(wide_slope + np.bincount(self.wide, curvature * shift)) / wide_curvature
-        return Weights(narrow_step, wide_step, self._cross_step(at, shift + wide_step[self.wide]))
-
-    def _cross_step(self, at: Expansion, shift: np.ndarray | float) -> np.ndarray:
-        """How a combination's own weight best answers a ``shift`` of its margin by the others."""
-        if self.cross_penalty is None:
-            return np.zeros(len(self.wide))
-        pull = at.slope + at.curvature * shift + self.cross_penalty * at.weights.cross
-        return -pull / (at.curvature + self.cross_penalty)
+from spendscope.learning.design import Design, by_fold, projected
+from spendscope.learning.preconditioner import with_guess
 
-    def _eliminated(self, at: Expansion) -> tuple[np.ndarray, ...]:
-        """Slope and curvature with the cross weights eliminated; then their sums per wide level."""
-        slope = at.slope + at.curvature * self._cross_step(at, 0.0)
-        curvature = at.curvature / (1 + at.curvature / (self.cross_penalty or math.inf))
-        wide_slope = np.bincount(self.wide, slope) + self.wide_penalty * at.weights.wide
-        return slope, curvature, wide_slope, np.bincount(self.wide, curvature) + self.wide_penalty
+MAX_ITERATIONS = 2000
+LEAST_SQUARES_TOLERANCE = 1e-6
 
+_SLOW_MOVES = 10
 
-class Fit(NamedTuple):
-    """A model's ``narrow`` weights, and how a task gets to all of its own."""
 
-    narrow: np.ndarray
-    weights_in: Callable[[Block], Weights]
+class ConvergenceError(RuntimeError):
+    """A fit was still moving when it had taken all the steps that it may."""
 
 
-# A task's expansion of a model's loss, and some numbers to be added up beside it.
-Expand = Callable[[Block], tuple[Expansion, Sequence[float]]]
+def with_newton_step(
+    design: Design, cells: DataFrame, folds: Collection[int], tolerance: float
+) -> DataFrame:
+    """Add ``step{j}`` to cells that have the loss's ``slope`` and ``curvature`` in their margin.
 
-
-class _Layout(NamedTuple):
-    """What tasks know of a `Design`."""
-
-    narrow_levels: dict[str, list[str]]
-    wide: str
-    cross: str | None
-    penalties: Mapping[str, float]
-
-    @property
-    def n_narrow(self) -> int:
-        return 1 + sum(map(len, self.narrow_levels.values()))
-
-    def blocks(self, table: pa.Table, folds: Sequence[int]) -> Iterator[tuple[int, Block]]:
-        """A task's combinations, once without the rows of each fold."""
-        slots, first = [np.zeros(len(table), np.intp)], 1
-        for feature, levels in self.narrow_levels.items():
-            slots.append(first + pc.index_in(table[feature], pa.array(levels)).to_numpy())
-            first += len(levels)
-        wide = table[self.wide].combine_chunks().dictionary_encode().indices.to_numpy()
-        tallies = table["tallies"].combine_chunks()
-        owners = pc.list_parent_indices(tallies).to_numpy()
-        in_fold, n_rows, positives = (column.to_numpy() for column in tallies.flatten().flatten())
-        penalties = self.penalties[self.wide], self.penalties.get(self.cross)
-        for fold in folds:
-            by_label = np.stack([positives, n_rows - positives]) * (in_fold != fold)
-            counts = np.stack([np.bincount(owners, rows) for rows in by_label])
-            yield fold, Block(np.stack(slots), wide.astype(np.intp), counts, first, *penalties)
-
-
-class Design:
-    """Patterns, stored by their wide level, and the ``penalties`` of each feature's weights.
-
-    If ``cross`` names a column that tells all combinations of the features apart, each combination
-    has a weight of its own as well.
+    Each model's step leaves at most ``tolerance`` of its gradient in the quadratic approximation.
+    Where that takes many moves, a small gradient says less, so up to ten times less is left. A
+    model that is done waits for the others, and its step does not depend on them.
     """
-
-    def __init__(
-        self, patterns: Patterns, penalties: Mapping[str, float], cross: str | None = None
-    ) -> None:
-        features = patterns.features
-        levels = feature_levels(patterns.table, features)
-        sizes = dict(levels.groupBy("feature").agg(F.approx_count_distinct("level")).collect())
-        wide = max(features, key=sizes.get)
-        found = sorted(levels.where(F.col("feature") != wide).distinct().collect())
-        narrow = {name: [v for f, v in found if f == name] for name in features if name != wide}
-        self._layout = _Layout(narrow, wide, cross, dict(penalties))
-        self._slots = [(feature, level) for feature in narrow for level in narrow[feature]]
-        self.penalty = np.array([0.0, *(penalties[feature] for feature, _ in self._slots)])
-
-        cores = patterns.table.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(
-            min(patterns.n_patterns // MIN_PATTERNS_PER_TASK, cores),
-            math.ceil(patterns.n_patterns / MAX_PATTERNS_PER_TASK),
+    own = cells.columns
+    if not design.has_loose_levels:
+        gradients = design.each("slope + share{j} * w{j} AS gradient{j}")
+        return with_guess(design, projected(cells, ["*", *gradients]), own, "step")
+
+    pull = f"slope + curvature * {design.total('step{j}')} AS pull"
+    gradients = design.each("pull + share{j} * (w{j} + step{j}) AS gradient{j}")
+    cells = projected(cells, ["*", *design.each("0D AS step{j}, 0D AS last{j}")])
+    at_start, unsolved = {}, set(folds)
+    for n_moves in range(1, MAX_ITERATIONS + 1):
+        cells = projected(cells, ["*", pull], ["* EXCEPT (pull)", *gradients])
+        cells = with_guess(design, cells, cells.columns, "guess")
+        of_guess, of_last = dict.fromkeys(folds, 0.0), dict.fromkeys(folds, 0.0)
+        for sums in _inner_products(design, cells):
+            if (fold := sums.fold) in unsolved:
+                of_guess[fold], of_last[fold], left = _conjugate_move(sums)
+                allowed = tolerance / min(n_moves, _SLOW_MOVES)
+                if left <= allowed**2 * at_start.setdefault(fold, sums.squares[0]):
+                    unsolved.remove(fold)
+        cells = projected(
+            cells,
+            ["*", f"{by_fold(of_guess)} AS of_guess", f"{by_fold(of_last)} AS of_last"],
+            [*own, *design.each("step{j}, of_guess * guess{j} + of_last * last{j} AS last{j}")],
+            [*own, *design.each("step{j} + last{j} AS step{j}, last{j}")],
         )
-        # The fixed order makes the sums, and so the fits, repeatable.
-        combination = [wide, *narrow, *filter(None, [cross])]
-        self._table = materialize(
-            patterns.table.repartition(n_tasks, wide)
-            .groupBy(*combination)
-            .agg(F.collect_list(F.struct("fold", "n_rows", "positives")).alias("tallies"))
-            .sortWithinPartitions(*combination)
-        )
-
-    def newton_steps(
-        self, models: Mapping[int, Expand], narrow: Mapping[int, np.ndarray]
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """In one pass, per fold: the step from its ``narrow`` weights, and its further sums."""
-        layout, names = self._layout, [f"fold_{fold}" for fold in models]
-        n_cells = layout.n_narrow * (layout.n_narrow + 1)
+        if not unsolved:
+            return cells
+    raise ConvergenceError(f"no Newton step was found for the models {sorted(unsolved)}")
 
-        def partial_sums(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            sums = []
-            for fold, block in layout.blocks(table, list(models)):
-                expansion, further = models[fold](block)
-                sums.append(np.r_[np.triu(block.narrow_system(expansion)).ravel(), further])
-            cells = np.flatnonzero(np.any(sums, axis=0) | (np.arange(len(sums[0])) >= n_cells))
-            yield pa.record_batch([cells, *(own[cells] for own in sums)], ["cell", *names])
 
-        schema = ", ".join(["cell long", *(f"`{name}` double" for name in names)])
-        summed = self._per_task(partial_sums, schema).groupBy("cell").sum(*names).toArrow()
-        for fold, column in zip(models, summed.columns[1:]):
-            system, further = np.split(np.bincount(summed["cell"], column, n_cells), [n_cells])
-            upper, gradient = np.hsplit(system.reshape(layout.n_narrow, -1), [-1])
-            curvature = upper + np.triu(upper, 1).T + np.diag(self.penalty)
-            descent = -gradient.ravel() - self.penalty * narrow[fold]
-            yield fold, np.linalg.solve(curvature, descent), further
+def least_squares(design: Design, folds: Collection[int]) -> DataFrame:
+    """The cells at the least half squared error of the label. That is quadratic: one step does."""
+    at_zero = design.cells.selectExpr(
+        "*", "double(-positives) AS slope", "double(positives + negatives) AS curvature"
+    )
+    solved = with_newton_step(design, at_zero, folds, LEAST_SQUARES_TOLERANCE)
+    return projected(solved, [*design.fixed, *design.each("step{j} AS w{j}")])
 
-    def weights(self, fits: Mapping[int, Fit]) -> DataFrame:
-        """The ``weight`` of every ``feature`` and ``level`` in the model of each ``fold``."""
-        layout = self._layout
 
-        def own_weights(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            levels = [table[name].unique() for name in (layout.wide, layout.cross) if name]
-            for fold, block in layout.blocks(table, list(fits)):
-                _, *weights = fits[fold].weights_in(block)
-                for name, level, weight in zip((layout.wide, layout.cross), levels, weights):
-                    fixed = [pa.repeat(value, len(level)) for value in (np.int32(fold), name)]
-                    yield pa.record_batch([*fixed, level, weight], _WEIGHT_COLUMNS)
+def _inner_products(design: Design, cells: DataFrame) -> list[Row]:
+    """Per model, how the new guess and the last move relate to the gradient and to each other.
 
-        narrow = weight_table(
-            self._table.sparkSession,
-            [
-                (fold, *slot, weight)
-                for fold, fit in fits.items()
-                for slot, weight in zip(self._slots, fit.narrow[1:])
-            ],
+    Both arrays have a column for the gradient and for the curvature times either direction.
+    ``along`` has a row per direction, and ``squares`` one per column, scaled by the diagonal.
+    """
+    directions, pulls = ["guess", "last"], ["gradient", "guess_pull", "last_pull"]
+    parts = design.per_term(
+        guess="guess{j}",
+        last="last{j}",
+        gradient="gradient{j}",
+        guess_pull="curvature * guess_shift + share{j} * guess{j}",
+        last_pull="curvature * last_shift + share{j} * last{j}",
+        diagonal="curvature + share{j}",
+    )
+    shifts = (f"{design.total(name + '{j}')} AS {name}_shift" for name in directions)
+    along = (f"sum({a} * {b})" for a, b in product(directions, pulls))
+    squares = (f"sum({a} * {b} / diagonal)" for a, b in product(pulls, pulls))
+    return (
+        projected(cells, ["*", *shifts], ["fold", parts])
+        .groupBy("fold", "id", *directions)
+        .agg(*(F.sum(name).alias(name) for name in [*pulls, "diagonal"]))
+        .groupBy("fold")
+        .agg(
+            F.expr(f"array({', '.join(along)}) AS along"),
+            F.expr(f"array({', '.join(squares)}) AS squares"),
         )
-        return self._per_task(own_weights, _WEIGHT_SCHEMA).union(narrow.coalesce(1))
-
-    def _per_task(
-        self, compute: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str
-    ) -> DataFrame:
-        def whole_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if held := list(batches):
-                yield from compute(pa.Table.from_batches(held))
-
-        return self._table.mapInArrow(whole_partition, schema)
-
-
-def weight_table(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
-    """A few rows of ``fold``, ``feature``, ``level`` and ``weight`` as a table."""
-    columns = {name: [row[place] for row in rows] for place, name in enumerate(_WEIGHT_COLUMNS)}
-    return small_table(spark, _WEIGHT_SCHEMA, **columns)
-
-
-def least_squares(design: Design, folds: list[int]) -> dict[int, Fit]:
-    """Minimise half the squared error of the label. That is quadratic, so one step is exact."""
-
-    def at_zero(block: Block) -> Expansion:
-        return Expansion(block.zeros(), -block.counts[0], block.counts.sum(axis=0))
-
-    models = dict.fromkeys(folds, lambda block: (at_zero(block), []))
-    steps = design.newton_steps(models, dict.fromkeys(folds, np.zeros_like(design.penalty)))
-    return {
-        fold: Fit(step, lambda block, step=step: block.step(at_zero(block), step))
-        for fold, step, _ in steps
-    }
-
-
-def _add_at(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(places.ravel(), np.broadcast_to(values, places.shape).ravel(), size)
+        .collect()
+    )
+
+
+def _conjugate_move(sums: Row) -> tuple[float, float, float]:
+    """How much of the guess and of the last move to take, and the squared gradient after that."""
+    guess_slope, guess_bend, across, last_slope, _, last_bend = sums.along
+    turn = -across / last_bend if last_bend > 0 else 0.0
+    bend = guess_bend + turn * across
+    length = -(guess_slope + turn * last_slope) / bend if bend > 0 else 0.0
+    mix = np.array([1, length, length * turn])
+    return length, length * turn, mix @ np.reshape(sums.squares, (3, 3)) @ mix if length else 0.0

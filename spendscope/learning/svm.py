@@ -1,21 +1,20 @@
 """Support vector classifiers over categorical features, with a linear or a radial kernel.
 
 On indicators the radial kernel reduces to a linear one, so it needs no kernel matrix. Two rows that
-differ in d of their m features have the kernel value a^d, where a = exp(-2 gamma). That is taken as
-a constant, plus a weight for each feature on which they agree, plus one for agreeing on all, which
-makes the whole combination one more categorical feature.
-
-Up to two features this is the kernel itself. With more, it is exact for rows that agree on none,
-one or all of them, and too low for the others: with three features by a (1 - a)^2, under 4 gamma^2.
-Every level and every combination has a weight, however rare, and `spendscope.learning.hinge` fits
-them in the same way at every size.
+differ in d of their m features have the kernel value a^d, where a = exp(-2 gamma). That is exactly
+the sum of a^(m - t) (1 - a)^t over every set of t features on which they agree. So each *cross* of
+features is one more categorical feature: seven in all for three, and twice as many for each more.
+
+Every level of every cross has a weight, however rare, and `spendscope.learning.hinge` fits them in
+the same way at every size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +23,12 @@ from spendscope.functions.constants import value_for
 from spendscope.learning.additive import AdditiveModel
 from spendscope.learning.calibration import Sigmoid, fit_sigmoids
 from spendscope.learning.encoding import LevelTable, feature_levels
-from spendscope.learning.folds import NO_FOLD, Patterns, with_fold
+from spendscope.learning.folds import NO_FOLD, Patterns, deal_into_parts, with_fold
 from spendscope.learning.hinge import least_hinge_loss
 from spendscope.sources.store import Release
 
+CALIBRATION_PARTS = 3
+
 _CROSS = "__"
 
 
@@ -53,30 +54,20 @@ class Classifier:
         scored = self.with_margin(with_fold(rows))
         return scored.select(*rows.columns, probability.alias("probability"))
 
-    def calibrated(self, patterns: Patterns) -> Classifier:
-        """Fit each model's sigmoid to the margins of its own training patterns.
-
-        A linear model has far fewer weights than rows, so these margins are hardly biased, and no
-        further fits are needed to get held-out ones (Platt, 1999).
-        """
-        folds = list(self.model.intercepts)
-        margins = self.with_margin(patterns.training_sets(folds))
-        return replace(self, sigmoids=fit_sigmoids(margins, folds))
-
-    def save(self, release: Release) -> None:
-        """Write the levels and their weights as ``classifier``, and the rest as a note."""
-        release.write("classifier", self.model.weights.table)
-        release.notes["classifier"] = {
+    def save(self, release: Release, name: str = "classifier") -> None:
+        """Write the levels and their weights as the table ``name``, and the rest as a note."""
+        release.write(name, self.model.weights.table)
+        release.notes[name] = {
             "features": self.model.features,
             "intercepts": list(self.model.intercepts.items()),
             "sigmoids": self.sigmoids and list(self.sigmoids.items()),
         }
 
     @classmethod
-    def load(cls, release: Release) -> Classifier:
+    def load(cls, release: Release, name: str = "classifier") -> Classifier:
         """Read what `save` wrote."""
-        note = release.notes["classifier"]
-        weights = LevelTable.of_stored(release.read("classifier"), note["features"])
+        note = release.notes[name]
+        weights = LevelTable.of_stored(release.read(name), note["features"])
         model = AdditiveModel(weights, dict(note["intercepts"]))
         sigmoids = note["sigmoids"] and {fold: Sigmoid(*pair) for fold, pair in note["sigmoids"]}
         return cls(model, sigmoids)
@@ -86,14 +77,41 @@ def fit_linear(
     patterns: Patterns, cost: float = 1.0, folds: Sequence[int] = (NO_FOLD,)
 ) -> Classifier:
     """A linear classifier for each of ``folds``; by default a single one, on all patterns."""
-    penalties = dict.fromkeys(patterns.features, 1 / cost)
-    return Classifier(AdditiveModel.fit(patterns, folds, least_hinge_loss, penalties))
+    training, penalties = patterns.training_sets(folds), dict.fromkeys(patterns.features, 1 / cost)
+    return Classifier(AdditiveModel.fit(training, folds, least_hinge_loss, penalties))
+
+
+def fit_with_probabilities(
+    patterns: Patterns, cost: float = 1.0, folds: Sequence[int] = (NO_FOLD,)
+) -> Classifier:
+    """`fit_linear`, with each sigmoid fitted to margins of rows that their model has not seen.
+
+    A vendor with one row gets a weight that fits that row, so training margins promise too much.
+    Each model's training rows are therefore dealt into `CALIBRATION_PARTS`, and each part is scored
+    by a helper model that is fitted to the others (Platt, 1999). All models share the passes.
+    """
+    first_helper = max(folds, default=0) + 1
+    helpers = {fold: first_helper + n * CALIBRATION_PARTS for n, fold in enumerate(folds)}
+    training = patterns.training_sets(folds)
+    parts = deal_into_parts(training, patterns.features, CALIBRATION_PARTS).withColumns(
+        {"owner": F.col("fold"), "fold": (value_for("fold", helpers) + F.col("part")).cast("int")}
+    )
+    others = parts.selectExpr(
+        "fold", *patterns.features, "other_rows AS n_rows", "other_positives AS positives"
+    )
+    model = AdditiveModel.fit(
+        training.unionByName(others.where("n_rows > 0")),
+        [*folds, *range(first_helper, first_helper + len(folds) * CALIBRATION_PARTS)],
+        least_hinge_loss,
+        dict.fromkeys(patterns.features, 1 / cost),
+    )
+    margins = model.with_margin(parts.where("n_rows > 0")).withColumn("fold", F.col("owner"))
+    return Classifier(model.only(folds), fit_sigmoids(margins, folds))
 
 
 def fit_calibrated(examples: DataFrame, features: Sequence[str], cost: float = 1.0) -> Classifier:
     """One linear classifier, with probabilities, from labelled rows."""
-    patterns = Patterns.count(examples, features)
-    return fit_linear(patterns, cost).calibrated(patterns)
+    return fit_with_probabilities(Patterns.count(examples, features), cost)
 
 
 def fit_radial(patterns: Patterns, cost: float = 1.0, gamma: float | None = None) -> Classifier:
@@ -102,19 +120,18 @@ def fit_radial(patterns: Patterns, cost: float = 1.0, gamma: float | None = None
     if gamma is None:
         gamma = 1 / max(1, feature_levels(patterns.table, features).distinct().count())
     penalties = {name: 1 / (cost * w) for name, w in kernel_weights(features, gamma).items()}
-    cross = _CROSS.join(features) if len(features) > 1 else None
-    crossed = replace(patterns, table=_with_crosses(patterns.table, list(penalties)))
-    return Classifier(AdditiveModel.fit(crossed, [NO_FOLD], least_hinge_loss, penalties, cross))
+    crossed = _with_crosses(patterns.training_sets([NO_FOLD]), list(penalties))
+    return Classifier(AdditiveModel.fit(crossed, [NO_FOLD], least_hinge_loss, penalties))
 
 
 def kernel_weights(features: Sequence[str], gamma: float) -> dict[str, float]:
-    """What agreeing on each feature, and on all of them, adds to the radial kernel."""
+    """What agreeing on each cross of the features adds to the radial kernel."""
     m, a, rest = len(features), math.exp(-2 * gamma), -math.expm1(-2 * gamma)
-    weights = dict.fromkeys(features, a ** (m - 1) * rest)
-    if m > 1:
-        together = (math.comb(m, t) * a ** (m - t) * rest**t for t in range(2, m + 1))
-        weights[_CROSS.join(features)] = sum(together)
-    return weights
+    return {
+        _CROSS.join(cross): a ** (m - t) * rest**t
+        for t in range(1, m + 1)
+        for cross in combinations(features, t)
+    }
 
 
 def out_of_fold_probabilities(
@@ -122,8 +139,7 @@ def out_of_fold_probabilities(
 ) -> DataFrame:
     """Add a ``probability`` from a linear classifier that never saw the row's ``fold``."""
     patterns = Patterns.count(examples, features)
-    classifier = fit_linear(patterns, cost, list(patterns.folds)).calibrated(patterns)
-    return classifier.with_probability(examples)
+    return fit_with_probabilities(patterns, cost, list(patterns.folds)).with_probability(examples)
 
 
 def accuracy_by_fold(patterns: Patterns, cost: float = 1.0) -> DataFrame:

@@ -129,6 +129,25 @@ def inspecting_stored_plans(inspect):
         yield
 
 
+@contextmanager
+def watching_collects():
+    """Yields a list that gets the number of rows of everything collected in the block."""
+    sizes = []
+
+    def watched(method):
+        def measured(table):
+            rows = method(table)
+            sizes.append(len(rows))
+            return rows
+
+        return measured
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("collect", "toArrow", "toPandas"):
+            patch.setattr(DataFrame, name, watched(getattr(DataFrame, name)))
+        yield sizes
+
+
 def assert_plan_scales(plan):
     """With broadcasts switched off, only shuffled equi-joins and built-in functions may remain."""
     for unwanted in ("Cartesian", "NestedLoop", "BroadcastExchange", "Python", "MapIn", "GroupsIn"):

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendscope.learning import hinge, newton, svm
+from spendscope.learning import design, hinge, newton, preconditioner, svm
+from spendscope.learning.additive import AdditiveModel
 from spendscope.learning.calibration import fit_sigmoid, fit_sigmoids
 from spendscope.learning.encoding import Encoder
 from spendscope.learning.folds import Patterns
-from tests.support import columns, rows_of
+from tests.support import columns, rows_of, watching_collects
 
 FEATURES = ["vendor", "agency"]
 THREE_FEATURES = [*FEATURES, "industry"]
@@ -87,7 +88,7 @@ def test_linear_margins_are_those_of_the_exact_solution(purchases):
 
 
 def test_radial_margins_are_those_of_the_exact_solution(purchases, monkeypatch):
-    monkeypatch.setattr(newton, "MAX_PATTERNS_PER_TASK", 4)
+    monkeypatch.setattr(design, "CELLS_PER_SHARD", 4)
     rows, labels, agreements = purchases
     kernel = radial_kernel(agreements, 1 / 9)
     margins = margins_of(svm.fit_radial(Patterns.count(rows, FEATURES)), rows)
@@ -95,23 +96,46 @@ def test_radial_margins_are_those_of_the_exact_solution(purchases, monkeypatch):
     assert_nearly_optimal(margins, kernel, labels)
 
 
-def test_the_fit_is_the_same_however_many_tasks_share_it(long_tail, monkeypatch):
+def test_the_fit_is_the_same_however_many_tasks_share_it(long_tail, many_partitions, monkeypatch):
     rows, _, _ = long_tail
     patterns = Patterns.count(rows, THREE_FEATURES)
     alone = margins_of(svm.fit_linear(patterns), rows)
-    monkeypatch.setattr(newton, "MAX_PATTERNS_PER_TASK", 150)
-    monkeypatch.setattr(newton, "_WIDE_LEVELS_AT_ONCE", 16)
+    monkeypatch.setattr(design, "CELLS_PER_SHARD", 20)
+    monkeypatch.setattr(design, "MIN_CELLS_PER_TASK", 150)
+    monkeypatch.setattr(preconditioner, "_LEVELS_AT_ONCE", 4)
     assert margins_of(svm.fit_linear(patterns), rows) == pytest.approx(alone, abs=1e-6)
 
 
-def test_what_is_collected_does_not_grow_with_the_vendors(spark):
-    def collected(n_vendors):
-        vendor, agency = ((F.col("id") % n).cast("string") for n in (n_vendors, 3))
-        rows = spark.range(30_000).select(vendor, agency, F.lit(1)).toDF(*FEATURES, "vaccine")
-        design = newton.Design(Patterns.count(rows, FEATURES), dict.fromkeys(FEATURES, 1.0))
-        return len(design.penalty)
-
-    assert collected(10) == collected(20_000) == 4
+def test_two_features_of_100_000_levels_fit_and_none_of_them_is_collected(spark):
+    # Every five rows have two vendors and two agencies to themselves, so all have one solution.
+    vendor, agency, labels = np.array([[0, 0, 1, 1, 1], [0, 1, 1, 1, 1], [1, 0, 0, 0, 1]])
+    *own, label = (F.lit(v.tolist())[F.expr("int(id % 5)")] for v in (vendor, agency, labels))
+    levels = (F.concat_ws("-", F.expr("id div 5"), level) for level in own)
+    rows = spark.range(250_000).select("id", *levels, label).toDF("id", *FEATURES, "vaccine")
+    with watching_collects() as sizes:
+        classifier = svm.fit_linear(Patterns.count(rows, FEATURES))
+    assert [part.n_rows for part in classifier.model.weights.lookups.values()] == [100_000] * 2
+    assert max(sizes) <= len(FEATURES)
+    exact = exact_margins(1.0 * (vendor[:, None] == vendor) + (agency[:, None] == agency), labels)
+    assert margins_of(classifier, rows.where("id >= 249995")) == pytest.approx(exact, abs=0.05)
+
+
+def test_least_squares_is_the_direct_solution_with_most_levels_outside_the_core(
+    spark, without_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(design, "CORE_SIZE", 3)
+    chance = np.random.default_rng(5)
+    vendor, agency = chance.integers(40, size=(2, 500))
+    labels = chance.binomial(1, (vendor + agency) / 80)
+    rows = columns(spark, vendor=vendor.astype(str), agency=agency.astype(str), vaccine=labels)
+    training = Patterns.count(rows, FEATURES).training_sets([0])
+    model = AdditiveModel.fit(training, [0], newton.least_squares, dict.fromkeys(FEATURES, 20.0))
+
+    indicators = np.hstack([np.eye(40)[agency], np.eye(40)[vendor]])
+    indicators -= indicators.mean(axis=0)
+    expected = np.linalg.solve(indicators.T @ indicators + 20 * np.eye(80), indicators.T @ labels)
+    found = rows_of(model.weights.table.selectExpr("feature", "int(level)", "weight"))
+    assert [weight for *_, weight in found] == pytest.approx(expected, abs=1e-5)
 
 
 def test_a_fit_that_does_not_converge_is_an_error(purchases, monkeypatch):
@@ -145,9 +169,40 @@ def test_the_radial_kernel_learns_what_no_single_feature_tells(spark, store):
     assert margins == pytest.approx(2 * np.array(labels) - 1, abs=0.05)
 
 
+def test_two_features_are_crossed_also_for_unseen_values_of_a_third(spark):
+    def purchases(n_rows, industry):
+        values = {"vendor": [*"aabb"] * (n_rows // 4), "agency": [*"xy"] * (n_rows // 2)}
+        industries = [f"{industry} {n}" for n in range(n_rows)]
+        labels = [0, 1, 1, 0] * (n_rows // 4)
+        return columns(spark, id=range(n_rows), industry=industries, vaccine=labels, **values)
+
+    classifier = svm.fit_radial(Patterns.count(purchases(80, "seen"), THREE_FEATURES), gamma=0.5)
+    margins = margins_of(classifier, purchases(4, "unseen"))
+    assert (margins * [-1, 1, 1, -1] > 0.5).all()
+
+
+def test_the_crosses_add_up_to_the_radial_kernel():
+    weights = svm.kernel_weights(THREE_FEATURES, gamma=0.3)
+    for n_agreeing in range(4):
+        agreeing = set(THREE_FEATURES[:n_agreeing])
+        total = sum(w for cross, w in weights.items() if set(cross.split("__")) <= agreeing)
+        assert total + np.exp(-1.8) == pytest.approx(np.exp(-0.6 * (3 - n_agreeing)))
+    assert len(weights) == 7
+
+
+def test_probabilities_stay_calibrated_when_most_vendors_have_one_row(spark):
+    agency = np.arange(3000) % 2
+    labels = np.random.default_rng(3).binomial(1, 0.25 + 0.5 * agency)
+    vendors = np.arange(3000).astype(str)
+    rows = columns(spark, vendor=vendors, agency=agency.astype(str), vaccine=labels)
+    new = columns(spark, vendor=["UNSEEN"] * 2, agency=["0", "1"])
+    found = rows_of(svm.fit_calibrated(rows, FEATURES).with_probability(new))
+    assert [probability for *_, probability in found] == pytest.approx([0.25, 0.75], abs=0.03)
+
+
 def test_a_reloaded_classifier_gives_the_same_probabilities(spark, purchases, store):
     patterns = Patterns.count(purchases[0], FEATURES)
-    classifier = svm.fit_linear(patterns).calibrated(patterns)
+    classifier = svm.fit_with_probabilities(patterns)
     with store.publish() as release:
         classifier.save(release)
     new = columns(spark, vendor=["", "UNSEEN", "V5"], agency=["0", "UNSEEN", "2"])
