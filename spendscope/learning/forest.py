@@ -1,8 +1,12 @@
 """Permutation importance from a random forest whose trees grow on separate blocks of rows.
 
 MLlib's forest has no out-of-bag permutation importance, and it takes a pass over the data for every
-level of depth. Here Spark draws a block of bounded size for every tree (Breiman, 1999), the trees
-grow side by side, and Spark pools their findings. Many forests then cost a single pass.
+level of depth. Here Spark draws a block of bounded size for every tree (Breiman, 1999), and the
+trees grow side by side. They are then a small table, which is joined to all rows, and Spark sums
+the losses of every row that a tree did not learn from. Many forests cost a single pass.
+
+All chance comes from a row's ``key`` times a random multiplier. So growing and judging agree on a
+row's bag and shadows, however the rows are partitioned.
 """
 
 import math
@@ -18,6 +22,14 @@ from spendscope.workspace import materialize, send_with_tasks
 
 send_with_tasks(__name__)
 
+_PRIME = 2**31 - 1
+# A shuffled value is one of this many evenly spaced values of its column in the tree's block.
+_DECK = 256
+# A row is in a bag as often as its draw reaches these, which makes that a Poisson number.
+_BAG_LIMITS = (_PRIME / math.e * np.cumsum([1 / math.factorial(n) for n in range(10)])).astype(int)
+_TREE = """tree long, run int, bag long, shuffles array<long>, permutations array<long>,
+    deck array<double>, splits array<int>, cuts array<double>, rates array<double>"""
+
 
 class Forest(NamedTuple):
     """The size of a forest, which is the same for a table of any size.
@@ -37,103 +49,145 @@ class Forest(NamedTuple):
 DEFAULT_FOREST = Forest()
 
 
-def draw_blocks(
+def deal_rows(
     rows: DataFrame, n_rows: int, label: str, columns: Sequence[str], forest: Forest, seed: int
 ) -> DataFrame:
-    """Store one row per tree, with its block's labels and numeric ``columns`` as arrays.
+    """Each row's ``key``, ``label`` and numeric ``values``, once for every ``tree`` that it serves.
 
     A hash of the unique ``txn_id`` puts each row on a circle, and the trees take evenly spaced arcs
-    of it. So blocks overlap no more than the table's size makes them.
+    of it. So blocks overlap no more than the table's size makes them. A row between two arcs is not
+    ``in_block``, and serves to judge the tree before it.
     """
     n_trees = forest.n_trees
     arc = n_trees * min(1.0, forest.rows_per_tree / n_rows)
     place = F.pmod(F.xxhash64("txn_id", F.lit(seed)), 2**40) / 2**40 * n_trees
     last, n_covering = F.floor(place), F.floor(place) - F.floor(place - arc)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    trees = F.sequence(F.least(last - n_covering + 1, last), last)
+    return rows.withColumn("tree", F.explode(trees)).select(
+        F.pmod("tree", n_trees).alias("tree"),
+        (n_covering > 0).alias("in_block"),
+        F.pmod(F.xxhash64("txn_id", F.lit(seed), F.lit("key")), _PRIME).alias("key"),
+        F.col(label).alias("label"),
+        F.array(*columns).alias("values"),
+    )
+
+
+def draw_blocks(dealt: DataFrame, forest: Forest) -> DataFrame:
+    """Store one row per ``tree`` of `deal_rows`, with the ``rows`` of its block as an array."""
+    cores = dealt.sparkSession.sparkContext.defaultParallelism
     return materialize(
-        rows.where(n_covering > 0)
-        .withColumn("tree", F.explode(F.sequence(last - n_covering + 1, last)))
-        .groupBy(F.pmod("tree", n_trees).alias("tree"))
-        .agg(F.sort_array(F.collect_list(F.struct("txn_id", label, *columns))).alias("rows"))
-        .select(
-            "tree",
-            F.col("rows")["txn_id"].alias("ids"),
-            F.col("rows")[label].alias("labels"),
-            F.array(*(F.col("rows")[name] for name in columns)).alias("values"),
-        )
-        .repartition(min(cores, n_trees))
+        dealt.where("in_block")
+        .groupBy("tree")
+        .agg(F.sort_array(F.collect_list(F.struct("key", "label", "values"))).alias("rows"))
+        .repartition(min(cores, forest.n_trees))
     )
 
 
-def shadowed_importances(
+def grow_trees(
     blocks: DataFrame, used: Sequence[int], runs: Sequence[int], forest: Forest, seed: int
 ) -> DataFrame:
-    """Grow a forest for each ``run``, on the ``used`` columns and a shuffled copy of every column.
-
-    ``column`` counts through the used columns and then the copies. Its ``importance`` is the mean
-    over trees of the loss from permuting it in the out-of-bag rows, in units of standard error.
-    """
+    """A row per tree and ``run``, grown on the ``used`` columns and a shadow of every column."""
 
     def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for tree, ids, labels, values in batch.itertuples(index=False):
-                bins = np.column_stack([_binned(column, forest.n_bins) for column in values])
-                in_order, losses = np.sort(bins, axis=0), []
-                for run in runs:
-                    inputs = np.hstack([bins[:, used], _shadows(in_order, ids, [seed, run])])
-                    chance = np.random.default_rng([seed, run, tree])
-                    losses.append(permutation_losses(inputs, labels, forest, chance))
-                yield pd.DataFrame({"run": runs, "losses": losses})
+            for tree, keys, labels, values in batch.itertuples(index=False):
+                block = _Block(tree, keys, labels, values.reshape(len(keys), -1), forest)
+                yield pd.DataFrame([block.grown(used, run, seed) for run in runs])
+
+    arrays = blocks.select("tree", "rows.key", "rows.label", F.flatten("rows.values"))
+    return arrays.toDF("tree", "keys", "labels", "values").mapInPandas(grow, _TREE)
+
+
+def permutation_importances(
+    dealt: DataFrame, trees: DataFrame, n_columns: int, forest: Forest
+) -> DataFrame:
+    """Per ``run`` and ``column``, which counts on through the shadows: its ``importance``.
 
+    That is the mean over trees of how much permuting the column raises the squared error on the
+    tree's held-out rows, in units of standard error. `Forest` bounds the size of ``trees``.
+    """
+
+    def drawn(multiplier: str, column: str) -> str:
+        card = f"key * {multiplier} % {_PRIME} * {_DECK} div {_PRIME}"
+        return f"deck[int({column} % {n_columns} * {_DECK} + {card})]"
+
+    shadows = (F.expr(drawn(f"shuffles[{n}]", str(n))) for n in range(n_columns))
+    held_out = (
+        dealt.join(F.broadcast(trees), "tree")
+        .where(f"NOT in_block OR key * bag % {_PRIME} < {_BAG_LIMITS[0]}")
+        .withColumn("values", F.concat("values", F.array(*shadows)))
+    )
+    permuted = (
+        _with_error(held_out, "intact", "values[splits[node]]", forest.depth)
+        .withColumn("column", F.explode(F.lit(list(range(2 * n_columns)))))
+        .withColumn("other", F.expr(drawn("permutations[column]", "column")))
+    )
+    value = "if(splits[node] = column, other, values[splits[node]])"
     standard_error = F.stddev("loss") / F.sqrt(F.count("*"))
     return (
-        blocks.mapInPandas(grow, "run int, losses array<double>")
-        .select("run", F.posexplode("losses").alias("column", "loss"))
+        _with_error(permuted, "error", value, forest.depth)
+        .groupBy("run", "column", "tree")
+        .agg(F.avg(F.col("error") - F.col("intact")).alias("loss"))
         .groupBy("run", "column")
         .agg(F.zeroifnull(F.try_divide(F.avg("loss"), standard_error)).alias("importance"))
     )
 
 
-def permutation_losses(
-    bins: np.ndarray, labels: np.ndarray, forest: Forest, chance: np.random.Generator
-) -> np.ndarray:
-    """Grow one tree; return how much permuting each column raises its out-of-bag squared error."""
-    bag = chance.integers(len(labels), size=len(labels))
-    splits, rates = _grow_tree(bins[bag], labels[bag], forest, chance)
-    out_of_bag = np.bincount(bag, minlength=len(labels)) == 0
-    bins, labels = bins[out_of_bag], labels[out_of_bag]
-
-    def error(rows: np.ndarray) -> float:
-        nodes = np.zeros(len(rows), dtype=int)
-        for split in splits:
-            nodes = _step_down(rows, nodes, *split)
-        return np.sum((rates[nodes] - labels) ** 2) / max(len(rows), 1)
-
-    intact, losses = error(bins), []
-    for column in range(bins.shape[1]):
-        permuted = bins.copy()
-        permuted[:, column] = chance.permutation(bins[:, column])
-        losses.append(error(permuted) - intact)
-    return np.array(losses)
-
-
-def _shadows(in_order: np.ndarray, ids: np.ndarray, seeds: list[int]) -> np.ndarray:
-    """Each sorted column dealt to the rows at random.
-
-    A row's draw depends on its id and not on the tree. Trees that share rows thus share the copies'
-    chance likeness to the label, as they share that of the originals.
-    """
-    salts = np.random.default_rng(seeds).integers(2**62, size=in_order.shape[1])
-    draws = pd.util.hash_array((ids[:, None] ^ salts).ravel()).reshape(in_order.shape)
-    return np.take_along_axis(in_order, ((draws >> 32) * len(ids) >> 32).astype(np.intp), axis=0)
+def _with_error(rows: DataFrame, name: str, value: str, depth: int) -> DataFrame:
+    """Send each row down its tree, whose nodes are numbered as in a heap, and add its error."""
+    rows = rows.withColumn("node", F.lit(0))
+    for _ in range(depth):
+        rows = rows.withColumn("node", F.expr(f"2 * node + if({value} > cuts[node], 2, 1)"))
+    return rows.withColumn(name, F.expr(f"pow(rates[node - {2**depth - 1}] - label, 2)"))
+
 
+class _Block:
+    """The rows that one tree of each forest learns from, with their values in bins."""
+
+    def __init__(
+        self, tree: int, keys: np.ndarray, labels: np.ndarray, values: np.ndarray, forest: Forest
+    ) -> None:
+        self._tree, self._keys, self._labels, self._forest = tree, keys, labels, forest
+        self._edges = np.array([_bin_edges(column, forest.n_bins) for column in values.T])
+        self._deck = np.sort(values, axis=0)[(2 * np.arange(_DECK) + 1) * len(keys) // (2 * _DECK)]
+        self._bins, self._deck_bins = (
+            np.column_stack([*map(np.searchsorted, self._edges, table.T)])
+            for table in (values, self._deck)
+        )
 
-def _binned(values: np.ndarray, n_bins: int) -> np.ndarray:
-    """Each value's bin, below ``n_bins``: one per distinct value or, with more, by quantile."""
+    def grown(self, used: Sequence[int], run: int, seed: int) -> dict:
+        """One run's tree. A run's trees share each row's shadows, as they share its real values."""
+        n_columns, chance = len(self._edges), np.random.default_rng([seed, run, 1, self._tree])
+        shuffles = np.random.default_rng([seed, run]).integers(1, _PRIME, n_columns)
+        bag, *permutations = chance.integers(1, _PRIME, 1 + 2 * n_columns)
+        times = np.searchsorted(_BAG_LIMITS, self._keys * bag % _PRIME, side="right")
+        rows = np.repeat(np.arange(len(times)), times)
+        cards = self._keys[rows, None] * shuffles % _PRIME * _DECK // _PRIME
+        shadows = np.take_along_axis(self._deck_bins, cards, axis=0)
+        inputs = np.hstack([self._bins[rows][:, used], shadows])
+
+        levels, rates = _grow_tree(inputs, self._labels[rows], self._forest, chance)
+        splits, cuts = map(np.concatenate, zip(*levels))
+        splits = np.array([*used, *range(n_columns, 2 * n_columns)])[splits]
+        return {
+            "tree": self._tree,
+            "run": run,
+            "bag": bag,
+            "shuffles": shuffles,
+            "permutations": permutations,
+            "deck": self._deck.T.ravel(),
+            "splits": splits.astype(np.int32),
+            "cuts": self._edges[splits % n_columns, cuts],
+            "rates": rates,
+        }
+
+
+def _bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
+    """The top of each bin: one per distinct value or, with more, by quantile. Then infinities."""
     edges = np.unique(values)
     if len(edges) > n_bins:
         edges = np.quantile(values, np.arange(1, n_bins) / n_bins)
-    return np.searchsorted(edges, values).astype(np.min_scalar_type(n_bins))
+    return np.pad(edges, (0, n_bins + 1 - len(edges)), constant_values=np.inf)
 
 
 def _grow_tree(

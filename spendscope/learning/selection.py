@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from statistics import fmean
 
 from pyspark.sql import DataFrame, Window
@@ -19,7 +20,14 @@ from spendscope.functions.constants import value_for
 from spendscope.learning.cohort import LABEL
 from spendscope.learning.encoding import LevelTable
 from spendscope.learning.folds import NO_FOLD, Patterns
-from spendscope.learning.forest import DEFAULT_FOREST, Forest, draw_blocks, shadowed_importances
+from spendscope.learning.forest import (
+    DEFAULT_FOREST,
+    Forest,
+    deal_rows,
+    draw_blocks,
+    grow_trees,
+    permutation_importances,
+)
 from spendscope.learning.knn import level_rates
 from spendscope.workspace import materialize, small_table
 
@@ -27,6 +35,8 @@ CONFIRMED = "confirmed"
 REJECTED = "rejected"
 TENTATIVE = "tentative"
 
+SHADOW_NAMES = {"least": "shadowMin", "mean": "shadowMean", "best": "shadowMax"}
+
 ENCODING_FOLDS = 5
 # This many forests grow in one pass over the rows, before the decisions are looked at again.
 RUNS_PER_PASS = 10
@@ -48,6 +58,26 @@ class Selection:
         """The decisions together with `rank_importance` of the history."""
         return self.decisions.join(rank_importance(self.history), "feature", "left")
 
+    def attribute_history(self) -> DataFrame:
+        """Per ``run``, the finite ``importance`` of each ``attribute``: a feature or a shadow."""
+        named = self.shadows.withColumnsRenamed(SHADOW_NAMES)
+        shadows = named.unpivot("run", None, "attribute", "importance")
+        return shadows.union(self.history.where(F.col("importance") > -math.inf))
+
+    def attribute_ranking(self) -> DataFrame:
+        """Every attribute's ``importances`` in order of runs, ranked as by `rank_importance`."""
+        spark, history = self.history.sparkSession, self.attribute_history()
+        shadows = small_table(spark, "feature string", feature=list(SHADOW_NAMES.values()))
+        runs = self.decisions.unionByName(shadows, allowMissingColumns=True).join(
+            history.withColumnRenamed("attribute", "feature"), "feature", "left"
+        )
+        in_order = F.sort_array(F.collect_list(F.struct("run", "importance")))["importance"]
+        importances = F.array_compact(in_order).alias("importances")
+        lists = runs.groupBy("feature", "decision").agg(importances)
+        return lists.join(rank_importance(runs), "feature").selectExpr(
+            "feature AS attribute", "importances", "median_importance", "position", "decision"
+        )
+
 
 class HitCounter:
     """The running test of each feature's hits, Bonferroni-corrected for the number of features."""
@@ -87,23 +117,26 @@ def select_features(
     """Test the features of labelled rows with a unique ``txn_id``, until all are decided.
 
     Levels are encoded from all rows, and ``forest`` bounds the labelled rows that each tree learns
-    from. Rows with just one label between them tell nothing, and leave every feature tentative.
+    from. Importances are measured on all the rows that are held out. Rows with just one label
+    between them tell nothing, and leave every feature tentative.
     """
     spark = examples.sparkSession
-    blocks = _encoded_blocks(examples, features, forest, seed)
+    dealt = _encoded_rows(examples, features, forest, seed)
+    blocks = dealt and draw_blocks(dealt, forest)
     counter, history, shadows = HitCounter(features, significance), [], {}
 
     while blocks is not None and counter.having(TENTATIVE) and counter.runs < max_runs:
         runs = list(range(counter.runs + 1, min(counter.runs + RUNS_PER_PASS, max_runs) + 1))
-        active = counter.having(TENTATIVE, CONFIRMED)
-        used = [features.index(feature) for feature in active]
-        found = sorted(shadowed_importances(blocks, used, runs, forest, seed).collect())
-        for run in runs:
-            scores = [row.importance for row in found if row.run == run]
+        used = [features.index(feature) for feature in counter.having(TENTATIVE, CONFIRMED)]
+        trees = grow_trees(blocks, used, runs, forest, seed)
+        measured = permutation_importances(dealt, trees, len(features), forest).collect()
+        found = {(run, column): importance for run, column, importance in measured}
+        for run in takewhile(lambda _: counter.having(TENTATIVE), runs):
+            scores = [found.get((run, column), 0.0) for column in range(2 * len(features))]
             rejected = dict.fromkeys(counter.having(REJECTED), -math.inf)
-            importances = dict(zip(active, scores)) | rejected
+            importances = dict(zip(features, scores)) | rejected
             history += [(run, feature, importances[feature]) for feature in features]
-            shadows[run] = scores[len(active) :]
+            shadows[run] = scores[len(features) :]
             counter.record(importances, best_shadow=max(shadows[run]))
 
     return Selection(
@@ -146,10 +179,10 @@ def rank_importance(history: DataFrame) -> DataFrame:
     )
 
 
-def _encoded_blocks(
+def _encoded_rows(
     examples: DataFrame, features: Sequence[str], forest: Forest, seed: int
 ) -> DataFrame | None:
-    """The rows as numbers, drawn into the forest's blocks; none if there is only one label.
+    """The rows as numbers, dealt to the forest's trees; none if there is only one label.
 
     A level becomes the excess of its label rate over the overall rate. Trees then find the best
     split of any number of levels in one ordering. The rates come from other folds than the row's
@@ -168,4 +201,4 @@ def _encoded_blocks(
     stored = materialize(levels.select("fold", "feature", "level", excess.alias("excess")))
     numbers = [f"{feature}_excess" for feature in features]
     encoded = LevelTable.of_stored(stored, features).attach(rows, "excess").fillna(0.0, numbers)
-    return draw_blocks(encoded, everything.n_rows, LABEL, numbers, forest, seed)
+    return deal_rows(encoded, everything.n_rows, LABEL, numbers, forest, seed)

@@ -4,10 +4,17 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spendscope.learning import evaluation
 from spendscope.learning.folds import assign_folds
-from spendscope.learning.forest import Forest, draw_blocks
+from spendscope.learning.forest import (
+    Forest,
+    deal_rows,
+    draw_blocks,
+    grow_trees,
+    permutation_importances,
+)
 from spendscope.learning.selection import HitCounter, rank_importance, select_features
 from tests.support import columns, rows_of
 
@@ -59,14 +66,31 @@ def test_the_seed_and_not_the_partitioning_decides_the_importances(planted):
 @pytest.mark.parametrize("n_rows", [30, 1000, 200_000])
 def test_the_forest_has_the_same_size_for_any_table(spark, n_rows):
     rows = spark.range(n_rows).selectExpr("id AS txn_id", "0 AS label", "1.5D AS value")
-    blocks = draw_blocks(rows, n_rows, "label", ["value"], Forest(7, rows_per_tree=400), seed=0)
-    sizes = [len(ids) for (ids,) in blocks.select("ids").collect()]
+    forest = Forest(7, rows_per_tree=400)
+    dealt = deal_rows(rows, n_rows, "label", ["value"], forest, seed=0)
+    sizes = [len(block.rows) for block in draw_blocks(dealt, forest).collect()]
     assert sizes == pytest.approx([min(n_rows, 400)] * 7, rel=0.2)
 
 
+def test_rows_outside_every_block_decide_the_importances(spark):
+    forest, names = Forest(12, rows_per_tree=200), ["telling", "other"]
+    rows = spark.range(30_000).selectExpr(
+        "id txn_id", "int(id % 2) label", "double(id % 2) telling", "double(id % 7) other"
+    )
+    dealt = deal_rows(rows, 30_000, "label", names, forest, seed=0)
+    trees = grow_trees(draw_blocks(dealt, forest), [0, 1], [1], forest, seed=0)
+    misled = dealt.withColumn("label", F.expr("if(in_block, label, 1 - label)"))
+    right, wrong = (rows_of(permutation_importances(d, trees, 2, forest)) for d in (dealt, misled))
+    assert dealt.count() == 30_000 and right[0][2] > 5 and wrong[0][2] < -5
+
+
 def test_rows_of_one_label_decide_nothing(planted):
-    summary = select_features(planted.where("vaccine = 1"), ["wide"]).summary()
-    assert rows_of(summary, "decision", "median_importance") == [("tentative", None)]
+    selection = select_features(planted.where("vaccine = 1"), ["wide"])
+    assert rows_of(selection.summary(), "decision", "median_importance") == [("tentative", None)]
+    assert rows_of(selection.attribute_ranking())[2:] == [
+        ("shadowMin", [], None, 3, None),
+        ("wide", [], None, 4, "tentative"),
+    ]
 
 
 def test_five_features_need_nine_equal_runs_for_a_decision():
