@@ -1,172 +1,117 @@
 """CSV files in which a quoted field may span lines and a quote inside it is doubled.
 
 Spark would read such a file in a single task. Here every file is read as plain lines, in blocks,
-under one rule: a quote opens a field only at the field's start, and the next quote that is not
-doubled closes it. Where a file has several blocks, a first pass notes how each begins and ends,
-both if it starts inside a field and if it does not, and that settles which ones do. Each task then
-puts its own records together, and only the records that cross a boundary are exchanged.
-"""
+with built-in functions only. A quote opens a field only at the field's start, and the next quote
+that is not doubled closes it.
 
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import groupby
-from typing import NamedTuple
+A closing quote comes before a comma or a line end. So a line whose first single quote comes before
+anything else cannot go on with an open field, and *restarts*: it begins a record whatever preceded
+it. Most lines restart and close their fields, and these are parsed where they are. For the others,
+a prefix scan within each block, and then over the blocks, tells which end inside a field.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from spendscope.workspace import bytes_setting, materialize, send_with_tasks
-
-send_with_tasks(__name__)
 
-MAX_RECORD_CHARS = 2**22
+from spendscope.workspace import materialize
 
 _OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "damaged"}
 _QUOTED = r'(?:[^"]++|"")*+'
 _ENDS_INSIDE = rf'^(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'
+_RESTARTS = rf'^{_QUOTED}"(?!,|\r?\z)'
 
-_BLOCK = {"file": pa.string(), "block": pa.int64()}
-_EDGE = {**_BLOCK, "starts_inside": pa.bool_(), "is_continued": pa.bool_()}
-_EDGES = pa.schema({**_EDGE, "is_closed": pa.bool_(), "n_chars": pa.int64(), "text": pa.string()})
-_CROSSING = pa.schema({**_EDGE, "origin": pa.int64()})
-_RECORDS = pa.schema({**_BLOCK, "number": pa.int64(), "text": pa.string(), "is_cut": pa.bool_()})
-
-
-class _Piece(NamedTuple):
-    """The lines of one record within one block."""
-
-    lines: list[str]
-    is_continued: bool
-    is_closed: bool
 
-    @property
-    def is_edge(self) -> bool:
-        return self.is_continued or not self.is_closed
-
-    @property
-    def n_chars(self) -> int:
-        return sum(map(len, self.lines)) + len(self.lines)
-
-
-def read_records(
-    spark: SparkSession, path: str, n_fields: int, line_end: str, max_chars: int = MAX_RECORD_CHARS
-) -> DataFrame:
+def read_records(spark: SparkSession, path: str, n_fields: int, line_end: str) -> DataFrame:
     """The ``file``, ``place`` in it and ``fields`` of each non-empty record; empty fields are null.
 
-    ``damaged`` holds the text of a record that does not have ``n_fields`` fields. A record of over
-    ``max_chars`` characters, as after a quote that is never closed, is damaged line by line.
+    A record may have any length. ``damaged`` holds the text of one that does not have ``n_fields``
+    fields. The lines after a quote that is never closed are damaged one by one, up to a restart.
     """
-    lines = read_plain_lines(spark, path, line_end)
-    edges = _block_edges(lines, line_end, max_chars)
-    chains = _chains(edges.drop("text").collect()) if edges else []
-    totals, fitting = {}, []
-    for chain in chains:
-        n_chars = sum(edge.n_chars for edge in chain)
-        totals |= {(edge.file, edge.block, edge.is_continued): n_chars for edge in chain}
-        if n_chars <= max_chars:
-            fitting.append(chain)
-
-    def own_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A block's whole records, and its lines of those that are too long to put together."""
-        for block, own in _blocks(batches):
-            rows = []
-            for piece in _pieces(own, starts_inside=(*block, True) in totals):
-                total = totals.get((*block, piece.is_continued)) if piece.is_edge else None
-                is_cut = (total or piece.n_chars) > max_chars
-                if is_cut or total is None:
-                    for text in piece.lines if is_cut else [line_end.join(piece.lines)]:
-                        rows.append((*block, len(rows), text, is_cut))
-            yield _batch(rows, _RECORDS)
-
-    records = _with_endings(lines).mapInArrow(own_records, from_arrow_schema(_RECORDS))
-    if fitting:
-        records = records.union(_crossing_records(edges, fitting, line_end))
-    return _split_fields(records, [f"field_{place}" for place in range(n_fields)])
+    text = F.col("text")
+    lines = read_plain_lines(spark, path, line_end).select(
+        "file", "block", F.monotonically_increasing_id().alias("number"), text
+    )
+    is_whole = text.rlike(_RESTARTS) & ~text.rlike(_ENDS_INSIDE)
+    whole = lines.where(is_whole).select("file", _place(), text, F.lit(False).alias("is_cut"))
+    others = _joined(_with_quote_state(materialize(lines.where(~is_whole))), line_end)
+    return _split_fields(whole.unionByName(others), [f"field_{n}" for n in range(n_fields)])
 
 
 def read_plain_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    """Each line's ``text``, with its ``file``, the ``file_size`` and the start of its ``block``."""
+    """Each line's ``text``, with its ``file`` and the start of its ``block``."""
     return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).selectExpr(
-        "value AS text",
-        "_metadata.file_path AS file",
-        "_metadata.file_size",
-        "_metadata.file_block_start AS block",
+        "value AS text", "_metadata.file_path AS file", "_metadata.file_block_start AS block"
     )
 
 
-def _with_endings(lines: DataFrame) -> DataFrame:
-    """Add whether each line ends inside a quoted field if it starts outside one, and if inside."""
-    text = F.col("text")
-    opens, stays = (line.rlike(_ENDS_INSIDE) for line in (text, F.concat(F.lit('"'), text)))
-    return lines.select(*_BLOCK, text, opens.alias("opens"), stays.alias("stays"))
-
+def _place() -> Column:
+    return F.struct("block", "number").alias("place")
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tuple]]]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for block, lines in groupby(rows, key=lambda row: row[:2]):
-        yield block, [line[2:] for line in lines]
 
-
-def _pieces(lines: list[tuple], starts_inside: bool) -> Iterator[_Piece]:
-    held, is_inside, is_continued = [], starts_inside, starts_inside
-    for text, opens, stays in lines:
-        held.append(text)
-        is_inside = stays if is_inside else opens
-        if not is_inside:
-            yield _Piece(held, is_continued, True)
-            held, is_continued = [], False
-    if held:
-        yield _Piece(held, is_continued, False)
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``ends_inside`` a field, and the ``next_exit`` that could end that."""
+    text = F.col("text")
+    opens, restarts, stays = F.col("opens"), F.col("restarts"), F.col("stays")
+    lines = lines.withColumns({"opens": text.rlike(_ENDS_INSIDE), "restarts": text.rlike(_RESTARTS)})
+    from_inside = F.when(restarts, opens).otherwise(F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE))
+    steps = lines.withColumn("stays", from_inside).withColumns(
+        {
+            "fixed": F.when(opens == stays, opens),
+            "flips": opens & ~stays,
+            "exit": F.when(restarts | ~stays, F.struct(_place(), restarts)),
+        }
+    )
+    in_block, in_file = Window.partitionBy("file", "block"), Window.partitionBy("file")
+    scanned = _composed(steps, in_block.orderBy("number"))
+    blocks = scanned.groupBy("file", "block").agg(
+        *(F.max_by(name, "number").alias(name) for name in ("fixed", "flips")),
+        F.min("exit").alias("exit"),
+    )
+    ends_inside, by_block = F.coalesce("fixed", "flips"), in_file.orderBy("block")
+    around = _composed(blocks, by_block).select(
+        "file",
+        "block",
+        F.lag(ends_inside, default=False).over(by_block).alias("starts_inside"),
+        _first_later_exit(in_file, "block").alias("later_exit"),
+    )
+    return scanned.join(around, ["file", "block"]).withColumns(
+        {
+            "ends_inside": F.coalesce("fixed", F.col("flips") != F.col("starts_inside")),
+            "next_exit": F.coalesce(_first_later_exit(in_block, "number"), "later_exit"),
+        }
+    )
 
 
-def _block_edges(lines: DataFrame, line_end: str, max_chars: int) -> DataFrame | None:
-    """For either start of each block, its unfinished pieces; none if Spark splits no file."""
-    settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
-    never_split = min(bytes_setting(lines.sparkSession, name) for name in settings)
-    may_be_split = lines.where(F.col("file_size") > never_split)
-    if may_be_split.isEmpty():
-        return None
+def _composed(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Replace each step by all steps up to it together.
 
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, own in _blocks(batches):
-            rows = []
-            for starts_inside in (False, True):
-                for piece in (piece for piece in _pieces(own, starts_inside) if piece.is_edge):
-                    text = line_end.join(piece.lines) if piece.n_chars <= max_chars else None
-                    rows.append((*block, starts_inside, *piece[1:], piece.n_chars, text))
-            yield _batch(rows, _EDGES)
+    A step leaves the state ``fixed`` whatever it was, or else it either ``flips`` it or keeps it.
+    """
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fixed, flips = F.col("fixed"), F.col("flips")
+    counted = steps.withColumn("flips", F.count_if(flips).over(so_far) % 2 == 1)
+    return counted.withColumn("fixed", F.last(fixed != flips, True).over(so_far) != flips)
 
-    return materialize(_with_endings(may_be_split).mapInArrow(edges, from_arrow_schema(_EDGES)))
 
+def _first_later_exit(group: WindowSpec, order: str) -> Column:
+    later = group.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    return F.min("exit").over(later)
 
-def _chains(edges: list[Row]) -> list[list[Row]]:
-    """Follow each file from its top, and list the edges of every record that leaves its block.
 
-    There are at most three edges for each input split, and Spark keeps a list of those anyway.
-    """
-    by_start = defaultdict(list)
-    for edge in sorted(edges, key=lambda edge: not edge.is_continued):
-        by_start[edge[:3]].append(edge)
-    chains, open_file = [], None
-    for file, block in sorted({edge[:2] for edge in edges}):
-        for edge in by_start[file, block, file == open_file]:
-            if not edge.is_continued:
-                chains.append([])
-            chains[-1].append(edge)
-            open_file = None if edge.is_closed else file
-    return chains
-
-
-def _crossing_records(edges: DataFrame, chains: list[list[Row]], line_end: str) -> DataFrame:
-    """Each chain as the last record of the block in which it starts."""
-    members = _batch([(*edge[:4], chain[0].block) for chain in chains for edge in chain], _CROSSING)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
+def _joined(lines: DataFrame, line_end: str) -> DataFrame:
+    """Gather lines at the one that closes their record. Without such a line, each ``is_cut`` off."""
+    inside, is_closed = F.col("ends_inside"), F.col("next_exit.restarts").eqNullSafe(False)
+    last = F.when(inside & is_closed, F.col("next_exit.place")).otherwise(_place())
+    in_order = F.sort_array(F.collect_list(F.struct(_place(), "text")))
     return (
-        edges.join(edges.sparkSession.createDataFrame(pa.table(members)), list(_EDGE))
-        .groupBy("file", "origin")
-        .agg(F.lit(2**63 - 1), F.array_join(in_order, line_end), F.lit(False))
+        lines.groupBy("file", last.alias("last"), (inside & ~is_closed).alias("is_cut"))
+        .agg(in_order.alias("lines"))
+        .select(
+            "file",
+            F.col("lines.place")[0].alias("place"),
+            F.array_join("lines.text", line_end).alias("text"),
+            "is_cut",
+        )
     )
 
 
@@ -178,12 +123,8 @@ def _split_fields(records: DataFrame, names: list[str]) -> DataFrame:
         .withColumn("parsed", F.from_csv(F.when(~is_cut, text), as_text, _OPTIONS))
         .select(
             "file",
-            F.struct("block", "number").alias("place"),
+            "place",
             F.array(*(parsed[name] for name in names)).alias("fields"),
             F.when(is_cut, text).otherwise(parsed["damaged"]).alias("damaged"),
         )
     )
-
-
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
