@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.dates import fiscal_year
 from spendscope.operators.changes import latest_changes
 from spendscope.operators.joins import Lookup
+from spendscope.schemas import TRANSACTION_COLUMNS
 from spendscope.sources.deltas import near_ids
 from spendscope.sources.store import Release, TableStore
 from spendscope.workspace import materialize
@@ -34,7 +35,7 @@ def upsert(feed: DataFrame, store: TableStore, original: DataFrame | None = None
     if "base" in current:
         stored = current.read("base").unionByName(current.read("changes"))
     elif original is not None:
-        stored = original.withColumns(
+        stored = original.select(*TRANSACTION_COLUMNS).withColumns(
             {"change_id": F.lit(None).cast("long"), "outcome": F.lit("kept")}
         )
     else:
@@ -46,7 +47,7 @@ def upsert(feed: DataFrame, store: TableStore, original: DataFrame | None = None
     with store.publish() as release:
         if "base" not in release:
             release.write_parts("base", stored, by=_part())
-        release.append("changes", changes, compact=latest_changes)
+        release.append("changes", changes)
     return history(release)
 
 

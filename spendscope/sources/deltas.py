@@ -1,16 +1,15 @@
 """Stored tables that take in changed rows at the cost of those rows.
 
 An upsert appends the rows with the number of their release, and a reader takes each key's newest.
-Older versions go when `Release.append` merges parts.
+Older versions stay until `compact` is run.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.sources.store import Release
+from spendscope.sources.store import Release, TableStore
 
 _VERSION = "release"
 _MAX_RANGES = 128
@@ -20,7 +19,7 @@ def upsert(release: Release, table: str, changed: DataFrame, key: Sequence[str])
     """Replace the rows of ``table`` that have the ``key`` of a changed row, and add the others."""
     release.notes.setdefault("keys", {})[table] = list(key)
     versioned = changed.withColumn(_VERSION, F.lit(release.number).cast("long"))
-    release.append(table, versioned, compact=partial(newest, key=key, version=_VERSION))
+    release.append(table, versioned)
 
 
 def current_rows(release: Release, table: str) -> DataFrame:
@@ -32,6 +31,16 @@ def current_rows(release: Release, table: str) -> DataFrame:
     return (stored if is_merged else newest(stored, key, _VERSION)).drop(_VERSION)
 
 
+def compact(
+    store: TableStore, table: str, merge: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Rewrite the appended parts of a table as one, without replaced rows and through ``merge``."""
+    with store.publish() as release:
+        rows, key = release.read(table), release.notes.get("keys", {}).get(table)
+        standing = newest(rows, key, _VERSION) if key else rows
+        release.write(table, merge(standing) if merge else standing)
+
+
 def newest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Of the rows with each ``key``, one with the greatest ``version``.
 

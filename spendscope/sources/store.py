@@ -23,9 +23,6 @@ from pyspark.sql.types import StructType
 from spendscope.sources.files import Folder
 from spendscope.workspace import new_folder
 
-# This many appended parts of one tier are merged into one part of the next.
-PARTS_PER_TIER = 16
-
 _PART = "part"
 _log = logging.getLogger(__name__)
 
@@ -79,21 +76,10 @@ class Release:
             parts[name.removeprefix(f"{_PART}=")] = f"{written}/{name}"
         self._record(table, rows.schema, parts)
 
-    def append(
-        self, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """Add rows to a table as a new part, and return that part as stored.
-
-        Parts are merged in tiers of `PARTS_PER_TIER`, through ``compact``. So the number of parts,
-        and how often a row is rewritten, both grow with the logarithm of the number of appends.
-        """
-        parts, tier = self._parts(table) if table in self else {}, 0
-        while len(full := [n for n in parts if n.startswith(f"{tier}-")]) >= PARTS_PER_TIER:
-            tier, merged = tier + 1, self.read(table, full)
-            parts = {name: path for name, path in parts.items() if name not in full}
-            parts[_part_name(tier)] = self._store(table, compact(merged) if compact else merged)
-            self._record(table, rows.schema, parts)
-        name = _part_name(tier=0)
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table as a new part, and return that part as stored."""
+        parts = self._parts(table) if table in self else {}
+        name = f"{self.number}-{len(parts)}"
         self._record(table, rows.schema, {**parts, name: self._store(table, rows)})
         return self.read(table, [name])
 
@@ -170,21 +156,6 @@ class TableStore:
         """A table of the latest release."""
         return self.latest().read(table, parts)
 
-    def superseded(self) -> list[str]:
-        """The data folders that neither the latest release nor a run towards the next one needs.
-
-        They are safe to remove once nobody reads an earlier release any more.
-        """
-        latest = self.latest()
-        needed = {path for table in latest.tables for path in latest.paths(table)}
-        earlier = [
-            self.folder.path(f"data/{table}/{name}")
-            for table in self.folder.names_in("data")
-            for name in self.folder.names_in(f"data/{table}")
-            if int(name.partition("-")[0]) <= latest.number
-        ]
-        return [path for path in earlier if not any(part.startswith(path) for part in needed)]
-
     @contextmanager
     def publish(self) -> Iterator[Release]:
         """Yield the next release, with the current tables in it, and publish it on success."""
@@ -192,7 +163,3 @@ class TableStore:
         release.number += 1
         yield release
         release.save(f"releases/{release.number:010d}.json")
-
-
-def _part_name(tier: int) -> str:
-    return f"{tier}-{uuid.uuid4().hex}"

@@ -15,7 +15,7 @@ from spendscope.operators.joins import Lookup
 from spendscope.operators.ledger import row_total
 from spendscope.operators.prepare import clean
 from spendscope.periods import TEST, Period
-from spendscope.sources.deltas import near_ids
+from spendscope.sources.deltas import compact, near_ids
 from spendscope.sources.store import Release, TableStore
 from spendscope.streaming.batches import StreamJob
 from spendscope.workspace import materialize
@@ -53,6 +53,11 @@ def maintain_addressable_spend(
     return StreamJob(versions, store, apply)
 
 
+def compact_versions(store: TableStore) -> None:
+    """Between two runs of the stream, forget the versions that later ones have cancelled."""
+    compact(store, "versions", lambda versions: latest_changes(versions).orderBy("txn_id"))
+
+
 def _record_versions(release: Release, arrived: DataFrame) -> DataFrame:
     """Store the versions that take effect. Return them with ``sign`` 1, and those cancelled, -1."""
     arrived = materialize(arrived)
@@ -67,9 +72,7 @@ def _record_versions(release: Release, arrived: DataFrame) -> DataFrame:
     known = current.select("txn_id", F.col("change_id").alias("known"))
     is_newer = F.col("known").isNull() | (F.col("change_id") > F.col("known"))
     newer = arrived.join(known, "txn_id", "left").where(is_newer).drop("known")
-    effective = release.append(
-        "versions", newer.orderBy("txn_id"), lambda parts: latest_changes(parts).orderBy("txn_id")
-    )
+    effective = release.append("versions", newer.orderBy("txn_id"))
     cancelled = current.join(effective, "txn_id", "left_semi")
     return effective.withColumn("sign", F.lit(1)).unionByName(
         cancelled.withColumn("sign", F.lit(-1))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from spendscope.learning.cohort import DRUG_PURCHASES, Cohort
 from spendscope.learning.svm import Classifier
 from spendscope.operators.joins import Lookup
-from spendscope.sources.deltas import near_ids
+from spendscope.sources.deltas import compact, near_ids
 from spendscope.sources.store import Release, TableStore
 from spendscope.streaming.batches import StreamJob
 from spendscope.workspace import materialize
@@ -27,11 +27,16 @@ def score_changes(
         if "scores" in release:
             arrived = _not_yet_scored(arrived, release.read("scores"))
         scored = classifier.with_probability(arrived).select("change_id", "txn_id", "probability")
-        release.append("scores", scored, compact=lambda parts: parts.orderBy("change_id"))
+        release.append("scores", scored)
 
     return StreamJob(complete.select("change_id", "txn_id", *features), store, apply)
 
 
+def compact_scores(store: TableStore) -> None:
+    """Between two runs of the stream, rewrite its batches of scores as one table in order."""
+    compact(store, "scores", lambda scores: scores.orderBy("change_id"))
+
+
 def _not_yet_scored(arrived: DataFrame, scores: DataFrame) -> DataFrame:
     # Ids grow with time, so the scan skips nearly all earlier scores.
     near = near_ids(scores, arrived, "change_id")

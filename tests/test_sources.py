@@ -1,5 +1,6 @@
 """The readers and the table store. The damaged lines are made up for the tests."""
 
+import csv
 import random
 from datetime import date
 from decimal import Decimal
@@ -19,7 +20,9 @@ from spendscope.sources.store import TableStore
 from spendscope.sources.tables import open_cached, read_transactions
 from tests.support import (
     Stopped,
+    assert_plan_scales,
     frame,
+    inspecting_stored_plans,
     physical_plan,
     rows_of,
     settings,
@@ -163,7 +166,7 @@ def test_even_broken_quoting_gives_the_same_records_at_every_split_size(spark, t
         write_lines(tmp_path / name, "".join(chance.choices('aab,,"\n', k=3000)))
 
     def records():
-        return rows_of(read_records(spark, str(tmp_path), 50, "\n", 40), "file", "place", "damaged")
+        return rows_of(read_records(spark, str(tmp_path), 50, "\n"), "file", "place", "damaged")
 
     whole = [text for *_, text in records()]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split}):
@@ -175,10 +178,43 @@ def test_a_quote_that_is_never_closed_gathers_no_large_record(spark, tmp_path, s
     lines = ['1,"open', *(f"{n},plain" for n in range(2, 600))]
     path = write_lines(tmp_path / "open.csv", "0,fine", *lines)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split}):
-        records = rows_of(read_records(spark, path, 2, "\n", max_chars=2000), "place", "damaged")
+        records = rows_of(read_records(spark, path, 2, "\n"), "place", "damaged")
     assert [text for _, text in records] == [None, *lines]
 
 
+def test_the_damage_of_an_open_quote_ends_where_a_record_must_begin(spark, tmp_path):
+    path = write_lines(tmp_path / "open.csv", '1,"open', "2,plain", '3,"two', 'lines"', '4,"whole"')
+    records = rows_of(read_records(spark, path, 2, "\n"), "place", "fields", "damaged")
+    expected = ['1,"open', "2,plain", ["3", "two\nlines"], ["4", "whole"]]
+    assert [damaged or fields for _, fields, damaged in records] == expected
+
+
+@pytest.mark.parametrize("split", ["300k", "128m"])
+def test_a_valid_record_of_any_length_comes_back_whole(spark, tmp_path, split):
+    texts = ["short", "x" * 5 * 2**20, ("é" * 121 + ', "so"\n') * 5 * 2**13, "last"]
+    records = (
+        extract_record(str(number), cd_descofcontreq='"' + text.replace('"', '""') + '"')
+        for number, text in enumerate(texts)
+    )
+    path = write_lines(tmp_path / "long.csv", extract_header(), *records)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split}):
+        found = accepted(read_extract(spark, path), "row_index", "cd_descofcontreq")
+    assert [text == texts[number] for number, text in found] == [True] * 4
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_whatever_a_csv_writer_writes_is_read_back_without_python(spark, tmp_path):
+    chance = random.Random(3)
+    rows = [["".join(chance.choices('a,"\n', k=n)) for n in (1, 2, 6)] for _ in range(600)]
+    with open(tmp_path / "written.csv", "w") as file:
+        csv.writer(file, lineterminator="\n").writerows(rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        with inspecting_stored_plans(assert_plan_scales):
+            records = read_records(spark, str(tmp_path), 3, "\n")
+        assert [fields for _, fields in rows_of(records, "place", "fields")] == rows
+    assert_plan_scales(physical_plan(records))
+
+
 def test_a_leading_header_without_any_known_name_is_refused(spark, tmp_path):
     header = extract_header(EXTRACT_FIELDS[::-1]).upper()
     with pytest.raises(MissingColumnsError, match="shouted.csv lacks the columns"):
@@ -227,16 +263,17 @@ def test_replacing_parts_leaves_the_others_in_place(spark, store):
         store.read("letters")
 
 
-def test_upserts_write_what_changed_and_merge_it_in_tiers(spark, store, monkeypatch):
-    monkeypatch.setattr("spendscope.sources.store.PARTS_PER_TIER", 3)
+def test_upserts_write_what_changed_until_they_are_compacted(spark, store):
     for batch in range(11):
         changed = spark.range(10 * batch, 10 * batch + 20).withColumn("batch", F.lit(batch))
         with store.publish() as release:
             deltas.upsert(release, "numbers", changed.coalesce(1), ["id"])
+        if batch == 8:
+            deltas.compact(store, "numbers")
     current = deltas.current_rows(store.latest(), "numbers")
     assert rows_of(current) == [(n, min(n // 10, 10)) for n in range(120)]
     assert len(store.latest().paths("numbers")) == 3
-    assert stored_rows(store.folder.root) == 11 * 20 + 3 * 40 + 100
+    assert stored_rows(store.folder.root) == 11 * 20 + 100
 
 
 def test_the_ranges_about_wanted_ids_reach_the_scan(spark, tmp_path):
@@ -251,18 +288,6 @@ def test_the_caller_is_told_where_an_unnamed_output_goes(spark, caplog):
     assert TableStore(spark).folder.root in caplog.text
 
 
-def test_only_replaced_folders_count_as_superseded(spark, store):
-    assert store.superseded() == []
-    with store.publish() as first:
-        first.write("replaced", spark.range(1))
-        first.write_parts("kept", spark.range(2), by=F.col("id"))
-    with store.publish() as second:
-        second.write("replaced", spark.range(1))
-    with store.publish() as running:
-        running.write("replaced", spark.range(1))
-        assert store.superseded() == first.paths("replaced")
-
-
 def test_a_finished_step_is_reused_only_by_a_restart_with_the_same_inputs(spark, store):
     built = []
 
