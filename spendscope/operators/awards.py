@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.money import spend
+from spendscope.functions.patterns import matches
 from spendscope.functions.signatures import SIGNATURE
 from spendscope.operators.graphs import nearest_roots
 from spendscope.operators.joins import Lookup
-from spendscope.periods import TEST, TRAINING, Period
+from spendscope.periods import TEST, TRAINING, Period, signed_in
 from spendscope.workspace import materialize
 
 # How the identifier of a schedule award begins, as a regular expression.
@@ -30,13 +31,16 @@ def matching_awards(
     transactions: DataFrame, pattern: str, period: Period, identifier: str = AWARD
 ) -> DataFrame:
     """The transactions of ``period`` whose ``identifier``, `AWARD` or `PARENT`, matches."""
-    return period.of(transactions).where(F.col(identifier).rlike(pattern))
+    return period.of(transactions).where(matches(F.col(identifier), pattern))
 
 
 def of_awards(transactions: DataFrame, awards: DataFrame) -> DataFrame:
-    """The transactions, each once, whose award identifier occurs in ``awards``."""
+    """The transactions, each once, whose award identifier occurs in ``awards``.
+
+    Even with more awards than can be broadcast, few of the other transactions are shuffled.
+    """
     identifiers = Lookup.of(awards.select(AWARD).distinct())
-    found = identifiers.join(transactions, [AWARD], "left_semi", spread_by=["txn_id"])
+    found = identifiers.join_few(transactions, [AWARD], "left_semi", spread_by=["txn_id"])
     return found.select(*transactions.columns)
 
 
@@ -51,10 +55,10 @@ def pattern_markets(
     bases = {"own": own, "parent": parent, "either": own | parent}
     measures = [spend(where=test.contains()).alias("test_spend")]
     rows = []
-    for basis, matches in bases.items():
+    for basis, is_match in bases.items():
         serves, won = f"{basis}_serves", f"{basis}_won"
-        measures.append(F.bool_or(training.contains() & matches).alias(serves))
-        measures.append(spend(where=test.contains() & matches).alias(won))
+        measures.append(F.bool_or(training.contains() & is_match).alias(serves))
+        measures.append(spend(where=test.contains() & is_match).alias(won))
         rows.append(
             F.struct(
                 F.lit(basis).alias("basis"),
@@ -64,7 +68,7 @@ def pattern_markets(
             )
         )
     return (
-        transactions.where(training.contains() | test.contains())
+        signed_in(transactions, training, test)
         .withColumns({"own": F.col(AWARD).rlike(pattern), "parent": F.col(PARENT).rlike(pattern)})
         .groupBy("addkey")
         .agg(*measures)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.money import spend
-from spendscope.periods import Period
+from spendscope.periods import Period, signed_in
 
 
 def build_ledger(
@@ -28,7 +28,7 @@ def build_ledger(
     It holds ``training_rows``, ``test_rows``, ``test_spend`` and any further named aggregates.
     """
     return (
-        transactions.where(training.contains() | test.contains())
+        signed_in(transactions, training, test)
         .groupBy("contract_name", *by)
         .agg(
             F.count_if(training.contains()).alias("training_rows"),

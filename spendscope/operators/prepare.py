@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.dates import fiscal_year, parse_day
 from spendscope.functions.signatures import FLAGS, UNSET_TOKEN, flag_token, signature_key
-from spendscope.periods import TEST, TRAINING, Period
+from spendscope.periods import TEST, TRAINING, Period, signed_in
+
+_HOLDS_TOKENS = {"holds_tokens": True}
 
 
 def fill_flags(transactions: DataFrame) -> DataFrame:
@@ -32,10 +34,13 @@ def clean(transactions: DataFrame, keep_flags: bool = False) -> DataFrame:
     """Turn raw transactions into what the reports take: flags recoded and ``addkey`` added.
 
     With ``keep_flags``, the flags are tokens already and only missing ones are filled. That is
-    also assumed of transactions that have an ``addkey``, so cleaning twice does no harm.
+    also known of the result, whose flags are marked in their metadata. Parquet keeps the mark, so
+    cleaning twice does no harm.
     """
-    has_tokens = keep_flags or "addkey" in transactions.columns
-    return with_key(fill_flags(transactions) if has_tokens else recode_flags(transactions))
+    is_marked = all(transactions.schema[flag].metadata == _HOLDS_TOKENS for flag in FLAGS)
+    tokens = fill_flags(transactions) if keep_flags or is_marked else recode_flags(transactions)
+    marked = {flag: F.col(flag).alias(flag, metadata=_HOLDS_TOKENS) for flag in FLAGS}
+    return with_key(tokens.withColumns(marked))
 
 
 def split_periods(
@@ -44,7 +49,7 @@ def split_periods(
     """The transactions of the two periods, named in ``period``. A row in both comes twice."""
     names = F.array(F.when(training.contains(), "training"), F.when(test.contains(), "test"))
     return (
-        transactions.where(training.contains() | test.contains())
+        signed_in(transactions, training, test)
         .withColumn("period", F.explode(names))
         .dropna(subset="period")
     )

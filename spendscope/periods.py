@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIRST_FISCAL_MONTH = 10
+# The metadata of a column ``fiscal_year`` by which the transactions' folders are named.
+NAMES_FOLDERS = {"names_folders": True}
 
 
 @dataclass(frozen=True)
@@ -54,8 +58,20 @@ class Period:
         return day.between(F.lit(self.first), F.lit(self.last))
 
     def of(self, transactions: DataFrame) -> DataFrame:
-        """The transactions signed in the period. The filter reaches a Parquet scan."""
-        return transactions.where(self.contains())
+        """The transactions that are `signed_in` the period."""
+        return signed_in(transactions, self)
+
+
+def signed_in(transactions: DataFrame, *periods: Period) -> DataFrame:
+    """The transactions of any of the periods.
+
+    The filter reaches a Parquet scan, and of an archive by fiscal year only their folders are read.
+    """
+    if any(field.metadata == NAMES_FOLDERS for field in transactions.schema):
+        years = sorted({year for period in periods for year in period.fiscal_years})
+        folder = F.col("fiscal_year")
+        transactions = transactions.where(folder.isin(years) | folder.isNull())
+    return transactions.where(reduce(or_, (period.contains() for period in periods)))
 
 
 TRAINING = Period.fiscal(2014, 2016)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.functions.dates import parse_day
+from spendscope.functions.money import spend
 from spendscope.functions.signatures import FLAGS
 from spendscope.jobs import archive, ingest
 from spendscope.operators import audits, prepare
+from spendscope.operators.joins import assemble
 from spendscope.periods import ARCHIVE_YEARS, LEGACY_YEARS, TEST, TRAINING, Period
 from spendscope.plans.inputs import (
     ARCHIVE,
@@ -17,8 +19,10 @@ from spendscope.plans.inputs import (
     legacy_extract,
     raw_archive,
 )
-from spendscope.sources.store import TableStore
-from spendscope.sources.tables import open_cached, table_path
+from spendscope.sources.buckets import read_bucketed, write_columns
+from spendscope.sources.extracts import ROW_NUMBER
+from spendscope.sources.store import TableStore, output_folder
+from spendscope.sources.tables import open_cached, table_path, write_by_fiscal_year
 
 WATCHED_PERIOD = Period.fiscal(2016)
 WATCHED_PRODUCT_CODES = ("6505", "7510", "R425", "0610")
@@ -41,6 +45,27 @@ def ingest_archive(
     return ingest.ingest_archive(table_path(data_dir, ARCHIVE), store, period, recode)
 
 
+def partition_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Copy the archive into a folder per fiscal year, and total each folder's rows and spend.
+
+    Queries that are given the new ``output_dir`` as their ``data_dir`` read only their own years.
+    """
+    path = table_path(output_folder(spark, output_dir), ARCHIVE)
+    stored = write_by_fiscal_year(raw_archive(spark, data_dir), path)
+    return stored.groupBy("fiscal_year").agg(F.count("*").alias("n_rows"), spend().alias("spend"))
+
+
+def split_legacy_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each legacy column as a bucketed table, and join them again without a shuffle."""
+    folder = output_folder(spark, output_dir)
+    paths = write_columns(legacy_extract(spark, data_dir), folder, ROW_NUMBER)
+    return assemble([read_bucketed(spark, path, ROW_NUMBER) for path in paths], ROW_NUMBER)
+
+
 def archive_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the change feed into a stored copy of the archive, with each row's outcome."""
     store = TableStore(spark, output_dir)

@@ -11,6 +11,13 @@ SELECT *, {ADDKEY} AS addkey, {FISCAL_YEAR} AS fiscal_year
 FROM contract_actions WHERE date_signed BETWEEN '2012-10-01' AND '2017-09-30'
 """
 
+PARTITION_ARCHIVE = f"""
+SELECT {FISCAL_YEAR} AS fiscal_year, count(*) AS n_rows, {spend()} AS spend
+FROM contract_actions GROUP BY ALL
+"""
+
+SPLIT_LEGACY_COLUMNS = "SELECT * FROM legacy_actions"
+
 ARCHIVE_UPSERT = """
 SELECT *, 'kept' AS outcome
 FROM contract_actions WHERE txn_id NOT IN (SELECT txn_id FROM action_feed)

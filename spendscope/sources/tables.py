@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from spendscope.functions.dates import parse_day
+from spendscope.functions.dates import fiscal_year, parse_day
+from spendscope.periods import NAMES_FOLDERS
 from spendscope.schemas import TRANSACTION_COLUMNS, require_columns
+from spendscope.sources.files import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,9 +24,29 @@ def read_parquet(spark: SparkSession, path: str, needed: Iterable[str] = ()) ->
     return table
 
 
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Raw transactions from Parquet. Signing dates stored as text or timestamps become dates."""
-    return with_signing_date(read_parquet(spark, path, TRANSACTION_COLUMNS))
+def read_transactions(
+    spark: SparkSession, path: str, needed: Iterable[str] = TRANSACTION_COLUMNS
+) -> DataFrame:
+    """Raw transactions from Parquet. Signing dates stored as text or timestamps become dates.
+
+    Folders such as ``fiscal_year=2016`` are taken to hold what was signed in that year, as those of
+    `write_by_fiscal_year` do, and a period then reads only its own.
+    """
+    table = with_signing_date(read_parquet(spark, path, needed))
+    if "fiscal_year" in table.columns and Folder(spark, path).last_match("fiscal_year=*"):
+        return table.withMetadata("fiscal_year", NAMES_FOLDERS)
+    return table
+
+
+def write_by_fiscal_year(transactions: DataFrame, path: str) -> DataFrame:
+    """Write and return a new archive with a folder per fiscal year, in order of award identifier.
+
+    Periods then skip folders, and anchored patterns of identifiers skip files and row groups.
+    """
+    order = ["fiscal_year", "reference_piid", "txn_id"]
+    ranges = transactions.withColumn("fiscal_year", fiscal_year()).repartitionByRange(*order)
+    ranges.sortWithinPartitions(*order).write.partitionBy("fiscal_year").parquet(path)
+    return ranges.sparkSession.read.schema(ranges.schema).parquet(path)
 
 
 def with_signing_date(table: DataFrame) -> DataFrame:
