@@ -8,12 +8,28 @@ from spendscope.functions.signatures import SIGNATURE
 from spendscope.jobs.ingest import write_export
 from spendscope.operators.changes import restate_portfolio
 from spendscope.operators.matrix import MATRIX_COLUMNS
-from spendscope.operators.portfolio import Portfolio, managed_by, portfolio_signatures
+from spendscope.operators.portfolio import (
+    Portfolio,
+    best_in_class,
+    managed_by,
+    portfolio_signatures,
+    yearly_portfolios,
+)
 from spendscope.operators.prepare import with_key
 from spendscope.periods import TEST, TRAINING, Period
 from spendscope.sources.delimited import EXPORT, FileNamer, read_lines
 from spendscope.sources.files import base_name, fingerprint
 from spendscope.sources.store import Release, TableStore
+from spendscope.sources.tables import read_transactions
+
+REPORTED_COLUMNS = (
+    "date_signed",
+    "dollars_obligated",
+    "contract_name",
+    "managing_agency",
+    "official_bic_contract",
+    *SIGNATURE,
+)
 
 
 def publish_portfolio(portfolio: Portfolio, store: TableStore) -> DataFrame:
@@ -101,6 +117,29 @@ def report_from_exports(
     return release.read("report")
 
 
+def report_from_archive(
+    path: str, store: TableStore, agency: str, training: Period, test: Period
+) -> DataFrame:
+    """Publish ``master_matrix`` and the returned ``report`` from an archive with final flags.
+
+    Both cover two portfolios: ``managed``, the agency's, and ``bic``, the best-in-class contracts.
+    The report has a row for every fiscal year of ``test``. No flag is recoded or filled in, so a
+    missing one leaves its transaction without a key. ``path`` is Parquet, or else the output folder
+    of `spendscope.jobs.ingest.ingest_export`.
+    """
+    ingested = TableStore(store.spark, path).latest()
+    if "transactions" in ingested:
+        transactions = ingested.read("transactions")
+    else:
+        transactions = read_transactions(store.spark, path, REPORTED_COLUMNS)
+    selectors = {"managed": managed_by(agency), "bic": best_in_class()}
+    matrix, report = yearly_portfolios(transactions, selectors, training, test)
+    with store.publish() as release:
+        release.write("master_matrix", matrix)
+        release.write("report", report)
+    return release.read("report")
+
+
 def _write_portfolio(release: Release, portfolio: Portfolio, report: DataFrame) -> None:
     release.write("master_matrix", portfolio.matrix())
     release.write("report", report)

@@ -7,7 +7,7 @@ cleaned (see `spendscope.operators.prepare.clean`).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -146,28 +146,27 @@ def report_by_fiscal_year(
     transactions: DataFrame, selector: Column, period: Period = ARCHIVE_YEARS
 ) -> DataFrame:
     """The portfolio report for each fiscal year of ``period``, trained on all of those years."""
-    ledger = materialize(
-        build_ledger(
-            transactions.withColumn("fiscal_year", fiscal_year()),
-            training=period,
-            test=period,
-            by=("addkey", "fiscal_year"),
-            selected=F.bool_or(selector),
-        )
-    )
-    contracts = _contracts_where(ledger, F.col("selected"))
-    own = ledger.join(contracts, "contract_name", "left_semi")
-    signatures = ledger.groupBy("addkey", "fiscal_year").agg(spend("test_spend").alias("market"))
-    markets = own.select("contract_name", "addkey").distinct().join(signatures, "addkey")
-    every_year = contracts.withColumn("fiscal_year", F.explode(F.lit(list(period.fiscal_years))))
-    return (
-        every_year.unionByName(own, allowMissingColumns=True)
-        .unionByName(markets, allowMissingColumns=True)
-        .groupBy("contract_name", "fiscal_year")
-        .agg(
-            spend("test_spend").alias("actual_obligations"),
-            spend("market").alias("addressable_market"),
-        )
+    ledger = _yearly_ledger(transactions, period, period, ["addkey"], {"selected": selector})
+    return _yearly_report(ledger, _contracts_where(ledger, F.col("selected")), period)
+
+
+def yearly_portfolios(
+    transactions: DataFrame, selectors: Mapping[str, Column], training: Period, test: Period
+) -> tuple[DataFrame, DataFrame]:
+    """From one pass, each named ``portfolio``'s master matrix and its report per year of ``test``.
+
+    Flags count as they are, whether or not the transactions were cleaned.
+    """
+    marks = {f"in_{n}": selector for n, selector in enumerate(selectors.values())}
+    ledger = with_key(_yearly_ledger(transactions, training, test, SIGNATURE, marks))
+    names = F.array(*(F.when(F.col(mark), name) for mark, name in zip(marks, selectors)))
+    listed = ledger.select(F.explode(names).alias("portfolio"), "contract_name")
+    members = materialize(listed.dropna().distinct())
+    matrix = signature_matrix(ledger.where(is_trained()))
+    report = _yearly_report(ledger, members.select("contract_name").distinct(), test)
+    return tuple(
+        table.join(members, "contract_name").select("portfolio", *table.columns)
+        for table in (matrix, report)
     )
 
 
@@ -209,6 +208,36 @@ def suggest_contracts(purchases: DataFrame, signatures: DataFrame) -> DataFrame:
     return suggested.fillna(0, subset="n_eligible")
 
 
+def _yearly_ledger(
+    transactions: DataFrame,
+    training: Period,
+    test: Period,
+    by: Sequence[str],
+    selectors: Mapping[str, Column],
+) -> DataFrame:
+    selected = {name: F.bool_or(training.contains() & rule) for name, rule in selectors.items()}
+    dated = transactions.withColumn("test_year", F.when(test.contains(), fiscal_year()))
+    ledger = build_ledger(dated, training, test, by=(*by, "test_year"), **selected)
+    return materialize(ledger.withColumnRenamed("test_year", "fiscal_year"))
+
+
+def _yearly_report(ledger: DataFrame, contracts: DataFrame, test: Period) -> DataFrame:
+    own = ledger.join(contracts, "contract_name", "left_semi")
+    signatures = ledger.groupBy("addkey", "fiscal_year").agg(spend("test_spend").alias("market"))
+    served = own.where(is_trained()).select("contract_name", "addkey").distinct()
+    every_year = contracts.withColumn("fiscal_year", F.explode(F.lit(list(test.fiscal_years))))
+    return (
+        every_year.unionByName(own, allowMissingColumns=True)
+        .unionByName(served.join(signatures, "addkey"), allowMissingColumns=True)
+        .dropna(subset="fiscal_year")
+        .groupBy("contract_name", "fiscal_year")
+        .agg(
+            spend("test_spend").alias("actual_obligations"),
+            spend("market").alias("addressable_market"),
+        )
+    )
+
+
 def _contracts_where(rows: DataFrame, condition: Column) -> DataFrame:
     named = F.col("contract_name").isNotNull()
     return rows.where(condition & named).select("contract_name").distinct()

@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendscope.jobs.comparison import compare_classifiers
 from spendscope.jobs.study import cross_validate, run_study, write_feature_tests
-from spendscope.learning import evaluation, knn, svm
-from spendscope.learning.cohort import BASIC_FEATURES, DRUG_PURCHASES, LABEL, LINEAR_FEATURES
+from spendscope.learning import evaluation, knn, selection, svm
+from spendscope.learning.cohort import (
+    BASIC_FEATURES,
+    DRUG_PURCHASES,
+    LABEL,
+    LINEAR_FEATURES,
+    STUDY_FEATURES,
+)
 from spendscope.learning.estimates import estimate_spend
 from spendscope.learning.folds import Patterns, assign_folds
 from spendscope.learning.forest import DEFAULT_FOREST, Forest
@@ -96,6 +103,41 @@ def select_features(
     return release.read("features").select("feature", "decision", "median_importance")
 
 
+def feature_importance_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 0,
+    n_trees: int = DEFAULT_FOREST.n_trees,
+    rows_per_tree: int = DEFAULT_FOREST.rows_per_tree,
+    depth: int = DEFAULT_FOREST.depth,
+    n_bins: int = DEFAULT_FOREST.n_bins,
+) -> DataFrame:
+    """Rank the features among their shadows, with every run's importances behind each decision.
+
+    The same settings give the decisions of `select_features`.
+    """
+    study, forest = study_set(spark, data_dir), Forest(n_trees, rows_per_tree, depth, n_bins)
+    tested = selection.select_features(study, STUDY_FEATURES, seed, forest=forest)
+    with TableStore(spark, output_dir).publish() as release:
+        release.write("attribute_history", tested.attribute_history().coalesce(1))
+        release.write("attributes", tested.attribute_ranking())
+    return release.read("attributes")
+
+
+def classifier_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learning: Period = LEARNING_YEAR,
+    scoring: Period = TEST,
+    seed: int = 0,
+) -> DataFrame:
+    """Fit and save a linear, a radial and a neighbour classifier; compare them on a later year."""
+    store = TableStore(spark, output_dir)
+    return compare_classifiers(table_path(data_dir, ARCHIVE), store, learning, scoring, seed)
+
+
 def classifier_study(
     spark: SparkSession,
     data_dir: str,

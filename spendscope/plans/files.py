@@ -5,16 +5,18 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.jobs import ingest
+from spendscope.jobs.legacy import prepare_extracts
 from spendscope.jobs.portfolio import report_from_exports
 from spendscope.learning import selection
 from spendscope.operators.joins import assemble
-from spendscope.periods import TEST, TRAINING, Period
+from spendscope.periods import LEGACY_YEARS, TEST, TRAINING, Period
 from spendscope.plans.portfolios import DEFAULT_AGENCY
+from spendscope.plans.preparation import WATCHED_PRODUCT_CODES
+from spendscope.sources.buckets import read_bucketed
 from spendscope.sources.delimited import LEGACY_CSV, LEGACY_TSV, FileNamer, read_lines
 from spendscope.sources.extracts import read_extract
 from spendscope.sources.files import base_name
 from spendscope.sources.store import TableStore, output_folder
-from spendscope.sources.tables import read_parquet
 from spendscope.streaming.batches import FILES_PER_BATCH
 from spendscope.streaming.exports import ExportTable
 
@@ -95,11 +97,28 @@ def load_legacy_extract(
     return ingest.load_table(records, TableStore(spark, output_dir), name)
 
 
+def legacy_extract_to_yearly_tables(
+    spark: SparkSession,
+    path: str,
+    output_dir: str | None = None,
+    period: Period = LEGACY_YEARS,
+    codes: Iterable[str] = WATCHED_PRODUCT_CODES,
+    windows_line_ends: bool = False,
+    name_of: FileNamer = base_name,
+) -> DataFrame:
+    """Publish legacy extracts by fiscal year, with a product subset, and count every record."""
+    store, line_end = TableStore(spark, output_dir), "\r\n" if windows_line_ends else "\n"
+    return prepare_extracts(path, store, period, codes, line_end, name_of)
+
+
 def assemble_columns(
     spark: SparkSession, paths: Iterable[str], key: str = "row_index"
 ) -> DataFrame:
-    """Join narrow Parquet tables with a unique key into one that has the rows of the first."""
-    return assemble([read_parquet(spark, path, [key]) for path in paths], key)
+    """Join narrow Parquet tables with a unique key into one that has the rows of the first.
+
+    Tables that are stored in equally many buckets of the key are joined without a shuffle.
+    """
+    return assemble([read_bucketed(spark, path, key) for path in paths], key)
 
 
 def rank_importance(spark: SparkSession, path: str) -> DataFrame:

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendscope.jobs.curation import MINIMUM_SHARE, curate
 from spendscope.jobs.portfolio import (
     add_contract,
     publish_master_matrix,
     publish_portfolio,
     refresh_portfolio,
+    report_from_archive,
 )
 from spendscope.operators import portfolio
 from spendscope.operators.portfolio import Portfolio, best_in_class, managed_by
 from spendscope.periods import ARCHIVE_YEARS, TEST, TRAINING, Period
-from spendscope.plans.inputs import change_feed, cleaned_archive, raw_archive
+from spendscope.plans.inputs import ARCHIVE, change_feed, cleaned_archive, raw_archive
 from spendscope.sources.store import TableStore
+from spendscope.sources.tables import table_path
 
 DEFAULT_AGENCY = "GSA"
 DEFAULT_CONTRACT = "OS3"
@@ -117,6 +120,38 @@ def portfolio_by_fiscal_year(
     return portfolio.report_by_fiscal_year(transactions, managed_by(agency), period)
 
 
+def archive_to_portfolio_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    agency: str = DEFAULT_AGENCY,
+    training_years: Period = ARCHIVE_YEARS,
+    test_years: Period = ARCHIVE_YEARS,
+    archive: str | None = None,
+) -> DataFrame:
+    """Publish the yearly reports and matrices of the managed and the best-in-class contracts.
+
+    Flags count as stored. ``archive`` may name another table, or the output of ``ingest_export``.
+    """
+    path, store = archive or table_path(data_dir, ARCHIVE), TableStore(spark, output_dir)
+    return report_from_archive(path, store, agency, training_years, test_years)
+
+
+def curated_matrix_to_report(
+    spark: SparkSession,
+    data_dir: str,
+    injections: str,
+    output_dir: str | None = None,
+    agency: str = DEFAULT_AGENCY,
+    training: Period = TRAINING,
+    test: Period = TEST,
+    minimum: float = MINIMUM_SHARE,
+) -> DataFrame:
+    """Publish a portfolio without its rare signatures, and with those in the CSV ``injections``."""
+    path, store = table_path(data_dir, ARCHIVE), TableStore(spark, output_dir)
+    return curate(path, injections, store, agency, training, test, minimum)
+
+
 def managed_contracts(spark: SparkSession, data_dir: str, training: Period = TRAINING) -> DataFrame:
     """The contracts that each agency managed in the training period."""
     return portfolio.contracts_by(training.of(raw_archive(spark, data_dir)), "managing_agency")

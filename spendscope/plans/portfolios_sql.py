@@ -1,6 +1,13 @@
 """DuckDB statements of the queries in `spendscope.plans.portfolios`."""
 
-from spendscope.plans.inputs_sql import FISCAL_YEAR, SIGNATURE, WITH_MARKETS, spend, with_markets
+from spendscope.plans.inputs_sql import (
+    ADDKEY,
+    FISCAL_YEAR,
+    SIGNATURE,
+    WITH_MARKETS,
+    spend,
+    with_markets,
+)
 from spendscope.plans.preparation_sql import ARCHIVE_UPSERT
 
 _SPEND = spend()
@@ -67,6 +74,45 @@ SELECT name AS contract_name, fiscal_year,
 FROM grid
 """
 
+ARCHIVE_TO_PORTFOLIO_REPORT = f"""
+WITH five_years AS (
+    SELECT *, {ADDKEY} AS addkey, {FISCAL_YEAR} AS fy
+    FROM contract_actions WHERE fy BETWEEN 2013 AND 2017
+), markets AS (
+    SELECT contract, fy, dollars_obligated
+    FROM (SELECT DISTINCT contract_name AS contract, addkey FROM five_years)
+    JOIN five_years USING (addkey)
+), members (portfolio, name) AS (
+    SELECT 'managed', contract_name FROM five_years WHERE managing_agency = 'GSA'
+    UNION SELECT 'bic', contract_name FROM five_years WHERE official_bic_contract NOT NULL
+), grid AS (
+    SELECT *, CAST(unnest(range(2013, 2018)) AS INTEGER) AS fiscal_year
+    FROM members WHERE name NOT NULL
+)
+SELECT portfolio, name AS contract_name, fiscal_year,
+    (SELECT {spend()} FROM five_years f WHERE f.contract_name = name AND fy = fiscal_year)
+        AS actual_obligations,
+    (SELECT {spend()} FROM markets WHERE contract = name AND fy = fiscal_year)
+        AS addressable_market
+FROM grid
+"""
+
+CURATED_MATRIX_TO_REPORT = f"""{WITH_MARKETS},
+common AS (
+    SELECT addkey FROM test GROUP BY addkey HAVING 1000 * count(*) >= (SELECT count(*) FROM test)
+), curated AS (
+    SELECT contract, addkey FROM served SEMI JOIN common USING (addkey)
+    UNION SELECT contract_name, coalesce(addkey, {ADDKEY}) FROM signature_injections
+), matching AS (SELECT contract, dollars_obligated FROM curated JOIN test USING (addkey))
+SELECT contract AS contract_name,
+    (SELECT count(addkey) FROM curated WHERE contract = c.contract) AS n_keys,
+    (SELECT count(*) FROM matching WHERE contract = c.contract) AS addressable_rows,
+    (SELECT {spend()} FROM matching WHERE contract = c.contract) AS addressable_market,
+    (SELECT {spend()} FROM test WHERE test.contract_name = c.contract) AS actual_obligations
+FROM contracts c
+WHERE contract IN (SELECT t.contract_name FROM training t WHERE managing_agency = 'GSA')
+"""
+
 MANAGED_CONTRACTS = f"""{WITH_MARKETS}
 SELECT managing_agency, contract_name, count(*) AS n_rows
 FROM training WHERE managing_agency NOT NULL AND contract_name NOT NULL GROUP BY ALL

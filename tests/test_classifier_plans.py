@@ -1,14 +1,17 @@
 """The fitted classifiers on the sample, against the rate of a single feature as the baseline."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from spendscope.jobs import study
+from spendscope.jobs import comparison, study
 from spendscope.learning.cohort import DRUG_PURCHASES, LINEAR_FEATURES
 from spendscope.learning.estimates import estimate_spend
 from spendscope.learning.knn import NeighbourClassifier
 from spendscope.learning.selection import HitCounter
+from spendscope.periods import TRAINING, Period
 from spendscope.plans import classifiers, streams, vaccines
 from spendscope.plans.vaccines_sql import FOLD, WITH_COHORT
 from tests.support import database, frame, rows_of, stopped_before_publishing, transaction
@@ -42,6 +45,15 @@ def area_under_curve(scores, rows):
     return (np.sign(ones[:, None] - zeros).mean() + 1) / 2
 
 
+def retrace(importances, best_shadows):
+    """The run in which a feature is decided, and how, by the tails of a fair coin."""
+    for n, hits in enumerate(np.cumsum([a > b for a, b in zip(importances, best_shadows)]), 1):
+        for decision, tail in [("confirmed", range(hits, n + 1)), ("rejected", range(hits + 1))]:
+            if sum(math.comb(n, k) for k in tail) / 2**n < 0.002:
+                return n, decision
+    return 100, "tentative"
+
+
 def one_row_each(result, rows):
     table = result.toPandas().set_index(rows.index.name).sort_index()
     assert list(table.index) == list(rows.index)
@@ -162,6 +174,49 @@ def test_feature_decisions_come_with_the_history_behind_them(spark, sample_dir,
         counter.record(history[history.run == run].set_index("feature").importance, best)
     assert counter.decisions == dict(rows_of(result, "feature", "decision"))
 
+    ranking = classifiers.feature_importance_history(spark, sample_dir, store.folder.root)
+    assert dict(rows_of(ranking.dropna(), "attribute", "decision")) == counter.decisions
+    lists = dict(rows_of(ranking, "attribute", "importances"))
+    decided_in = []
+    for feature, decision in counter.decisions.items():
+        n_runs, retraced = retrace(lists[feature], lists["shadowMax"])
+        assert retraced == decision
+        assert len(lists[feature]) == (n_runs if decision == "rejected" else counter.runs)
+        decided_in.append(n_runs)
+    assert max(decided_in) == len(lists["shadowMin"]) == len(lists["shadowMean"]) == counter.runs
+    by_median = sorted(lists, key=lambda name: (np.median(lists[name]), name))
+    assert rows_of(ranking, "position", "attribute") == list(enumerate(by_median, 1))
+    assert store.read("attribute_history").count() == sum(map(len, lists.values()))
+
+
+def test_three_classifiers_are_compared_and_a_restart_reloads_them(
+    spark, sample_dir, basic_rows, store, monkeypatch
+):
+    def compare():
+        return classifiers.classifier_comparison(spark, sample_dir, store.folder.root, TRAINING)
+
+    with stopped_before_publishing():
+        compare()
+    monkeypatch.setattr(comparison, "_write_models", lambda *_: pytest.fail("fitted again"))
+    report = compare().toPandas().set_index("model")
+
+    training = basic_rows[basic_rows.fiscal_year.between(2014, 2016)]
+    test = basic_rows[basic_rows.fiscal_year == 2017]
+    predictions = one_row_each(store.read("predictions"), test)
+    for model, row in report.iterrows():
+        cells = np.bincount(2 * predictions[model] + test.vaccine, minlength=4)
+        assert [row.tn, row.fn, row.fp, row.tp] == list(cells) and row.n_rows == len(test)
+        mark = baseline(training, test, "naics_description" if model == "radial" else "vendor_name")
+        assert row.accuracy >= accuracy(mark, test) - 0.03
+        assert row.best == (row.accuracy == report.accuracy.max())
+    assert sorted(report.index) == sorted(comparison.MODELS)
+
+
+def test_a_comparison_without_rows_has_no_accuracy(spark, sample_dir):
+    never = Period.fiscal(1900)
+    report = classifiers.classifier_comparison(spark, sample_dir, learning=never, scoring=never)
+    assert rows_of(report, "n_rows", "accuracy", "best") == [(0, None, True)] * 3
+
 
 def test_a_stopped_study_is_finished_without_fitting_again(
     spark, sample_dir, study_rows, store, monkeypatch

@@ -13,7 +13,7 @@ from tests.support import assert_matches_sql, assert_plan_scales, database, phys
 
 
 def statement_of(query):
-    if query.__module__ == files.__name__ or query is signatures.inject_signatures:
+    if query.__module__ == files.__name__ or "injections" in inspect.signature(query).parameters:
         return None
     return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
