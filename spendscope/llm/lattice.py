@@ -11,8 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
@@ -37,6 +36,7 @@ class Vocabulary:
 
     pieces: list[bytes]
     scores: np.ndarray
+    _trie: list[np.ndarray] = field(default_factory=list, repr=False)
 
     @classmethod
     def of(cls, scores: Mapping[str, float]) -> Vocabulary:
@@ -69,17 +69,18 @@ class Vocabulary:
         mixture = (1 - share) * np.exp(self.scores) + share * uses / uses.sum()
         return Vocabulary(self.pieces, np.log(mixture))
 
-    @cached_property
-    def trie(self) -> tuple[np.ndarray, np.ndarray]:
+    def trie(self) -> list[np.ndarray]:
         """Each node's child by byte, where 0 is none and also the root; and its piece, or -1."""
-        prefixes = sorted({piece[:n] for piece in self.pieces for n in range(len(piece) + 1)})
-        nodes = {prefix: node for node, prefix in enumerate(prefixes)}
-        children = np.zeros((len(nodes), 256), np.min_scalar_type(len(nodes)))
-        for prefix in prefixes[1:]:
-            children[nodes[prefix[:-1]], prefix[-1]] = nodes[prefix]
-        pieces = np.full(len(nodes), -1, np.int32)
-        pieces[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
-        return children, pieces
+        if not self._trie:
+            prefixes = sorted({piece[:n] for piece in self.pieces for n in range(len(piece) + 1)})
+            nodes = {prefix: node for node, prefix in enumerate(prefixes)}
+            children = np.zeros((len(nodes), 256), np.min_scalar_type(len(nodes)))
+            for prefix in prefixes[1:]:
+                children[nodes[prefix[:-1]], prefix[-1]] = nodes[prefix]
+            pieces = np.full(len(nodes), -1, np.int32)
+            pieces[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
+            self._trie.extend([children, pieces])
+        return self._trie
 
 
 class Lattice:
@@ -96,7 +97,7 @@ class Lattice:
         self._firsts, self._lasts = bounds[:-1], bounds[1:] - 1
         self._word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
 
-        arcs = _arcs(np.frombuffer(text, np.uint8, bounds[-1]), *vocabulary.trie)
+        arcs = _arcs(np.frombuffer(text, np.uint8, bounds[-1]), *vocabulary.trie())
         reach = arcs[1] - self._firsts[self._word[arcs[1]]]
         order = np.argsort(reach.astype(np.min_scalar_type(reach.max(initial=0))), kind="stable")
         self._starts, self._ends, self._pieces = (column[order] for column in arcs)

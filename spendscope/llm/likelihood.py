@@ -16,7 +16,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -125,7 +125,7 @@ class LanguageModel:
     def _scored_in_place(self, docs: DataFrame, common: DataFrame, smoothing: float) -> DataFrame:
         """Store each ``row`` with its lattice score, and its base score but for rare words."""
         context = docs.sparkSession.sparkContext
-        vocabulary = context.broadcast(self.vocabulary)
+        vocabulary = _SharedVocabulary(context, self.vocabulary)
         summed = common.select("word", _gain(smoothing)).mapInArrow(
             partial(_with_lattice_sums, vocabulary), "word binary, gain double, score double"
         )
@@ -135,13 +135,26 @@ class LanguageModel:
         return write_aside(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
 
+class _SharedVocabulary:
+    """Broadcast as plain values, so that executors need no copy of the library to read them."""
+
+    def __init__(self, context: SparkContext, vocabulary: Vocabulary) -> None:
+        self._shared = context.broadcast({"fields": (vocabulary.pieces, vocabulary.scores)})
+
+    @property
+    def value(self) -> Vocabulary:
+        """One for each worker, which thus builds its trie once."""
+        state = self._shared.value
+        return state.setdefault("vocabulary", Vocabulary(*state["fields"]))
+
+
 def _gain(smoothing: float) -> Column:
     """By how much a word's count raises its log10 probability above that of an unknown word."""
     return F.log10(1 + F.col("n") / smoothing).alias("gain")
 
 
 def _expected_uses(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    shared = counts.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = _SharedVocabulary(counts.sparkSession.sparkContext, vocabulary)
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(shared.value.pieces))
@@ -168,14 +181,14 @@ def _lattice_sums(words: pa.BinaryArray, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def _with_lattice_sums(
-    vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]
+    vocabulary: _SharedVocabulary, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch.append_column("score", pa.array(_lattice_sums(batch["word"], vocabulary.value)))
 
 
 def _score_blocks(
-    vocabulary: Broadcast, common: Broadcast, batches: Iterator[pa.RecordBatch]
+    vocabulary: _SharedVocabulary, common: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches):
         words = Words.of(block["text"], WHITE_SPACE)
