@@ -28,10 +28,10 @@ def prepare_extracts(
 ) -> DataFrame:
     """Publish ``records``, ``rejected``, ``selected`` and the returned ``inventory`` together.
 
-    ``records`` has a part per fiscal year of ``period``, as in ``store.read("records", ["FY2016"])``,
-    and the parts `UNDATED` and `OUTSIDE`. ``selected`` has the period's records with one of the
-    product ``codes``. The inventory counts every record once, by its slice and code. A restart with
-    the same files and period does not parse them again if the stopped run had finished with them.
+    ``records`` has a part per fiscal year of ``period``, such as ``FY2016``, and the parts
+    `UNDATED` and `OUTSIDE`. ``selected`` has the period's records with one of the product
+    ``codes``. The inventory counts every record once, by its slice and code. A restart with the
+    same files and period does not parse them again if the stopped run had finished with them.
     """
     codes, years = list(codes), [f"FY{year}" for year in period.fiscal_years]
 

@@ -47,7 +47,7 @@ class Design:
     n_tasks: int
 
     @classmethod
-    def of(cls, training: DataFrame, penalties: Mapping[str, float], sizes: Sequence[int]) -> Design:
+    def of(cls, training: DataFrame, penalties: Mapping[str, float], sizes: list[int]) -> Design:
         """From stored, distinct rows of ``fold``, the features, ``n_rows`` and ``positives``.
 
         Half of each squared weight, times its feature's entry in ``penalties``, adds to the loss.

@@ -104,7 +104,7 @@ class Patterns:
 def deal_into_parts(training: DataFrame, features: Sequence[str], n_parts: int) -> DataFrame:
     """Each fold's counted rows, dealt at random: a row per combination of features and ``part``.
 
-    ``n_rows`` and ``positives`` count the part, and ``other_rows`` and ``other_positives`` the rest.
+    ``n_rows`` and ``positives`` count the part, ``other_rows`` and ``other_positives`` the rest.
     The first few rows of each label draw their part by a hash, and any more are shared out evenly.
     """
 

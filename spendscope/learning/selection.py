@@ -29,7 +29,7 @@ from spendscope.learning.forest import (
     permutation_importances,
 )
 from spendscope.learning.knn import level_rates
-from spendscope.workspace import materialize, small_table
+from spendscope.workspace import materialize, shuffle_partitions, small_table
 
 CONFIRMED = "confirmed"
 REJECTED = "rejected"
@@ -201,4 +201,7 @@ def _encoded_rows(
     stored = materialize(levels.select("fold", "feature", "level", excess.alias("excess")))
     numbers = [f"{feature}_excess" for feature in features]
     encoded = LevelTable.of_stored(stored, features).attach(rows, "excess").fillna(0.0, numbers)
-    return deal_rows(encoded, everything.n_rows, LABEL, numbers, forest, seed)
+    # A row may serve every tree, so even a small table is work for many tasks.
+    tasks = shuffle_partitions(examples.sparkSession)
+    spread = materialize(encoded.select("txn_id", LABEL, *numbers).repartition(tasks, "txn_id"))
+    return deal_rows(spread, everything.n_rows, LABEL, numbers, forest, seed)

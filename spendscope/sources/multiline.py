@@ -52,9 +52,10 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
     """Add whether each line ``ends_inside`` a field, and the ``next_exit`` that could end that."""
     text = F.col("text")
     opens, restarts, stays = F.col("opens"), F.col("restarts"), F.col("stays")
-    lines = lines.withColumns({"opens": text.rlike(_ENDS_INSIDE), "restarts": text.rlike(_RESTARTS)})
+    tests = {"opens": text.rlike(_ENDS_INSIDE), "restarts": text.rlike(_RESTARTS)}
     from_inside = F.when(restarts, opens).otherwise(F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE))
-    steps = lines.withColumn("stays", from_inside).withColumns(
+    tested = lines.withColumns(tests).withColumn("stays", from_inside)
+    steps = tested.withColumns(
         {
             "fixed": F.when(opens == stays, opens),
             "flips": opens & ~stays,
@@ -99,7 +100,7 @@ def _first_later_exit(group: WindowSpec, order: str) -> Column:
 
 
 def _joined(lines: DataFrame, line_end: str) -> DataFrame:
-    """Gather lines at the one that closes their record. Without such a line, each ``is_cut`` off."""
+    """Gather lines at the one that closes their record. Without one, each ``is_cut`` off."""
     inside, is_closed = F.col("ends_inside"), F.col("next_exit.restarts").eqNullSafe(False)
     last = F.when(inside & is_closed, F.col("next_exit.place")).otherwise(_place())
     in_order = F.sort_array(F.collect_list(F.struct(_place(), "text")))

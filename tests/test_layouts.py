@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from spendscope.functions.patterns import literal_prefixes, matches
 from spendscope.operators.awards import AWARD, of_awards
 from spendscope.operators.joins import Lookup
-from spendscope.plans import files, portfolios, portfolios_sql, preparation, schedules, schedules_sql
+from spendscope.plans import (
+    files,
+    portfolios,
+    portfolios_sql,
+    preparation,
+    schedules,
+    schedules_sql,
+)
 from spendscope.sources.buckets import write_columns
 from tests.support import assert_matches_sql, columns, physical_plan, rows_of, settings
 
@@ -47,7 +54,8 @@ def test_prefixes_change_the_result_of_no_pattern(spark):
 
     def alternative():
         repeats = chance.choices(["", "?", "*", "+", "{0,1}"], [6, 1, 1, 1, 1], k=3)
-        return chance.choice(["^", "^", r"\A", ""]) + "".join(chance.choice(atoms) + r for r in repeats)
+        anchor = chance.choice(["^", "^", r"\A", ""])
+        return anchor + "".join(chance.choice(atoms) + repeat for repeat in repeats)
 
     drawn = ["|".join(alternative() for _ in range(1 + n % 2)) for n in range(150)]
     values = ["".join(chance.choices("GGSSFg.|\n", k=n % 6)) for n in range(3000)]
