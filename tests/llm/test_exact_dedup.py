@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,14 @@ from spendscope.llm.exact_dedup import (
     find_exact_duplicates,
     mark_possible_repeats,
 )
-from tests.llm.corpora import assert_columns_survive, documents, prose, with_clashing_columns
+from tests.llm.corpora import (
+    assert_columns_survive,
+    documents,
+    lower_ascii,
+    prose,
+    sha256,
+    with_clashing_columns,
+)
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -17,6 +25,16 @@ def test_the_report_matches_its_statement(spark, sample_dir):
     assert_matches_sql(report, queries_sql.EXACT_DUPLICATES, sample_dir)
 
 
+def test_groups_are_those_of_comparing_all_texts(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("aAbéÉ ", k=draw.randrange(6))) or None for _ in range(1500)]
+    plain, expected = list(map(lower_ascii, texts)), []
+    for doc_id, text in enumerate(plain):
+        equal = [n for n, other in enumerate(plain) if other == text]
+        expected.append((doc_id, equal[-1], len(equal), doc_id == equal[-1], sha256(text)))
+    assert rows_of(find_exact_duplicates(documents(spark, texts))) == expected
+
+
 def test_only_ascii_case_is_ignored_and_null_is_empty(spark, either_join):
     long = prose(1, 200_000)
     texts = ["Café", "cAFé", "CAFÉ", None, "", " ", long + "a", long + "b", long.upper() + "A"]

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import pyarrow.parquet as pq
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,32 @@ def test_accuracies_are_recovered_without_labels(spark):
         assert belief == pytest.approx(model.belief(pattern))
 
 
+def test_the_fit_on_counted_patterns_is_that_of_plain_steps_over_the_rows(spark):
+    chance = np.random.default_rng(0)
+    votes = chance.choice([1, 1, -1], (600, 1)) * chance.choice([1, 1, 1, 1, 0, -1], (600, 4))
+
+    def accuracies(weights, truth):
+        return (weights @ (votes == truth) / 600 + 0.0014) / (weights @ (votes != 0) / 600 + 0.002)
+
+    def likelihoods(accuracy, truth):
+        return np.select([votes == truth, votes == -truth], [accuracy, 1 - accuracy], 1).prod(1)
+
+    beliefs = 1.0 * (votes >= 0).all(axis=1)
+    for _ in range(3000):
+        share = (beliefs.mean() + 0.0014) / 1.002
+        good = share * likelihoods(accuracies(beliefs, 1), 1)
+        beliefs = good / (good + (1 - share) * likelihoods(accuracies(1 - beliefs, -1), -1))
+    model = LabelModel.fit(columns(spark, **dict(zip("abcd", votes.T))), list(map(F.col, "abcd")))
+    assert list(map(model.belief, votes)) == pytest.approx(beliefs, abs=1e-6)
+
+
+def test_a_quality_of_exactly_the_minimum_is_kept(spark):
+    docs = documents(spark, [prose(1, 80)])
+    reached = score_quality(docs)[0].first().quality
+    limits = reached, np.nextafter(reached, 2).item()
+    assert [score_quality(docs, min_quality=q)[0].first().kept for q in limits] == [True, False]
+
+
 def test_one_objection_does_not_reject_a_text(spark):
     good = [prose(n, 80) for n in range(60)]
     shouted = [text.upper() for text in good[:6]]

@@ -44,6 +44,16 @@ def test_the_sample_comes_back_from_one_small_frame_per_record(spark, sample_dir
     assert sum(len(frame) for frame, _ in frames) < 0.8 * without_dictionary
 
 
+def test_every_page_is_restored_from_its_own_record_or_the_one_it_revisits(spark, tmp_path):
+    texts = [prose(n % 17, 20 * (n % 17)) for n in range(80)]
+    write_archives(pages_of(spark, *((n, "u", t) for n, t in enumerate(texts))), str(tmp_path))
+    records = {record.page_id: record for record in read_archives(spark, str(tmp_path)).collect()}
+    for n, text in enumerate(texts):
+        last = max(other for other in records if texts[other] == text)
+        assert records[n].refers_to == (last if len(text) >= 1000 and n != last else None)
+        assert records[records[n].refers_to or n].payload == text.encode()
+
+
 def test_equal_payloads_revisit_the_largest_id(spark, tmp_path, either_join):
     large, small = "é" * 500, "x" * 999
     rows = [(None, "u", large), (1, "a", large), (9, "b", large), (9, "b", large)]
