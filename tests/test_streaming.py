@@ -1,6 +1,7 @@
 """Streams fed file by file, with stops in between, must end where one batch would."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,8 +14,11 @@ from spendscope.learning.folds import NO_FOLD
 from spendscope.learning.svm import Classifier
 from spendscope.plans import files, streams, streams_sql
 from spendscope.schemas import CHANGE_SCHEMA
-from spendscope.sources.store import Release
+from spendscope.sources import deltas
+from spendscope.sources.store import Release, TableStore
+from spendscope.streaming.corrections import compact_versions
 from spendscope.streaming.exports import ExportTable
+from spendscope.streaming.scoring import compact_scores
 from tests.support import (
     EXPORT_HEADER,
     Stopped,
@@ -44,7 +48,7 @@ def stop_after_publishing(run):
         run()
 
 
-def feed_with_stops(query, spark, source_dir, table, folder):
+def feed_with_stops(query, spark, source_dir, table, folder, compact):
     """Deliver a table as four files, stopping the stream on either side of a publication."""
     rows = pq.read_table(Path(source_dir) / f"{table}.parquet")
     inbox = folder / f"{table}.parquet"
@@ -64,23 +68,26 @@ def feed_with_stops(query, spark, source_dir, table, folder):
     stop_after_publishing(run)
     deliver(2)
     run()
+    compact(TableStore(spark, str(folder / "output")))
     deliver(3)
     return run()
 
 
-@pytest.mark.parametrize("name", ["stream_master_matrix", "stream_monthly_vaccine_spend"])
-def test_running_totals_survive_stops(spark, awkward_dir, tmp_path, name):
-    query = getattr(streams, name)
-    result = feed_with_stops(query, spark, awkward_dir, "contract_actions", tmp_path)
+@pytest.mark.parametrize(
+    "name, table",
+    [("stream_master_matrix", "matrix"), ("stream_monthly_vaccine_spend", "monthly_spend")],
+)
+def test_running_totals_survive_stops(spark, awkward_dir, tmp_path, name, table):
+    query, compact = getattr(streams, name), partial(deltas.compact, table=table)
+    result = feed_with_stops(query, spark, awkward_dir, "contract_actions", tmp_path, compact)
     assert_matches_sql(result, getattr(streams_sql, name.upper()), awkward_dir)
 
 
-def test_corrections_cancel_versions_of_earlier_batches(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("spendscope.sources.store.PARTS_PER_TIER", 2)
+def test_corrections_cancel_versions_of_earlier_batches(spark, awkward_dir, tmp_path):
     archive = "contract_actions.parquet"
     (tmp_path / archive).write_bytes((Path(awkward_dir) / archive).read_bytes())
     query = streams.stream_addressable_spend
-    result = feed_with_stops(query, spark, awkward_dir, "action_feed", tmp_path)
+    result = feed_with_stops(query, spark, awkward_dir, "action_feed", tmp_path, compact_versions)
     assert_matches_sql(result, streams_sql.STREAM_ADDRESSABLE_SPEND, awkward_dir)
     assert any(row.addressable_rows for row in result.collect())
 
@@ -131,6 +138,7 @@ def test_each_change_is_scored_once_by_the_saved_classifier(spark, store, tmp_pa
     outside = transaction(11, vendor_name="V", product_or_service_code="7510", change_id=2)
     deliver("first.parquet", known, known, outside, transaction(12, change_id=3))
     stop_after_publishing(run)
+    compact_scores(store)
     deliver("second.parquet", known, transaction(10, vendor_name="UNSEEN", change_id=4))
     assert rows_of(run()) == [(1, 10, 1.0), (4, 10, 0.5)]
 
