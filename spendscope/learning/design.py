@@ -65,7 +65,7 @@ class Design:
         shares = [F.lit(0.0), *(F.col(f"{name}_term.share") for name in features)]
         together = F.when(F.least(*ids) < 0, F.least(*ids)).otherwise(F.xxhash64(*ids))
         cells = terms.attach(training, "term").select(
-            "fold",
+            F.col("fold").cast("int"),
             F.pmod(F.xxhash64(together), 1 + max(sizes) // CELLS_PER_SHARD).alias("shard"),
             "positives",
             (F.col("n_rows") - F.col("positives")).alias("negatives"),

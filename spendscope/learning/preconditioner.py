@@ -96,11 +96,13 @@ def _reduced_system(shard: pa.Table, core_size: int) -> np.ndarray:
     for first in range(0, len(own), _LEVELS_AT_ONCE):
         some = slice(first, first + _LEVELS_AT_ONCE)
         is_theirs = (some.start <= level) & (level < some.stop)
-        places = (level[is_theirs] - first) * n + slots[:, cell[is_theirs]]
-        across = _sums_at(places, curvature[cell[is_theirs]], len(own[some]) * n).reshape(-1, n)
+        theirs, n_levels = cell[is_theirs], len(own[some])
+        met = np.union1d([0], slots[:, theirs])
+        places = (level[is_theirs] - first) * len(met) + np.searchsorted(met, slots[:, theirs])
+        across = _sums_at(places, curvature[theirs], n_levels * len(met)).reshape(n_levels, -1)
         across[:, 0] = pull[some]
         across /= np.sqrt(own[some, None])
-        system -= across.T @ across
+        system[np.ix_(met, met)] -= across.T @ across
     return system[:-1, :-1]
 
 

@@ -107,17 +107,17 @@ def test_the_fit_is_the_same_however_many_tasks_share_it(long_tail, many_partiti
 
 
 def test_two_features_of_100_000_levels_fit_and_none_of_them_is_collected(spark):
-    # Every five rows have two vendors and two agencies to themselves, so all have one solution.
-    vendor, agency, labels = np.array([[0, 0, 1, 1, 1], [0, 1, 1, 1, 1], [1, 0, 0, 0, 1]])
-    *own, label = (F.lit(v.tolist())[F.expr("int(id % 5)")] for v in (vendor, agency, labels))
-    levels = (F.concat_ws("-", F.expr("id div 5"), level) for level in own)
-    rows = spark.range(250_000).select("id", *levels, label).toDF("id", *FEATURES, "vaccine")
+    # Every four rows have two vendors and two agencies to themselves, so all have one solution.
+    vendor, agency, labels = np.array([[0, 0, 1, 1], [0, 1, 0, 1], [1, 0, 0, 0]])
+    *own, label = (F.lit(v.tolist())[F.expr("int(id % 4)")] for v in (vendor, agency, labels))
+    levels = (F.concat_ws("-", F.expr("id div 4"), level) for level in own)
+    rows = spark.range(200_000).select("id", *levels, label).toDF("id", *FEATURES, "vaccine")
     with watching_collects() as sizes:
         classifier = svm.fit_linear(Patterns.count(rows, FEATURES))
     assert [part.n_rows for part in classifier.model.weights.lookups.values()] == [100_000] * 2
     assert max(sizes) <= len(FEATURES)
     exact = exact_margins(1.0 * (vendor[:, None] == vendor) + (agency[:, None] == agency), labels)
-    assert margins_of(classifier, rows.where("id >= 249995")) == pytest.approx(exact, abs=0.05)
+    assert margins_of(classifier, rows.where("id >= 199996")) == pytest.approx(exact, abs=0.05)
 
 
 def test_least_squares_is_the_direct_solution_with_most_levels_outside_the_core(
