@@ -70,7 +70,8 @@ def pack_pieces(
 
     Columns of those names are replaced. Every row is placed once, repeated ones too, and of equal
     lengths the earlier row goes first. A ``length`` that is null or not from 1 to ``capacity`` is
-    refused with a ``ValueError``. A task packs about ``shard_pieces`` lengths at a time.
+    refused with a ``ValueError``. A task first packs about ``shard_pieces`` lengths at a time, and
+    then up to about `SHARD_PIECES` from underfull sequences.
     """
     pieces = pieces.drop("sequence_id", "offset")
     # The stored number spreads even identical rows, and lets a repeated task pack them alike.
@@ -82,7 +83,7 @@ def pack_pieces(
         raise ValueError(f"{n_pieces - n_fitting} pieces have no length from 1 to {capacity}")
 
     def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard.sort_by("number"), capacity, shard_pieces // SHARDS_MERGED)
+        return _pack_shard(shard.sort_by("number"), capacity, SHARD_PIECES // SHARDS_MERGED)
 
     n_shards, settled = 1 + n_pieces // shard_pieces, []
     shard = F.pmod(F.xxhash64("number"), n_shards).alias("shard")
