@@ -161,6 +161,30 @@ def assemble(tables: Sequence[DataFrame], key: str) -> DataFrame:
     return wide
 
 
+def share_out(
+    divided: DataFrame, copied: DataFrame, on: Sequence[str], spread_by: str, rows_per_share: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``share`` to both sides of a many-to-many join, which is then made on that too.
+
+    A key's rows in ``divided`` are dealt into shares of about ``rows_per_share``, by a hash of the
+    column that tells them apart, and its rows in ``copied`` go to each share. Every two rows still
+    meet exactly once, and only crowded keys are copied. ``divided`` must be cheap to read again.
+    """
+    n_shares = F.ceil(F.count("*") / rows_per_share).alias("_shares")
+    crowded = Lookup.of(divided.groupBy(*on).agg(n_shares).where(F.col("_shares") > 1))
+
+    def with_share(rows: DataFrame, share: Column) -> DataFrame:
+        return crowded.join(rows, on).select(*rows.columns, share.alias("share"))
+
+    if not crowded.n_rows:
+        return divided.withColumn("share", F.lit(0)), copied.withColumn("share", F.lit(0))
+    count = F.ifnull("_shares", F.lit(1))
+    return (
+        with_share(divided, F.pmod(F.xxhash64(spread_by), count)),
+        with_share(copied, F.explode(F.sequence(F.lit(0), count - 1))),
+    )
+
+
 def _salts_per_key(rows: DataFrame, key: Column) -> Column:
     """Share out the salts among the most frequent keys by their rows. Other keys have one."""
     partitions = shuffle_partitions(rows.sparkSession)

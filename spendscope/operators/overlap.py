@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.money import spend
 from spendscope.operators.graphs import connected_components
 from spendscope.operators.ledger import build_ledger, is_served, with_market
-from spendscope.operators.similar_sets import similar_pairs
+from spendscope.operators.similar_sets import linking_pairs
 from spendscope.periods import TEST, TRAINING, Period
 from spendscope.workspace import materialize, small_table
 
@@ -44,7 +44,7 @@ def overlap_clusters(
     signatures = materialize(named.selectExpr("contract_name AS name", "addkey AS item").distinct())
     members = connected_components(
         signatures.select(F.col("name").alias("node")).distinct(),
-        similar_pairs(signatures.dropna(), min_jaccard),
+        linking_pairs(signatures.dropna(), min_jaccard),
     )
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_name"), F.count("*").alias("cluster_size")

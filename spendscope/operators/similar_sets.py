@@ -3,6 +3,9 @@
 The items of every set are ranked from the rarest. Two sets that overlap enough must share an item
 early in both rankings (Xiao, Wang, Lin and Yu, 2008), so only such pairs of fitting sizes are
 verified. An item that nearly all sets have ranks last, and pairs only sets that it alone links.
+
+``members`` is always a stored table of distinct, non-null ``name`` and ``item``. Neither all the
+items of a large set nor all the sets of a common item go to one task.
 """
 
 from fractions import Fraction
@@ -10,21 +13,48 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.operators.joins import Lookup
-from spendscope.workspace import materialize
+from spendscope.operators.joins import Lookup, share_out
+from spendscope.workspace import materialize, shuffle_partitions
 
+# A join takes the sets of one item, or the items of one set, in shares of about this many.
+ROWS_PER_SHARE = 5000
 
-def similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The names ``a`` and ``b`` of sets that share at least ``threshold`` of their union.
 
-    ``members`` is a stored table of distinct, non-null ``name`` and ``item``.
+def linking_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Enough of the `similar_pairs` to connect the same sets.
+
+    Equal sets are paired only with the first of them, which stands for them all in other pairs.
+    """
+    firsts = first_equal_sets(members)
+    copies = firsts.narrowed(lambda table: table.where(F.col("name") != F.col("first")))
+    distinct = materialize(copies.join(members, ["name"], "left_anti"))
+    return similar_pairs(distinct, threshold).union(copies.table)
+
+
+def first_equal_sets(members: DataFrame) -> Lookup:
+    """Each ``name`` with the ``first`` name that has exactly its items.
+
+    Sets are grouped by size and digest. They are equal if together they have no more items than
+    each alone, and if digests ever collide, each of those sets stands for itself.
     """
+    key = ["size", "digest"]
+    digests = Lookup.of(members.groupBy("name").agg(F.count("*"), _digest()).toDF("name", *key))
+    first = F.when(F.count_distinct("item") == F.col("size"), F.min("name")).alias("first")
+    groups = Lookup.of(digests.join(members, ["name"]).groupBy(*key).agg(first))
+    grouped = groups.join(digests.table, key)
+    return Lookup.of(grouped.select("name", F.coalesce("first", "name").alias("first")))
+
+
+def similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The names ``a`` and ``b`` of sets that share at least ``threshold`` of their union."""
     ranked = rank_items(members)
+    candidates = materialize(candidate_pairs(ranked, threshold))
     # The candidates take the smaller set's items, and those are looked up in the larger.
+    smaller, larger = (ranked.selectExpr(f"name AS {side}", "item") for side in "ab")
+    smaller, candidates = share_out(smaller, candidates, ["a"], "item", ROWS_PER_SHARE)
     return (
-        candidate_pairs(ranked, threshold)
-        .join(ranked.selectExpr("name AS a", "item"), "a")
-        .join(ranked.selectExpr("name AS b", "item"), ["b", "item"])
+        Lookup.of_stored(larger)
+        .join(candidates.join(smaller.hint("merge"), ["a", "share"]), ["b", "item"], "left_semi")
         .groupBy("a", "b", "sizes")
         .count()
         .where(_is_enough(F.col("count"), F.col("sizes"), threshold))
@@ -35,24 +65,32 @@ def similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
 def rank_items(members: DataFrame) -> DataFrame:
     """The members whose item another set has too, with the set's ``size``.
 
-    ``remaining`` counts the set's items from this one on, in order from the rarest.
+    ``remaining`` counts the set's items from this one on, in order from the rarest. Equally rare
+    items are cut into slices that are ranked apart, so only the slices' sizes meet in one task.
     """
     frequencies = Lookup.of(members.groupBy("item").count())
-    own = Window.partitionBy("name")
-    commonest_first = own.orderBy(F.desc("count"), F.desc("item"))
-    ranks = {"size": F.count("*").over(own), "remaining": F.row_number().over(commonest_first)}
-    ranked = frequencies.join(members, ["item"]).withColumns(ranks)
-    return materialize(ranked.where(F.col("count") > 1).drop("count"))
+    part = F.pmod(F.xxhash64("item"), shuffle_partitions(members.sparkSession))
+    sliced = frequencies.join(members, ["item"]).withColumn("slice", part)
+
+    key, own = ["name", "count", "slice"], Window.partitionBy("name")
+    through = F.sum("n").over(own.orderBy(F.desc("count"), "slice"))
+    slices = sliced.groupBy(*key).agg(F.count("*").alias("n"))
+    slices = slices.withColumns({"size": F.sum("n").over(own), "commoner": through - F.col("n")})
+    remaining = F.col("commoner") + F.row_number().over(Window.partitionBy(*key).orderBy("item"))
+    shared = sliced.where(F.col("count") > 1).join(slices.hint("merge"), key)
+    return materialize(shared.select("name", "item", "size", remaining.alias("remaining")))
 
 
 def candidate_pairs(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs, the smaller set as ``a``, that share an item with enough remaining from it in both."""
     size, remaining = F.col("size"), F.col("remaining")
-    smaller = ranked.where(_is_enough(remaining, 2 * size, threshold)).alias("x")
-    larger = ranked.where(_is_enough(remaining, size + remaining, threshold)).alias("y")
+    smaller = ranked.where(_is_enough(remaining, 2 * size, threshold))
+    larger = ranked.where(_is_enough(remaining, size + remaining, threshold))
+    larger, smaller = share_out(larger, smaller, ["item"], "name", ROWS_PER_SHARE)
     sizes = F.col("x.size") + F.col("y.size")
     return (
-        smaller.join(larger, "item")
+        smaller.alias("x")
+        .join(larger.alias("y").hint("merge"), ["item", "share"])
         .where("(x.size, x.name) < (y.size, y.name)")
         .where(_is_enough(F.least("x.remaining", "y.remaining"), sizes, threshold))
         .select(F.col("x.name").alias("a"), F.col("y.name").alias("b"), sizes.alias("sizes"))
@@ -60,6 +98,11 @@ def candidate_pairs(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _digest() -> Column:
+    """A hash of a set's items, whatever their order."""
+    return F.bit_xor(F.xxhash64("item"))
+
+
 def _is_enough(shared: Column, sizes: Column, threshold: Fraction) -> Column:
     """Whether two sets whose ``sizes`` add up to that reach the threshold with ``shared`` items."""
     return shared.cast("long") * threshold.denominator >= (sizes - shared) * threshold.numerator

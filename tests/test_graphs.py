@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spendscope.operators import graphs, overlap, similar_sets, sketches
 from spendscope.operators.awards import award_closure
+from spendscope.operators.joins import share_out
 from spendscope.operators.prepare import clean
 from spendscope.plans.schedules import dependent_award_closure
 from tests.support import (
@@ -78,8 +79,10 @@ def set_members(spark, sets):
     return columns(spark, name=names, item=items)
 
 
+@pytest.mark.parametrize("rows_per_share", [3, similar_sets.ROWS_PER_SHARE])
 @pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(2, 3)])
-def test_similar_sets_are_those_of_all_pairs(spark, threshold):
+def test_similar_sets_are_those_of_all_pairs(spark, monkeypatch, threshold, rows_per_share):
+    monkeypatch.setattr(similar_sets, "ROWS_PER_SHARE", rows_per_share)
     chance = random.Random(7)
     sizes = chance.choices([1, 2, 5, 12, 40], k=250)
     sets = [{int(chance.paretovariate(0.6)) for _ in range(size)} for size in sizes]
@@ -99,6 +102,29 @@ def test_an_item_in_every_set_makes_no_candidates(spark, n_sets):
     assert similar_sets.candidate_pairs(ranked, Fraction(1, 5)).count() == n_sets // 2
 
 
+def test_equal_sets_are_linked_once_each_and_not_to_one_another(spark):
+    sets = [{1, 2, 3}] * 3000 + [{1, 2, 4}] * 2000 + [{9}]
+    links = similar_sets.linking_pairs(set_members(spark, sets), Fraction(1, 2))
+    copies = [(n, 0) for n in range(1, 3000)] + [(n, 3000) for n in range(3001, 5000)]
+    assert rows_of(links) == [(0, 3000), *copies]
+
+
+def test_different_sets_with_one_digest_are_not_taken_for_equal(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "_digest", lambda: F.sum("item"))
+    firsts = similar_sets.first_equal_sets(set_members(spark, [{1, 4}, {2, 3}, {7, 8}, {7, 8}]))
+    assert rows_of(firsts.table) == [(0, 0), (1, 1), (2, 2), (3, 2)]
+
+
+def test_a_crowded_key_is_shared_out_and_every_two_rows_meet_once(spark, without_broadcasts):
+    divided = columns(spark, key=["hot"] * 900 + ["cold"] * 5, left=range(905))
+    copied = columns(spark, key=["hot", "hot", "cold", "absent"], right=range(4))
+    shares, copies = share_out(divided, copied, ["key"], "left", rows_per_share=100)
+    assert max(n for *_, n in shares.groupBy("key", "share").count().collect()) < 150
+    assert copies.count() == 2 * 9 + 2
+    met = shares.join(copies, ["key", "share"]).drop("share")
+    assert rows_of(met) == rows_of(divided.join(copied, "key"))
+
+
 def test_components_follow_chains_and_stars(spark):
     edges = [(n, n + 1) for n in range(59)] + [(100, n) for n in range(101, 160)] + [(200, 200)]
     nodes = [*range(60), *range(100, 160), 200, 300]
