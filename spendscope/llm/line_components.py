@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendscope.llm.minhash import Similarity
 from spendscope.llm.tables import SideTable, write_aside
 from spendscope.llm.union_find import find, union_find
+from spendscope.operators.joins import share_out
 from spendscope.workspace import shuffle_partitions
 
 # Ranking a line's difference costs about as much as verifying the line against this many others.
@@ -91,18 +92,20 @@ def _sharing_rare_shingles(lines: DataFrame, similarity: Similarity) -> DataFram
     """Outsiders ``x`` and lines ``y`` that may be alike, by the rarest shingle that they share.
 
     Outsiders meet components before lines, so two lines of one component are never even looked at.
+    The lines that have one shingle are shared out over tasks, however many they are.
     """
     ranked, key = _ranked_differences(lines), ["pivot", "shingle"]
     # With less in common than this, a line would be farther from an outsider than the pivot is.
     farther_by = F.col("distance") - 2 * F.col("remaining")
     rare = ranked.where(similarity.allows(farther_by, F.col("size") - F.col("pivot_size")))
-    components = rare.select(*key, F.col("root").alias("other")).distinct()
+    rare, outsiders = share_out(rare, ranked.where("is_outsider"), key, "line_id", _LINES_PER_SHARE)
+    others = rare.withColumnRenamed("root", "other")
+    components = others.select(*key, "share", "other").distinct()
     candidates = (
-        ranked.where("is_outsider")
-        .join(components.hint("merge"), key)
+        outsiders.join(components.hint("merge"), [*key, "share"])
         .where("root != other")
         .alias("x")
-        .join(rare.withColumnRenamed("root", "other").alias("y").hint("merge"), [*key, "other"])
+        .join(others.alias("y").hint("merge"), [*key, "share", "other"])
         .where(_are_alike_with(F.least("x.remaining", "y.remaining"), similarity))
         .selectExpr("pivot", "x.line_id AS a", "y.line_id AS b")
         .distinct()

@@ -88,10 +88,10 @@ def roots_in_one_bucket(spark, lines):
     return roots
 
 
-@pytest.mark.parametrize("few_outsiders", [0, 1000])
-def test_variants_of_variants_are_linked_as_by_all_pairs(spark, monkeypatch, few_outsiders):
+@pytest.mark.parametrize("few_outsiders, share", [(0, 3), (0, 100), (1000, 100)])
+def test_variants_of_variants_are_linked_as_by_all_pairs(spark, monkeypatch, few_outsiders, share):
     monkeypatch.setattr(line_components, "FEW_OUTSIDERS", few_outsiders)
-    monkeypatch.setattr(line_components, "_LINES_PER_SHARE", 100)
+    monkeypatch.setattr(line_components, "_LINES_PER_SHARE", share)
     draw, variants = random.Random(3), [prose(0, 40).split()]
     for seed in range(1, 300):
         words, place = list(draw.choice(variants)), draw.randrange(30)
