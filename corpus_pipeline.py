@@ -6,12 +6,14 @@ costs part of one stage. All stages but the last return the columns that they we
 table passes through as an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.llm import exact_dedup, packing, secret_scan, simhash
 from spendscope.llm.language import LanguageIdentifier
 from spendscope.llm.queries import BYTE_TOKENIZER
-from spendscope.llm.tables import write_aside
+from spendscope.llm.tables import write_each_step
 from spendscope.llm.tokenizing import tokenizer_file
 from spendscope.sources.tables import read_parquet, table_path
 
@@ -79,16 +81,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``sf_dir``, and return the last result."""
+    """Apply all stages to the ``documents`` table in ``sf_dir``, and return the last result.
+
+    A stage's copy of the documents is removed once the next stage has written its own.
+    """
     docs = read_parquet(spark, table_path(sf_dir, "documents"), ["doc_id", "text", "lang"])
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
     had_setting = spark.conf.get(BATCH_SETTING, None) is not None
     try:
-        for name, stage in STAGES:
-            docs = write_aside(stage(spark, docs, sf_dir), name)
+        return write_each_step(docs, steps)
     finally:
         if not had_setting:
             spark.conf.unset(BATCH_SETTING)
-    return docs
 
 
 def _limit_batches(spark: SparkSession) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,9 +43,7 @@ class SideTable(Lookup):
 
 def write_aside(rows: DataFrame, purpose: str) -> DataFrame:
     """Keep ``rows`` as Parquet in the shared folder, which suits large or wide tables."""
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
 
 
 def write_blocks(rows: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
@@ -53,8 +51,30 @@ def write_blocks(rows: DataFrame, purpose: str, path: str | None = None) -> Data
 
     Parquet would hold a hundred of them before it looked at their size, and readers as many.
     """
-    path = path or new_folder(rows.sparkSession, purpose)
-    rows.write.options(**_SMALL_ROW_GROUPS).parquet(path)
+    return _written(rows, path or new_folder(rows.sparkSession, purpose), **_SMALL_ROW_GROUPS)
+
+
+def write_each_step(
+    rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> DataFrame:
+    """Apply named steps in turn, each to the written result of the one before, and keep the last.
+
+    Every result gets a new folder, which is removed once the next result is complete. So however
+    many steps there are, at most two copies of the table exist beside the input, which stays.
+    """
+    spark, superseded = rows.sparkSession, None
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    for name, step in steps:
+        folder = new_folder(spark, name)
+        rows = _written(step(rows), folder)
+        if superseded is not None:
+            superseded.getFileSystem(settings).delete(superseded, True)
+        superseded = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return rows
+
+
+def _written(rows: DataFrame, path: str, **options: object) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
