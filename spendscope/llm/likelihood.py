@@ -1,5 +1,9 @@
 """How probable each document is, under a subword lattice and under a plain word unigram model.
 
+Besides its pieces, every word that was trained on has an arc of its own in the lattice. That arc
+weighs the word's count less a discount, and the discounts go to the pieces, which can spell any
+word (Ney, Essen and Kneser, 1994). Pieces alone would charge a common word for each of its parts.
+
 The table of word counts grows with the corpus and is never gathered in one place. Only a bounded
 number of the commonest words go to the executors, with their lattice sums worked out in advance.
 They make up most of any text, so texts stay where they are and just their rare words are shuffled.
@@ -8,7 +12,7 @@ They make up most of any text, so texts stay where they are and just their rare
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -32,10 +36,13 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # Together these bound the broadcast at 26 MB. They decide which way a word takes, not its score.
 MAX_COMMON_WORDS = 500_000
 MAX_COMMON_BYTES = 32
+DISCOUNT = 0.75
 
 _LATTICE_BYTES = 2**18
+# Rare words add to a score in whole units of this size, so their order cannot change the sum.
+_LIFT_UNIT = 2.0**-32
 _PARTLY_SCORED = """doc_id long, n_tokens long, n_known long, gain double, score double,
-    rare array<binary>"""
+    rare array<struct<word: binary, spelt: double>>"""
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -57,6 +64,7 @@ class LanguageModel:
     """A weighted ``vocabulary``, and the stored ``counts`` of every ``word`` that was trained on.
 
     A text's tokens are its words between ASCII white space, with A-Z in lower case, and one end.
+    A word's own arc has the probability ``per_count`` times its discounted count.
     """
 
     vocabulary: Vocabulary
@@ -64,14 +72,16 @@ class LanguageModel:
     n_tokens: int
     n_distinct: int
     most_rare_count: int
+    per_count: float
 
     @classmethod
     def fit(cls, docs: DataFrame, vocabulary: Vocabulary, adaptation: float = 0.5) -> LanguageModel:
         """Count the tokens of all ``docs`` and adapt the vocabulary's weights to them.
 
-        The vocabulary's scores weight all segmentations of the training text, which says how often
-        each piece is expected to be used. ``adaptation`` is the share of the probability that is
-        then dealt out by those uses. With 0, or without documents, the scores stay as they are.
+        The vocabulary's scores weight all segmentations of the distinct words, which says how often
+        each piece is expected to be used in a new word. ``adaptation`` is the share of the pieces'
+        probability that is then dealt out by those uses. With 0, or without documents, the scores
+        stay as they are and no word gets an arc of its own.
         """
         if not 0 <= adaptation < 1:
             raise ValueError("adaptation must be at least 0 and below 1")
@@ -85,14 +95,16 @@ class LanguageModel:
         bands = sorted(by_band.agg(F.max("n"), F.count("*"), F.sum("n")).collect(), reverse=True)
         _, largest, n_words, n_tokens = zip(*bands) if bands else ((),) * 4
         beyond = (n for n, so_far in zip(largest, accumulate(n_words)) if so_far > MAX_COMMON_WORDS)
-        return cls(vocabulary, counts, sum(n_tokens), sum(n_words), next(beyond, 0))
+        per_count = 1 / sum(n_tokens) if adaptation and bands else 0.0
+        return cls(vocabulary, counts, sum(n_tokens), sum(n_words), next(beyond, 0), per_count)
 
     def score(self, docs: DataFrame, smoothing: float = 0.1) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, two log10 probabilities and a perplexity.
 
-        ``score`` is the marginal over all segmentations into pieces, and ``perplexity`` is that per
-        token. ``base_score`` is from the token counts, each raised by ``smoothing``, with one more
-        token for all that are not known.
+        ``score`` is the marginal over all segmentations into pieces and known words, and
+        ``perplexity`` is that per token. ``base_score`` is from the token counts, each raised by
+        ``smoothing``, with one more token for all that are not known. So it pays nothing for the
+        spelling of an unknown word, and ``score`` does.
 
         Texts and words of any length are scored whole. A null or blank text is its end alone.
         Repeated rows and null ids each get their own row, and equal texts equal scores. Other
@@ -101,16 +113,23 @@ class LanguageModel:
         is_common = (F.col("n") > self.most_rare_count) & (F.length("word") <= MAX_COMMON_BYTES)
         is_common |= F.col("word") == F.lit(END)
         partly = self._scored_in_place(docs, self.counts.where(is_common), smoothing)
-        tokens = partly.select("row", "doc_id", F.posexplode("rare").alias("place", "word"))
+        tokens = partly.select("row", "doc_id", F.posexplode("rare").alias("place", "token"))
+        tokens = tokens.select("row", "doc_id", "place", "token.*")
         rare = SideTable.of_stored(self.counts.where(~is_common))
         known = rare.join(tokens, ["word"], "inner", spread_by=["row", "place"]).select(
-            "row", "doc_id", F.lit(1).alias("n_known"), _gain(smoothing)
+            "row",
+            "doc_id",
+            F.lit(1).alias("n_known"),
+            _gain(smoothing),
+            F.rint(self._lift() / _LIFT_UNIT).cast("long").alias("lift"),
         )
+        summed = ("n_tokens", "n_known", "gain", "score", "lift")
         totals = (
             partly.drop("rare")
             .unionByName(known, allowMissingColumns=True)
             .groupBy("row", "doc_id")
-            .agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "gain", "score")))
+            .agg(*(F.sum(name).alias(name) for name in summed))
+            .withColumn("score", F.col("score") + F.zeroifnull("lift") * _LIFT_UNIT)
         )
         unknown = math.log10(smoothing / (self.n_tokens + smoothing * (self.n_distinct + 1)))
         return totals.select(
@@ -122,14 +141,22 @@ class LanguageModel:
             F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
         )
 
+    def _lift(self) -> Column:
+        """By how much the arc of a word seen ``n`` times raises its log10 probability ``spelt``."""
+        odds = F.log10((F.col("n") - DISCOUNT) * self.per_count) - F.col("spelt")
+        return F.zeroifnull(F.greatest(odds, F.lit(0.0)) + F.log10(1 + F.pow(10.0, -F.abs(odds))))
+
     def _scored_in_place(self, docs: DataFrame, common: DataFrame, smoothing: float) -> DataFrame:
-        """Store each ``row`` with its lattice score, and its base score but for rare words."""
+        """Store each ``row`` with both scores as they would be if its rare words were unknown."""
         context = docs.sparkSession.sparkContext
-        vocabulary = _SharedVocabulary(context, self.vocabulary)
-        summed = common.select("word", _gain(smoothing)).mapInArrow(
-            partial(_with_lattice_sums, vocabulary), "word binary, gain double, score double"
+        left_to_pieces = 1 - (self.n_tokens - DISCOUNT * self.n_distinct) * self.per_count
+        spell = partial(_lattice_sums, _SharedVocabulary(context, self.vocabulary), left_to_pieces)
+        spelt = common.select("word", "n").mapInArrow(
+            partial(_with_lattice_sums, spell), "word binary, n long, spelt double"
         )
-        score = partial(_score_blocks, vocabulary, context.broadcast(summed.toArrow()))
+        whole = (F.col("spelt") + self._lift()).alias("score")
+        summed = spelt.select("word", _gain(smoothing), whole)
+        score = partial(_score_blocks, spell, context.broadcast(summed.toArrow()))
         texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
         scored = texts.mapInArrow(score, _PARTLY_SCORED)
         return write_aside(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
@@ -159,10 +186,10 @@ def _expected_uses(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(shared.value.pieces))
         for block in in_blocks(batches, "word", _LATTICE_BYTES):
-            uses += Lattice(block["word"], shared.value).expected_uses(block["n"].to_numpy())
+            uses += Lattice(block["word"], shared.value).expected_uses(np.ones(len(block)))
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
-    per_task = counts.mapInArrow(in_task, "piece long, uses double")
+    per_task = counts.select("word").mapInArrow(in_task, "piece long, uses double")
     pieces, uses = per_task.groupBy("piece").sum("uses").toArrow().columns
     return np.bincount(pieces.to_numpy(), uses.to_numpy(), len(vocabulary.pieces))
 
@@ -174,21 +201,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [END], "n": [len(block)]})
 
 
-def _lattice_sums(words: pa.BinaryArray, vocabulary: Vocabulary) -> np.ndarray:
+def _lattice_sums(vocabulary: _SharedVocabulary, share: float, words: pa.BinaryArray) -> np.ndarray:
+    """Each word's log10 probability by pieces, which have ``share`` of it between them."""
     blocks = in_blocks([pa.record_batch({"word": words})], "word", _LATTICE_BYTES)
-    sums = (Lattice(block["word"], vocabulary).log_likelihoods() for block in blocks)
-    return np.concatenate([[], *sums]) / math.log(10)
+    sums = (Lattice(block["word"], vocabulary.value).log_likelihoods() for block in blocks)
+    return np.concatenate([[], *sums]) / math.log(10) + math.log10(share)
 
 
 def _with_lattice_sums(
-    vocabulary: _SharedVocabulary, batches: Iterator[pa.RecordBatch]
+    spell: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.append_column("score", pa.array(_lattice_sums(batch["word"], vocabulary.value)))
+        yield batch.append_column("spelt", pa.array(spell(batch["word"])))
 
 
 def _score_blocks(
-    vocabulary: _SharedVocabulary, common: Broadcast, batches: Iterator[pa.RecordBatch]
+    spell: Callable, common: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches):
         words = Words.of(block["text"], WHITE_SPACE)
@@ -197,7 +225,7 @@ def _score_blocks(
         is_rare = places.is_null().to_numpy(zero_copy_only=False)
         known = common.value.select(["gain", "score"]).take(places)
         gains, scores = (column.fill_null(0.0).to_numpy().copy() for column in known.columns)
-        scores[is_rare] = _lattice_sums(tokens.filter(is_rare), vocabulary.value)
+        scores[is_rare] = spell(tokens.filter(is_rare))
 
         per_token = np.ones(len(tokens)), ~is_rare, gains, scores
         n_tokens, n_known, gain, score = (
@@ -205,9 +233,10 @@ def _score_blocks(
             for values in per_token
         )
         rare = np.flatnonzero(is_rare[words.ids])
+        ids = words.ids[rare]
         rare_words = pa.ListArray.from_arrays(
             offsets(np.bincount(words.text[rare], minlength=len(block))),
-            tokens.take(words.ids[rare]),
+            pa.StructArray.from_arrays([tokens.take(ids), scores[ids]], ["word", "spelt"]),
         )
         yield pa.record_batch(
             {

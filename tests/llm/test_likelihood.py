@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import product
 
 import numpy as np
@@ -55,6 +56,25 @@ def whole_text_score(text, vocabulary):
     return sums[-1] / math.log(10)
 
 
+def trained_scores(texts, vocabulary, training):
+    """Word by word, the sum of its discounted count and of the discounts' share of its pieces."""
+
+    def tokens(text):
+        return [*words_of(lower_ascii(text)), None]
+
+    counts = Counter(token for text in training for token in tokens(text))
+    end = whole_text_score("", vocabulary)
+
+    @cache
+    def score(token):
+        pieces = whole_text_score(token, vocabulary) - end if token else end
+        spelt = pieces * math.log(10) + math.log(0.75 * len(counts))
+        whole = math.log(counts[token] - 0.75) if token in counts else -math.inf
+        return (np.logaddexp(spelt, whole) - math.log(counts.total())) / math.log(10)
+
+    return [math.fsum(map(score, tokens(text))) for text in texts]
+
+
 def base_figures(rows, training):
     def tokens(text):
         return [*words_of(lower_ascii(text)), None]
@@ -105,7 +125,7 @@ def test_odd_rows_get_the_scores_of_their_whole_texts(spark, shuffled_joins, mon
     rows = [*enumerate(training + new), (None, "ab b"), (3, "one"), (3, "other")]
     model = LanguageModel.fit(with_clashing_columns(documents(spark, training)), SMALL)
     found = rows_of(model.score(with_clashing_columns(numbered(spark, rows))), *FIGURES)
-    scores = [whole_text_score(text, model.vocabulary) for _, text in rows]
+    scores = trained_scores([text for _, text in rows], model.vocabulary, training)
     assert_close(found, [(*base, s) for base, s in zip(base_figures(rows, training), scores)])
 
 
@@ -131,6 +151,15 @@ def test_training_helps_held_out_text_far_more_than_junk(spark, sample_docs, pub
     assert text_gain > 20 and junk_gain < 2 and before[0][1] < before[1][1]
 
 
+def test_held_out_text_of_known_words_is_as_probable_as_their_counts_say(spark, published):
+    # The words are made up for the test, so the vocabulary needs several pieces for each.
+    words, chance = prose(0, 300).split(), np.random.default_rng(0)
+    texts = [" ".join(chance.choice(words, 200)) for _ in range(55)]
+    model = LanguageModel.fit(documents(spark, texts[5:]), published)
+    found = rows_of(model.score(documents(spark, texts[:5])), "score", "base_score")
+    assert [score / base for score, base in found] == pytest.approx([1] * 5, abs=0.02)
+
+
 def test_the_report_learns_from_nine_tenths_of_the_sample(spark, sample_dir, sample_docs):
     rows = [(doc["doc_id"], doc["text"]) for doc in sample_docs]
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 10 == 0}
