@@ -97,6 +97,13 @@ def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def recent_plans(spark, n_plans=20):
+    """The physical plans of the last statements that ran, writes included."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    ran = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(n_plans)
+    return [ran.apply(n).physicalPlanDescription() for n in range(ran.size())]
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

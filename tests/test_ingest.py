@@ -10,11 +10,13 @@ from spendscope.plans import files
 from spendscope.plans.inputs import raw_archive
 from spendscope.plans.portfolios import managed_portfolio
 from spendscope.schemas import CHANGE_SCHEMA, LEGACY_COLUMNS, TRANSACTION_COLUMNS
+from spendscope.sources.store import TableStore
 from tests.support import (
     EXPORT_HEADER,
     columns,
     export_line,
     frame,
+    recent_plans,
     rows_of,
     stopped_before_publishing,
     stored_rows,
@@ -141,6 +143,18 @@ def test_a_hundred_changes_write_a_hundred_rows(spark, sample_dir, store):
     assert stored_rows(store.folder.root) == before + 100
 
 
+def test_a_plain_session_copies_the_archive_without_sorting_it(spark, tmp_path):
+    plain, writers = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    plain.conf.unset(writers)
+    original = frame(plain, [transaction(n, f"{2000 + n % 20}-01-01") for n in range(200)])
+    store = TableStore(plain, str(tmp_path / "archive"))
+    history = archive.upsert(frame(plain, [], CHANGE_SCHEMA), store, original.coalesce(1))
+    assert history.count() == 200 and len(store.latest().paths("base")) == 20
+    (plan,) = (p for p in recent_plans(plain) if "InsertInto" in p and "archive/data/base" in p)
+    assert "Sort" not in plan
+    assert plain.conf.get(writers, None) is None
+
+
 def test_a_report_over_ingested_rows_equals_the_one_from_the_files(spark, exports, store, tmp_path):
     other_market = export_line(transaction(6, "2017-01-01", "1000"))
     write_lines(tmp_path / "in" / "unflagged.tsv", other_market)
