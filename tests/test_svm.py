@@ -106,6 +106,22 @@ def test_the_fit_is_the_same_however_many_tasks_share_it(long_tail, many_partiti
     assert margins_of(svm.fit_linear(patterns), rows) == pytest.approx(alone, abs=1e-6)
 
 
+def test_passes_store_a_row_per_shard_and_find_the_same_weights(long_tail, monkeypatch):
+    rows, _, _ = long_tail
+    patterns = Patterns.count(rows, THREE_FEATURES)
+    stored, checkpoint = [], type(rows).checkpoint
+
+    def recording(table):
+        stored.append(checkpoint(table))
+        return stored[-1]
+
+    monkeypatch.setattr(type(rows), "checkpoint", recording)
+    by_shards = margins_of(svm.fit_linear(patterns), rows)
+    assert sum(table.count() >= patterns.n_patterns for table in stored) == 2
+    monkeypatch.setattr(hinge, "ShardPasses", hinge._CellPasses)
+    assert margins_of(svm.fit_linear(patterns), rows) == pytest.approx(by_shards, abs=1e-6)
+
+
 def test_two_features_of_100_000_levels_fit_and_none_of_them_is_collected(spark):
     # Every four rows have two vendors and two agencies to themselves, so all have one solution.
     vendor, agency, labels = np.array([[0, 0, 1, 1], [0, 1, 0, 1], [1, 0, 0, 0]])
