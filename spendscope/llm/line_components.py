@@ -92,18 +92,35 @@ def _sharing_rare_shingles(lines: DataFrame, similarity: Similarity) -> DataFram
     """Outsiders ``x`` and lines ``y`` that may be alike, by the rarest shingle that they share.
 
     Outsiders meet components before lines, so two lines of one component are never even looked at.
-    The lines that have one shingle are shared out over tasks, however many they are.
+    An outsider meets the pivot's component by any shingle, but the many other components only by
+    its rare ones, and a component only if its best line leaves room for a match. The lines that
+    have one shingle are shared out over tasks, however many they are.
     """
-    ranked, key = _ranked_differences(lines), ["pivot", "shingle"]
+    distance, remaining, size = F.col("distance"), F.col("remaining"), F.col("size")
+    is_outsider, key = F.col("is_outsider"), ["pivot", "shingle", "outside"]
+    ranked = _ranked_differences(lines).withColumns(
+        {
+            "excess": similarity.excess(distance, size),
+            "at_best": similarity.excess(distance - 2 * remaining, size),
+        }
+    )
     # With less in common than this, a line would be farther from an outsider than the pivot is.
-    farther_by = F.col("distance") - 2 * F.col("remaining")
-    rare = ranked.where(similarity.allows(farther_by, F.col("size") - F.col("pivot_size")))
-    rare, outsiders = share_out(rare, ranked.where("is_outsider"), key, "line_id", _LINES_PER_SHARE)
-    others = rare.withColumnRenamed("root", "other")
-    components = others.select(*key, "share", "other").distinct()
+    is_rare = similarity.allows(distance - 2 * remaining, size - F.col("pivot_size"))
+    # Of two outsiders, the one with less excess shares enough for a partner with just as little.
+    is_rarest = similarity.allows(distance - remaining, size)
+    sought = ranked.where(F.when(is_outsider, is_rarest).otherwise(is_rare))
+    sides = F.when(is_rare, F.lit([False, True])).otherwise(F.lit([False]))
+    seeking = ranked.where(is_outsider).withColumn("outside", F.explode(sides))
+    others, outsiders = share_out(
+        sought.withColumn("outside", is_outsider), seeking, key, "line_id", _LINES_PER_SHARE
+    )
+    others = others.withColumnRenamed("root", "other")
+    components = others.groupBy(*key, "share", "other").agg(
+        *(F.min(name).alias(f"least_{name}") for name in ("excess", "at_best"))
+    )
     candidates = (
         outsiders.join(components.hint("merge"), [*key, "share"])
-        .where("root != other")
+        .where("root != other AND excess + least_at_best <= 0 AND at_best + least_excess <= 0")
         .alias("x")
         .join(others.alias("y").hint("merge"), [*key, "share", "other"])
         .where(_are_alike_with(F.least("x.remaining", "y.remaining"), similarity))

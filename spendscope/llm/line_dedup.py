@@ -50,7 +50,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return (
         _rows(docs)
         .select(*_ROW, F.posexplode(F.split("text", "\n")).alias("place", "line"))
-        .where(F.col("line").rlike(r"\S"))
+        .where((F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S"))
         .withColumn("line_id", F.xxhash64("line"))
     )
 

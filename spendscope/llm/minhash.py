@@ -48,8 +48,12 @@ class Similarity:
 
     def allows(self, distance: Column, sizes: Column) -> Column:
         """Whether two sets are alike if their ``sizes`` add up so and ``distance`` is unshared."""
+        return self.excess(distance, sizes) <= 0
+
+    def excess(self, distance: Column, sizes: Column) -> Column:
+        """How far a ``distance`` is beyond what `allows` does. It is linear in both arguments."""
         above, below = self.threshold.as_integer_ratio()
-        return distance.cast("long") * (below + above) <= sizes.cast("long") * (below - above)
+        return distance.cast("long") * (below + above) - sizes.cast("long") * (below - above)
 
     def compared(self, lines: DataFrame) -> DataFrame:
         """For two lines that differ only in ``is_first``: their sizes and their ``difference``.
@@ -59,19 +63,28 @@ class Similarity:
         """
 
         def shingles(side: Column) -> Column:
-            return F.array_distinct(F.flatten(F.collect_list(F.when(side, F.array(*_HASHES)))))
+            return F.flatten(F.collect_list(F.when(side, F.array(*_HASHES))))
+
+        def union(one: Column, other: Column) -> Column:
+            """One line's distinct shingles, a mark, and those that only the other has."""
+            return F.array_distinct(F.concat(shingles(one), F.array(mark), shingles(other)))
+
+        def after_mark(name: str, size: str) -> Column:
+            return F.slice(name, F.col(size) + 2, F.size(name))
 
         keys, is_first = lines.drop("line", "is_first").columns, F.col("is_first")
+        mark = F.lit(0).cast("long")
         return (
             self._hashed_runs(lines, "xxhash64")
             .groupBy(*keys)
-            .agg(shingles(is_first).alias("a"), shingles(~is_first).alias("b"))
-            .select(
-                *keys,
-                F.size("a").alias("first_size"),
-                F.size("b").alias("second_size"),
-                F.concat(F.array_except("a", "b"), F.array_except("b", "a")).alias("difference"),
+            .agg(union(is_first, ~is_first).alias("a"), union(~is_first, is_first).alias("b"))
+            .withColumn("first_size", F.array_position("a", mark).cast("int") - 1)
+            .withColumn("second_size", F.array_position("b", mark).cast("int") - 1)
+            .withColumn(
+                "difference",
+                F.concat(after_mark("b", "second_size"), after_mark("a", "first_size")),
             )
+            .drop("a", "b")
         )
 
     def with_buckets(self, lines: DataFrame) -> DataFrame:
@@ -79,10 +92,13 @@ class Similarity:
         n_bins, shift = 2**_BIN_BITS, 32 - _BIN_BITS
 
         def minimum(number: int) -> str:
-            """Flipping the top bits, for the moment, makes this bin's hashes the least."""
-            flips = f"int({(number << shift) - 2**31})"
-            least = f"least({', '.join(f'{name} ^ {flips}' for name in _HASHES)})"
-            return f"min(if(getbit(touched, {number}) = 1, {least}, NULL)) ^ {flips}"
+            """Flipping the top bits, for the moment, makes this bin's hashes the least.
+
+            The search starts from the bin's top, so that no other bin's hash is ever in the lead.
+            """
+            flips, top = f"int({(number << shift) - 2**31})", 2**shift - 1 - 2**31
+            least = f"least({top}, {', '.join(f'{name} ^ {flips}' for name in _HASHES)})"
+            return f"min({least}) FILTER (WHERE touched & shiftleft(1L, {number}) != 0) ^ {flips}"
 
         def value(number: int) -> str:
             lenders = [number % n_bins, *random.Random(number).sample(range(n_bins), _LENDERS)]
@@ -94,14 +110,17 @@ class Similarity:
 
         touched = " | ".join(f"shiftleft(1L, shiftrightunsigned({h}, {shift}))" for h in _HASHES)
         minima = (F.expr(f"{minimum(number)} AS bin_{number}") for number in range(n_bins))
-        keys, buckets = lines.drop("line").columns, ", ".join(map(bucket, range(self.n_bands)))
-        return (
+        keys, bands = lines.drop("line").columns, range(self.n_bands)
+        signed = (
             self._hashed_runs(lines, "hash")
             .withColumn("touched", F.expr(touched))
             .groupBy(*keys)
             .agg(*minima, F.min(F.least(*_HASHES)).alias("overall"))
-            .selectExpr(*keys, f"array({buckets}) AS buckets")
         )
+        # As one projection, the bands would be too much code for the JVM to compile.
+        for band in bands:
+            signed = signed.selectExpr("*", f"explode(array({bucket(band)})) AS bucket_{band}")
+        return signed.select(*keys, F.array(*(f"bucket_{band}" for band in bands)).alias("buckets"))
 
     def _hashed_runs(self, lines: DataFrame, function: str) -> DataFrame:
         """Every shingle's hash, a run to a row. The last run is filled up with the last shingle."""

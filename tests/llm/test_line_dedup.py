@@ -1,4 +1,5 @@
 import random
+import re
 from functools import cache
 
 import numpy as np
@@ -9,7 +10,7 @@ from spendscope.llm.line_dedup import NEARLY_EQUAL, drop_repeated_lines
 from spendscope.llm.tables import SideTable
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose, with_clashing_columns
-from tests.support import columns, rows_of
+from tests.support import columns, rows_of, settings
 
 
 @cache
@@ -116,6 +117,34 @@ def test_a_crowded_bucket_is_settled_without_verifying_all_pairs(spark, monkeypa
     assert sum(n_pairs) < 40
 
 
+def test_outsiders_are_not_paired_for_lacking_the_same_words_of_the_pivot(spark, monkeypatch):
+    draw, original = random.Random(5), prose(0, 60).split()
+    lines = []
+    for seed in range(1, 401):
+        words = list(original)
+        for place, word in zip(draw.sample(range(60), 5), prose(seed, 5).split()):
+            words[place] = word
+        lines.append(" ".join(words))
+    n_meetings, share_out = [], line_components.share_out
+
+    def counting(sought, seeking, on, *rest):
+        components = sought.selectExpr(*on, "root AS other").distinct()
+        n_meetings.append(seeking.join(components, on).where("root != other").count())
+        return share_out(sought, seeking, on, *rest)
+
+    monkeypatch.setattr(line_components, "share_out", counting)
+    roots_in_one_bucket(spark, [*lines, " ".join(original)])
+    assert 0 < sum(n_meetings) < len(lines)
+
+
+def test_the_code_for_buckets_is_short_enough_for_the_jvm_to_compile(spark):
+    lines = spark.range(3).selectExpr("id AS line_id", "id + 1 AS n", "string(id) AS line")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = NEARLY_EQUAL.with_buckets(lines)._jdf.queryExecution().executedPlan()
+        code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(plan)
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+
+
 def test_no_line_of_the_sample_is_left_twice(spark, sample_dir, sample_docs):
     def lines_of(texts):
         return [line for text in texts for line in (text or "").split("\n") if line.strip()]
