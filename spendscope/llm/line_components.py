@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.llm.minhash import Similarity
-from spendscope.llm.tables import SideTable, write_aside
+from spendscope.llm.tables import SideTable, write_aside, write_hashes
 from spendscope.llm.union_find import find, union_find
 from spendscope.operators.joins import share_out
 from spendscope.workspace import shuffle_partitions
@@ -22,6 +22,9 @@ from spendscope.workspace import shuffle_partitions
 FEW_OUTSIDERS = 100
 
 _LINES_PER_SHARE = 5000
+_LINES_PER_TASK = 2000
+# A pivot's list of common shingles is at most this many times as long as the pivot itself.
+_COMMON_LIST_FACTOR = 8
 _LINE = ["pivot", "line_id"]
 
 
@@ -43,8 +46,10 @@ def line_roots(members: DataFrame, texts: SideTable, similarity: Similarity) ->
     lines = unsettled.join(compared, _LINE, "inner", spread_by=_LINE)
     few, many = lines.where(~is_crowded), lines.where(is_crowded)
     links = _verified(_with_each_outsider(few), similarity)
-    if not unsettled.table.where(is_crowded).isEmpty():
-        links = links.union(_verified(_sharing_rare_shingles(many, similarity), similarity))
+    if n_crowded := unsettled.table.where(is_crowded).count():
+        # Lines are few bytes but many shingles, so their number decides how many tasks they get.
+        spread = many.repartition(1 + n_crowded // _LINES_PER_TASK, *_LINE)
+        links = links.union(_verified(_sharing_rare_shingles(spread, similarity), similarity))
     return union_find(links, known=roots)
 
 
@@ -58,7 +63,7 @@ def _against_pivots(members: DataFrame, texts: SideTable, similarity: Similarity
     # Pairs are few bytes but much work, so Spark must not merge their partitions by size.
     spread = lines.repartition(shuffle_partitions(members.sparkSession), "pivot", "member")
     compared = similarity.compared(spread).toDF(*_LINE, "pivot_size", "size", "difference")
-    return write_aside(compared.withColumn("distance", F.size("difference")), "line-differences")
+    return write_hashes(compared.withColumn("distance", F.size("difference")), "line-differences")
 
 
 def _pivots(members: DataFrame) -> SideTable:
@@ -69,15 +74,24 @@ def _pivots(members: DataFrame) -> SideTable:
 
 
 def _unsettled(compared: DataFrame, roots: SideTable) -> SideTable:
-    """The lines, each with its ``root``, of the pivots whose lines are in several components."""
-    lines = compared.selectExpr(*_LINE, "line_id AS root", "pivot AS pivot_root")
+    """The lines, each with its ``root``, of the pivots whose lines are in several components.
+
+    A shingle is common around a pivot if ``common_from`` or more of its lines differ from it there.
+    """
+    lines = compared.selectExpr(
+        *_LINE, "distance / pivot_size AS change", "line_id AS root", "pivot AS pivot_root"
+    )
     rooted = find(find(lines, "root", roots), "pivot_root", roots).selectExpr(
-        *_LINE, "root", "root != pivot_root AS is_outsider"
+        *_LINE, "change", "root", "root != pivot_root AS is_outsider"
     )
     n_outsiders = F.when(F.min("root") != F.max("root"), F.count_if("is_outsider"))
-    n_shares = F.ceil(F.count("*") / _LINES_PER_SHARE).alias("n_shares")
-    pivots = rooted.groupBy("pivot").agg(n_outsiders.alias("n_outsiders"), n_shares).dropna()
-    return SideTable.of(SideTable.of(pivots).join(rooted, ["pivot"], "inner"))
+    pivots = rooted.groupBy("pivot").agg(
+        n_outsiders.alias("n_outsiders"),
+        F.ceil(F.count("*") / _LINES_PER_SHARE).alias("n_shares"),
+        F.ceil(F.sum("change") / _COMMON_LIST_FACTOR).alias("common_from"),
+    )
+    divided = SideTable.of(pivots.dropna())
+    return SideTable.of(divided.join(rooted.drop("change"), ["pivot"], "inner"))
 
 
 def _with_each_outsider(lines: DataFrame) -> DataFrame:
@@ -92,20 +106,19 @@ def _sharing_rare_shingles(lines: DataFrame, similarity: Similarity) -> DataFram
     """Outsiders ``x`` and lines ``y`` that may be alike, by the rarest shingle that they share.
 
     Outsiders meet components before lines, so two lines of one component are never even looked at.
-    An outsider meets the pivot's component by any shingle, but the many other components only by
-    its rare ones, and a component only if its best line leaves room for a match. The lines that
-    have one shingle are shared out over tasks, however many they are.
+    An outsider meets the pivot's component by any leading shingle, but the many other components
+    only by its rare ones, and a component only if its best line leaves room for a match. The lines
+    that have one shingle are shared out over tasks, however many they are.
     """
     distance, remaining, size = F.col("distance"), F.col("remaining"), F.col("size")
     is_outsider, key = F.col("is_outsider"), ["pivot", "shingle", "outside"]
-    ranked = _ranked_differences(lines).withColumns(
+    ranked = _leading_shingles(_ranked_differences(lines), similarity).withColumns(
         {
             "excess": similarity.excess(distance, size),
             "at_best": similarity.excess(distance - 2 * remaining, size),
         }
     )
-    # With less in common than this, a line would be farther from an outsider than the pivot is.
-    is_rare = similarity.allows(distance - 2 * remaining, size - F.col("pivot_size"))
+    is_rare = _may_beat_pivot(remaining, similarity)
     # Of two outsiders, the one with less excess shares enough for a partner with just as little.
     is_rarest = similarity.allows(distance - remaining, size)
     sought = ranked.where(F.when(is_outsider, is_rarest).otherwise(is_rare))
@@ -135,18 +148,56 @@ def _sharing_rare_shingles(lines: DataFrame, similarity: Similarity) -> DataFram
 
 
 def _ranked_differences(lines: DataFrame) -> DataFrame:
-    """Each line once per ``shingle`` that it shares, with the number ``remaining`` from that on."""
-    kept = lines.drop("difference").columns
-    shingles = lines.select(*kept, F.explode("difference").alias("shingle"))
-    shared = SideTable.of(shingles.groupBy("pivot", "shingle").count().where("count > 1"))
-    commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
-    ranked = (
-        shared.join(shingles, ["pivot", "shingle"], "inner")
-        .groupBy(*kept)
-        .agg(commonest_first["shingle"].alias("ranked"))
-        .select(*kept, F.posexplode("ranked").alias("remaining", "shingle"))
+    """Each line with the part of its difference that others share, ``ranked`` rarest first.
+
+    The variants of a line lack the same few shingles over and over. These common ones are ranked
+    once per pivot, and each line picks its own from that list. Only the rest are looked up singly.
+    """
+    shingles = lines.select(*_LINE, "common_from", F.explode("difference").alias("shingle"))
+    is_common = (F.count("*") >= F.max("common_from")).alias("is_common")
+    counts = shingles.groupBy("pivot", "shingle").agg(F.count("*").alias("count"), is_common)
+    shared = SideTable.of(counts.where("count > 1"))
+
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    common = shared.table.where("is_common").groupBy("pivot")
+    lists = SideTable.of(common.agg(F.to_json(rarest_first).alias("common")))
+    rare = (
+        shared.narrowed(lambda table: table.where("NOT is_common"))
+        .join(shingles, ["pivot", "shingle"], "inner")
+        .groupBy(*_LINE)
+        .agg(rarest_first.alias("rare"))
+    )
+    with_rare = lines.join(rare.hint("merge"), _LINE, "left")
+    own_common = "array_intersect(from_json(ifnull(common, '[]'), 'array<long>'), difference)"
+    return lists.join(with_rare, ["pivot"], spread_by=_LINE, keys_as_in=lines).selectExpr(
+        *lines.drop("difference").columns, f"concat(ifnull(rare, array()), {own_common}) AS ranked"
+    )
+
+
+def _leading_shingles(lines: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each line once per ``shingle`` that could be the rarest that it shares with an alike line.
+
+    ``remaining`` counts the line's ranked shingles from that one on.
+    """
+
+    def may_lead(_: Column, place: Column) -> Column:
+        remaining = F.col("n_ranked") - place
+        # The other line differs by all that is skipped, and can be larger only by differing.
+        skipped = F.col("distance") - remaining
+        is_in_reach = similarity.allows(skipped, 2 * F.col("size") + skipped)
+        return is_in_reach & (F.col("is_outsider") | _may_beat_pivot(remaining, similarity))
+
+    kept = lines.drop("ranked").columns
+    leading = lines.withColumn("n_ranked", F.size("ranked")).select(
+        *kept, "n_ranked", F.posexplode(F.filter("ranked", may_lead)).alias("place", "shingle")
     )
-    return write_aside(ranked.withColumn("remaining", F.col("remaining") + 1), "ranked-shingles")
+    numbered = leading.selectExpr(*kept, "n_ranked - place AS remaining", "shingle")
+    return write_aside(numbered, "ranked-shingles")
+
+
+def _may_beat_pivot(common: Column, similarity: Similarity) -> Column:
+    """Whether, with so many shingles in common, a line is as near to an outsider as the pivot."""
+    return similarity.allows(F.col("distance") - 2 * common, F.col("size") - F.col("pivot_size"))
 
 
 def _are_alike_with(common: Column, similarity: Similarity) -> Column:
@@ -156,6 +207,7 @@ def _are_alike_with(common: Column, similarity: Similarity) -> Column:
 
 
 def _verified(pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    at_most = F.least("x.distance", "y.distance")
     common = F.size(F.array_intersect("x.difference", "y.difference"))
-    alike = pairs.where(_are_alike_with(common, similarity))
+    alike = pairs.where(_are_alike_with(at_most, similarity) & _are_alike_with(common, similarity))
     return alike.selectExpr("x.line_id AS a", "y.line_id AS b")

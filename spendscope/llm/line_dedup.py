@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendscope.llm.columns import or_empty
 from spendscope.llm.line_components import line_roots
 from spendscope.llm.minhash import Similarity
-from spendscope.llm.tables import SideTable, write_aside
+from spendscope.llm.tables import SideTable, write_aside, write_hashes
 from spendscope.llm.union_find import find
 
 NEARLY_EQUAL = Similarity()
@@ -19,6 +19,9 @@ NEARLY_EQUAL = Similarity()
 _ROW = ["rank", "text_hash"]
 _PLACE = [*_ROW, "place"]
 _LAST_RANK = 2**63 - 1
+_ENTRIES_PER_SHARD = 2**14
+# Among one line in so many, a bucket that would fill a shard is all but sure to occur twice.
+_LINES_PER_PROBE = 2**9
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: Similarity = NEARLY_EQUAL) -> DataFrame:
@@ -35,8 +38,10 @@ def drop_repeated_lines(docs: DataFrame, similarity: Similarity = NEARLY_EQUAL)
     distinct = occurrences.groupBy("line_id").agg(
         F.first("line").alias("line"), F.count("*").alias("n")
     )
-    lines = write_aside(similarity.with_buckets(distinct), "line-buckets")
-    members = _in_shared_buckets(lines)
+    bands = {f"bucket_{band}": F.col("buckets")[band] for band in range(similarity.n_bands)}
+    bucketed = similarity.with_buckets(distinct).withColumns(bands).drop("buckets")
+    lines = write_hashes(bucketed, "line-buckets")
+    members = _in_shared_buckets(lines, list(bands))
     suspects, texts = _reread(occurrences, lines, members)
     return _without(docs, _removals(suspects, line_roots(members, texts, similarity)))
 
@@ -55,13 +60,35 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     )
 
 
-def _in_shared_buckets(lines: DataFrame) -> DataFrame:
-    """Most buckets hold one line, and counting them finds the others."""
-    entries = lines.select("line_id", F.explode("buckets").alias("bucket"))
-    shared = SideTable.of(entries.groupBy("bucket").count().where("count > 1"))
+def _in_shared_buckets(lines: DataFrame, bands: list[str]) -> DataFrame:
+    """Most buckets hold one line, and counting them finds the others.
+
+    A few lines show which buckets are crowded. Those are counted by grouping, which shrinks them
+    before the shuffle, and all others by sorting. Either way, every entry is counted.
+    """
+    entries = lines.select("line_id", F.explode(F.array(*bands)).alias("bucket"))
+    probes = entries.where(F.col("line_id") % _LINES_PER_PROBE == 0)
+    crowded = SideTable.of(probes.groupBy("bucket").count().where("count > 1").select("bucket"))
+    in_crowds, others = (
+        crowded.join_few(entries, ["bucket"], how) for how in ("left_semi", "left_anti")
+    )
+    n_shards = 1 + lines.count() * len(bands) // _ENTRIES_PER_SHARD
+    shared = SideTable.of(in_crowds.groupBy("bucket").count().union(_repeated(others, n_shards)))
     return SideTable.of(shared.join_few(entries, ["bucket"], "inner")).table
 
 
+def _repeated(entries: DataFrame, n_shards: int) -> DataFrame:
+    """The ``count`` of each bucket that repeats. A task sends one row per shard, not per entry."""
+    return (
+        entries.groupBy(F.pmod("bucket", F.lit(n_shards)))
+        .agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+        .selectExpr("buckets", "posexplode(buckets) AS (at, bucket)")
+        .where("bucket = get(buckets, at - 1)")
+        .groupBy("bucket")
+        .agg((F.count("*") + 1).alias("count"))
+    )
+
+
 def _reread(
     occurrences: DataFrame, lines: DataFrame, members: DataFrame
 ) -> tuple[DataFrame, SideTable]:

@@ -15,8 +15,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# An aggregate costs far more per row than per value, so a row brings this many shingles.
-_HASHES = [f"hash_{n}" for n in range(24)]
+# An aggregate costs far more per row than per value, so a row brings this many shingles. With more,
+# the search of the whole run for each bin that it touches would cost more than the rows save.
+_HASHES = [f"hash_{n}" for n in range(16)]
 _BIN_BITS = 6
 _LENDERS = 16
 _CHAR_BYTES = 2
@@ -58,33 +59,38 @@ class Similarity:
     def compared(self, lines: DataFrame) -> DataFrame:
         """For two lines that differ only in ``is_first``: their sizes and their ``difference``.
 
-        ``first_size`` and ``second_size`` count distinct shingles, and the difference has a 64-bit
-        hash of each shingle that only one of the two has.
-        """
-
-        def shingles(side: Column) -> Column:
-            return F.flatten(F.collect_list(F.when(side, F.array(*_HASHES))))
-
-        def union(one: Column, other: Column) -> Column:
-            """One line's distinct shingles, a mark, and those that only the other has."""
-            return F.array_distinct(F.concat(shingles(one), F.array(mark), shingles(other)))
-
-        def after_mark(name: str, size: str) -> Column:
-            return F.slice(name, F.col(size) + 2, F.size(name))
+        ``first_size`` and ``second_size`` count distinct shingles, and the difference has a hash of
+        each shingle that only one of the two has. The last of its 64 bits is set for the second.
 
-        keys, is_first = lines.drop("line", "is_first").columns, F.col("is_first")
-        mark = F.lit(0).cast("long")
-        return (
-            self._hashed_runs(lines, "xxhash64")
+        Sorting is cheaper than building sets. It puts a shingle's hashes side by side, the first
+        line's before the second's, so each need only look at its neighbour towards the other line.
+        """
+        keys = lines.drop("line", "is_first").columns
+        sides = lines.selectExpr(*keys, "if(is_first, 0L, 1L) AS side", "line")
+        run = ", ".join(f"({name} & -2) | side" for name in _HASHES)
+        in_order = (
+            self._hashed_runs(sides.sortWithinPartitions(*keys), "xxhash64")
+            .selectExpr(*keys, f"explode(array(array({run}))) AS run")
             .groupBy(*keys)
-            .agg(union(is_first, ~is_first).alias("a"), union(~is_first, is_first).alias("b"))
-            .withColumn("first_size", F.array_position("a", mark).cast("int") - 1)
-            .withColumn("second_size", F.array_position("b", mark).cast("int") - 1)
-            .withColumn(
-                "difference",
-                F.concat(after_mark("b", "second_size"), after_mark("a", "first_size")),
+            .agg(F.sort_array(F.flatten(F.collect_list("run"))).alias("hashes"))
+            .selectExpr("*", "size(hashes) AS n_hashes", "posexplode(hashes) AS (at, hash)")
+        )
+        gap = F.expr("ifnull(hash ^ get(hashes, at + 1 - 2 * int(hash & 1)), -1)")
+        is_repeat, is_shared = F.col("gap") == 0, F.col("gap") == 1
+        # The first hash stays in any case, so that a pair without a difference keeps its row.
+        notable = in_order.withColumn("gap", gap).where(~is_shared | (F.col("at") == 0))
+        unshared = F.when(~is_repeat & ~is_shared, F.col("hash")).alias("unshared")
+        sizes = F.col("n_hashes") - F.count_if("is_repeat")
+        growth = F.zeroifnull(F.sum(F.expr("2 * (unshared & 1) - 1")))
+        return (
+            notable.select(*keys, "n_hashes", is_repeat.alias("is_repeat"), unshared)
+            .groupBy(*keys, "n_hashes")
+            .agg(
+                ((sizes - growth) / 2).cast("int").alias("first_size"),
+                ((sizes + growth) / 2).cast("int").alias("second_size"),
+                F.collect_list("unshared").alias("difference"),
             )
-            .drop("a", "b")
+            .drop("n_hashes")
         )
 
     def with_buckets(self, lines: DataFrame) -> DataFrame:

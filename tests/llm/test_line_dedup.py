@@ -1,11 +1,12 @@
 import random
 import re
+from collections import Counter
 from functools import cache
 
 import numpy as np
 import pytest
 
-from spendscope.llm import line_components, queries
+from spendscope.llm import line_components, line_dedup, queries
 from spendscope.llm.line_dedup import NEARLY_EQUAL, drop_repeated_lines
 from spendscope.llm.tables import SideTable
 from tests.llm import corpora
@@ -137,6 +138,62 @@ def test_outsiders_are_not_paired_for_lacking_the_same_words_of_the_pivot(spark,
     assert 0 < sum(n_meetings) < len(lines)
 
 
+def test_shingles_that_many_variants_lack_do_not_become_a_row_per_line(spark, monkeypatch):
+    draw, original = random.Random(7), prose(0, 60).split()
+    lines = []
+    for seed in range(1, 201):
+        changes = dict(zip(draw.sample(range(60), 6), prose(seed, 6).split()))
+        lines.append(" ".join(changes.get(place, word) for place, word in enumerate(original)))
+    n_rows, join, write_aside = Counter(), SideTable.join, line_components.write_aside
+
+    def counting_join(table, rows, on, *rest, **named):
+        joined = join(table, rows, on, *rest, **named)
+        n_rows["looked up"] += joined.count() if "shingle" in on else 0
+        return joined
+
+    def counting_write(rows, purpose):
+        stored = write_aside(rows, purpose)
+        n_rows["stored"] += stored.count() if "shingle" in stored.columns else 0
+        return stored
+
+    monkeypatch.setattr(SideTable, "join", counting_join)
+    monkeypatch.setattr(line_components, "write_aside", counting_write)
+    roots_in_one_bucket(spark, [*lines, lines[0] + " x", " ".join(original)])
+    n_lacking = sum(len(shingles(" ".join(original)) - shingles(line)) for line in lines)
+    assert 0 < n_rows["looked up"] < n_lacking / 3
+    assert 0 < n_rows["stored"] < n_lacking * 3 / 4
+
+
+def test_compared_lines_have_the_sizes_and_the_distance_of_their_sets(spark):
+    texts = ["a", "b", "a" * 8, "a" * 99, "ab" * 40, prose(1, 30), prose(1, 35), prose(1, 30) * 3]
+    texts += [prose(2, 30)[:n] for n in (22, 23, 24)]
+    pairs = [(a, b) for a in texts for b in texts]
+    lines = columns(spark, n=range(2 * len(pairs)), line=[line for pair in pairs for line in pair])
+    compared = NEARLY_EQUAL.compared(lines.selectExpr("n div 2 pair", "n % 2 = 0 is_first", "line"))
+    assert rows_of(compared.selectExpr(*compared.columns[:-1], "size(difference)")) == [
+        (n, len(shingles(a)), len(shingles(b)), len(shingles(a) ^ shingles(b)))
+        for n, (a, b) in enumerate(pairs)
+    ]
+
+
+@pytest.mark.parametrize("lines_per_probe", [1, 7, 1000])
+def test_every_shared_bucket_is_counted_whichever_lines_are_probed(
+    spark, monkeypatch, either_join, lines_per_probe
+):
+    monkeypatch.setattr(line_dedup, "_LINES_PER_PROBE", lines_per_probe)
+    monkeypatch.setattr(line_dedup, "_ENTRIES_PER_SHARD", 50)
+    ids, draw = range(-100, 100), random.Random(1)
+    bands = {"a": [-(n % 3) for n in ids], "b": [draw.randrange(1, 300) for _ in ids]}
+    counts = Counter(bands["a"] + bands["b"])
+    members = line_dedup._in_shared_buckets(columns(spark, line_id=ids, **bands), list(bands))
+    assert Counter(rows_of(members.select("bucket", "count", "line_id"))) == Counter(
+        (bucket, counts[bucket], n)
+        for band in bands.values()
+        for n, bucket in zip(ids, band)
+        if counts[bucket] > 1
+    )
+
+
 def test_the_code_for_buckets_is_short_enough_for_the_jvm_to_compile(spark):
     lines = spark.range(3).selectExpr("id AS line_id", "id + 1 AS n", "string(id) AS line")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
